@@ -1,0 +1,45 @@
+"""Streams of valid payments, how late their events may be, and how they end.
+
+A window is published once, when the watermark passes it, so the last windows of a finite stream would wait
+for ever. A closing marker, a message dated far in the future, releases them and is never counted.
+"""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyforge.sources import schemas
+from tallyforge.sources.payments import PARTITION, decode_payments
+from tallyforge.sources.tables import stream_table
+from tallyforge.sources.topics import open_topic
+
+LIVE_LATENESS = "2 minutes"
+# No event is ever this late, so windows stay open until the stream is closed.
+UNTIL_CLOSED = "365000 days"
+CLOSING_TIME = datetime(9000, 1, 1, tzinfo=UTC)
+
+
+def stream_payments(spark: SparkSession, topic: str, batch_limit: int | None = None) -> DataFrame:
+    """The valid topic as a stream of typed payments."""
+    return decode_payments(open_topic(topic).stream(spark, batch_limit))
+
+
+def close_topic(spark: SparkSession, topic: str) -> None:
+    """Declare that a topic has ended for good. Windowed outputs treat anything after this as late."""
+    open_topic(topic).append(spark.range(0, 1, 1, 1).select(F.lit(CLOSING_TIME).alias("timestamp")), "closed")
+
+
+def replay_payments(spark: SparkSession, archive: str, marker_topic: str) -> DataFrame:
+    """Stored payments as a closed stream, for running a monitor over history.
+
+    The closing marker is kept in ``marker_topic``, so the archive is only read.
+    """
+    close_topic(spark, marker_topic)
+    stored = stream_table(spark, archive, schemas.PAYMENTS).drop(PARTITION)
+    return stored.unionByName(stream_payments(spark, marker_topic))
+
+
+def allow_lateness(payments: DataFrame, lateness: str = LIVE_LATENESS) -> DataFrame:
+    """Keep windows open for events up to ``lateness`` behind the newest, and hide the closing marker."""
+    return payments.withWatermark("event_time", lateness).where(F.col("event_time") < F.lit(CLOSING_TIME))
