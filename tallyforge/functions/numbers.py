@@ -1,6 +1,6 @@
 """Reading, bounding and rounding numbers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def to_number(text: Column, without: Sequence[str] = ()) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER) & is_finite(number), number)
 
 
+def ordinal(text: Column, scale: Mapping[int, Sequence[str]], unknown: int | None = None) -> Column:
+    """The step of ``scale`` that lists exactly this text, else ``unknown``."""
+    return F.coalesce(*[F.when(text.isin(*names), step) for step, names in scale.items()], F.lit(unknown))
+
+
 def zero_if_negligible(value: Column, tolerance: float = NEGLIGIBLE) -> Column:
     """Turn rounding residue into an exact zero."""
     return F.when(F.abs(value) < tolerance, 0.0).otherwise(value)

@@ -1,0 +1,200 @@
+"""Nearest neighbours by Euclidean distance.
+
+Both sides have a ``BIGINT id`` and an array column ``vector``. Results hold the query's ``id``, the
+``neighbour_id``, their ``distance``, any corpus columns named in ``carry``, and a ``rank`` from 1.
+
+When both sides are large the corpus is divided into about the square root of its size in Voronoi cells, and a
+query meets only the cells that can matter to it (Lu et al., 2012).
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallyforge.kernels.vectors import (
+    as_matrix,
+    closest_pairs,
+    nearest_centre,
+    refine_centres,
+    row_blocks,
+    squared_distances,
+)
+from tallyforge.operators.ordering import top_k
+from tallyforge.operators.sampling import sample_rows
+from tallyforge.operators.skew import TILE, cut_into_tiles
+from tallyforge.sources.tables import small_table
+from tallyforge.workspace import materialize
+
+FEW_QUERIES = 1_000
+MAX_CELLS = 16_384
+SAMPLE_PER_CELL = 8
+TILE_SIDE = 20_000
+TRIAL_QUERIES = 250
+TRIAL_DEPTH = 30
+
+type CellChoice = Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
+
+
+def _hit_schema(corpus: DataFrame, carry: Sequence[str]) -> StructType:
+    fixed = StructType.fromDDL("id BIGINT, neighbour_id BIGINT, distance DOUBLE")
+    return StructType([*fixed, *[corpus.schema[name] for name in carry]]).toNullable()
+
+
+def _hits(queries: pa.Table, points: pa.Table, k: int, carry: Sequence[str]) -> pa.Table:
+    if queries.num_rows and points.num_rows:
+        vectors = as_matrix(queries["vector"]), as_matrix(points["vector"])
+        query, point, distance = closest_pairs(*vectors, points["id"].to_numpy(), k)
+    else:
+        query, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
+    found = {"id": queries["id"].take(query), "neighbour_id": points["id"].take(point), "distance": distance}
+    return pa.table(found | {name: points[name].take(point) for name in carry})
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    return top_k(hits, ["distance", "neighbour_id"], k, by=["id"])
+
+
+def _scan(queries: pa.Table, corpus: DataFrame, k: int, carry: Sequence[str]) -> DataFrame:
+    """Send a few queries to every task; only each task's best hits are shuffled."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _hits(queries, pa.table(batch), k, carry).to_batches()
+
+    return _best(corpus.select("id", "vector", *carry).mapInArrow(search, _hit_schema(corpus, carry)), k)
+
+
+@dataclass(frozen=True)
+class _CellIndex:
+    """A corpus divided into cells, ready to give each query ``k`` neighbours."""
+
+    points: DataFrame
+    centres: np.ndarray
+    sizes: np.ndarray
+    sample: pa.Table
+    k: int
+    carry: Sequence[str]
+
+    def search(self, queries: DataFrame, choose: CellChoice) -> DataFrame:
+        """Search the cells that ``choose`` marks, given squared distances from the queries to all centres."""
+        centres, k, carry = self.centres, self.k, self.carry
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in row_blocks(batch.num_rows, len(centres)):
+                    asking = batch[block]
+                    query, cell = np.nonzero(choose(squared_distances(as_matrix(asking["vector"]), centres), asking))
+                    yield asking.select(["id", "vector"]).take(query).append_column("cell", pa.array(cell))
+
+        routed = queries.mapInArrow(route, queries.select("id", "vector").schema.add("cell", "long"))
+        sides = cut_into_tiles(routed, self.points, ["cell"], TILE_SIDE)
+        asking, stored = (side.groupBy("cell", *TILE) for side in sides)
+        hits = asking.cogroup(stored).applyInArrow(lambda q, p: _hits(q, p, k, carry), _hit_schema(self.points, carry))
+        return _best(hits, k)
+
+    def nearest_cells(self, probes: int) -> CellChoice:
+        """The ``probes`` nearest cells, and further ones while those hold fewer than ``k`` points."""
+        sizes, k = self.sizes, self.k
+
+        def choose(to_centres: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
+            chosen = to_centres <= np.partition(to_centres, probes - 1, axis=1)[:, [probes - 1]]
+            while len(short := np.flatnonzero(chosen @ sizes < min(k, sizes.sum()))):
+                chosen[short, np.where(chosen[short], np.inf, to_centres[short]).argmin(axis=1)] = True
+            return chosen
+
+        return choose
+
+    def cells_within_radius(self) -> CellChoice:
+        """Every cell whose border with the query's own cell is within the query's ``radius``."""
+        centres = self.centres
+
+        def choose(to_centres: np.ndarray, queries: pa.RecordBatch) -> np.ndarray:
+            apart = np.sqrt(squared_distances(centres[to_centres.argmin(axis=1)], centres))
+            reach = 2 * apart * queries["radius"].to_numpy()[:, None]
+            return to_centres * (1 - 1e-9) <= to_centres.min(axis=1, keepdims=True) + reach
+
+        return choose
+
+    def probes_needed(self, tolerance: float) -> int:
+        """The fewest cells per query that keep summed distances within ``tolerance`` of an exact trial search."""
+        trial = self.sample.slice(0, TRIAL_QUERIES).sort_by("id")
+        hits = _scan(trial, self.points, self.k * TRIAL_DEPTH, ["cell"]).toArrow()
+        hits = hits.sort_by([("id", "ascending"), ("rank", "ascending")])
+        distances, cells = (hits[name].to_numpy().reshape(trial.num_rows, -1) for name in ("distance", "cell"))
+        probe_order = squared_distances(as_matrix(trial["vector"]), self.centres).argsort(axis=1).argsort(axis=1)
+        found_at = np.take_along_axis(probe_order, cells, axis=1)
+        allowed = (1 + tolerance) * distances[:, : self.k].sum()
+        for probes in range(1, len(self.centres)):
+            if np.sort(np.where(found_at < probes, distances, np.inf))[:, : self.k].sum() <= allowed:
+                return probes
+        return len(self.centres)
+
+
+def _build_index(corpus: DataFrame, k: int, carry: Sequence[str]) -> _CellIndex | None:
+    # Ties go to the smaller id, so no copy of a vector beyond its first k can be anyone's neighbour.
+    points = materialize(top_k(corpus.select("id", "vector", *carry), ["id"], k, by=["vector"]).drop("rank"))
+    cells = min(math.isqrt(points.count()), MAX_CELLS)
+    if not cells:
+        return None
+    sample = sample_rows(points.select("id", "vector"), ["id"], max(cells * SAMPLE_PER_CELL, TRIAL_QUERIES)).toArrow()
+    drawn = as_matrix(sample["vector"])
+    centres = refine_centres(drawn, drawn[:cells], passes=5)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("cell", pa.array(nearest_centre(as_matrix(batch["vector"]), centres)))
+
+    placed = materialize(points.mapInArrow(place, StructType([*points.schema]).add("cell", "long")))
+    sizes = np.zeros(len(centres))
+    for cell, size in placed.groupBy("cell").count().collect():
+        sizes[cell] = size
+    return _CellIndex(placed, centres, sizes, sample, k, carry)
+
+
+def nearest_neighbours(
+    queries: DataFrame, corpus: DataFrame, k: int, carry: Sequence[str] = (), tolerance: float = 0.0
+) -> DataFrame:
+    """The ``k`` nearest corpus rows of every query, for sides of any size; ties go to the smaller id.
+
+    By default the result is exact: a query's own cell bounds its search radius, and a second pass visits every
+    cell within that radius. With many dimensions that is most cells, so a ``tolerance`` instead visits only as
+    many as keep the summed distances within that share of the exact sum, as measured on a sample.
+    """
+    index = _build_index(corpus, k, carry)
+    if index is None:
+        return _best(small_table(corpus.sparkSession, [], _hit_schema(corpus, carry).toDDL()), k)
+    queries = materialize(queries.select("id", "vector"))
+    if tolerance:
+        return index.search(queries, index.nearest_cells(index.probes_needed(tolerance)))
+    radii = index.search(queries, index.nearest_cells(1)).groupBy("id").agg(F.max("distance").alias("radius"))
+    return index.search(materialize(queries.join(radii, "id")), index.cells_within_radius())
+
+
+def neighbours_among(points: DataFrame, k: int, carry: Sequence[str] = (), tolerance: float = 0.0) -> DataFrame:
+    """Every row's ``k`` nearest other rows."""
+    hits = nearest_neighbours(points, points, k + 1, carry, tolerance)
+    return _best(hits.where(F.col("id") != F.col("neighbour_id")), k)
+
+
+def search_vectors(queries: DataFrame, corpus: DataFrame, k: int, carry: Sequence[str] = ()) -> DataFrame:
+    """Exact search that scans the corpus once, without shuffling it, if there are only a few queries."""
+    few = queries.select("id", "vector").limit(FEW_QUERIES + 1).toArrow()
+    return _scan(few, corpus, k, carry) if few.num_rows <= FEW_QUERIES else nearest_neighbours(queries, corpus, k, carry)
+
+
+def neighbour_regression(queries: DataFrame, labelled: DataFrame, k: int = 10) -> DataFrame:
+    """Per query: its ``neighbour_ids``, nearest first, and their mean ``label`` as ``prediction``."""
+    return (
+        nearest_neighbours(queries, labelled, k, carry=["label"])
+        .groupBy("id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("rank", "neighbour_id")))["neighbour_id"].alias("neighbour_ids"),
+            F.avg("label").alias("prediction"),
+        )
+    )

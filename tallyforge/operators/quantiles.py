@@ -11,41 +11,37 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators.ordering import with_running_totals
 from tallyforge.operators.reshape import melt
+from tallyforge.operators.skew import lookup_join
+from tallyforge.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
 
 
-def value_frequencies(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """The ``frequency`` of each non-null ``value`` per group."""
+def ranked_values(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's distinct non-null values, with their own, running and total ``frequency``."""
     present = df.where(F.col(value).isNotNull())
-    return present.groupBy(*by, F.col(value).cast("double").alias("value")).agg(F.count("*").alias("frequency"))
+    counts = present.groupBy(*by, F.col(value).cast("double").alias("value")).agg(F.count("*").alias("frequency"))
+    return with_running_totals(materialize(counts), by, ["value"], ["frequency"])
 
 
-def _rank(probability: Column) -> Column:
-    """The fractional rank, from 0; rounded so that a whole rank is not missed by a rounding error."""
-    return F.round(probability * (F.col("total_frequency") - 1), 9)
-
-
-def _borders_on(probability: Column) -> Column:
-    rank, last = _rank(probability), F.col("running_frequency") - 1
-    return (rank < last + 1) & (rank > last - F.col("frequency"))
-
-
-def _interpolated(probability: Column) -> Column:
-    bordering = F.when(_borders_on(probability), F.col("value"))
+def quantile_of_ranked(probability: Column | float) -> Column:
+    """Aggregate over the rows of :func:`ranked_values` that gives one quantile."""
+    # Rounded, so that a whole rank is not missed by a rounding error.
+    rank = F.round(probability * (F.col("total_frequency") - 1), 9)
+    last = F.col("running_frequency") - 1
+    bordering = F.when((rank < last + 1) & (rank > last - F.col("frequency")), F.col("value"))
     low, high = F.min(bordering), F.max(bordering)
-    return low + (high - low) * (F.max(_rank(probability)) % 1)
+    return low + (high - low) * (F.max(rank) % 1)
 
 
-def _ranked(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    return with_running_totals(value_frequencies(df, value, by), by, ["value"], ["frequency"])
+def quantiles_of_ranked(wanted: Mapping[str, float]) -> list[Column]:
+    return [quantile_of_ranked(probability).alias(name) for name, probability in wanted.items()]
 
 
 def quantiles(df: DataFrame, value: str, wanted: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """One row per group that has values, with one column per name in ``wanted``."""
-    columns = [_interpolated(F.lit(probability)).alias(name) for name, probability in wanted.items()]
-    return _ranked(df, value, by).groupBy(*by).agg(*columns)
+    return ranked_values(df, value, by).groupBy(*by).agg(*quantiles_of_ranked(wanted))
 
 
 def percentiles(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -54,11 +50,18 @@ def percentiles(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     lowest = F.floor(100 * (F.col("running_frequency") - F.col("frequency") - 1) / last_rank)
     highest = F.ceil(100 * F.col("running_frequency") / last_rank)
     nearby = F.explode(F.sequence(lowest.cast("int"), highest.cast("int")))
-    points = _ranked(df, value, by).withColumn("percent", nearby).where(F.col("percent").between(1, 99))
-    return points.groupBy(*by, "percent").agg(_interpolated(F.col("percent") / 100).alias("quantile"))
+    points = ranked_values(df, value, by).withColumn("percent", nearby).where(F.col("percent").between(1, 99))
+    return points.groupBy(*by, "percent").agg(quantile_of_ranked(F.col("percent") / 100).alias("quantile"))
 
 
 def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The median of each column; ``None`` for a column without values."""
     found = dict(quantiles(melt(df, columns), "value", MEDIAN, ["measure"]).collect())
     return {name: found.get(name) for name in columns}
+
+
+def trim_quantile(df: DataFrame, value: str, probability: float = 0.99, by: Sequence[str] = ()) -> DataFrame:
+    """Keep the rows whose ``value`` is strictly below that quantile of their group."""
+    cutoffs = quantiles(df, value, {"cutoff": probability}, by)
+    limited = lookup_join(df, cutoffs, by) if by else df.withColumn("cutoff", cutoffs.scalar())
+    return limited.where(F.col(value) < F.col("cutoff")).select(*df.columns)

@@ -9,7 +9,9 @@ from tallyforge.functions.draws import one_of
 
 HOT_KEY_SETTING = "spark.tallyforge.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
-TILED_KEYS = 10_000
+TILE = ("tile_row", "tile_column")
+TILED_KEYS = 20_000
+JOIN_TILE_SIDE = 1_000
 
 
 def hot_key_rows(df: DataFrame) -> int:
@@ -40,7 +42,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> l
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", hot: Sequence[int] | None = None
 ) -> DataFrame:
-    """Join ``facts`` to a table of any size that has at most one row per key, of the same types.
+    """Join ``facts`` to a table of any size that has at most one row per key.
 
     Rows of hot keys are not shuffled: they meet their few lookup rows by broadcast. ``hot`` takes the result
     of :func:`hot_keys` where that is cheaper to find from another table than from ``facts``.
@@ -55,26 +57,35 @@ def lookup_join(
     return facts.where(~is_hot).join(lookup, on, how).unionByName(heavy)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Many-to-many inner join of two tables of distinct rows, with the output of heavy keys cut into tiles.
+def cut_into_tiles(left: DataFrame, right: DataFrame, on: Sequence[str], side: int) -> tuple[DataFrame, DataFrame]:
+    """Add the ``TILE`` columns to two tables of distinct rows, so that a tile has about ``side`` rows of each.
 
-    Each side of a heavy key is hashed into slices and copied once per slice of the other side, so every pair
-    of rows still meets exactly once. Only the heaviest keys are tiled; all others join as one tile.
+    Each side of a heavy key is hashed into slices and copied once per slice of the other side, so every left row
+    shares exactly one tile with every right row of its key. Keys beyond the heaviest stay one whole tile.
     """
     on = list(on)
-    tile_side = hot_key_rows(left) ** 0.5 * 4
+    row, column = TILE
 
-    def slices(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*on).agg(F.ceil(F.count("*") / tile_side).alias(name))
+    def slices(table: DataFrame, name: str) -> DataFrame:
+        return table.groupBy(*on).agg(F.ceil(F.count("*") / side).alias(name))
 
-    tiles = F.col("_rows") * F.col("_columns")
-    grid = slices(left, "_rows").join(slices(right, "_columns"), on).where(tiles > 1)
-    grid = F.broadcast(grid.orderBy(tiles.desc(), *on).limit(TILED_KEYS))
+    tiles = F.col(row) * F.col(column)
+    grid = slices(left, row).join(slices(right, column), on).where(tiles > 1)
+    heavy = grid.orderBy(tiles.desc(), *on).limit(TILED_KEYS).toArrow()
+    if not heavy.num_rows:
+        whole = {name: F.lit(0) for name in TILE}
+        return left.withColumns(whole), right.withColumns(whole)
 
-    def placed(side: DataFrame, own: str, other: str) -> DataFrame:
-        own_slice = one_of(F.coalesce(own, F.lit(1)), *side.columns).alias(own)
+    def placed(table: DataFrame, own: str, other: str) -> DataFrame:
+        sized = table.join(F.broadcast(table.sparkSession.createDataFrame(heavy)), on, "left")
+        own_slice = one_of(F.coalesce(own, F.lit(1)), *table.columns).alias(own)
         every_other = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)).alias(other)
-        return side.join(grid, on, "left").select(*side.columns, own_slice, every_other)
+        return sized.select(*table.columns, own_slice, every_other)
+
+    return placed(left, row, column), placed(right, column, row)
 
-    joined = placed(left, "_rows", "_columns").join(placed(right, "_columns", "_rows"), [*on, "_rows", "_columns"])
-    return joined.drop("_rows", "_columns")
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Many-to-many inner join in which the output of a heavy key is shared between tasks."""
+    left, right = cut_into_tiles(left, right, on, min(JOIN_TILE_SIDE, hot_key_rows(left)))
+    return left.join(right, [*on, *TILE]).drop(*TILE)

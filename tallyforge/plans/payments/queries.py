@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyforge.operators.inference import mean_intervals
+from tallyforge.operators.summaries import approximate_summary
 from tallyforge.plans.payments import commissions, customers, jobs, merchants, patterns, volume
 from tallyforge.sources.payments import PARTITION, latest_event_time, read_archive, write_archive
 from tallyforge.sources.tables import load_table, read_table, table_path
@@ -108,3 +110,14 @@ def spending_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic of each merchant category in the four segments of the day."""
     return patterns.category_activity(patterns.hourly_activity(_payments(spark, data_dir)))
+
+
+def merchant_amount_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 95% Student-t interval for each merchant's mean payment."""
+    return mean_intervals(_payments(spark, data_dir), "amount", ["merchant_id"]).withColumnRenamed("mean", "mean_amount")
+
+
+def payment_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched amount quartiles and customer reach per category, for archives too large to sort."""
+    summary = approximate_summary(_payments(spark, data_dir), "amount", "customer_id", ["merchant_category"])
+    return summary.withColumnRenamed("distinct_count", "customers")
