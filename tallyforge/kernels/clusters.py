@@ -19,17 +19,16 @@ def components(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def density_clusters(nodes: int, a: np.ndarray, b: np.ndarray, min_points: int) -> tuple[np.ndarray, np.ndarray]:
-    """DBSCAN from neighbour pairs, each listed once: every node's cluster (-1 for noise) and whether it is core.
+def density_clusters(core: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Every node's DBSCAN cluster, or -1 for noise, given which nodes are ``core`` and the neighbour pairs.
 
     A cluster is named by its smallest core node, and a border node joins the smallest cluster that it touches.
     """
-    core = np.bincount(a, minlength=nodes) + np.bincount(b, minlength=nodes) + 1 >= min_points
-    inner = core[a] & core[b]
+    nodes, inner = len(core), core[a] & core[b]
     cluster = np.where(core, components(nodes, a[inner], b[inner]), nodes)
     for border, centre in ((a[~inner], b[~inner]), (b[~inner], a[~inner])):
         np.minimum.at(cluster, border[core[centre]], cluster[centre[core[centre]]])
-    return np.where(cluster < nodes, cluster, -1), core
+    return np.where(cluster < nodes, cluster, -1)
 
 
 def silhouettes(distance_sums: np.ndarray, sizes: np.ndarray, own: np.ndarray, counts_itself: np.ndarray) -> np.ndarray:

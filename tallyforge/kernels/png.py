@@ -1,0 +1,81 @@
+"""Decoding image bytes that are held in a table, where Spark's own image reader cannot reach them."""
+
+import io
+import struct
+import zlib
+
+import numpy as np
+
+SIGNATURE = b"\x89PNG\r\n\x1a\n"
+# Channels per colour type: grey, RGB, grey with alpha, RGB with alpha.
+CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
+NO_FILTER, SUB, UP, AVERAGE, PAETH = range(5)
+
+
+def _chunks(content: bytes) -> dict[bytes, bytes]:
+    chunks, at = {}, len(SIGNATURE)
+    while b"IEND" not in chunks:
+        length, kind = struct.unpack_from(">I4s", content, at)
+        body, checksum = struct.unpack_from(f">{length}sI", content, at + 8)
+        if zlib.crc32(kind + body) != checksum:
+            raise ValueError("damaged chunk")
+        chunks[kind] = chunks.get(kind, b"") + body
+        at += length + 12
+    return chunks
+
+
+def _unfilter(method: int, line: np.ndarray, above: np.ndarray) -> np.ndarray:
+    if method == NO_FILTER:
+        return line
+    if method == SUB:
+        return line.cumsum(axis=0, dtype=np.uint8)
+    if method == UP:
+        return line + above
+    if method > PAETH:
+        raise ValueError("unknown filter")
+    restored = []
+    for differences, uppers in zip(line.T.tolist(), above.T.tolist()):
+        left = corner = 0
+        for difference, upper in zip(differences, uppers):
+            if method == AVERAGE:
+                guess = (left + upper) // 2
+            else:
+                a, b, c = abs(upper - corner), abs(left - corner), abs(left + upper - 2 * corner)
+                guess = left if a <= b and a <= c else upper if b <= c else corner
+            left, corner = (difference + guess) % 256, upper
+            restored.append(left)
+    return np.array(restored, np.uint8).reshape(-1, len(line)).T
+
+
+def _decode_with_pillow(content: bytes) -> np.ndarray | None:
+    try:
+        from PIL import Image
+    except ImportError:
+        return None
+    return np.asarray(Image.open(io.BytesIO(content)).convert("RGB"))
+
+
+def _decode(content: bytes) -> np.ndarray | None:
+    if not content.startswith(SIGNATURE):
+        return _decode_with_pillow(content)
+    chunks = _chunks(content)
+    width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    if depth != 8 or interlaced or colour not in CHANNELS:
+        return _decode_with_pillow(content)
+    channels = CHANNELS[colour]
+    stored = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8).reshape(height, 1 + width * channels)
+    lines = np.zeros((height + 1, width, channels), np.uint8)
+    for y, line in enumerate(stored):
+        lines[y + 1] = _unfilter(int(line[0]), line[1:].reshape(width, channels), lines[y])
+    return lines[1:, :, [0, 1, 2] if channels > 2 else [0, 0, 0]] if width and height else None
+
+
+def decode_rgb(content: bytes) -> np.ndarray | None:
+    """Height x width x 3 bytes, or ``None`` unless the whole file decodes. Transparency is dropped.
+
+    Plain 8-bit PNG needs nothing else; other formats are read if Pillow is installed.
+    """
+    try:
+        return _decode(content)
+    except (ValueError, KeyError, OSError, struct.error, zlib.error):
+        return None

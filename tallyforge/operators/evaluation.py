@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numbers import clamp, ratio_or_zero
-from tallyforge.operators.ordering import with_running_totals
+from tallyforge.operators.ordering import top_k, with_running_totals
 from tallyforge.operators.skew import lookup_join
 from tallyforge.workspace import materialize
 
@@ -18,6 +18,11 @@ def confusion_matrix(predictions: DataFrame, by: Sequence[str] = ()) -> DataFram
     return predictions.groupBy(*by, "actual", "predicted").count()
 
 
+def first_mistakes(predictions: DataFrame, key: str, n: int = 5, by: Sequence[str] = ()) -> DataFrame:
+    """The ``n`` wrong predictions with the smallest keys, numbered by ``error_rank``."""
+    return top_k(predictions.where(F.col("actual") != F.col("predicted")), [key], n, by, rank="error_rank")
+
+
 def _rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("count")).otherwise(0))
 

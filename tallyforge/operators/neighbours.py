@@ -38,7 +38,11 @@ TILE_SIDE = 20_000
 TRIAL_QUERIES = 250
 TRIAL_DEPTH = 30
 
-type CellChoice = Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
+CellChoice = Callable[[np.ndarray, pa.RecordBatch], np.ndarray]
+
+
+def _searchable(corpus: DataFrame, carry: Sequence[str]) -> DataFrame:
+    return corpus.select(*dict.fromkeys(["id", "vector", *carry]))
 
 
 def _hit_schema(corpus: DataFrame, carry: Sequence[str]) -> StructType:
@@ -67,7 +71,7 @@ def _scan(queries: pa.Table, corpus: DataFrame, k: int, carry: Sequence[str]) ->
         for batch in batches:
             yield from _hits(queries, pa.table(batch), k, carry).to_batches()
 
-    return _best(corpus.select("id", "vector", *carry).mapInArrow(search, _hit_schema(corpus, carry)), k)
+    return _best(_searchable(corpus, carry).mapInArrow(search, _hit_schema(corpus, carry)), k)
 
 
 @dataclass(frozen=True)
@@ -138,7 +142,7 @@ class _CellIndex:
 
 def _build_index(corpus: DataFrame, k: int, carry: Sequence[str]) -> _CellIndex | None:
     # Ties go to the smaller id, so no copy of a vector beyond its first k can be anyone's neighbour.
-    points = materialize(top_k(corpus.select("id", "vector", *carry), ["id"], k, by=["vector"]).drop("rank"))
+    points = materialize(top_k(_searchable(corpus, carry), ["id"], k, by=["vector"]).drop("rank"))
     cells = min(math.isqrt(points.count()), MAX_CELLS)
     if not cells:
         return None

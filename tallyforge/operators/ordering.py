@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyforge.operators.skew import hot_key_rows, hot_keys
 from tallyforge.workspace import materialize
 
-type Order = Sequence[Column | str]
+Order = Sequence[Column | str]
 
 
 def top_k(df: DataFrame, order: Order, k: int, by: Sequence[str] = (), rank: str = "rank") -> DataFrame:

@@ -19,7 +19,7 @@ from tallyforge.operators.reshape import union_all
 from tallyforge.operators.sampling import FOLDS
 from tallyforge.workspace import concurrently, materialize
 
-type Learner = Callable[[DataFrame], Transformer]
+Learner = Callable[[DataFrame], Transformer]
 
 
 def as_features(columns: Sequence[Column | str]) -> Column:
@@ -80,10 +80,11 @@ def cross_validated_rmse(parts: Sequence[tuple[DataFrame, DataFrame]], learners:
     return [errors[start : start + len(parts)] for start in range(0, len(errors), len(parts))]
 
 
-def with_predictions(df: DataFrame, models: Mapping[str, Transformer]) -> DataFrame:
-    """Add each model's prediction as a column of that name, all in one pass over the rows."""
+def with_predictions(df: DataFrame, models: Mapping[str, Transformer], output: Column | None = None) -> DataFrame:
+    """Add each model's prediction, or another ``output`` of it, as a column of its name, in one pass over the rows."""
+    output = F.col("prediction") if output is None else output
     for name, model in models.items():
-        df = model.transform(df).select(*df.columns, F.col("prediction").alias(name))
+        df = model.transform(df).select(*df.columns, output.alias(name))
     return df
 
 

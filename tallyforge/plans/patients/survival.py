@@ -9,7 +9,7 @@ from tallyforge.operators.sampling import stratified_split
 from tallyforge.operators.training import out_of_fold
 from tallyforge.plans.patients.features import CATEGORIES, clinical_features, has_outcome
 from tallyforge.sources import schemas
-from tallyforge.sources.tables import read_csv, read_table, write_table, write_tables
+from tallyforge.sources.tables import read_csv, read_table, write_csv, write_tables
 from tallyforge.workspace import concurrently, materialize
 
 NUMBERS = ("age", "bmi", "stage_ordinal", "drug_count", "tumor_size")
@@ -71,9 +71,9 @@ def run_survival_classifier(
     """Train on a registry CSV, report validation metrics and predict the unlabelled patients."""
     registry = read_csv(spark, patients, schemas.PATIENTS, multi_line=True)
     predictions = materialize(predict_survival(registry, threshold))
-    written = write_tables({"predictions": predictions} | _quality_reports(predictions.where("split = 'validation'")), output)
-    submission = predictions.where("split = 'score'").select("id", F.col("predicted").alias("label"))
-    return written | {"submission": write_table(submission, f"{output}/submission", "csv")}
+    write_csv(predictions.where("split = 'score'").selectExpr("id", "predicted AS label"), f"{output}/scored_csv")
+    reports = _quality_reports(predictions.where("split = 'validation'"))
+    return write_tables({"predictions": predictions} | reports, output)
 
 
 def run_survival_cross_validation(spark: SparkSession, patients: str, output: str) -> dict[str, int]:

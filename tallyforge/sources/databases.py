@@ -4,7 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import StructType
+
+from tallyforge.sources.tables import nested_as_json, nested_fields
 
 CONNECTIONS = 16
 
@@ -13,15 +15,10 @@ def is_database(location: str) -> bool:
     return location.startswith("jdbc:")
 
 
-def _nested_fields(schema: StructType) -> list:
-    return [field for field in schema if not isinstance(field.dataType, AtomicType)]
-
-
 def write_database_tables(tables: Mapping[str, DataFrame], url: str, connections: int = CONNECTIONS) -> None:
     """Replace the named tables. Nested columns are stored as JSON text."""
     for name, df in tables.items():
-        flat = df.withColumns({field.name: F.to_json(field.name) for field in _nested_fields(df.schema)})
-        flat.repartition(connections).write.jdbc(url, name, mode="overwrite")
+        nested_as_json(df).write.option("numPartitions", connections).jdbc(url, name, mode="overwrite")
 
 
 def read_database_table(
@@ -31,5 +28,5 @@ def read_database_table(
     low, high = spark.read.jdbc(url, f'(SELECT MIN("{key}") AS lo, MAX("{key}") AS hi FROM {name}) bounds').first()
     stored = spark.read.jdbc(url, name, key, low or 0, (high or 0) + 1, connections)
     declared = StructType.fromDDL(schema)
-    decoded = {field.name: F.from_json(field.name, field.dataType) for field in _nested_fields(declared)}
+    decoded = {field.name: F.from_json(field.name, field.dataType) for field in nested_fields(declared)}
     return stored.withColumns(decoded).select(*declared.names)

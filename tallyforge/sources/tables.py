@@ -4,10 +4,10 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType, StructField, StructType
 
 from tallyforge.sources import schemas
 from tallyforge.sources.folders import exists
@@ -16,8 +16,7 @@ from tallyforge.workspace import concurrently
 log = logging.getLogger(__name__)
 
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "false"}
-CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-WRITE_OPTIONS = {"json": JSON_OPTIONS, "csv": CSV_OPTIONS}
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -65,30 +64,17 @@ def read_json(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(location, multiLine=True, mode="FAILFAST")
 
 
-def _nested_as_json(df: DataFrame) -> DataFrame:
-    nested = [field.name for field in df.schema if not isinstance(field.dataType, AtomicType)]
-    return df.withColumns({name: F.to_json(name) for name in nested})
+def write_table(df: DataFrame, location: str, partition_by: Sequence[str] = ()) -> int:
+    """Replace a Parquet table and return its number of rows, as the written files' footers give it.
 
-
-def write_table(
-    df: DataFrame, location: str, file_format: str = "parquet", partition_by: Sequence[str] = (), append: bool = False
-) -> int:
-    """Replace (or add to) a table and return the number of rows written, counted during the write.
-
-    Partitioned tables are rebalanced first, which gives each partition few files yet splits a huge one
-    between tasks. CSV has no nested types, so those cells are written as JSON.
+    A partitioned table is rebalanced first, which gives each partition few files yet splits a huge one
+    between tasks.
     """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    if file_format == "csv":
-        df = _nested_as_json(df)
-    written = Observation()
-    writer = df.observe(written, F.count("*").alias("rows")).write.format(file_format)
-    writer = writer.options(**WRITE_OPTIONS.get(file_format, {}), partitionOverwriteMode="static")
-    writer.partitionBy(*partition_by).save(location, mode="append" if append else "overwrite")
-    rows = written.get["rows"]
-    log.info("Wrote %d rows to %s", rows, location)
-    return rows
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(location, "overwrite")
+    written = df.sparkSession.read.schema(df.schema).parquet(location).count()
+    log.info("Wrote %d rows to %s", written, location)
+    return written
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
@@ -96,3 +82,22 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]
     spark = next(iter(tables.values())).sparkSession
     rows = concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
     return dict(zip(tables, rows))
+
+
+def nested_fields(schema: StructType) -> list[StructField]:
+    return [field for field in schema if not isinstance(field.dataType, AtomicType)]
+
+
+def nested_as_json(df: DataFrame) -> DataFrame:
+    """Turn arrays, maps and structs into JSON text, for formats that have only flat cells."""
+    return df.withColumns({field.name: F.to_json(field.name) for field in nested_fields(df.schema)})
+
+
+def write_csv(df: DataFrame, location: str, append: bool = False) -> None:
+    """Export as header CSV that :func:`read_csv` reads back unchanged; nested cells are written as JSON."""
+    nested_as_json(df).write.options(**CSV_OPTIONS).csv(location, "append" if append else "overwrite")
+
+
+def write_json(df: DataFrame, location: str) -> None:
+    """Export as one JSON record per line."""
+    df.write.options(**JSON_OPTIONS).json(location, "overwrite")

@@ -18,7 +18,7 @@ from tallyforge.streaming.sinks import publish, read_published, run_to_end
 from tallyforge.streaming.validation import MALFORMED, VALID
 from tallyforge.workspace import scratch_folder
 
-type Step = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 
 def _replayed(spark: SparkSession, data_dir: str, name: str, compute: Step, finish: Step | None = None) -> DataFrame:
