@@ -1,10 +1,13 @@
 """Helpers shared by the tests: table locations, DuckDB, and comparing rows."""
 
+import importlib
 import inspect
+import io
 import math
 import os
+import pkgutil
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 from types import ModuleType
@@ -48,6 +51,18 @@ def queries_in(module: ModuleType) -> list[Callable]:
     return [query for name, query in functions if query.__module__ == module.__name__ and not name.startswith("_")]
 
 
+def queries_with_sql(package: ModuleType) -> list[Callable]:
+    names = [module.name for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")]
+    modules = [importlib.import_module(name) for name in names if name.endswith(".queries")]
+    return [query for module in modules for query in queries_in(module) if equivalent_sql(query)]
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, folder: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -96,3 +111,10 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 def assert_matches_sql(spark: SparkSession, query: Callable, folder: str) -> None:
     assert_same_rows(records(query(spark, folder)), run_sql(equivalent_sql(query), folder))
+
+
+def assert_matches_sql_under_stress(spark: SparkSession, query: Callable) -> None:
+    """With every group split, in a far time zone, and on the tables of odd rows where those are installed."""
+    folder = data_dir("odd") if Path(data_dir("odd")).is_dir() else data_dir("sf0.001")
+    with configured(spark, SPLIT_EVERYTHING | {"spark.sql.session.timeZone": "Pacific/Chatham"}):
+        assert_matches_sql(spark, query, folder)
