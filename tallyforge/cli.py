@@ -16,7 +16,7 @@ from tallyforge.plans.demand.direction import run_direction_model
 from tallyforge.plans.demand.forecast import run_demand_forecast
 from tallyforge.plans.films.catalogue import run_catalogue_import
 from tallyforge.plans.films.features import run_film_features
-from tallyforge.plans.films.pages import run_page_extraction, run_review_extraction
+from tallyforge.plans.films.pages import run_page_extraction, run_raw_film_export, run_review_extraction
 from tallyforge.plans.forum.search import run_search_indexing
 from tallyforge.plans.frames.annotations import run_annotation_load
 from tallyforge.plans.frames.segmentation import run_segmentation
@@ -59,6 +59,7 @@ JOBS = {
     "payments-end-to-end": run_end_to_end,
     "extract-films": run_page_extraction,
     "extract-reviews": run_review_extraction,
+    "export-raw-films": run_raw_film_export,
     "import-catalogue": run_catalogue_import,
     "film-features": run_film_features,
     "review-models": run_score_models,

@@ -16,8 +16,9 @@ def arg_max(values: Column) -> Column:
 
 
 def is_vector(values: Column, dimensions: int) -> Column:
-    """Whether the array holds exactly ``dimensions`` finite numbers."""
-    complete = (F.array_size(values) == dimensions) & (F.array_size(F.array_compact(values)) == dimensions)
+    """True if the array holds exactly ``dimensions`` finite numbers; otherwise false or null."""
+    # Looking for NaN also gives null when an entry is null.
+    complete = (F.array_size(values) == dimensions) & ~F.array_contains(values, F.lit(float("nan")).cast("float"))
     return complete & is_finite(F.array_min(values)) & is_finite(F.array_max(values))
 
 

@@ -32,6 +32,11 @@ def zero_if_negligible(value: Column, tolerance: float = NEGLIGIBLE) -> Column:
     return F.when(F.abs(value) < tolerance, 0.0).otherwise(value)
 
 
+def varies(value: Column | str) -> Column:
+    """Aggregate: whether the values differ. A variance merged from several tasks need not be exactly 0 if not."""
+    return F.min(value) < F.max(value)
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 

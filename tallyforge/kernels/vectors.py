@@ -46,19 +46,25 @@ def refine_centres(points: np.ndarray, centres: np.ndarray, passes: int) -> np.n
     return centres
 
 
+def rounding_slack(a: np.ndarray, b: np.ndarray) -> float:
+    """More than :func:`squared_distances` can be off by."""
+    return 1e-12 * ((a * a).sum(axis=1).max() + (b * b).sum(axis=1).max())
+
+
 def closest_pairs(
-    queries: np.ndarray, points: np.ndarray, point_ids: np.ndarray, k: int
+    queries: np.ndarray, points: np.ndarray, point_ids: np.ndarray, k: int, radii: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query index, point index and distance of each query's ``k`` nearest points, ties to the smaller id.
+    """Query index, point index and distance of the ``k`` nearest points within each query's radius.
 
-    A matrix product shortlists the points. Their distances are then taken directly, so equal points tie exactly.
+    A matrix product shortlists the points. Their distances are then taken directly, so equal points tie exactly,
+    and ties go to the smaller id.
     """
-    k = min(k, len(points))
-    slack = 1e-12 * ((queries * queries).sum(axis=1).max() + (points * points).sum(axis=1).max())
-    found = []
+    k, slack, found = min(k, len(points)), rounding_slack(queries, points), []
     for block in row_blocks(len(queries), len(points)):
-        rough = squared_distances(queries[block], points)
-        query, point = np.nonzero(rough <= np.partition(rough, k - 1, axis=1)[:, [k - 1]] + slack)
+        rough, limit = squared_distances(queries[block], points), radii[block] ** 2
+        crowded = np.count_nonzero(rough <= limit[:, None], axis=1) > k
+        limit[crowded] = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1]
+        query, point = np.nonzero(rough <= limit[:, None] + slack)
         distance = np.linalg.norm(queries[block][query] - points[point], axis=1)
         place = np.arange(len(query)) - np.searchsorted(query, query)
         best = np.lexsort((point_ids[point], distance, query))[place < k]

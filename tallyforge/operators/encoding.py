@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.numbers import clamp, ratio_or_zero
+from tallyforge.functions.numbers import clamp, ratio_or_zero, varies
 from tallyforge.operators.ordering import top_k, with_running_totals
 from tallyforge.operators.quantiles import QUARTILES, column_medians, quantiles
 from tallyforge.operators.skew import lookup_join
@@ -62,7 +62,7 @@ def _fit_scaler(df: DataFrame, scales: Mapping[str, tuple[Column, Column]]) -> S
 
 def fit_standard_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
     """Centre on the mean and divide by the population standard deviation."""
-    return _fit_scaler(df, {name: (F.avg(name), F.stddev_pop(name)) for name in columns})
+    return _fit_scaler(df, {name: (F.avg(name), F.when(varies(name), F.stddev_pop(name))) for name in columns})
 
 
 def fit_range_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.functions.numbers import clamp, ratio_or_zero
+from tallyforge.functions.numbers import clamp, ratio_or_zero, varies
 from tallyforge.operators.ordering import top_k, with_running_totals
 from tallyforge.operators.skew import lookup_join
 from tallyforge.workspace import materialize
@@ -132,7 +132,7 @@ def regression_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFra
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
         F.avg(F.abs(error)).alias("mae"),
-        (1 - F.try_divide(mse, F.var_pop("actual"))).alias("r2"),
+        F.when(varies("actual"), 1 - F.try_divide(mse, F.var_pop("actual"))).alias("r2"),
         F.sum(error).alias("error_sum"),
         (100 * F.avg(F.abs(F.try_divide(error, "actual")))).alias("mape"),
         F.count_if(F.col("actual") == 0).alias("zero_actuals"),

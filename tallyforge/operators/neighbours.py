@@ -22,6 +22,7 @@ from tallyforge.kernels.vectors import (
     closest_pairs,
     nearest_centre,
     refine_centres,
+    rounding_slack,
     row_blocks,
     squared_distances,
 )
@@ -51,11 +52,11 @@ def _hit_schema(corpus: DataFrame, carry: Sequence[str]) -> StructType:
 
 
 def _hits(queries: pa.Table, points: pa.Table, k: int, carry: Sequence[str]) -> pa.Table:
+    query, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
     if queries.num_rows and points.num_rows:
         vectors = as_matrix(queries["vector"]), as_matrix(points["vector"])
-        query, point, distance = closest_pairs(*vectors, points["id"].to_numpy(), k)
-    else:
-        query, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
+        radii = queries["radius"].to_numpy() if "radius" in queries.column_names else np.full(len(queries), np.inf)
+        query, point, distance = closest_pairs(*vectors, points["id"].to_numpy(), k, radii)
     found = {"id": queries["id"].take(query), "neighbour_id": points["id"].take(point), "distance": distance}
     return pa.table(found | {name: points[name].take(point) for name in carry})
 
@@ -76,11 +77,15 @@ def _scan(queries: pa.Table, corpus: DataFrame, k: int, carry: Sequence[str]) ->
 
 @dataclass(frozen=True)
 class _CellIndex:
-    """A corpus divided into cells, ready to give each query ``k`` neighbours."""
+    """A corpus divided into cells, ready to give each query ``k`` neighbours.
+
+    A cell's extent is the distance from its centre to its farthest point.
+    """
 
     points: DataFrame
     centres: np.ndarray
     sizes: np.ndarray
+    extents: np.ndarray
     sample: pa.Table
     k: int
     carry: Sequence[str]
@@ -94,9 +99,9 @@ class _CellIndex:
                 for block in row_blocks(batch.num_rows, len(centres)):
                     asking = batch[block]
                     query, cell = np.nonzero(choose(squared_distances(as_matrix(asking["vector"]), centres), asking))
-                    yield asking.select(["id", "vector"]).take(query).append_column("cell", pa.array(cell))
+                    yield asking.take(query).append_column("cell", pa.array(cell))
 
-        routed = queries.mapInArrow(route, queries.select("id", "vector").schema.add("cell", "long"))
+        routed = queries.mapInArrow(route, StructType([*queries.schema]).add("cell", "long"))
         sides = cut_into_tiles(routed, self.points, ["cell"], TILE_SIDE)
         asking, stored = (side.groupBy("cell", *TILE) for side in sides)
         hits = asking.cogroup(stored).applyInArrow(lambda q, p: _hits(q, p, k, carry), _hit_schema(self.points, carry))
@@ -115,13 +120,14 @@ class _CellIndex:
         return choose
 
     def cells_within_radius(self) -> CellChoice:
-        """Every cell whose border with the query's own cell is within the query's ``radius``."""
-        centres = self.centres
+        """Every cell that has both its extent and its border with the query's own cell within ``radius``."""
+        centres, extents = self.centres, self.extents
 
         def choose(to_centres: np.ndarray, queries: pa.RecordBatch) -> np.ndarray:
+            radius = queries["radius"].to_numpy()[:, None]
             apart = np.sqrt(squared_distances(centres[to_centres.argmin(axis=1)], centres))
-            reach = 2 * apart * queries["radius"].to_numpy()[:, None]
-            return to_centres * (1 - 1e-9) <= to_centres.min(axis=1, keepdims=True) + reach
+            limit = np.minimum(to_centres.min(axis=1, keepdims=True) + 2 * apart * radius, (extents + radius) ** 2)
+            return to_centres <= limit + rounding_slack(as_matrix(queries["vector"]), centres)
 
         return choose
 
@@ -152,13 +158,17 @@ def _build_index(corpus: DataFrame, k: int, carry: Sequence[str]) -> _CellIndex
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("cell", pa.array(nearest_centre(as_matrix(batch["vector"]), centres)))
-
-    placed = materialize(points.mapInArrow(place, StructType([*points.schema]).add("cell", "long")))
-    sizes = np.zeros(len(centres))
-    for cell, size in placed.groupBy("cell").count().collect():
-        sizes[cell] = size
-    return _CellIndex(placed, centres, sizes, sample, k, carry)
+            vectors = as_matrix(batch["vector"])
+            cell = nearest_centre(vectors, centres)
+            offset = np.linalg.norm(vectors - centres[cell], axis=1)
+            yield batch.append_column("cell", pa.array(cell)).append_column("offset", pa.array(offset))
+
+    schema = StructType([*points.schema]).add("cell", "long").add("offset", "double")
+    placed = materialize(points.mapInArrow(place, schema))
+    sizes, extents = np.zeros((2, len(centres)))
+    for cell, size, extent in placed.groupBy("cell").agg(F.count("*"), F.max("offset")).collect():
+        sizes[cell], extents[cell] = size, extent
+    return _CellIndex(placed.drop("offset"), centres, sizes, extents, sample, k, carry)
 
 
 def nearest_neighbours(

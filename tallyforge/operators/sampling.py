@@ -1,5 +1,6 @@
 """Random splits, folds and samples that depend only on the seed and each row's key."""
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -8,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.draws import SEED, one_of, shuffle_key, uniform
 from tallyforge.operators.ordering import top_k, with_position
+from tallyforge.operators.skew import hot_keys, lookup_join
+from tallyforge.workspace import materialize
 
 FOLDS = 5
 
 
 def _part_at(fraction: Column, shares: Mapping[str, float]) -> Column:
     *earlier, last = shares
-    return F.coalesce(*[F.when(fraction < end, name) for name, end in zip(earlier, accumulate(shares.values()))], F.lit(last))
+    ends = accumulate(shares.values())
+    return F.coalesce(*[F.when(fraction < end, name) for name, end in zip(earlier, ends)], F.lit(last))
 
 
 def random_split(key: Sequence[str], shares: Mapping[str, float], seed: int = SEED) -> Column:
@@ -36,7 +40,21 @@ def stratified_split(
     return shuffled.select(*df.columns, split.alias("split"), (F.col("position") % folds).cast("int").alias("fold"))
 
 
-def sample_rows(df: DataFrame, key: Sequence[str], n: int, by: Sequence[str] = (), seed: int | str = SEED) -> DataFrame:
-    """Up to ``n`` rows without replacement, overall or per group, numbered by ``draw``."""
-    drawn = df.withColumn("_luck", shuffle_key(*key, seed=seed))
-    return top_k(drawn, ["_luck", *key], n, by, rank="draw").drop("_luck")
+def sample_rows(
+    df: DataFrame, key: Sequence[str], n: int, by: Sequence[str] = (), seed: int | str = SEED
+) -> DataFrame:
+    """Up to ``n`` rows without replacement, overall or per group, with their ``draw`` and the ``population`` size.
+
+    The rows with the lowest draws win. Draws far too high to win are discarded where they are read, so the task
+    that ranks a group sees little more than ``n`` rows, however many tasks feed it.
+    """
+    if by:
+        sizes = materialize(df.groupBy(F.struct(*by).alias("_group")).agg(F.count("*").alias("population")))
+        grouped = df.withColumn("_group", F.struct(*by))
+        sized = lookup_join(grouped, sizes, ["_group"], hot=hot_keys(sizes, ["_group"], "population"))
+    else:
+        sized = df.withColumn("population", F.lit(df.count()))
+    drawn = sized.withColumn("_luck", uniform(*key, seed=seed))
+    # The chance that fewer than n rows pass is below 1e-20.
+    contenders = drawn.where(F.col("_luck") * F.col("population") < n + 10 * math.sqrt(n) + 100)
+    return top_k(contenders, ["_luck", *key], n, by, rank="draw").select(*df.columns, "draw", "population")

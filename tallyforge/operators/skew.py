@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.draws import one_of
+from tallyforge.session import shuffle_partitions
 
 HOT_KEY_SETTING = "spark.tallyforge.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -29,7 +30,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> l
     Fewer keys than there are partitions can each hold more than a partition's share, which bounds the list.
     ``weight`` names a column of row counts if ``df`` is already aggregated.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(df.sparkSession)
     rows = (F.sum(weight) if weight else F.count("*")).alias("rows")
     sizes = df.groupBy(_fingerprint(keys).alias("key")).agg(rows)
     large = sizes.where(F.col("rows") > hot_key_rows(df)).orderBy(F.desc("rows")).limit(partitions).collect()

@@ -1,7 +1,7 @@
 """Numeric summaries: the tables behind box plots, histograms, density curves and heat maps."""
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations_with_replacement, product
+from itertools import combinations_with_replacement, product, starmap
 from statistics import NormalDist
 
 import numpy as np
@@ -9,14 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyforge.functions.numbers import zero_if_negligible
+from tallyforge.functions.numbers import varies, zero_if_negligible
 from tallyforge.kernels.vectors import as_matrix, row_blocks, squared_distances
 from tallyforge.operators.moments import fit_moments
 from tallyforge.operators.quantiles import QUARTILES, percentiles, quantiles, quantiles_of_ranked, ranked_values
 from tallyforge.operators.reshape import melt
 from tallyforge.operators.skew import lookup_join
 from tallyforge.sources.tables import small_table
-from tallyforge.workspace import materialize
+from tallyforge.workspace import materialize, spread
 
 TOLERANCE = 1e-9
 
@@ -26,7 +26,7 @@ def moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.groupBy(*by).agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
+        (F.stddev_samp("value") * varies("value").cast("int")).alias("std"),
         F.min("value").alias("minimum"),
         F.max("value").alias("maximum"),
     )
@@ -99,7 +99,9 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFram
 def distribution_shape(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How far each column is from normal: 99 quantile-quantile points, with its mean, median and skewness."""
     values = melt(df, columns)
-    skews = values.groupBy("measure").agg(F.avg("value").alias("mean"), F.skewness("value").alias("skewness"))
+    skews = values.groupBy("measure").agg(
+        F.avg("value").alias("mean"), F.when(varies("value"), F.skewness("value")).alias("skewness")
+    )
     normal = F.lit([NormalDist().inv_cdf(percent / 100) for percent in range(1, 100)])
     median = F.max(F.when(F.col("percent") == 50, F.col("quantile"))).over(Window.partitionBy("measure"))
     skew = F.abs("skewness")
@@ -120,20 +122,22 @@ def distribution_shape(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every pair of columns over the rows that have both; null if either is constant."""
-
-    def correlate(a: str, b: str) -> Column:
-        spread = F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))
-        return F.struct(
-            F.lit(a).alias("a"),
-            F.lit(b).alias("b"),
-            F.regr_count(a, b).alias("n"),
-            F.try_divide(F.regr_sxy(a, b), spread).alias("correlation"),
-        )
+    """Pearson correlation of every pair of columns over the rows that have both; null if either is constant.
+
+    Column pairs become rows before aggregating: one aggregate per pair would be too large to compile.
+    """
+
+    def pair(a: str, b: str) -> Column:
+        x, y = (F.when(F.col(a).isNotNull() & F.col(b).isNotNull(), F.col(name).cast("double")) for name in (a, b))
+        return F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), x.alias("x"), y.alias("y"))
 
-    half = df.agg(F.array(*[correlate(a, b) for a, b in combinations_with_replacement(columns, 2)]).alias("pairs"))
+    pairs = df.select(F.inline(F.array(*starmap(pair, combinations_with_replacement(columns, 2)))))
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    half = pairs.groupBy("a", "b").agg(
+        F.count("x").alias("n"), F.when(varies("x") & varies("y"), pearson).alias("correlation")
+    )
     orders = [F.struct(F.col(a).alias("column_a"), F.col(b).alias("column_b")) for a, b in ("ab", "ba")]
-    return half.select(F.inline("pairs")).select(F.inline(F.array_distinct(F.array(*orders))), "n", "correlation")
+    return half.select(F.inline(F.array_distinct(F.array(*orders))), "n", "correlation")
 
 
 def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 20) -> DataFrame:
@@ -164,7 +168,7 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 20) -> D
                 mass += np.exp(-0.5 * squared_distances(sources[block], targets)).sum(axis=0)
         yield pa.record_batch({"node": np.arange(len(targets)), "mass": mass})
 
-    located = complete.select(F.array(*columns).cast("array<double>").alias("point"))
+    located = spread(complete).select(F.array(*columns).cast("array<double>").alias("point"))
     scale = float(np.linalg.det(whiten)) / (fitted.rows * (2 * np.pi) ** (dimensions / 2))
     sums = located.mapInArrow(sum_kernels, "node BIGINT, mass DOUBLE").groupBy("node")
     return grid.join(sums.agg(zero_if_negligible(F.sum("mass") * scale).alias("density")), "node").drop("node")

@@ -6,7 +6,8 @@ a single fit leaves executors idle between its many short iterations.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import batched, product
+from statistics import fmean, pstdev
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 from tallyforge.operators.evaluation import regression_report
 from tallyforge.operators.reshape import union_all
 from tallyforge.operators.sampling import FOLDS
+from tallyforge.sources.tables import small_table
 from tallyforge.workspace import concurrently, materialize
 
+GRID_RESULTS = "fold_rmse ARRAY<DOUBLE>, mean_rmse DOUBLE, std_rmse DOUBLE, mean_mse DOUBLE, is_best BOOLEAN"
+
 Learner = Callable[[DataFrame], Transformer]
 
 
@@ -68,16 +72,25 @@ def out_of_fold(df: DataFrame, learner: Learner, folds: int = FOLDS) -> DataFram
     return union_all(concurrently(df.sparkSession, predict, range(folds)))
 
 
-def cross_validated_rmse(parts: Sequence[tuple[DataFrame, DataFrame]], learners: Sequence[Learner]) -> list[list[float]]:
-    """For each learner, its error on each (training, held-out) pair of ``parts``."""
+def grid_search(
+    parts: Sequence[tuple[DataFrame, DataFrame]], grid: Mapping[tuple, Learner], settings: str
+) -> DataFrame:
+    """The errors of each learner on all (training, held-out) ``parts``; the lowest mean squared error is best.
+
+    Each key of ``grid`` describes its learner, and fills the leading columns that ``settings`` declares.
+    """
+    spark = parts[0][0].sparkSession
 
     def error(trial: tuple[Learner, tuple[DataFrame, DataFrame]]) -> float:
         learner, (train, held_out) = trial
         predictions = learner(train).transform(held_out).selectExpr("label AS actual", "prediction AS predicted")
         return regression_report(predictions).select("rmse").first()[0]
 
-    errors = concurrently(parts[0][0].sparkSession, error, product(learners, parts))
-    return [errors[start : start + len(parts)] for start in range(0, len(errors), len(parts))]
+    errors = dict(zip(grid, batched(concurrently(spark, error, product(grid.values(), parts)), len(parts))))
+    squared = {setting: fmean(rmse**2 for rmse in folds) for setting, folds in errors.items()}
+    best = min(squared, key=squared.get)
+    rows = [(*key, folds, fmean(folds), pstdev(folds), squared[key], key == best) for key, folds in errors.items()]
+    return small_table(spark, rows, f"{settings}, {GRID_RESULTS}")
 
 
 def with_predictions(df: DataFrame, models: Mapping[str, Transformer], output: Column | None = None) -> DataFrame:

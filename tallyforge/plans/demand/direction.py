@@ -21,7 +21,7 @@ def predict_direction(sequences: DataFrame) -> DataFrame:
     if train.isEmpty():
         scored = windows.withColumn("probability", F.lit(0.5))
     else:
-        model = LogisticRegression(regParam=0.01, maxIter=50).fit(train)
+        model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(train)
         scored = model.transform(windows).withColumn("probability", class_probabilities()[1])
     predicted = (F.col("probability") > 0.5).cast("int").alias("predicted")
     return scored.select("id", "station_id", "split", "label", "probability", predicted)

@@ -1,117 +1,35 @@
 """Raw film records and reviews from the stored pages of a crawl.
 
-Each page is reduced to a small record where it is read, so no HTML is shuffled. Following links between
-listings, films, reviews and writers is then a matter of joins on the url.
+Each page is reduced to a small record where it is read. Following the links between listings, films, reviews and
+writers is then a matter of joining those records on their url, and no HTML takes part in it.
 """
 
-import json
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyforge.kernels.literals import as_text
-from tallyforge.kernels.markup import Element, Page
 from tallyforge.operators.ordering import with_running_totals
 from tallyforge.operators.python_steps import convert_rows
-from tallyforge.operators.skew import hot_keys, lookup_join
+from tallyforge.operators.skew import hot_keys, lookup_join, tiled_join
+from tallyforge.plans.films.layout import (
+    CARD_CELLS,
+    FILM_CELLS,
+    FILM_PAGE_FIELDS,
+    LIST_CELLS,
+    REVIEW_PAGE_FIELDS,
+    read_film_page,
+    read_review_page,
+)
 from tallyforge.sources import schemas
 from tallyforge.sources.folders import exists
-from tallyforge.sources.tables import read_csv, read_table, write_csv, write_table
-from tallyforge.workspace import materialize, spread
+from tallyforge.sources.tables import nested_as_json, read_csv, read_table, write_csv, write_table
+from tallyforge.workspace import concurrently, materialize, spread
 
 MISSING = "N/A"
 LISTING_URL = r"\A/movie/top-rated\?page=[0-9]+\z"
 NUMBERED_URL = r"(?s)\A(.*)\?page=([1-9][0-9]{0,8})\z"
-GENRE_DATA = re.compile(r"\bgenreData\s*=\s*")
-
-FILM_TEXTS = {
-    "run_time": ("span.runtime",),
-    "certification": ("span.certification",),
-    "overview": ("div.overview", "p"),
-    "tagline": ("h3.tagline",),
-}
-FILM_FACTS = {"language": "Original Language", "budget": "Budget", "revenue": "Revenue"}
-FILM_LISTS = {
-    "genre": ("span.genres", "a"),
-    "cast_members": ("ol.scroller", "li.card", "p", "a"),
-    "normal_keywords": ("section.keywords", "a.rounded"),
-    "tone_keywords": ("section.keywords", "a.!border"),
-}
-CARD_CELLS = ("film_url", "movie_name", "release_date")
-FILM_CELLS = ("rating", *FILM_TEXTS, *FILM_FACTS, "content_score", "content_score_description")
-LIST_CELLS = ("genre", "director", "cast_members", "normal_keywords", "tone_keywords")
-
-REVIEW_PAGE_FIELDS = """
-    reviews_url STRING, full_text STRING, most_watched_genres ARRAY<STRING>,
-    reviews ARRAY<STRUCT<writer: STRING, writer_url: STRING, score: STRING, teaser: STRING, full_text_url: STRING>>
-"""
-
-
-def _fields(names: tuple[str, ...], data_type: str = "STRING") -> str:
-    return ", ".join(f"{name} {data_type}" for name in names)
-
-
-def _card(card: Element) -> dict:
-    return {
-        "film_url": card.first_attribute("href", "div.content", "a"),
-        "movie_name": card.first_text("div.content", "h2"),
-        "release_date": card.first_text("div.content", "p"),
-    }
-
-
-def _film_record(html: str | None) -> dict:
-    root = Page(html).root
-    record = {name: root.first_text(*path) for name, path in FILM_TEXTS.items()}
-    record |= {name: [link.text for link in root.all(*path)] for name, path in FILM_LISTS.items()}
-    facts = [fact.text for fact in root.all("section.facts", "p")]
-    for name, label in FILM_FACTS.items():
-        record[name] = next((fact.removeprefix(label).strip() for fact in facts if fact.startswith(label)), None)
-    directing = [crew for crew in root.all("li.profile") if any("Director" in job.text for job in crew.all("p.character"))]
-    remarks = (p.text for p in root.all("div.content_score_wrapper", "p") if p.attributes.get("dir") == "auto")
-    rating = root.first_attribute("data-percent", "div.user_score_chart")
-    return record | {
-        "cards": [_card(card) for card in root.all("div.card.style_1")],
-        "rating": rating and rating.strip(),
-        "content_score": root.first_text("div.content_score", "p"),
-        "content_score_description": next(remarks, None),
-        "director": sorted({link.text for crew in directing for link in crew.all("a")}),
-    }
-
-
-def _favourite_genres(page: Page) -> list[str]:
-    for script in page.scripts:
-        if assignment := GENRE_DATA.search(script):
-            try:
-                genres, _ = json.JSONDecoder().raw_decode(script, assignment.end())
-                return [as_text(f"{genre['name']}:{genre['count']}") for genre in genres]
-            except (ValueError, TypeError, KeyError):
-                return []
-    return []
-
-
-def _review(review: Element) -> dict:
-    return {
-        "writer": review.first_text("h5", "a"),
-        "writer_url": review.first_attribute("href", "h5", "a"),
-        "score": review.first_text("div.rating_border"),
-        "teaser": review.first_text("div.teaser"),
-        "full_text_url": review.first_attribute("href", "div.teaser", "a.underline"),
-    }
-
-
-def _review_record(html: str | None) -> dict:
-    page = Page(html)
-    root = page.root
-    paragraphs = [p.text for body in root.all("div.content.column.pad")[:1] for p in body.all("p")]
-    reviews = [_review(review) for review in root.all("div.review_container", "div.content")]
-    return {
-        "reviews_url": root.first_attribute("href", "div.inner_content", "p.new_button", "a"),
-        "reviews": reviews if root.all("div.review_container") else None,
-        "full_text": " ".join(paragraphs) if paragraphs else None,
-        "most_watched_genres": _favourite_genres(page) or None,
-    }
 
 
 def _latest_records(pages: DataFrame, read: Callable[[str | None], dict], fields: str) -> DataFrame:
@@ -123,8 +41,7 @@ def _latest_records(pages: DataFrame, read: Callable[[str | None], dict], fields
 
 def extract_films(pages: DataFrame) -> DataFrame:
     """One raw record per card of each listing page, completed from the film's own page."""
-    fields = f"cards ARRAY<STRUCT<{_fields(CARD_CELLS)}>>, {_fields(FILM_CELLS)}, {_fields(LIST_CELLS, 'ARRAY<STRING>')}"
-    records = _latest_records(pages, _film_record, fields)
+    records = _latest_records(pages, read_film_page, FILM_PAGE_FIELDS)
     listings = records.where(F.col("url").rlike(LISTING_URL))
     cards = listings.select(F.col("url").alias("listing_url"), F.posexplode("cards").alias("card_pos", "card"))
     films = records.drop("cards").withColumnRenamed("url", "film_url")
@@ -153,12 +70,13 @@ def _listed_reviews(records: DataFrame) -> DataFrame:
 
 def extract_reviews(pages: DataFrame) -> DataFrame:
     """Every film's reviews, with the full text where its page was fetched and the writer's favourite genres."""
-    records = _latest_records(pages, _review_record, REVIEW_PAGE_FIELDS)
-    reviews = listed = _listed_reviews(records)
+    records = _latest_records(pages, read_review_page, REVIEW_PAGE_FIELDS)
+    listed = _listed_reviews(records)
+    reviews = tiled_join(listed, records.selectExpr("url AS film_url", "reviews_url").dropna(), ["reviews_url"])
     for link, content in (("full_text_url", "full_text"), ("writer_url", "most_watched_genres")):
         targets = records.select(F.col("url").alias(link), content).dropna()
         reviews = lookup_join(reviews, targets, [link], hot=hot_keys(listed, [link]))
-    return reviews.join(records.select(F.col("url").alias("film_url"), "reviews_url"), "reviews_url").select(
+    return reviews.select(
         "film_url",
         "review_pos",
         F.coalesce("writer", F.lit(MISSING)).alias("writer"),
@@ -168,9 +86,30 @@ def extract_reviews(pages: DataFrame) -> DataFrame:
     )
 
 
+def _review_literal(writer: str, score: str, review: str | None, genres: list[str]) -> dict:
+    pairs = [genre.rpartition(":")[::2] for genre in genres]
+    watched = [(name, int(count) if count.isdecimal() else count) for name, count in pairs]
+    return {"literal": repr({"writer": writer, "score": score, "review": review, "most_watched_genres": watched})}
+
+
+def raw_films(pages: DataFrame) -> DataFrame:
+    """The whole crawl in the form that the catalogue import reads: each listed film once, with its reviews.
+
+    ``movie_id`` is a hash of the film's url, so a film keeps its id from one crawl to the next.
+    """
+    cards, reviews = concurrently(pages.sparkSession, lambda extract: extract(pages), [extract_films, extract_reviews])
+    first_card = F.min_by(F.struct(*cards.columns), F.struct("listing_url", "card_pos")).alias("film")
+    films = cards.where(F.col("film_url") != MISSING).groupBy("film_url").agg(first_card).select("film.*")
+    entries = convert_rows(reviews, reviews.drop("film_url", "review_pos").columns, _review_literal, "literal STRING")
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("review_pos", "literal")))["literal"], ", ")
+    cells = entries.groupBy("film_url").agg(F.format_string("[%s]", in_order).alias("reviews"))
+    complete = nested_as_json(films).join(cells, "film_url", "left").withColumn("movie_id", F.xxhash64("film_url"))
+    return complete.select(*StructType.fromDDL(schemas.RAW_FILMS).names)
+
+
 def read_film_records(spark: SparkSession, location: str) -> DataFrame:
     """The records that :func:`run_page_extraction` has saved."""
-    schema = f"listing_url STRING, card_pos INT, {_fields(CARD_CELLS + FILM_CELLS + LIST_CELLS)}"
+    schema = f"listing_url STRING, card_pos INT, {schemas.fields(CARD_CELLS + FILM_CELLS + LIST_CELLS)}"
     saved = read_csv(spark, location, schema, multi_line=True)
     return saved.withColumns({name: F.from_json(name, "ARRAY<STRING>") for name in LIST_CELLS})
 
@@ -189,3 +128,8 @@ def run_page_extraction(spark: SparkSession, pages: str, output: str) -> int:
 def run_review_extraction(spark: SparkSession, pages: str, output: str) -> int:
     """Replace the table of all reviews found in the stored pages."""
     return write_table(extract_reviews(read_table(spark, pages, schemas.FILM_PAGES)), output)
+
+
+def run_raw_film_export(spark: SparkSession, pages: str, output: str) -> None:
+    """Turn stored pages into the raw film CSV, reviews included, that the catalogue import reads."""
+    write_csv(raw_films(read_table(spark, pages, schemas.FILM_PAGES)), output)

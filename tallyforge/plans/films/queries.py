@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyforge.operators.reshape import stack_tagged
 from tallyforge.plans.films import catalogue, features, pages
 from tallyforge.sources.tables import load_table, table_path
-from tallyforge.workspace import concurrently, scratch_folder
+from tallyforge.workspace import concurrently, materialize, scratch_folder
 
 ROLE_CELLS = {"actor": "cast_members", "director": "director"}
 
@@ -31,6 +31,14 @@ def film_review_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.extract_reviews(load_table(spark, data_dir, "film_pages"))
 
 
+def film_crawl_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawled films as typed catalogue rows, each with the number and mean score of its reviews."""
+    raw = materialize(pages.raw_films(load_table(spark, data_dir, "film_pages")))
+    reviews = catalogue.review_rows(catalogue.decode_lists(raw, ["reviews"])).groupBy("movie_id")
+    summary = reviews.agg(F.count("writer").alias("review_count"), F.avg("score").alias("mean_review_score"))
+    return catalogue.movies(raw).join(summary, "movie_id")
+
+
 def film_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised ratings, and age certificates on one ordinal scale."""
     return features.rating_and_certificate(catalogue.movies(load_table(spark, data_dir, "raw_films")))

@@ -18,11 +18,11 @@ ALL_HOURS = -1
 
 
 def read_threads(spark: SparkSession, location: str) -> DataFrame:
-    """Threads from JSON exports, in which a lone answer may stand in place of a list of answers."""
-    exported = read_json(spark, location, "qid STRING, qbody STRING, comments STRING")
-    return exported.withColumns(
-        {"qid": F.col("qid").cast("bigint"), "comments": F.from_json("comments", schemas.FORUM_COMMENTS)}
-    )
+    """Threads from JSON exports, in which ids may be quoted and a lone answer may stand in place of a list."""
+    exported = read_json(spark, location, schemas.FORUM_EXPORT)
+    listed, lone = (F.col("comments").try_cast(form) for form in (schemas.FORUM_COMMENTS, schemas.FORUM_COMMENT))
+    comments = F.coalesce(listed, F.array_compact(F.array(lone)))
+    return exported.withColumns({"qid": F.col("qid").cast("bigint"), "comments": comments})
 
 
 def answers(questions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyforge.operators import sampling, summaries
 from tallyforge.operators.encoding import with_class_columns
 from tallyforge.plans.matches import groups
-from tallyforge.plans.matches.outcomes import SHARES, record_differences, run_outcome_model
+from tallyforge.plans.matches.outcomes import SHARES, predict_outcomes, record_differences, run_outcome_model
 from tallyforge.sources.tables import load_table, read_table, table_path
 from tallyforge.workspace import materialize, scratch_folder
 
@@ -56,3 +56,11 @@ def match_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "match_outcomes")
     run_outcome_model(spark, table_path(data_dir, "football_matches"), output)
     return read_table(spark, f"{output}/predictions").drop("actual")
+
+
+def predicted_group_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tournament groups as they would end if every match went as the outcome model predicts."""
+    matches = _matches(spark, data_dir)
+    predictions, _ = predict_outcomes(matches)
+    results = predictions.selectExpr("match_id", "predicted AS status")
+    return groups.group_standings(matches.drop("status").join(results, "match_id"))

@@ -26,6 +26,16 @@ def survival_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.survival_by_factor(_patients(spark, data_dir))
 
 
+def survival_by_birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survival rate of each birth year, smoothed over five years."""
+    return studies.survival_by_birth_year(_patients(spark, data_dir))
+
+
+def survival_by_type_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival rates as a two-way table of cancer type and stage."""
+    return studies.survival_by_type_and_stage(_patients(spark, data_dir))
+
+
 def indicator_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest drugs and symptoms among survivors against non-survivors."""
     return studies.survivor_contrast(_patients(spark, data_dir))

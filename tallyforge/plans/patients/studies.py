@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from tallyforge.functions.text import comma_items
 from tallyforge.functions.times import parse_date
 from tallyforge.operators.inference import proportion_intervals, t_test
+from tallyforge.operators.ordering import with_position
 from tallyforge.operators.profiling import indicator_contrast, missing_values
+from tallyforge.operators.reshape import pivot_table
+from tallyforge.operators.series import trailing_mean
 from tallyforge.operators.summaries import describe
-from tallyforge.plans.patients.features import MEASUREMENTS, has_outcome
+from tallyforge.plans.patients.features import MEASUREMENTS, STAGES, has_outcome
 from tallyforge.sources import schemas
 from tallyforge.sources.tables import read_csv, write_tables
 from tallyforge.workspace import materialize
@@ -57,3 +60,19 @@ def survivor_contrast(patients: DataFrame) -> DataFrame:
     )
     names = {"n": "patient_count", "positive_share": "prevalence_alive", "negative_share": "prevalence_dead"}
     return indicator_contrast(lists, ["drug", "symptom"], "label").withColumnsRenamed(names)
+
+
+def survival_by_birth_year(patients: DataFrame, years: int = 5) -> DataFrame:
+    """The survival rate of each birth year, and its mean over that and the preceding years that occur."""
+    born = F.year(parse_date(F.col("birth_date"))).alias("birth_year")
+    cohorts = patients.where(has_outcome()).groupBy(born)
+    rates = materialize(cohorts.agg(F.count("*").alias("n"), F.avg("label").alias("survival_rate")).dropna())
+    smoothed = trailing_mean(with_position(rates, [], ["birth_year"]), [], "survival_rate", years, min_rows=years)
+    return smoothed.select(*rates.columns, F.col("smoothed").alias("smoothed_rate"))
+
+
+def survival_by_type_and_stage(patients: DataFrame) -> DataFrame:
+    """The survival rate of each cancer type, with one column per stage; null where no patient has both."""
+    stages = {name: f"stage_{number}" for number, names in STAGES.items() for name in names}
+    typed = patients.where(has_outcome()).dropna(subset="cancer_type")
+    return pivot_table(typed, ["cancer_type"], "stage_at_diagnosis", stages, F.avg("label")).withColumnsRenamed(stages)

@@ -37,7 +37,7 @@ def load_archive(spark: SparkSession, topic: str, archive: str) -> int:
 def expire_archive(spark: SparkSession, archive: str, hours: int = 24, as_of: datetime | None = None) -> int:
     """Keep only the last hours of the payment archive, counted back from its newest payment by default.
 
-    Expired dates are never read. The remaining rows are set aside in the shared folder and then replace the
+    The rows of expired dates are never read. The others are set aside in the shared folder and then replace the
     archive, so they still exist if that last step is interrupted.
     """
     payments = read_archive(spark, archive)

@@ -112,6 +112,16 @@ def merchant_category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.category_activity(patterns.hourly_activity(_payments(spark, data_dir)))
 
 
+def time_of_day_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean amount of each merchant category in the morning, the afternoon and the rest of the day."""
+    return patterns.time_of_day_summary(patterns.hourly_activity(_payments(spark, data_dir)))
+
+
+def monthly_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commission per month and merchant category: in total, per payment and per unit of volume."""
+    return merchants.monthly_commissions(merchants.merchant_days(_payments(spark, data_dir)))
+
+
 def merchant_amount_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% Student-t interval for each merchant's mean payment."""
     return mean_intervals(_payments(spark, data_dir), "amount", ["merchant_id"]).withColumnRenamed("mean", "mean_amount")

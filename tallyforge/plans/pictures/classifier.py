@@ -38,7 +38,8 @@ def classify_pictures(pictures: DataFrame, extract: Extractor = ring_colours) ->
     rows = training_set(extracted, ["file_id"]).withColumn("features", array_to_vector(F.col("values")))
     train = rows.where("split = 'train'")
     classes = fit_classes(train, "class_name")
-    head = LogisticRegression(family="multinomial", regParam=0.01, maxIter=40).fit(classes.labelled(train, "class_name"))
+    learner = LogisticRegression(family="multinomial", regParam=0.01, maxIter=40, tol=1e-3)
+    head = learner.fit(classes.labelled(train, "class_name"))
     predicted = classes.name(arg_max(class_probabilities())).alias("predicted")
     columns = "file_id", "split", "class_name", predicted, class_probabilities().alias("probabilities")
     return materialize(head.transform(rows).select(*columns)), classes

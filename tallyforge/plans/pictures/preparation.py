@@ -27,9 +27,8 @@ def read_pictures(spark: SparkSession, tree: str) -> DataFrame:
 def sample_pictures(spark: SparkSession, tree: str, per_class: int = 5, seed: int = SEED) -> DataFrame:
     """A few training files of each class to look at, drawn without opening any."""
     train = _in_class_folders(read_files(spark, tree, FOLDER).drop("content")).where("split = 'train'")
-    sizes = train.groupBy("class_name").agg(F.count("*").alias("class_size"))
     drawn = sample_rows(train, ["file_id"], per_class, ["class_name"], seed)
-    return drawn.join(sizes, "class_name").select("class_name", "draw", "class_size", "file_id", "path")
+    return drawn.selectExpr("class_name", "draw", "population AS class_size", "file_id", "path")
 
 
 def model_input(image: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from tallyforge.operators.neighbours import neighbour_regression
 from tallyforge.operators.profiling import duplicate_rows
 from tallyforge.operators.reshape import stack_tagged
 from tallyforge.plans.ratings import features
-from tallyforge.plans.ratings.models import run_model_comparison
+from tallyforge.plans.ratings.models import run_model_comparison, tune_linear_models
 from tallyforge.sources.tables import load_table, read_table, table_path
 from tallyforge.workspace import scratch_folder
 
@@ -45,3 +45,8 @@ def rating_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     run_model_comparison(spark, *[table_path(data_dir, name) for name in TABLES], output)
     four_models = read_table(spark, f"{output}/model_errors").select("model", "mse", "mae", "model_rank")
     return read_table(spark, f"{output}/predictions").drop("actual").join(F.broadcast(four_models), "model")
+
+
+def rating_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold errors of ridge and elastic-net rating models under several penalties, with the best marked."""
+    return tune_linear_models(*_tables(spark, data_dir))

@@ -45,6 +45,8 @@ def write_archive(payments: DataFrame, location: str) -> int:
 
 def latest_event_time(payments: DataFrame) -> datetime:
     """The time of the newest payment, which reports take as now; the epoch if there is none."""
+    if PARTITION in payments.columns:
+        payments = payments.where(F.col(PARTITION) == payments.agg(F.max(PARTITION)).first()[0])
     micros = payments.agg(F.unix_micros(F.max("event_time"))).first()[0]
     return EPOCH + timedelta(microseconds=micros or 0)
 

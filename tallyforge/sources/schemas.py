@@ -1,5 +1,7 @@
 """The declared schema of every input. Nothing is inferred, so no input is read twice to find its types."""
 
+from collections.abc import Iterable
+
 PAYMENTS = """
     transaction_id STRING, event_time TIMESTAMP, customer_id STRING, merchant_id STRING,
     merchant_category STRING, payment_method STRING, amount DOUBLE,
@@ -55,9 +57,10 @@ FOOTBALL_MATCHES = """
     dif_wc_goals_con INT
 """
 
-FORUM_COMMENTS = "ARRAY<STRUCT<cbody: STRING, cdate: STRING, cusername: STRING>>"
-
+FORUM_COMMENT = "STRUCT<cbody: STRING, cdate: STRING, cusername: STRING>"
+FORUM_COMMENTS = f"ARRAY<{FORUM_COMMENT}>"
 FORUM_QUESTIONS = f"qid BIGINT, qbody STRING, comments {FORUM_COMMENTS}"
+FORUM_EXPORT = "qid VARIANT, qbody STRING, comments VARIANT"
 
 CHOICE_QUESTIONS = """
     question_id BIGINT, split STRING, video_id STRING, fold_ind STRING, startphrase STRING, sent1 STRING,
@@ -83,3 +86,8 @@ TABLES = {
     "image_files": IMAGE_FILES,
     "embeddings": EMBEDDINGS,
 }
+
+
+def fields(names: Iterable[str], data_type: str = "STRING") -> str:
+    """The declaration of several columns of one type."""
+    return ", ".join(f"{name} {data_type}" for name in names)

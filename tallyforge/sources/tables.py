@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, location: str, schema: str | None = None, mi
 
 def stream_table(spark: SparkSession, location: str, schema: str, **options: object) -> DataFrame:
     """A Parquet table as a stream of its files."""
-    if location.endswith(".parquet"):
+    if location.endswith(".parquet") and exists(spark, location):
         # A file stream rejects the name of a single file but accepts a pattern that matches only that name.
         location = location.removesuffix("parquet") + "{parquet}"
     return spark.readStream.schema(schema).options(**options).parquet(location)

@@ -50,6 +50,9 @@ class KafkaTopic:
         limit = _limit("maxOffsetsPerTrigger", batch_limit)
         return self._load(spark.readStream, startingOffsets=start, failOnDataLoss=False, **limit)
 
+    def create(self, spark: SparkSession) -> None:
+        """Brokers manage their own topics."""
+
     def append(self, rows: DataFrame, delivery: str | None = None) -> None:
         writer = as_messages(rows).write.format("kafka").option("kafka.bootstrap.servers", self.servers)
         writer.save(topic=self.name)
@@ -86,9 +89,13 @@ class FolderTopic:
         return self._load(spark.read)
 
     def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        make_folder(spark, self.location)
+        self.create(spark)
         return self._load(spark.readStream.options(**_limit("maxFilesPerTrigger", batch_limit)))
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the topic readable before its first message."""
+        make_folder(spark, self.location)
+
     def append(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Add one message per row. A ``delivery`` name that has been written before adds nothing."""
         folder = f"{self.location}/{delivery or uuid.uuid4().hex}"

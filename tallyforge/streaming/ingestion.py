@@ -30,14 +30,17 @@ def start_ingestion(
     batch_limit: int | None = None,
 ) -> StreamingQuery:
     """Start validating ``source``, from its earliest message or from where ``checkpoint`` left off."""
+    sinks = {route: open_topic(f"{outputs}/{name}") for route, name in TOPICS.items()}
+    for sink in sinks.values():
+        sink.create(spark)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         routed = route_messages(spread(batch))
         routed = routed.withColumn("payload", F.when(F.col("route") == MALFORMED, F.col("payload"))).persist()
         try:
-            for route, name in TOPICS.items():
+            for route, sink in sinks.items():
                 messages = routed.where(F.col("route") == route).selectExpr(*CONTENT[route], *ORIGIN)
-                open_topic(f"{outputs}/{name}").append(messages, delivery_name(batch, batch_id))
+                sink.append(messages, delivery_name(batch, batch_id))
         finally:
             routed.unpersist()
 

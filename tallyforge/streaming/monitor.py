@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyforge.streaming import fraud, metrics
 from tallyforge.streaming.feed import LIVE_LATENESS, allow_lateness, stream_payments
 from tallyforge.streaming.sinks import publish, read_published, run_to_end
+from tallyforge.workspace import materialize
 
 MERCHANT_LATENESS = "10 minutes"
 
@@ -24,13 +25,14 @@ def start_monitor(
 ) -> dict[str, StreamingQuery]:
     """Start the five outputs; each has a topic under ``outputs`` and a checkpoint of the same name.
 
-    Events may be two minutes late, or ten for the merchant ranking; ``lateness`` overrides both.
+    Events may be two minutes late, or ten for the merchant ranking; ``lateness`` overrides both. Profiles are
+    copied at the start, so the rollup job can replace them while the monitor runs.
     """
     stream = stream_payments(spark, source, batch_limit)
     payments = allow_lateness(stream, lateness or LIVE_LATENESS)
     merchants = metrics.merchant_commissions(allow_lateness(stream, lateness or MERCHANT_LATENESS))
     results = {
-        "fraud_alerts": (fraud.fraud_alerts(payments, fraud.load_profiles(spark, profiles)), None),
+        "fraud_alerts": (fraud.fraud_alerts(payments, materialize(fraud.load_profiles(spark, profiles))), None),
         "insights": (metrics.category_insights(payments), None),
         "commission_by_type": (metrics.commission_by_type(payments), None),
         "commission_ratio": (metrics.commission_ratio(payments), None),

@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyforge.session import SHUFFLE_PARTITIONS, configured, is_local, shuffle_partitions
 from tallyforge.sources.topics import open_topic
 
 POLL_SECONDS = 1
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """Spark never merges state partitions, and each costs a commit per batch, so one machine gets one per core."""
+    wanted = shuffle_partitions(spark)
+    return min(wanted, spark.sparkContext.defaultParallelism) if is_local(spark) else wanted
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -26,7 +33,8 @@ def start_batches(
     writer = stream.writeStream.queryName(checkpoint).option("checkpointLocation", checkpoint)
     if catch_up:
         writer = writer.trigger(availableNow=True)
-    return writer.outputMode(mode).foreachBatch(handle).start()
+    with configured(stream.sparkSession, {SHUFFLE_PARTITIONS: str(_state_partitions(stream.sparkSession))}):
+        return writer.outputMode(mode).foreachBatch(handle).start()
 
 
 def delivery_name(batch: DataFrame, batch_id: int) -> str:
@@ -45,6 +53,7 @@ def publish(
 ) -> StreamingQuery:
     """Publish each result row as a JSON message; ``finish`` is a last batch step, such as a ranking."""
     sink = open_topic(topic)
+    sink.create(stream.sparkSession)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         sink.append(finish(batch) if finish else batch, delivery_name(batch, batch_id))

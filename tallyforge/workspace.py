@@ -15,6 +15,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyforge.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
@@ -27,13 +29,13 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _local_folder(context.master))
+            context.setCheckpointDir(configured or _local_folder(spark))
     return configured or context.getCheckpointDir()
 
 
-def _local_folder(master: str) -> str:
-    if master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors of {master} share")
+def _local_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="tallyforge-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder

@@ -1,6 +1,7 @@
 import pytest
 
-from tests.support import SPLIT_EVERYTHING, configured, local_session
+from tallyforge.session import configured, local_session
+from tests.support import SPLIT_EVERYTHING
 
 
 @pytest.fixture(scope="session")

@@ -6,8 +6,8 @@ import io
 import math
 import os
 import pkgutil
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 from types import ModuleType
@@ -16,36 +16,17 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.operators.skew import HOT_KEY_SETTING
-from tallyforge.session import build_session
+from tallyforge.session import configured
 from tallyforge.sql_text import equivalent_sql
 
 # Makes even small groups count as hot and keeps small shuffles in several partitions.
 SPLIT_EVERYTHING = {HOT_KEY_SETTING: "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def local_session() -> SparkSession:
-    return build_session("tests", "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"})
-
-
 def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def queries_in(module: ModuleType) -> list[Callable]:
     functions = inspect.getmembers(module, inspect.isfunction)
     return [query for name, query in functions if query.__module__ == module.__name__ and not name.startswith("_")]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyforge.plans.films import pages, queries
+from tallyforge.plans.films import catalogue, pages, queries
 from tallyforge.sources.tables import table_path
 from tests.builders import store
 from tests.support import records, tuples
@@ -91,3 +91,14 @@ def test_reviews_follow_links_and_stop_at_the_first_gap(either_plan, site):
         ("/movie/1", 1, "bob", "60%", "Start more", []),
         ("/movie/1", 2, "N/A", "N/A", None, []),
     ]
+
+
+def test_the_exported_crawl_can_be_imported_into_the_catalogue(spark, site, tmp_path):
+    pages.run_raw_film_export(spark, table_path(site, "film_pages"), f"{tmp_path}/raw")
+    assert catalogue.run_catalogue_import(spark, f"{tmp_path}/raw", str(tmp_path))["movies"] == 3
+    tables = catalogue.read_catalogue(spark, str(tmp_path))
+    assert tuples(tables["movie_casts"].dropna().select("cast")) == [("D'Arc",)]
+    first = tables["movie_reviews"].where("writer = 'ann'").drop("movie_id")
+    assert tuples(first) == [(0, "ann", 60, "One. Two <3", ["War];:2", "Noir:1"])]
+    summary = queries.film_crawl_catalogue(spark, site).select("run_time", "review_count", "mean_review_score")
+    assert tuples(summary) == [(None, 0, None), (None, 0, None), (125, 3, 60)]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyforge.operators import quantiles, series
 from tallyforge.operators.ordering import top_k, with_position, with_running_totals
 from tallyforge.operators.skew import TILE, cut_into_tiles, hot_keys, lookup_join, tiled_join
+from tallyforge.session import configured
 from tallyforge.sources.tables import small_table
-from tests.support import SPLIT_EVERYTHING, configured, physical_plan, tuples
+from tests.support import SPLIT_EVERYTHING, physical_plan, tuples
 
 DRAW = random.Random(1)
 ROWS = [(DRAW.choice(["hot"] * 6 + [None] * 3 + [f"k{at % 9}"]), at, DRAW.randrange(40)) for at in range(400)]

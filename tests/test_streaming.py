@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 
 from tallyforge.plans.payments.customers import customer_profiles
+from tallyforge.session import configured
 from tallyforge.sources.tables import write_table
 from tallyforge.sources.topics import FolderTopic
 from tallyforge.streaming import fraud, live_volume, metrics
@@ -16,7 +17,7 @@ from tallyforge.streaming.ingestion import read_routes, run_ingestion
 from tallyforge.streaming.monitor import run_monitor
 from tallyforge.streaming.sinks import publish, read_published, run_to_end
 from tests.builders import ISFAHAN, NOON, TEHRAN, payload, payment, payments
-from tests.support import assert_same_rows, configured, records, tuples
+from tests.support import assert_same_rows, records, tuples
 
 
 @pytest.fixture(autouse=True)
