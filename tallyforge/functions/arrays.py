@@ -1,4 +1,4 @@
-"""Expressions over numeric arrays: vectors, logits and class probabilities."""
+"""Expressions over arrays: lists, vectors, logits and class probabilities."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from tallyforge.functions.numbers import is_finite
 
 
+def or_no_items(values: Column | str) -> Column:
+    return F.coalesce(values, F.array())
+
+
 def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,10 +26,12 @@ class HashedWords:
         word = regex.compile(LETTERS_OR_DIGITS)
         # A text without words stands for itself: a zero vector would be rather near to every search.
         words = [word.findall(text.lower().translate(PERSIAN_FORMS)) or [text] for text in texts]
-        draws = pd.util.hash_array(np.array([w for text in words for w in text], object)).view(np.uint16).reshape(-1, 4)
+        hashes = pd.util.hash_array(np.array(list(chain.from_iterable(words)), object))
+        draws = hashes.view(np.uint16).reshape(-1, 4)
+        places, signs = (draws >> 1) % self.dimensions, 1.0 - 2.0 * (draws & 1)
         rows = np.repeat(np.arange(len(texts)), [len(text) for text in words])
         vectors = np.zeros((len(texts), self.dimensions))
-        np.add.at(vectors, (rows[:, None], (draws >> 1) % self.dimensions), 1.0 - 2.0 * (draws & 1))
+        np.add.at(vectors, (rows[:, None], places), signs)
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1.0)
 
 
@@ -39,4 +42,5 @@ def word_overlap(contexts: Sequence[str | None], _stems: Sequence[str | None], e
     def words(text: str | None) -> set[str]:
         return set(word.findall((text or "").lower()))
 
-    return np.array([[len(seen & words(end)) for end in ends] for seen, ends in zip(map(words, contexts), endings)], float)
+    questions = zip(map(words, contexts), endings)
+    return np.array([[len(seen & words(ending)) for ending in choices] for seen, choices in questions], float)

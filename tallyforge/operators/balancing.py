@@ -28,7 +28,7 @@ def synthetic_minority(rows: DataFrame, k: int = 5, seed: int = SEED) -> DataFra
         return small_table(spark, [], SYNTHETIC_SCHEMA)
 
     minority = materialize(rows.where(F.col("label") == smaller).select("id", "vector", "values"))
-    sources = with_position(minority.select("id", F.col("values").alias("start")), [], [shuffle_key("id", seed=seed), "id"])
+    sources = with_position(minority.selectExpr("id", "values AS start"), [], [shuffle_key("id", seed=seed), "id"])
     segments = sources.join(neighbours_among(minority, k, carry=["values"]), "id")
     draws = spark.range(1, needed + 1).select(
         F.col("id").alias("synthetic_id"),

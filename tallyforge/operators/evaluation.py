@@ -11,6 +11,7 @@ from tallyforge.operators.skew import lookup_join
 from tallyforge.workspace import materialize
 
 MACRO, WEIGHTED = "macro", "weighted"
+CLASS_METRICS = ("precision", "recall", "f1")
 
 
 def confusion_matrix(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -27,34 +28,40 @@ def _rows_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
 
+def _class_metrics(confusion: DataFrame, by: Sequence[str], classes: Sequence[object]) -> DataFrame:
+    """Count each cell of the confusion matrix towards every ``class`` that it concerns."""
+    is_actual, is_called = F.col("actual") == F.col("class"), F.col("predicted") == F.col("class")
+    support, called, hits = _rows_where(is_actual), _rows_where(is_called), _rows_where(is_actual & is_called)
+    concerned = F.array_distinct(F.array("actual", "predicted", *map(F.lit, classes)))
+    return (
+        confusion.withColumn("class", F.explode(concerned))
+        .groupBy(*by, "class")
+        .agg(
+            support.alias("support"),
+            *[_rows_where(is_actual & (F.col("predicted") == name)).alias(f"predicted_{name}") for name in classes],
+            ratio_or_zero(hits, called).alias("precision"),
+            ratio_or_zero(hits, support).alias("recall"),
+            ratio_or_zero(2 * hits, called + support).alias("f1"),
+        )
+    )
+
+
 def classification_report(predictions: DataFrame, by: Sequence[str] = (), classes: Sequence[object] = ()) -> DataFrame:
     """Precision, recall and F1 for each class and as ``macro`` and ``weighted`` means, with the accuracy.
 
     A metric with an empty denominator is 0. Listed ``classes`` get a row even if they never occur, and a column
     ``predicted_CLASS`` that divides each row's support by prediction.
     """
-    actual, predicted, own = F.col("actual"), F.col("predicted"), F.col("class")
-    concerned = F.array_distinct(F.array(actual, predicted, *map(F.lit, classes)))
-    counts = {"support": actual == own} | {f"predicted_{name}": (actual == own) & (predicted == name) for name in classes}
-    support, called = _rows_where(actual == own), _rows_where(predicted == own)
-    hits = _rows_where((actual == own) & (predicted == own))
-    metrics = {"precision": (hits, called), "recall": (hits, support), "f1": (2 * hits, called + support)}
-    per_class = (
-        confusion_matrix(predictions, by)
-        .withColumn("class", F.explode(concerned))
-        .groupBy(*by, "class")
-        .agg(
-            *[_rows_where(condition).alias(name) for name, condition in counts.items()],
-            *[ratio_or_zero(*fraction).alias(name) for name, fraction in metrics.items()],
-        )
-    )
+    counts = ["support", *[f"predicted_{name}" for name in classes]]
+    scopes = F.array(F.col("class").cast("string"), F.lit(MACRO), F.lit(WEIGHTED))
     weight = F.when(F.col("scope") == WEIGHTED, F.col("support")).otherwise(1)
     report = (
-        per_class.withColumn("scope", F.explode(F.array(own.cast("string"), F.lit(MACRO), F.lit(WEIGHTED))))
+        _class_metrics(confusion_matrix(predictions, by), by, classes)
+        .withColumn("scope", F.explode(scopes))
         .groupBy(*by, "scope")
         .agg(
-            *[F.sum(F.col(f"`{name}`")).alias(name) for name in counts],
-            *[ratio_or_zero(F.sum(weight * F.col(name)), F.sum(weight)).alias(name) for name in metrics],
+            *[F.sum(f"`{name}`").alias(name) for name in counts],
+            *[ratio_or_zero(F.sum(weight * F.col(name)), F.sum(weight)).alias(name) for name in CLASS_METRICS],
         )
     )
     # Recall weighted by support is the share of right predictions.
@@ -65,7 +72,7 @@ def classification_report(predictions: DataFrame, by: Sequence[str] = (), classe
 def macro_scores(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group with accuracy and macro precision, recall and F1."""
     macro = classification_report(predictions, by).where(F.col("scope") == MACRO)
-    return macro.select(*by, "accuracy", "precision", "recall", "f1")
+    return macro.select(*by, "accuracy", *CLASS_METRICS)
 
 
 def _curve_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -110,7 +117,8 @@ def threshold_sweep(scored: DataFrame, beta: float = 1.5, steps: int = 100) -> D
     last = steps - 1
     nearest = F.floor(clamp(F.col("score"), 0.0, 1.0) * last + 0.5)
     exceeded = (nearest + (F.col("score") > nearest / last).cast("int")).alias("exceeded")
-    bands = scored.groupBy(exceeded, "positive").count().withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(last))))
+    every_step = F.explode(F.sequence(F.lit(0), F.lit(last)))
+    bands = scored.groupBy(exceeded, "positive").count().withColumn("step", every_step)
     called, positive = F.col("exceeded") > F.col("step"), F.col("positive")
     outcomes = bands.groupBy("step", (F.col("step") / last).alias("threshold")).agg(
         _rows_where(called & positive).alias("tp"),

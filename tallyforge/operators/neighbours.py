@@ -199,7 +199,9 @@ def neighbours_among(points: DataFrame, k: int, carry: Sequence[str] = (), toler
 def search_vectors(queries: DataFrame, corpus: DataFrame, k: int, carry: Sequence[str] = ()) -> DataFrame:
     """Exact search that scans the corpus once, without shuffling it, if there are only a few queries."""
     few = queries.select("id", "vector").limit(FEW_QUERIES + 1).toArrow()
-    return _scan(few, corpus, k, carry) if few.num_rows <= FEW_QUERIES else nearest_neighbours(queries, corpus, k, carry)
+    if few.num_rows > FEW_QUERIES:
+        return nearest_neighbours(queries, corpus, k, carry)
+    return _scan(few, corpus, k, carry)
 
 
 def neighbour_regression(queries: DataFrame, labelled: DataFrame, k: int = 10) -> DataFrame:
@@ -212,3 +214,13 @@ def neighbour_regression(queries: DataFrame, labelled: DataFrame, k: int = 10) -
             F.avg("label").alias("prediction"),
         )
     )
+
+
+@dataclass(frozen=True)
+class NeighbourModel:
+    """:func:`neighbour_regression` in the form of a fitted model."""
+
+    labelled: DataFrame
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return df.join(neighbour_regression(df, self.labelled), "id")

@@ -34,28 +34,26 @@ def _window_totals(df: DataFrame, by: Sequence[str], order: Order, columns: Sequ
     return df.withColumns(running | {f"total_{name}": F.sum(name).over(whole) for name in columns})
 
 
+def _carried_totals(placed: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For each piece of a group that spans several ranges, what the group's other pieces add to its totals.
+
+    A range shares only its first and its last group with other ranges, so there are at most two rows per range.
+    """
+    pieces = placed.groupBy("_range", *by).agg(*[F.sum(name).alias(name) for name in columns])
+    pieces = _window_totals(pieces.withColumn("pieces", F.lit(1)), by, ["_range"], [*columns, "pieces"])
+    totals = {f"{kind}_{name}": name for kind in ("running", "total") for name in columns}
+    elsewhere = F.struct(*[(F.col(total) - F.col(own)).alias(total) for total, own in totals.items()])
+    return pieces.where("total_pieces > 1").select(F.struct("_range", *by).alias("_piece"), elsewhere.alias("_carry"))
+
+
 def _ranged_totals(df: DataFrame, by: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample, so the placement is stored before two plans rely on it.
     placed = materialize(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    piece = F.struct("_range", *by).alias("_piece")
-    pieces = placed.groupBy("_range", *by).agg(*[F.sum(name).alias(name) for name in columns])
-    pieces = _window_totals(pieces.withColumn("pieces", F.lit(1)), by, ["_range"], [*columns, "pieces"])
-    # A range shares only its first and last group with other ranges, so this has two rows per range at most.
-    carried = pieces.where(F.col("total_pieces") > 1).select(
-        piece,
-        F.struct(
-            *[
-                (F.col(f"{kind}_{name}") - F.col(name)).alias(f"{kind}_{name}")
-                for kind in ("running", "total")
-                for name in columns
-            ]
-        ).alias("_elsewhere"),
-    )
-    local = _window_totals(placed, ["_range", *by], order, columns).select("*", piece)
-    totals = carried.schema["_elsewhere"].dataType.names
-    corrected = {name: F.col(name) + F.coalesce(F.col("_elsewhere")[name], F.lit(0)) for name in totals}
-    joined = local.join(F.broadcast(carried), "_piece", "left")
-    return joined.withColumns(corrected).drop("_piece", "_range", "_elsewhere")
+    local = _window_totals(placed, ["_range", *by], order, columns).withColumn("_piece", F.struct("_range", *by))
+    carried = _carried_totals(placed, by, columns)
+    totals = carried.schema["_carry"].dataType.names
+    corrected = {name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in totals}
+    return local.join(F.broadcast(carried), "_piece", "left").withColumns(corrected).drop("_piece", "_range", "_carry")
 
 
 def with_running_totals(df: DataFrame, by: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:

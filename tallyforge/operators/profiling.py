@@ -23,7 +23,8 @@ def profile(df: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
     """
     declared = [(f.name, f.dataType.simpleString(), isinstance(f.dataType, NumericType)) for f in df.schema]
     # Adding zero makes the two floating-point zeros one value.
-    texts = df.select(*[(df[name] + 0 if number else df[name]).cast("string").alias(name) for name, _, number in declared])
+    values = df.withColumns({name: df[name] + 0 for name, _, is_number in declared if is_number})
+    texts = values.select(*[values[name].cast("string") for name in df.columns])
     cells = texts.unpivot([], df.columns, "column_name", "value").groupBy("column_name", "value").count()
     counts = cells.groupBy("column_name").agg(
         F.sum("count").alias("row_count"),

@@ -22,7 +22,9 @@ def _beside(kept: pa.RecordBatch, added: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([*kept.columns, *added.columns], names=[*kept.column_names, *added.column_names])
 
 
-def convert_rows(df: DataFrame, inputs: Sequence[str], convert: Callable[..., Mapping | None], outputs: str) -> DataFrame:
+def convert_rows(
+    df: DataFrame, inputs: Sequence[str], convert: Callable[..., Mapping | None], outputs: str
+) -> DataFrame:
     """Replace the ``inputs`` columns by ``outputs`` (DDL), which ``convert`` returns for each row.
 
     Fields that it leaves out are null, and ``None`` skips the row.
@@ -34,7 +36,8 @@ def convert_rows(df: DataFrame, inputs: Sequence[str], convert: Callable[..., Ma
         for batch in _pieces(batches, ROWS_PER_CALL):
             results = list(map(convert, *batch.select(inputs).to_pydict().values()))
             kept = batch.filter([result is not None for result in results]).drop_columns(inputs)
-            yield _beside(kept, pa.RecordBatch.from_pylist([result for result in results if result is not None], layout))
+            converted = [result for result in results if result is not None]
+            yield _beside(kept, pa.RecordBatch.from_pylist(converted, layout))
 
     return df.mapInArrow(run, StructType([*df.drop(*inputs).schema, *added]))
 

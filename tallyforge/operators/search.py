@@ -45,7 +45,8 @@ def keyword_search(
 ) -> DataFrame:
     """Each search's ``k`` best documents as ``query_id, rank, id, score``; ties go to the smaller id."""
     documents, words = read_table(spark, f"{index}/totals", TOTALS_SCHEMA).first()
-    asked = search_table(spark, searches).select("query_id", F.explode(F.array_distinct(tokenize(F.col("search")))).alias("word"))
+    each_word = F.explode(F.array_distinct(tokenize(F.col("search")))).alias("word")
+    asked = search_table(spark, searches).select("query_id", each_word)
     wanted = F.col("word").isin([row.word for row in asked.collect()])
     postings = read_table(spark, f"{index}/postings", POSTINGS_SCHEMA).where(wanted)
     holders = F.count("*")
@@ -80,7 +81,8 @@ def rerank(hits: DataFrame, documents: DataFrame, searches: Mapping[int, str], s
 
     The scorer may be any expression, such as a pandas UDF around a cross-encoder.
     """
-    candidates = hits.withColumnRenamed("rank", "keyword_rank").join(search_table(hits.sparkSession, searches), "query_id")
+    asked = search_table(hits.sparkSession, searches)
+    candidates = hits.withColumnRenamed("rank", "keyword_rank").join(asked, "query_id")
     scored = documents.join(F.broadcast(candidates), "id").select(
         "query_id", "id", "keyword_rank", scorer(F.col("search"), F.col("text")).alias("rerank_score")
     )

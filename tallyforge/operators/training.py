@@ -116,7 +116,7 @@ class Stack:
 
 
 def fit_stack(train: DataFrame, bases: Mapping[str, Learner], final: Learner, folds: int = FOLDS) -> Stack:
-    """Fit ``final`` on the features and the out-of-fold predictions of ``bases``, which are then refitted on all rows."""
+    """Fit ``final`` on the features and the out-of-fold predictions of ``bases``; new rows use bases of all folds."""
 
     def fit(trial: tuple[int | None, str]) -> Transformer:
         fold, name = trial

@@ -56,7 +56,7 @@ def candidate_sequences(
         F.array(*[F.slice(tokenize(text), 1, max_tokens) for text in texts]).alias("ids"),
     )
     sized = encoded.withColumn("longest", F.array_max(F.transform("ids", F.array_size)))
-    rows = sized.select("question_id", "label", "longest", F.posexplode(F.arrays_zip("text", "ids")).alias("choice", "own"))
+    rows = sized.select("*", F.posexplode(F.arrays_zip("text", "ids")).alias("choice", "own"))
     return rows.select(
         "question_id",
         "choice",

@@ -23,7 +23,8 @@ def answer_questions(questions: DataFrame, load_model: ModelLoader = load_overla
 
     The model takes lists of contexts, of sentence starts and of the four endings.
     """
-    asked = questions.where(has_answer()).select("question_id", "split", "label", "sent1", "sent2", endings().alias("endings"))
+    labelled = questions.where(has_answer())
+    asked = labelled.select("question_id", "split", "label", "sent1", "sent2", endings().alias("endings"))
     return score_batches(spread(asked), load_model, {"logits": ["sent1", "sent2", "endings"]}).select(
         "question_id",
         "split",

@@ -26,7 +26,8 @@ def lagged_demand(demand: DataFrame) -> DataFrame:
     series = with_position(_complete_days(demand, TARGET), STATION, ORDER)
     lagged = lagged_stats(series, STATION, TARGET, LAG_SIZES)
     statistics = [name for name in lagged.columns if name not in series.columns]
-    return backfill(lagged, STATION, statistics, longest_gap=max(LAG_SIZES)).select("id", *STATION, "day_date", *statistics)
+    filled = backfill(lagged, STATION, statistics, longest_gap=max(LAG_SIZES))
+    return filled.select("id", *STATION, "day_date", *statistics)
 
 
 def station_trends(demand: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT id, unnest(['year', 'month', 'temperature', 'feels_like_temp', 'humidity', 'wind_speed', 'total_users']) AS name,
+    SELECT id, unnest(['year', 'month', 'temperature', 'feels_like_temp', 'humidity', 'wind_speed', 'total_users'])
+        AS name,
            unnest([year, month, temperature, feels_like_temp, humidity, wind_speed, total_users]) AS value
     FROM daily_demand
 )

@@ -16,7 +16,8 @@ WITH kept AS (
     FROM placed JOIN ranges USING (station_id)
 )
 SELECT id, station_id,
-       CASE WHEN step > days - (held + 1) // 2 THEN 'test' WHEN step > days - held THEN 'validation' ELSE 'train' END AS split,
+       CASE WHEN step > days - (held + 1) // 2 THEN 'test' WHEN step > days - held THEN 'validation' ELSE 'train' END
+           AS split,
        (lead(total_users, 3) OVER series > total_users)::INT AS label,
        list(features) OVER (series ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS lookback
 FROM scaled WINDOW series AS (PARTITION BY station_id ORDER BY step) QUALIFY step > 30

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyforge.functions.arrays import or_no_items
 from tallyforge.operators.ordering import with_running_totals
 from tallyforge.operators.python_steps import convert_rows
 from tallyforge.operators.skew import hot_keys, lookup_join, tiled_join
@@ -49,7 +50,7 @@ def extract_films(pages: DataFrame) -> DataFrame:
         "listing_url",
         "card_pos",
         *[F.coalesce(name, F.lit(MISSING)).alias(name) for name in CARD_CELLS + FILM_CELLS],
-        *[F.coalesce(name, F.array()).alias(name) for name in LIST_CELLS],
+        *[or_no_items(name).alias(name) for name in LIST_CELLS],
     )
 
 
@@ -82,7 +83,7 @@ def extract_reviews(pages: DataFrame) -> DataFrame:
         F.coalesce("writer", F.lit(MISSING)).alias("writer"),
         F.coalesce("score", F.lit(MISSING)).alias("score"),
         F.coalesce("full_text", "teaser").alias("review"),
-        F.coalesce("most_watched_genres", F.array()).alias("most_watched_genres"),
+        or_no_items("most_watched_genres").alias("most_watched_genres"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyforge.operators.reshape import stack_tagged
 from tallyforge.plans.films import catalogue, features, pages
 from tallyforge.sources.tables import load_table, table_path
-from tallyforge.workspace import concurrently, materialize, scratch_folder
+from tallyforge.workspace import concurrently_by_name, materialize, scratch_folder
 
 ROLE_CELLS = {"actor": "cast_members", "director": "director"}
 
@@ -65,16 +65,16 @@ def film_top_people_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(cell: str) -> DataFrame:
         return features.top_people(_entries(spark, data_dir, cell), cell)
 
-    roles = dict(zip(ROLE_CELLS, concurrently(spark, count, ROLE_CELLS.values())))
+    roles = concurrently_by_name(spark, count, ROLE_CELLS)
     return stack_tagged(roles, "role").select("movie_id", "role", "person", "person_rank", "credits")
 
 
 def film_keyword_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weights of each film's normal and tone keywords, over the 300 commonest terms of each kind."""
-    films, cells = load_table(spark, data_dir, "raw_films").count(), catalogue.KEYWORD_CELLS
+    films = load_table(spark, data_dir, "raw_films").count()
 
     def weigh(cell: str) -> DataFrame:
         return features.keyword_weights(_entries(spark, data_dir, cell), cell, films)
 
-    kinds = dict(zip(cells, concurrently(spark, weigh, cells.values())))
+    kinds = concurrently_by_name(spark, weigh, catalogue.KEYWORD_CELLS)
     return stack_tagged(kinds, "kind").select("movie_id", "kind", "term", "weight")

@@ -4,5 +4,6 @@ WITH counted AS (
     WHERE posted IS NOT NULL GROUP BY ROLLUP (hour(posted))
 )
 SELECT hour, days[1]::BIGINT AS monday, days[2]::BIGINT AS tuesday, days[3]::BIGINT AS wednesday,
-       days[4]::BIGINT AS thursday, days[5]::BIGINT AS friday, days[6]::BIGINT AS saturday, days[7]::BIGINT AS sunday, total
+       days[4]::BIGINT AS thursday, days[5]::BIGINT AS friday, days[6]::BIGINT AS saturday, days[7]::BIGINT AS sunday,
+       total
 FROM counted

@@ -5,6 +5,7 @@ WITH scores AS (
     LEFT JOIN (SELECT *, true AS asked FROM {{search_words}}) USING (query_id, word)
     GROUP BY ALL
 )
-SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(rerank_score, 9) DESC, keyword_rank)::INT AS rank,
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(rerank_score, 9) DESC, keyword_rank)::INT
+    AS rank,
        qid, keyword_rank, rerank_score
 FROM scores

@@ -1,5 +1,6 @@
 WITH variants AS (
-    SELECT source, filtered, n, [w FOR w IN words IF NOT (filtered AND w IN ('و', 'در', 'به', 'از', 'که', 'را'))] AS kept
+    SELECT source, filtered, n, [w FOR w IN words IF NOT (filtered AND w IN ('و', 'در', 'به', 'از', 'که', 'را'))]
+        AS kept
     FROM {{worded_texts}}, (VALUES (false, 1), (true, 1), (true, 2), (true, 3)) v(filtered, n)
 ), counts AS (
     SELECT source, filtered, n, ngram, count(*) AS occurrences
@@ -10,5 +11,6 @@ WITH variants AS (
     GROUP BY ALL
 )
 SELECT source, filtered, n,
-       row_number() OVER (PARTITION BY source, filtered, n ORDER BY occurrences DESC, ngram)::INT AS rank, ngram, occurrences
+       row_number() OVER (PARTITION BY source, filtered, n ORDER BY occurrences DESC, ngram)::INT AS rank, ngram,
+       occurrences
 FROM counts QUALIFY rank <= 20

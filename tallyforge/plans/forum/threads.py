@@ -79,7 +79,8 @@ def leaders(questions: DataFrame, k: int = 10) -> DataFrame:
 def posting_activity(questions: DataFrame) -> DataFrame:
     """Answers by hour and weekday, with hour -1 for the whole day; a cell without answers is null."""
     posted = F.col("posted_at")
-    slots = answers(questions).groupBy(utc_hour(posted).alias("hour"), F.weekday(utc_date(posted)).alias("weekday")).count()
+    hour, weekday = utc_hour(posted).alias("hour"), F.weekday(utc_date(posted)).alias("weekday")
+    slots = answers(questions).groupBy(hour, weekday).count()
     days = [F.sum(F.when(F.col("weekday") == at, F.col("count"))).alias(name) for at, name in enumerate(WEEKDAYS)]
     cells = [*days, F.coalesce(F.sum("count"), F.lit(0)).alias("total")]
     dated = slots.dropna()

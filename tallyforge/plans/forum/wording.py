@@ -1,6 +1,7 @@
 """Normalising informal Persian, and finding its commonest phrases."""
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def singular(word: Column) -> Column:
 
 
 def _replace_words(text: Column, replacements: Mapping[str, str]) -> Column:
-    table = F.map_from_arrays(*[F.lit(list(side)).cast("array<string>") for side in (replacements, replacements.values())])
+    table = F.create_map(*map(F.lit, chain.from_iterable(replacements.items()))).cast("map<string, string>")
     pieces = tokens(text, rf"{LETTERS_OR_DIGITS}|[^\p{{L}}\p{{N}}]+")
     return F.array_join(F.transform(pieces, lambda piece: F.coalesce(table[piece], piece)), "")
 
@@ -56,14 +57,18 @@ def normalized_words(
 
 def normalize_questions(questions: DataFrame) -> DataFrame:
     worded = spread(questions.select("qid", "qbody")).select("qid", normalized_words(F.col("qbody")).alias("words"))
-    return worded.select("qid", F.array_join("words", " ").alias("clean_text"), F.array_size("words").alias("token_count"))
+    return worded.select(
+        "qid", F.array_join("words", " ").alias("clean_text"), F.array_size("words").alias("token_count")
+    )
 
 
-def top_ngrams(questions: DataFrame, k: int = 20, longest: int = 3, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+def top_ngrams(
+    questions: DataFrame, k: int = 20, longest: int = 3, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
     """In questions and in answers: the commonest words, and the commonest n-grams once stop words are ``filtered``."""
     bodies = {"question": F.col("qbody"), "answer": F.explode("comments.cbody")}
-    texts = spread(stack_tagged({source: questions.select(body.alias("text")) for source, body in bodies.items()}, "source"))
-    worded = texts.select("source", tokens(fold_persian(F.col("text")), LETTERS_OR_DIGITS).alias("words"))
+    texts = stack_tagged({source: questions.select(body.alias("text")) for source, body in bodies.items()}, "source")
+    worded = spread(texts).select("source", tokens(fold_persian(F.col("text")), LETTERS_OR_DIGITS).alias("words"))
     worded = worded.withColumn("content", without_words(F.col("words"), stop_words))
 
     def variant(filtered: bool, n: int) -> Column:

@@ -57,7 +57,8 @@ def frame_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def frame_region_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame's regions merged into groups, under a tight and under a wide distance."""
     found = materialize(frame_regions(spark, data_dir))
-    merged = stack_tagged({name: regions.merge_regions(found, limit) for name, limit in MERGE_DISTANCES.items()}, "setting")
+    groups = {name: regions.merge_regions(found, limit) for name, limit in MERGE_DISTANCES.items()}
+    merged = stack_tagged(groups, "setting")
     return merged.select("file_id", *merged.drop("file_id").columns)
 
 

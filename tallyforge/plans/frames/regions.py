@@ -37,7 +37,8 @@ def label_foreground(frames: DataFrame, foreground: Foreground = not_green) -> D
 
 def region_pixels(labelled: DataFrame) -> DataFrame:
     """One row per foreground ``pixel``, a flat index, with its ``region_id``."""
-    return labelled.select("file_id", "width", F.inline(F.arrays_zip("foreground", "region_ids")).alias("pixel", "region_id"))
+    pairs = F.arrays_zip("foreground", "region_ids")
+    return labelled.select("file_id", "width", F.inline(pairs).alias("pixel", "region_id"))
 
 
 def region_properties(labelled: DataFrame, sizes: tuple[int, int] = PLAYER_PIXELS) -> DataFrame:
@@ -73,7 +74,8 @@ def _links(regions: DataFrame, distance: float) -> DataFrame:
 
     near = F.hypot(a["centroid_y"] - b["centroid_y"], a["centroid_x"] - b["centroid_x"]) < distance - TOLERANCE
     pairs = placed("a").join(placed("b"), ["file_id", "cell_y", "cell_x"]).where(a["region_id"] < b["region_id"])
-    return pairs.where(near | (overlap("y") & overlap("x"))).select("file_id", F.array(a["region_id"], b["region_id"]).alias("link"))
+    linked = pairs.where(near | (overlap("y") & overlap("x")))
+    return linked.select("file_id", F.array(a["region_id"], b["region_id"]).alias("link"))
 
 
 def _chain(links: list[list[int]]) -> dict:

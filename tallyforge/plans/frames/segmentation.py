@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.arrays import or_no_items
 from tallyforge.functions.numbers import ratio_or_zero
 from tallyforge.kernels.vectors import nearest_centre, refine_centres, squared_distances
 from tallyforge.operators.reshape import stack_tagged
@@ -36,7 +37,9 @@ def off_pitch_clusters(image: np.ndarray) -> np.ndarray:
 def mask_scores(annotated: DataFrame, predicted: DataFrame) -> DataFrame:
     """Compare ``predicted`` pixel rows with the outlines of each annotated frame; two empty masks score 0."""
     marks = stack_tagged({True: true_pixels(annotated), False: predicted.select("file_id", "pixel")}, "is_truth")
-    pixels = marks.groupBy("file_id", "pixel").agg(F.max("is_truth").alias("is_true"), (~F.min("is_truth")).alias("is_predicted"))
+    pixels = marks.groupBy("file_id", "pixel").agg(
+        F.max("is_truth").alias("is_true"), (~F.min("is_truth")).alias("is_predicted")
+    )
     counts = pixels.groupBy("file_id").agg(
         F.sort_array(F.collect_list(F.when(F.col("is_predicted"), F.col("pixel")))).alias("mask"),
         F.count_if("is_true").alias("truth_pixels"),
@@ -45,7 +48,7 @@ def mask_scores(annotated: DataFrame, predicted: DataFrame) -> DataFrame:
     )
     shared, both_sizes = F.col("shared_pixels"), F.col("truth_pixels") + F.col("predicted_pixels")
     scores = {
-        "mask": F.coalesce("mask", F.array()),
+        "mask": or_no_items("mask"),
         "iou": ratio_or_zero(shared, both_sizes - shared),
         "dice": ratio_or_zero(2 * shared, both_sizes),
     }

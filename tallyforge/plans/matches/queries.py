@@ -28,7 +28,8 @@ def group_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How goal differences are spread across teams, in qualifiers and in the tournament."""
     outcomes = groups.appearances(_matches(spark, data_dir).dropna(subset=["home_goals", "away_goals"]))
-    return summaries.outcome_summary(outcomes, "team", "goal_difference", ["wcm"]).withColumnRenamed("entities", "teams")
+    summary = summaries.outcome_summary(outcomes, "team", "goal_difference", ["wcm"])
+    return summary.withColumnRenamed("entities", "teams")
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

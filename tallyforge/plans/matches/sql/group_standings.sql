@@ -7,6 +7,7 @@ WITH sides AS (
            min([match_id, wins_with]) AS listed
     FROM sides GROUP BY ALL
 )
-SELECT group_id, team, played, points, row_number() OVER (PARTITION BY group_id ORDER BY points DESC, listed)::INT AS rank,
+SELECT group_id, team, played, points, row_number() OVER (PARTITION BY group_id ORDER BY points DESC, listed)::INT
+    AS rank,
        rank <= 2 AS qualified
 FROM totals

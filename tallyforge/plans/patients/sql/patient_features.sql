@@ -1,5 +1,6 @@
 WITH parsed AS (
-    SELECT *, try_strptime(birth_date, '%Y-%m-%d')::DATE AS born, try_strptime(diagnosis_date, '%Y-%m-%d')::DATE AS found,
+    SELECT *, try_strptime(birth_date, '%Y-%m-%d')::DATE AS born,
+           try_strptime(diagnosis_date, '%Y-%m-%d')::DATE AS found,
            try_strptime(surgery_date, '%Y-%m-%d')::DATE AS operated,
            try_cast(replace(replace(height, 'cm', ''), ' ', '') AS DOUBLE) AS centimetres,
            CASE WHEN centimetres > 0 THEN centimetres / 100 END AS height_m,

@@ -41,7 +41,11 @@ def run_treatment_study(spark: SparkSession, patients: str, output: str) -> dict
     """Compare the treatment arms of a registry CSV, and report its missing values and dropped rows."""
     registry = read_csv(spark, patients, schemas.PATIENTS, multi_line=True)
     attrition = registry.agg(F.count("*").alias("rows_read"), F.count_if(~_is_evaluable()).alias("rows_dropped"))
-    reports = {"arm_comparison": compare_arms(registry), "missing_values": missing_values(registry), "attrition": attrition}
+    reports = {
+        "arm_comparison": compare_arms(registry),
+        "missing_values": missing_values(registry),
+        "attrition": attrition,
+    }
     return write_tables(reports, output)
 
 
@@ -49,8 +53,9 @@ def survival_by_factor(patients: DataFrame) -> DataFrame:
     """Frequency, survival rate and 95% interval for each level of the factors and of the diagnosis year and month."""
     diagnosed = parse_date(F.col("diagnosis_date"))
     periods = {"diagnosis_year": F.year(diagnosed).cast("string"), "diagnosis_month": F.month(diagnosed).cast("string")}
-    levels = patients.where(has_outcome()).withColumns(periods).unpivot("label", [*FACTORS, *periods], "factor", "level")
-    return proportion_intervals(levels.dropna(), "label", "level", ["factor"]).withColumnRenamed("rate", "survival_rate")
+    known = patients.where(has_outcome()).withColumns(periods)
+    levels = known.unpivot("label", [*FACTORS, *periods], "factor", "level").dropna()
+    return proportion_intervals(levels, "label", "level", ["factor"]).withColumnRenamed("rate", "survival_rate")
 
 
 def survivor_contrast(patients: DataFrame) -> DataFrame:

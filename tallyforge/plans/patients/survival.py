@@ -1,4 +1,4 @@
-"""Predicting survival, and judging the prediction by hold-out and by cross-validation."""
+"""Predicting survival, and measuring the prediction by hold-out and by cross-validation."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +42,8 @@ def predict_survival(patients: DataFrame, threshold: float = THRESHOLD) -> DataF
     inputs = _model_inputs(patients)
     labelled = _split_labelled(inputs)
     unlabelled = inputs.where(~has_outcome()).withColumn("split", F.lit("score"))
-    trial, final = concurrently(patients.sparkSession, fit_survival_model, [labelled.where("split = 'train'"), labelled])
+    train = labelled.where("split = 'train'")
+    trial, final = concurrently(patients.sparkSession, fit_survival_model, [train, labelled])
     scored = trial.transform(labelled.drop("fold")).unionByName(final.transform(unlabelled))
     return scored.select("id", "split", "probability", _call(threshold), "label")
 

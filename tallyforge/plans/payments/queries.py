@@ -124,7 +124,8 @@ def monthly_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_amount_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% Student-t interval for each merchant's mean payment."""
-    return mean_intervals(_payments(spark, data_dir), "amount", ["merchant_id"]).withColumnRenamed("mean", "mean_amount")
+    intervals = mean_intervals(_payments(spark, data_dir), "amount", ["merchant_id"])
+    return intervals.withColumnRenamed("mean", "mean_amount")
 
 
 def payment_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:

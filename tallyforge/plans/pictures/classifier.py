@@ -28,7 +28,8 @@ def ring_colours(picture: np.ndarray) -> np.ndarray:
     cells = picture[step // 2 :: step, step // 2 :: step]
     radius = np.hypot(*(np.indices(cells.shape[:2]) - (GRID - 1) / 2))
     ring = np.minimum(radius * 2 * RINGS // GRID, RINGS - 1)
-    return np.concatenate([statistic(cells[ring == at], axis=0) for at in range(RINGS) for statistic in (np.mean, np.std)])
+    rings = [cells[ring == at] for at in range(RINGS)]
+    return np.ravel([(colours.mean(axis=0), colours.std(axis=0)) for colours in rings])
 
 
 def classify_pictures(pictures: DataFrame, extract: Extractor = ring_colours) -> tuple[DataFrame, Classes]:
@@ -53,10 +54,11 @@ def run_picture_classifier(
     test = predictions.where("split = 'test'").withColumnRenamed("class_name", "actual")
     chances = test.select("actual", F.posexplode("probabilities").alias("index", "score"))
     name = classes.name(F.col("index"))
+    against_rest = chances.withColumns({"class_name": name, "positive": F.col("actual") == name})
     reports = {
         "predictions": predictions,
         "confusion_matrix": confusion_matrix(test),
         "class_metrics": classification_report(test),
-        "curve_areas": curve_areas(chances.withColumns({"class_name": name, "positive": F.col("actual") == name}), ["class_name"]),
+        "curve_areas": curve_areas(against_rest, ["class_name"]),
     }
     return write_tables(reports, output)

@@ -42,9 +42,15 @@ def prepared_statistics(pictures: DataFrame) -> DataFrame:
     def measure(image: np.ndarray) -> dict:
         channels = model_input(image).transpose(2, 0, 1).reshape(3, -1)
         height, width, _ = image.shape
-        return {"height": height, "width": width, "channel_means": channels.mean(axis=1), "channel_stds": channels.std(axis=1)}
-
-    return convert_images(pictures, measure, "height INT, width INT, channel_means ARRAY<DOUBLE>, channel_stds ARRAY<DOUBLE>")
+        return {
+            "height": height,
+            "width": width,
+            "channel_means": channels.mean(axis=1),
+            "channel_stds": channels.std(axis=1),
+        }
+
+    fields = "height INT, width INT, channel_means ARRAY<DOUBLE>, channel_stds ARRAY<DOUBLE>"
+    return convert_images(pictures, measure, fields)
 
 
 def _augment(image: np.ndarray, change: dict | None) -> dict:

@@ -55,14 +55,16 @@ def pseudo_label(reviews: DataFrame, threshold: float = 0.97, iterations: int =
     for iteration in range(1, iterations + 1):
         scorer = _Scorer(train)
         curve.append((iteration, *scorer.progress(test)))
-        judged, is_sure = materialize(scorer.score(pool)), F.col("confidence") >= threshold
-        adopted, pool = judged.where(is_sure), judged.where(~is_sure).select(*vectors.columns)
+        guesses, is_sure = materialize(scorer.score(pool)), F.col("confidence") >= threshold
+        adopted, pool = guesses.where(is_sure), guesses.where(~is_sure).select(*vectors.columns)
         adoptions.append(adopted.withColumn("adopted_round", F.lit(iteration)))
         if adopted.isEmpty():
             break
         train = train.unionByName(adopted.withColumn("actual", F.col("predicted")).select(*vectors.columns))
     others = scorer.score(vectors.where("split != 'pool'").unionByName(pool))
-    labels = union_all([*adoptions, others]).selectExpr(*KEY, "split AS role", "adopted_round", "predicted AS assigned", "confidence")
+    labels = union_all([*adoptions, others]).selectExpr(
+        *KEY, "split AS role", "adopted_round", "predicted AS assigned", "confidence"
+    )
     return labels, small_table(reviews.sparkSession, curve, CURVE_SCHEMA)
 
 
@@ -98,4 +100,5 @@ def run_pseudo_labelling(spark: SparkSession, raw_films: str, output: str, thres
 
 def run_active_learning(spark: SparkSession, raw_films: str, output: str, pick_by: str = "entropy") -> int:
     """Write the learning curve of asking for the most doubtful reviews' scores."""
-    return write_table(active_learning(worded_reviews(read_table(spark, raw_films, schemas.RAW_FILMS)), pick_by), output)
+    reviews = worded_reviews(read_table(spark, raw_films, schemas.RAW_FILMS))
+    return write_table(active_learning(reviews, pick_by), output)

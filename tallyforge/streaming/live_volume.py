@@ -71,7 +71,8 @@ def advance(previous: Snapshot, payments: DataFrame) -> Snapshot:
     now = latest_event_time(minutes)
     shown = F.col("minute_start") >= F.lit(now - HISTORY)
     # If there are older minutes, one stand-in just before the span makes its leading empty minutes appear.
-    lead_in = minutes.where(~shown).limit(1).select(floor_time(F.lit(now - HISTORY - MINUTE), MINUTE).alias("minute_start"))
+    just_before = floor_time(F.lit(now - HISTORY - MINUTE), MINUTE)
+    lead_in = minutes.where(~shown).limit(1).select(just_before.alias("minute_start"))
     series = minutes.where(shown).unionByName(lead_in, allowMissingColumns=True)
     filled = fill_time_gaps(series, "minute_start", MINUTE).where(shown).fillna({"transaction_count": 0})
     return Snapshot(filled, since(previous.recent_events.unionByName(payments), now - RECENT))

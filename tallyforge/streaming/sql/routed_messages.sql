@@ -1,6 +1,7 @@
 WITH documents AS (
     SELECT msg_offset, received_at,
-           CASE WHEN json_valid(payload) AND ltrim(payload, E' \t\r\n') LIKE '{%' THEN payload ELSE '{}' END::JSON AS doc
+           CASE WHEN json_valid(payload) AND ltrim(payload, E' \t\r\n') LIKE '{%' THEN payload ELSE '{}' END::JSON
+               AS doc
     FROM payment_messages
 ), typed AS (
     SELECT *, try_cast(doc ->> 'amount' AS DOUBLE) AS amount, try_cast(doc ->> 'vat_amount' AS DOUBLE) AS vat_amount,

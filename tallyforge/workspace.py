@@ -9,7 +9,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -63,3 +63,8 @@ def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Ite
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
+
+
+def concurrently_by_name[K, T, R](spark: SparkSession, action: Callable[[T], R], items: Mapping[K, T]) -> dict[K, R]:
+    """:func:`concurrently` over the values of a mapping; the results keep their keys."""
+    return dict(zip(items, concurrently(spark, action, items.values())))

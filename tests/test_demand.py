@@ -43,7 +43,9 @@ def test_the_forecast_explains_held_out_days_and_scores_empty_rows(spark, folder
     write_csv(load_table(spark, folder, "daily_demand"), f"{tmp_path}/csv")
     forecast.run_demand_forecast(spark, f"{tmp_path}/csv", str(tmp_path))
     rows = records(read_table(spark, f"{tmp_path}/predictions"))
-    actual, predicted = np.array([(row["total_users"], row["prediction"]) for row in rows if row["split"] == "validation"]).T
+    actual, predicted = np.array(
+        [(row["total_users"], row["prediction"]) for row in rows if row["split"] == "validation"]
+    ).T
     r2 = 1 - np.mean((actual - predicted) ** 2) / actual.var()
     assert len(rows) == len(DAYS) and 90 < len(actual) < 150 and r2 > 0.9
     assert read_table(spark, f"{tmp_path}/validation_errors").first().r2 == pytest.approx(r2)
@@ -71,7 +73,8 @@ def test_direction_is_predicted_on_later_days(spark, folder):
 
 def test_a_series_too_short_to_train_on_gets_even_chances(spark):
     sequences = history.direction_sequences(table(spark, schemas.DAILY_DEMAND, DAYS[:64:2]))
-    assert tuples(direction.predict_direction(sequences).select("split", "label", "probability")) == [("test", None, 0.5)]
+    predictions = direction.predict_direction(sequences)
+    assert tuples(predictions.select("split", "label", "probability")) == [("test", None, 0.5)]
 
 
 def test_lagged_statistics_of_a_short_series(spark):

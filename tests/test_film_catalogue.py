@@ -49,7 +49,14 @@ FILMS = [
         "normal_keywords": "['sea']",
         "reviews": "[{'writer': 'cut",
     },
-    {"movie_id": 3, "release_date": "Feb 30, 2001", "rating": "N/A", "run_time": "N/A", "certification": "-", "genre": "'War'"},
+    {
+        "movie_id": 3,
+        "release_date": "Feb 30, 2001",
+        "rating": "N/A",
+        "run_time": "N/A",
+        "certification": "-",
+        "genre": "'War'",
+    },
 ]
 
 
@@ -118,13 +125,20 @@ def test_from_the_raw_file_to_the_feature_table(spark, films, tmp_path):
         return lambda texts: np.array([[len(text), 1] for text in texts], float)
 
     write_csv(load_table(spark, films, "raw_films"), f"{tmp_path}/raw")
-    written = features.run_film_features(spark, f"{tmp_path}/raw", f"{tmp_path}/catalogue", str(tmp_path), load_length_encoder)
+    written = features.run_film_features(
+        spark, f"{tmp_path}/raw", f"{tmp_path}/catalogue", str(tmp_path), load_length_encoder
+    )
     assert list(written.values()) == [3, 5, 5, 3, 10, 5, 3]
 
     first, second, third = records(read_table(spark, f"{tmp_path}/film_features").orderBy("movie_id"))
     assert [film["budget_revenue_ratio"] for film in (first, second, third)] == [1, -1, 0]
-    assert (first["review_text"], first["genres"], third["genres"]) == ('It\'s "odd" \\  End', ["Drama", "War"], ["unknown"])
+    assert first["review_text"] == 'It\'s "odd" \\  End'
+    assert (first["genres"], third["genres"]) == (["Drama", "War"], ["unknown"])
     assert [first[name] for name in ("actor_credits", "director_credits", "normal_terms", "tone_terms")] == [3, 0, 2, 2]
     assert first["overview_embedding"] == second["overview_embedding"] == [9, 1] and third["review_embedding"] == [0, 1]
-    exported = [row for file in tmp_path.glob("film_features_csv/*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    exported = [
+        row
+        for file in tmp_path.glob("film_features_csv/*.csv")
+        for row in csv.DictReader(file.read_text().splitlines())
+    ]
     assert [json.loads(row["actors"]) for row in exported if row["movie_id"] == "1"] == [{"D'Arc": 2, "Zoë": 1}]

@@ -31,7 +31,8 @@ def card(url):
 
 
 def reviews(*entries):
-    return '<div class="review_container">' + "".join(f'<div class="content">{entry}</div>' for entry in entries) + "</div>"
+    contents = "".join(f'<div class="content">{entry}</div>' for entry in entries)
+    return f'<div class="review_container">{contents}</div>'
 
 
 def review(writer, full_text):
@@ -58,7 +59,9 @@ SITE = [
 
 
 def crawl(spark, folder, fetches):
-    return store(spark, folder, film_pages=[{"fetch_id": at, "url": url, "html": html} for at, (url, html) in enumerate(fetches)])
+    return store(
+        spark, folder, film_pages=[{"fetch_id": at, "url": url, "html": html} for at, (url, html) in enumerate(fetches)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +84,9 @@ def test_film_records(spark, site):
 
 def test_extraction_resumes_with_the_listing_pages_not_yet_saved(spark, site, tmp_path):
     partial, output = crawl(spark, tmp_path, SITE[:-1]), f"{tmp_path}/records"
-    added = [pages.run_page_extraction(spark, table_path(folder, "film_pages"), output) for folder in (partial, site, site)]
+    added = [
+        pages.run_page_extraction(spark, table_path(folder, "film_pages"), output) for folder in (partial, site, site)
+    ]
     assert added == [4, 1, 0] and pages.read_film_records(spark, output).count() == 5
 
 

@@ -54,14 +54,26 @@ def test_word_lists_can_be_supplied(spark):
 
 def test_a_forum_without_answers_still_gets_its_reports(spark):
     questions = table(spark, schemas.FORUM_QUESTIONS, [{"qid": 1, "comments": [None]}])
-    assert tuples(threads.engagement(questions))[1:3] == [("answer_words", 0, 0, 0, None, None), ("answers_per_question", 1, 1, 0, 0, 0)]
+    assert tuples(threads.engagement(questions))[1:3] == [
+        ("answer_words", 0, 0, 0, None, None),
+        ("answers_per_question", 1, 1, 0, 0, 0),
+    ]
     assert tuples(threads.posting_activity(questions)) == [(-1, *[None] * 7, 0)]
 
 
 @pytest.fixture(scope="module")
 def indexed(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("forum")
-    bodies = ["Red bus", "red bus", "red red red apple pie", "bus " + "filler " * 50, "\U0001f600", " ", None, "green tea"]
+    bodies = [
+        "Red bus",
+        "red bus",
+        "red red red apple pie",
+        "bus " + "filler " * 50,
+        "\U0001f600",
+        " ",
+        None,
+        "green tea",
+    ]
     (folder / "export.json").write_text(json.dumps([{"qid": at, "qbody": body} for at, body in enumerate(bodies)]))
     assert search.run_search_indexing(spark, f"{folder}/export.json", str(folder)) == {"word_index": 11, "vectors": 6}
     return folder
@@ -81,6 +93,8 @@ def test_semantic_search_returns_the_truly_nearest_stored_vectors(spark, indexed
     stored = records(read_table(spark, f"{indexed}/vectors"))
     asked = HashedWords(1024)(["red bus"])[0].astype(np.float32)
     nearest = sorted((np.linalg.norm(asked - np.array(row["embedding"])), row["qid"]) for row in stored)[:4]
-    hits = tuples(search.semantic_search(spark, f"{indexed}/vectors", {1: "red bus"}, 4).select("rank", "distance", "qid"))
+    hits = tuples(
+        search.semantic_search(spark, f"{indexed}/vectors", {1: "red bus"}, 4).select("rank", "distance", "qid")
+    )
     assert np.array(hits)[:, 1:] == pytest.approx(np.array(nearest))
     assert [qid for _, _, qid in hits] == [0, 1, 2, 3]

@@ -36,7 +36,9 @@ OUTLINES = [
     [],
 ]
 LISTING = {
-    "images": [{"id": at, "file_name": name} for at, name in enumerate(["0.png", "1.png", "0.png", "cut.png", "lost.png"])],
+    "images": [
+        {"id": at, "file_name": name} for at, name in enumerate(["0.png", "1.png", "0.png", "cut.png", "lost.png"])
+    ],
     "annotations": [
         {"id": 10 * image - at, "image_id": image, "segmentation": outline}
         for image, outlines in enumerate(OUTLINES)
@@ -83,7 +85,9 @@ def pattern_and_edge(image, y, x):
         red, green, blue = image[min(max(y + down, 0), HEIGHT - 1), min(max(x + across, 0), WIDTH - 1)].tolist()
         return math.floor(Fraction(299 * red + 587 * green + 114 * blue, 1000) + Fraction(1, 2))
 
-    ring = [grey(*step) >= grey(0, 0) for step in [(-1, -1), (-1, 0), (-1, 1), (0, 1), (1, 1), (1, 0), (1, -1), (0, -1)]]
+    ring = [
+        grey(*step) >= grey(0, 0) for step in [(-1, -1), (-1, 0), (-1, 1), (0, 1), (1, 1), (1, 0), (1, -1), (0, -1)]
+    ]
     changes = sum(ring[at] != ring[at - 1] for at in range(8))
     sideways = sum((2 - abs(step)) * (grey(step, 1) - grey(step, -1)) for step in (-1, 0, 1))
     downward = sum((2 - abs(step)) * (grey(1, step) - grey(-1, step)) for step in (-1, 0, 1))
@@ -157,7 +161,9 @@ def test_tuning_marks_one_best_setting_over_all_frames(spark, folder):
 
 
 def test_kmeans_centres_are_near_the_means_of_their_pixels(spark, folder):
-    points = brute_force.standardized(np.array([(*image[y, x].tolist(), x, y) for image in IMAGES for y, x in GRID], float))
+    points = brute_force.standardized(
+        np.array([(*image[y, x].tolist(), x, y) for image in IMAGES for y, x in GRID], float)
+    )
     for row in records(queries.pixel_kmeans_selection(spark, folder)):
         owner = brute_force.distances(points, np.array(row["centres"])).argmin(axis=1)
         settled = sum(points[owner == cluster].var(axis=0).sum() * size for cluster, size in enumerate(row["sizes"]))

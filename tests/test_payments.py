@@ -61,9 +61,12 @@ def test_monthly_and_time_of_day_rollups(spark):
 
 def test_reports_are_counted_and_published_on_request(spark, tmp_path):
     folder = store(spark, tmp_path, payments=[payment("a"), payment("b", commission_type="tiered")])
-    written = jobs.run_commission_reports(spark, table_path(folder, "payments"), f"{tmp_path}/out", f"{tmp_path}/topics")
+    written = jobs.run_commission_reports(
+        spark, table_path(folder, "payments"), f"{tmp_path}/out", f"{tmp_path}/topics"
+    )
     assert written == {"commission_efficiency": 1, "commission_profitability": 2, "optimal_commission_types": 1}
-    assert tuples(read_published(spark, f"{tmp_path}/topics/commission_efficiency", "total_commissions DOUBLE")) == [(4,)]
+    published = read_published(spark, f"{tmp_path}/topics/commission_efficiency", "total_commissions DOUBLE")
+    assert tuples(published) == [(4,)]
 
 
 def test_expiry_keeps_whole_rows_of_the_last_day_and_can_be_repeated(spark, tmp_path):

@@ -23,7 +23,12 @@ def folder(spark, tmp_path_factory):
     draw = np.random.default_rng(0)
     texts = [" ".join(draw.choice([*WORDING[score], "the", "film"], 12)) for score in SCORES]
     films = [film(at, text, f"{SCORES[at]}0%" if at < 300 else "N/A") for at, text in enumerate(texts)]
-    odd = [film(450, "Dull film, slow"), film(451, "slow unheard film a DULL"), film(452, "x 42"), film(453, ".", "20%")]
+    odd = [
+        film(450, "Dull film, slow"),
+        film(451, "slow unheard film a DULL"),
+        film(452, "x 42"),
+        film(453, ".", "20%"),
+    ]
     return store(spark, tmp_path_factory.mktemp("reviews"), raw_films=[*films, *odd, {"movie_id": 454}])
 
 
@@ -44,7 +49,8 @@ def test_word_vectors_of_a_corpus_without_repeated_words(spark):
 def test_all_score_models_do_well_on_the_same_held_out_reviews(spark, folder):
     found = queries.review_score_models(spark, folder).toPandas()
     models = found.assign(miss=(found.actual - found.predicted).abs()).groupby("model")
-    assert len(models) == 7 and models.movie_id.agg(frozenset).nunique() == 1 and set(found.split) == {"validation", "test"}
+    assert len(models) == 7 and models.movie_id.agg(frozenset).nunique() == 1
+    assert set(found.split) == {"validation", "test"}
     assert models.miss.mean().max() < 0.6 and set(found.predicted) <= set(range(1, 11))
     assert set(found[~found.model.str.endswith("regressor")].predicted) == set(WORDING)
 
@@ -62,10 +68,14 @@ def test_only_confident_pool_reviews_are_adopted(spark, folder):
 @pytest.mark.parametrize("pick_by", growing.DOUBT)
 def test_active_learning_asks_about_doubtful_reviews_once_each(spark, folder, pick_by):
     reviews = worded_reviews(load_table(spark, folder, "raw_films"))
-    vague = reviews.selectExpr("movie_id", "review_pos", "actual", "if(movie_id % 5 = 0, array('film'), words) AS words")
+    vague = reviews.selectExpr(
+        "movie_id", "review_pos", "actual", "if(movie_id % 5 = 0, array('film'), words) AS words"
+    )
     first, second = picks = records(growing.active_learning(vague, pick_by, iterations=2))
     assert second["train_size"] == first["train_size"] + 1 and first["movie_id"] != second["movie_id"]
     for pick in picks:
         low, middle, high = chances = np.sort(pick["probabilities"])
         assert pick["movie_id"] % 5 == 0 and pick["revealed"] == SCORES[pick["movie_id"]] and pick["accuracy"] > 0.7
-        assert list(pick.values())[-3:] == pytest.approx([-(chances * np.log(chances)).sum(), low + middle, high - middle])
+        assert list(pick.values())[-3:] == pytest.approx(
+            [-(chances * np.log(chances)).sum(), low + middle, high - middle]
+        )

@@ -29,7 +29,10 @@ def test_usable_columns_drop_constants_and_free_text(spark):
 def test_value_counts_and_pivot(spark):
     pairs = small_table(spark, [("a", "x"), ("a", "x"), ("a", "y"), (None, "y")], "first STRING, second STRING")
     assert tuples(profiling.value_counts(pairs, ["first"])) == [(None, 1, 0.25), ("a", 3, 0.75)]
-    assert tuples(pivot_table(pairs, ["first"], "second", ["x", "y"], F.count("second"))) == [(None, None, 1), ("a", 2, 1)]
+    assert tuples(pivot_table(pairs, ["first"], "second", ["x", "y"], F.count("second"))) == [
+        (None, None, 1),
+        ("a", 2, 1),
+    ]
 
 
 def test_duplicates_treat_nulls_as_equal(either_plan):
@@ -39,7 +42,10 @@ def test_duplicates_treat_nulls_as_equal(either_plan):
 
 def test_histogram_of_constant_and_missing_columns(spark):
     values = small_table(spark, [(3, None), (3, None)], "constant INT, missing INT")
-    assert tuples(summaries.histogram(values, values.columns, 2)) == [("constant", 0, 2.5, 3, 0, 0), ("constant", 1, 3, 3.5, 2, 2)]
+    assert tuples(summaries.histogram(values, values.columns, 2)) == [
+        ("constant", 0, 2.5, 3, 0, 0),
+        ("constant", 1, 3, 3.5, 2, 2),
+    ]
 
 
 def test_constant_and_collinear_columns_have_no_correlation_or_density(spark):
@@ -56,7 +62,9 @@ def test_distribution_shape_matches_numpy(either_plan):
     flat, skewed = shape[:99], shape[99:]
     assert [row["sample_quantile"] for row in skewed] == pytest.approx(np.percentile(values, range(1, 100)))
     assert skewed[0]["skewness"] == pytest.approx(((values - values.mean()) ** 3).mean() / values.std() ** 3)
-    assert (skewed[0]["median"], skewed[0]["skew_class"], skewed[49]["normal_quantile"]) == (np.median(values), "high", 0)
+    assert (skewed[0]["median"], skewed[0]["skew_class"], skewed[49]["normal_quantile"]) == (
+        np.median(values), "high", 0
+    )
     assert {(row["sample_quantile"], row["skewness"], row["skew_class"]) for row in flat} == {(1, None, "symmetric")}
 
 
@@ -65,7 +73,9 @@ def test_least_squares_matches_numpy_and_skips_redundant_features(spark):
     signal, noise = draw.normal(1000, 1, 60), draw.normal(size=60)
     target = 3 * signal + draw.normal(size=60)
     names = ["flat", "signal", "echo", "noise"]
-    table = small_table(spark, zip([0.1] * 60, signal, 5 - 2 * signal, noise, target), " DOUBLE, ".join([*names, "y DOUBLE"]))
+    table = small_table(
+        spark, zip([0.1] * 60, signal, 5 - 2 * signal, noise, target), " DOUBLE, ".join([*names, "y DOUBLE"])
+    )
     found = {name: rest for name, *rest in tuples(inference.select_by_p_value(table, names, "y"))}
 
     design = np.column_stack([np.ones(60), signal - 1000, noise])
@@ -73,7 +83,9 @@ def test_least_squares_matches_numpy_and_skips_redundant_features(spark):
     errors = np.sqrt(residual / 57 * np.diag(np.linalg.inv(design.T @ design)))
     assert found["flat"] == found["echo"] == [None, None, None, False]
     assert found["signal"] == [pytest.approx(coefficients[1]), pytest.approx(errors[1]), 0, True]
-    assert found["noise"][:3] == pytest.approx([coefficients[2], errors[2], student_tail(coefficients[2] / errors[2], 57)])
+    assert found["noise"][:3] == pytest.approx(
+        [coefficients[2], errors[2], student_tail(coefficients[2] / errors[2], 57)]
+    )
 
 
 def test_pooled_polls(spark):
@@ -119,6 +131,8 @@ def test_a_score_on_a_threshold_is_not_above_it(spark):
 
 
 def test_regression_report_skips_zero_actuals_in_percentages(spark):
-    runs = small_table(spark, [("old", 0, 2), ("old", 4, 2), ("new", 0, 1), ("new", 4, 3)], "run STRING, actual INT, predicted INT")
+    runs = small_table(
+        spark, [("old", 0, 2), ("old", 4, 2), ("new", 0, 1), ("new", 4, 3)], "run STRING, actual INT, predicted INT"
+    )
     new, _ = tuples(evaluation.with_gain(evaluation.regression_report(runs, ["run"]), "mse", F.col("run") == "old"))
     assert new == ("new", 2, 1, 1, 1, 0.75, 0, 25, 1, 3, 75)

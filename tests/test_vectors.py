@@ -88,7 +88,9 @@ def test_the_sweep_counts_every_point_and_finds_planted_clusters(spark):
         apart = brute_force.distances(vectors, np.array(row["centres"]))
         assert row["sizes"] == np.bincount(apart.argmin(axis=1)).tolist()
         assert row["inertia"] == pytest.approx((apart.min(axis=1) ** 2).sum())
-        assert row["silhouette"] == pytest.approx(brute_force.silhouettes(vectors, apart.argmin(axis=1)).mean(), abs=0.05)
+        assert row["silhouette"] == pytest.approx(
+            brute_force.silhouettes(vectors, apart.argmin(axis=1)).mean(), abs=0.05
+        )
         assert row["chosen_by_silhouette"] == row["chosen_by_elbow"] == (row["k"] == 3)
     assigned = clustering.kmeans(points(spark, vectors), 3, sample=200).groupBy("cluster").count()
     assert tuples(assigned) == [(0, 300), (1, 300), (2, 300)]
