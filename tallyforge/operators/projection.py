@@ -33,6 +33,9 @@ class Components:
 
 
 def fit_components(df: DataFrame, column: str, k: int = 2) -> Components:
+    """The ``k`` directions in which the arrays in ``column`` vary most."""
     vectors = df.select(array_to_vector(F.col(column)).alias("_vector"))
+    if len(df.select(column).take(2)) < 2:
+        raise ValueError("Principal components need at least two vectors")
     mean = vectors.agg(Summarizer.mean(F.col("_vector"))).first()[0].toArray()
     return Components(PCA(k=k, inputCol="_vector", outputCol="_rotated").fit(vectors), mean)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.plans.payments import business_hours, commissions, customers, merchants, patterns
 from tallyforge.sources.payments import (
-    decode_payments,
     latest_event_time,
     read_archive,
+    read_payment_topic,
     read_payments,
     since,
     write_archive,
@@ -31,7 +31,7 @@ def _deliver(reports: dict[str, DataFrame], output: str, publish_to: str | None)
 
 def load_archive(spark: SparkSession, topic: str, archive: str) -> int:
     """Replace the payment archive with the whole valid topic, stored by date."""
-    return write_archive(decode_payments(open_topic(topic).read(spark)), archive)
+    return write_archive(read_payment_topic(spark, topic), archive)
 
 
 def expire_archive(spark: SparkSession, archive: str, hours: int = 24, as_of: datetime | None = None) -> int:

@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 from tallyforge.functions.times import utc_date
 from tallyforge.sources import schemas
 from tallyforge.sources.tables import read_table, write_table
+from tallyforge.sources.topics import open_topic
 
 PARTITION = "partition_date"
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def decode_payments(messages: DataFrame) -> DataFrame:
-    """Validated JSON messages as typed payments."""
-    decoded = messages.select(F.from_json("payload", schemas.PAYMENT_PAYLOAD).alias("payment"))
-    return decoded.select("payment.*").withColumnRenamed("timestamp", "event_time")
+def read_payment_topic(spark: SparkSession, topic: str) -> DataFrame:
+    """All validated messages of a topic as typed payments."""
+    return open_topic(topic).read(spark, schemas.PAYMENT_PAYLOAD).withColumnRenamed("timestamp", "event_time")
+
+
+def stream_payments(spark: SparkSession, topic: str, batch_limit: int | None = None) -> DataFrame:
+    """The validated messages of a topic as a stream of typed payments."""
+    payloads = open_topic(topic).stream(spark, schemas.PAYMENT_PAYLOAD, batch_limit)
+    return payloads.withColumnRenamed("timestamp", "event_time")
 
 
 def as_payloads(payments: DataFrame) -> DataFrame:

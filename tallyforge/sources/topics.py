@@ -1,28 +1,40 @@
-"""Message topics.
+"""Topics of JSON messages.
 
-A location names one of three kinds: ``kafka://HOST:PORT/NAME`` is a Kafka topic, ``NAME.parquet`` is a
-captured log of one, and anything else is a folder of files with one message per line. All three are read as
-``msg_offset, received_at, msg_key, payload``.
+A location names one of three kinds: ``kafka://HOST:PORT/NAME`` is a Kafka topic, ``NAME.parquet`` is a captured
+log of one, and anything else is a folder of files with one message per line.
+
+Read with a ``schema``, a topic gives the decoded fields of each message. Without one it gives the messages as
+they arrived: ``msg_offset, received_at, msg_key, payload``. A ``batch_limit`` is the most offsets, or files, that
+one micro-batch takes.
 """
 
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyforge.sources import schemas
 from tallyforge.sources.folders import is_complete, make_folder
-from tallyforge.sources.tables import JSON_OPTIONS, read_table, stream_table
+from tallyforge.sources.tables import JSON_OPTIONS, read_table, stream_table, write_json
 
 KAFKA_PREFIX = "kafka://"
 
+Reader = DataFrameReader | DataStreamReader
+
 
 def as_messages(rows: DataFrame) -> DataFrame:
     """Each row as one JSON message in the column ``value``."""
     return rows.select(F.to_json(F.struct(*rows.columns), JSON_OPTIONS).alias("value"))
 
 
+def _decoded(messages: DataFrame, schema: str | None) -> DataFrame:
+    if schema is None:
+        return messages
+    return messages.select(F.from_json("payload", schema).alias("fields")).select("fields.*")
+
+
 def _limit(option: str, batch_limit: int | None) -> dict[str, int]:
     return {option: batch_limit} if batch_limit else {}
 
@@ -33,8 +45,9 @@ class KafkaTopic:
 
     servers: str
     name: str
+    stream_from: str = "earliest"
 
-    def _load(self, reader, **options: object) -> DataFrame:
+    def _load(self, reader: Reader, **options: object) -> DataFrame:
         reader = reader.format("kafka").option("kafka.bootstrap.servers", self.servers)
         return reader.load(subscribe=self.name, **options).select(
             F.col("offset").alias("msg_offset"),
@@ -43,12 +56,12 @@ class KafkaTopic:
             F.col("value").cast("string").alias("payload"),
         )
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.read, startingOffsets="earliest")
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        return _decoded(self._load(spark.read, startingOffsets="earliest"), schema)
 
-    def stream(self, spark: SparkSession, batch_limit: int | None = None, start: str = "earliest") -> DataFrame:
-        limit = _limit("maxOffsetsPerTrigger", batch_limit)
-        return self._load(spark.readStream, startingOffsets=start, failOnDataLoss=False, **limit)
+    def stream(self, spark: SparkSession, schema: str | None = None, batch_limit: int | None = None) -> DataFrame:
+        options = {"startingOffsets": self.stream_from, "failOnDataLoss": False}
+        return _decoded(self._load(spark.readStream, **options, **_limit("maxOffsetsPerTrigger", batch_limit)), schema)
 
     def create(self, spark: SparkSession) -> None:
         """Brokers manage their own topics."""
@@ -64,11 +77,12 @@ class CapturedTopic:
 
     location: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return read_table(spark, self.location, schemas.MESSAGES)
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        return _decoded(read_table(spark, self.location, schemas.MESSAGES), schema)
 
-    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
-        return stream_table(spark, self.location, schemas.MESSAGES, **_limit("maxFilesPerTrigger", batch_limit))
+    def stream(self, spark: SparkSession, schema: str | None = None, batch_limit: int | None = None) -> DataFrame:
+        limit = _limit("maxFilesPerTrigger", batch_limit)
+        return _decoded(stream_table(spark, self.location, schemas.MESSAGES, **limit), schema)
 
 
 @dataclass(frozen=True)
@@ -77,7 +91,10 @@ class FolderTopic:
 
     location: str
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: Reader, schema: str | None) -> DataFrame:
+        if schema is not None:
+            # Unlike from_json, the JSON source skips the fields that a query does not use.
+            return reader.schema(schema).json(self.location, recursiveFileLookup=True)
         return reader.text(self.location, recursiveFileLookup=True).select(
             F.lit(None).cast("bigint").alias("msg_offset"),
             F.col("_metadata.file_modification_time").alias("received_at"),
@@ -85,12 +102,12 @@ class FolderTopic:
             F.col("value").alias("payload"),
         )
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.read)
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        return self._load(spark.read, schema)
 
-    def stream(self, spark: SparkSession, batch_limit: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, schema: str | None = None, batch_limit: int | None = None) -> DataFrame:
         self.create(spark)
-        return self._load(spark.readStream.options(**_limit("maxFilesPerTrigger", batch_limit)))
+        return self._load(spark.readStream.options(**_limit("maxFilesPerTrigger", batch_limit)), schema)
 
     def create(self, spark: SparkSession) -> None:
         """Make the topic readable before its first message."""
@@ -103,12 +120,17 @@ class FolderTopic:
             # A replayed micro-batch must still be computed, or its streaming state is not saved.
             rows.write.format("noop").save(mode="append")
         else:
-            as_messages(rows).write.mode("overwrite").text(folder)
+            write_json(rows, folder)
 
 
 def open_topic(location: str) -> KafkaTopic | CapturedTopic | FolderTopic:
-    """The topic at ``location``. Slashes in a Kafka name become dots, so ``payments/alerts`` nests as folders do."""
+    """The topic at ``location``.
+
+    Slashes in a Kafka name become dots, so ``payments/alerts`` nests as folders do. A name that ends in ``?latest``
+    makes a new stream skip the messages that are already there.
+    """
     if location.startswith(KAFKA_PREFIX):
-        servers, _, name = location.removeprefix(KAFKA_PREFIX).partition("/")
-        return KafkaTopic(servers, name.replace("/", "."))
+        servers, _, path = location.removeprefix(KAFKA_PREFIX).partition("/")
+        name, _, stream_from = path.partition("?")
+        return KafkaTopic(servers, name.replace("/", "."), stream_from or "earliest")
     return CapturedTopic(location) if location.endswith(".parquet") else FolderTopic(location)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.sources import schemas
-from tallyforge.sources.payments import PARTITION, decode_payments
+from tallyforge.sources.payments import PARTITION, stream_payments
 from tallyforge.sources.tables import stream_table
 from tallyforge.sources.topics import open_topic
 
@@ -20,11 +20,6 @@ UNTIL_CLOSED = "365000 days"
 CLOSING_TIME = datetime(9000, 1, 1, tzinfo=UTC)
 
 
-def stream_payments(spark: SparkSession, topic: str, batch_limit: int | None = None) -> DataFrame:
-    """The valid topic as a stream of typed payments."""
-    return decode_payments(open_topic(topic).stream(spark, batch_limit))
-
-
 def close_topic(spark: SparkSession, topic: str) -> None:
     """Declare that a topic has ended for good. Windowed outputs treat anything after this as late."""
     open_topic(topic).append(spark.range(0, 1, 1, 1).select(F.lit(CLOSING_TIME).alias("timestamp")), "closed")

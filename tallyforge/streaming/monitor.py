@@ -5,8 +5,9 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyforge.sources.payments import stream_payments
 from tallyforge.streaming import fraud, metrics
-from tallyforge.streaming.feed import LIVE_LATENESS, allow_lateness, stream_payments
+from tallyforge.streaming.feed import LIVE_LATENESS, allow_lateness
 from tallyforge.streaming.sinks import publish, read_published, run_to_end
 from tallyforge.workspace import materialize
 

@@ -3,9 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tallyforge.session import SHUFFLE_PARTITIONS, configured, is_local, shuffle_partitions
 from tallyforge.sources.topics import open_topic
@@ -72,7 +70,6 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
-def read_published(spark: SparkSession, topic: str, schema: StructType | str) -> DataFrame:
+def read_published(spark: SparkSession, topic: str, schema: str) -> DataFrame:
     """All messages of a topic as rows."""
-    messages = open_topic(topic).read(spark)
-    return messages.select(F.from_json("payload", schema).alias("row")).select("row.*")
+    return open_topic(topic).read(spark, schema)

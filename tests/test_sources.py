@@ -47,6 +47,7 @@ def test_a_repeated_delivery_adds_no_messages(spark, tmp_path):
 
 def test_locations_name_the_kind_of_topic():
     assert topics.open_topic("kafka://broker:9092/pay/alerts") == topics.KafkaTopic("broker:9092", "pay.alerts")
+    assert topics.open_topic("kafka://broker:9092/valid?latest").stream_from == "latest"
     assert isinstance(topics.open_topic("logs/raw.parquet"), topics.CapturedTopic)
 
 

@@ -9,10 +9,11 @@ import pytest
 
 from tallyforge.plans.payments.customers import customer_profiles
 from tallyforge.session import configured
+from tallyforge.sources.payments import stream_payments
 from tallyforge.sources.tables import write_table
 from tallyforge.sources.topics import FolderTopic
 from tallyforge.streaming import fraud, live_volume, metrics
-from tallyforge.streaming.feed import UNTIL_CLOSED, allow_lateness, close_topic, stream_payments
+from tallyforge.streaming.feed import UNTIL_CLOSED, allow_lateness, close_topic
 from tallyforge.streaming.ingestion import read_routes, run_ingestion
 from tallyforge.streaming.monitor import run_monitor
 from tallyforge.streaming.sinks import publish, read_published, run_to_end
@@ -100,7 +101,8 @@ def test_the_monitor_equals_its_batch_form_across_a_restart(spark, tmp_path):
         "top_commission_merchants": metrics.rank_merchants(metrics.merchant_commissions(stored)),
     }
     for name, batch in expected.items():
-        assert_same_rows(records(read_published(spark, f"{tmp_path}/out/{name}", batch.schema)), records(batch))
+        published = read_published(spark, f"{tmp_path}/out/{name}", batch.schema.toDDL())
+        assert_same_rows(records(published), records(batch))
     assert not spark.streams.active
 
 
