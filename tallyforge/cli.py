@@ -17,7 +17,7 @@ from tallyforge.plans.demand.forecast import run_demand_forecast
 from tallyforge.plans.films.catalogue import run_catalogue_import
 from tallyforge.plans.films.features import run_film_features
 from tallyforge.plans.films.pages import run_page_extraction, run_raw_film_export, run_review_extraction
-from tallyforge.plans.forum.search import run_search_indexing
+from tallyforge.plans.forum.search import run_search, run_search_indexing
 from tallyforge.plans.frames.annotations import run_annotation_load
 from tallyforge.plans.frames.segmentation import run_segmentation
 from tallyforge.plans.matches.outcomes import run_outcome_model
@@ -26,6 +26,7 @@ from tallyforge.plans.patients.survival import run_survival_classifier, run_surv
 from tallyforge.plans.payments import jobs as payments
 from tallyforge.plans.payments.end_to_end import run_end_to_end
 from tallyforge.plans.pictures.classifier import run_picture_classifier
+from tallyforge.plans.polls.jobs import run_poll_reports
 from tallyforge.plans.ratings.models import run_model_comparison, run_recommender
 from tallyforge.plans.reviews.growing import run_active_learning, run_pseudo_labelling
 from tallyforge.plans.reviews.supervised import run_score_models
@@ -73,7 +74,9 @@ JOBS = {
     "forecast-demand": run_demand_forecast,
     "demand-direction": run_direction_model,
     "match-outcomes": run_outcome_model,
+    "poll-reports": run_poll_reports,
     "index-forum": run_search_indexing,
+    "search-forum": run_search,
     "evaluate-choices": run_choice_evaluation,
     "classify-pictures": run_picture_classifier,
     "load-annotations": run_annotation_load,

@@ -10,7 +10,7 @@ from tallyforge.functions.text import LETTERS_OR_DIGITS, NON_SPACE, fold_persian
 from tallyforge.kernels.text_models import HashedWords
 from tallyforge.operators.neighbours import search_vectors
 from tallyforge.operators.python_steps import ModelLoader, score_batches
-from tallyforge.operators.search import count_cosine, search_table, write_word_index
+from tallyforge.operators.search import count_cosine, keyword_search, rerank, search_table, write_word_index
 from tallyforge.plans.forum.threads import read_threads
 from tallyforge.sources.tables import read_table, write_table
 from tallyforge.workspace import materialize, spread
@@ -65,3 +65,18 @@ def run_search_indexing(
         "word_index": write_word_index(as_documents(questions), search_words, f"{output}/word_index"),
         "vectors": write_vector_table(questions, f"{output}/vectors", load_encoder),
     }
+
+
+def run_search(
+    spark: SparkSession, indexes: str, text: str, k: int = 5, load_encoder: ModelLoader = DEFAULT_ENCODER
+) -> dict[str, list[int]]:
+    """Answer one search from the stored indexes: the ids of its best questions by each method, best first."""
+    searches, vectors = {1: text}, f"{indexes}/vectors"
+    keyword = materialize(keyword_search(spark, f"{indexes}/word_index", searches, search_words, k))
+    documents = as_documents(read_table(spark, vectors, VECTOR_TABLE_SCHEMA))
+    methods = {
+        "keyword": keyword,
+        "reranked": rerank(keyword, documents, searches, word_cosine),
+        "semantic": semantic_search(spark, vectors, searches, k, load_encoder).withColumnRenamed("qid", "id"),
+    }
+    return {name: [hit.id for hit in hits.orderBy("rank").select("id").collect()] for name, hits in methods.items()}

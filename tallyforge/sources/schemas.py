@@ -57,6 +57,8 @@ FOOTBALL_MATCHES = """
     dif_wc_goals_con INT
 """
 
+POLLS = "candidate STRING, poll_date DATE, respondents BIGINT, support DOUBLE"
+
 FORUM_COMMENT = "STRUCT<cbody: STRING, cdate: STRING, cusername: STRING>"
 FORUM_COMMENTS = f"ARRAY<{FORUM_COMMENT}>"
 FORUM_QUESTIONS = f"qid BIGINT, qbody STRING, comments {FORUM_COMMENTS}"

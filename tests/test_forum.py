@@ -98,3 +98,8 @@ def test_semantic_search_returns_the_truly_nearest_stored_vectors(spark, indexed
     )
     assert np.array(hits)[:, 1:] == pytest.approx(np.array(nearest))
     assert [qid for _, _, qid in hits] == [0, 1, 2, 3]
+
+
+def test_one_search_is_answered_by_all_methods(spark, indexed):
+    found = search.run_search(spark, str(indexed), "tea", k=1)
+    assert found == {"keyword": [7], "reranked": [7], "semantic": [7]}

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tallyforge.operators import evaluation, inference, profiling, summaries
 from tallyforge.operators.reshape import pivot_table
 from tallyforge.plans.polls.estimates import pooled_estimates, support_trend
+from tallyforge.plans.polls.jobs import run_poll_reports
+from tallyforge.sources.schemas import POLLS
 from tallyforge.sources.tables import small_table
 from tests.brute_force import roc_area, student_tail
 from tests.support import records, tuples
 
-POLLS = "candidate STRING, poll_date DATE, respondents INT, support DOUBLE"
-
 
 def test_describe_interpolates_quartiles_and_ignores_nulls(spark):
     values = small_table(spark, zip([1, 2, 4, 10, None]), "x INT")
@@ -103,6 +103,13 @@ def test_the_poll_trend_rounds_halves_to_even_and_skips_days_without_polls(spark
     assert [row[2:] for row in tuples(support_trend(polls, days=2))] == [(42, 42), (44, 43), (50, 47)]
 
 
+def test_the_poll_job_leaves_out_incomplete_polls(spark, tmp_path):
+    (tmp_path / "polls.csv").write_text(
+        "candidate,poll_date,respondents,support\na,2024-05-01,9,40\nb,2024-05-01,,40\n"
+    )
+    assert run_poll_reports(spark, f"{tmp_path}/polls.csv", str(tmp_path)) == {"estimates": 1, "trend": 1}
+
+
 def test_classification_report_with_a_class_that_never_occurs(spark):
     predictions = small_table(spark, [(1, 1), (1, 1), (1, 2), (2, 2)], "actual INT, predicted INT")
     report = {scope: rest for scope, *rest in tuples(evaluation.classification_report(predictions, classes=[1, 2, 3]))}
