@@ -30,10 +30,10 @@ from tallyforge.plans.polls.jobs import run_poll_reports
 from tallyforge.plans.ratings.models import run_model_comparison, run_recommender
 from tallyforge.plans.reviews.growing import run_active_learning, run_pseudo_labelling
 from tallyforge.plans.reviews.supervised import run_score_models
-from tallyforge.session import build_session
+from tallyforge.session import build_session, local_session
 from tallyforge.sources.tables import write_table
-from tallyforge.streaming.feed import close_topic
 from tallyforge.streaming.ingestion import run_ingestion
+from tallyforge.streaming.lateness import close_topic
 from tallyforge.streaming.live_volume import run_live_volume
 from tallyforge.streaming.monitor import run_monitor
 
@@ -110,6 +110,7 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyforge")
+    parser.add_argument("--local", action="store_true", help="size the session for this one machine")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
@@ -123,6 +124,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyforge").setLevel(logging.INFO)
-    report = JOBS[name](build_session(f"tallyforge {name}"), **options)
+    start_session = local_session if options.pop("local") else build_session
+    report = JOBS[name](start_session(f"tallyforge {name}"), **options)
     if report is not None:
         print(json.dumps(report))

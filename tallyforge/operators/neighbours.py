@@ -29,10 +29,10 @@ from tallyforge.kernels.vectors import (
 from tallyforge.operators.ordering import top_k
 from tallyforge.operators.sampling import sample_rows
 from tallyforge.operators.skew import TILE, cut_into_tiles
-from tallyforge.sources.tables import small_table
-from tallyforge.workspace import materialize
+from tallyforge.workspace import concurrently, materialize, spread
 
 FEW_QUERIES = 1_000
+SMALL_CORPUS = 5_000
 MAX_CELLS = 16_384
 SAMPLE_PER_CELL = 8
 TILE_SIDE = 20_000
@@ -65,7 +65,7 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
     return top_k(hits, ["distance", "neighbour_id"], k, by=["id"])
 
 
-def _scan(queries: pa.Table, corpus: DataFrame, k: int, carry: Sequence[str]) -> DataFrame:
+def _scan_corpus(queries: pa.Table, corpus: DataFrame, k: int, carry: Sequence[str]) -> DataFrame:
     """Send a few queries to every task; only each task's best hits are shuffled."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,6 +75,17 @@ def _scan(queries: pa.Table, corpus: DataFrame, k: int, carry: Sequence[str]) ->
     return _best(_searchable(corpus, carry).mapInArrow(search, _hit_schema(corpus, carry)), k)
 
 
+def _scan_queries(queries: DataFrame, small_corpus: DataFrame, k: int, carry: Sequence[str]) -> DataFrame:
+    """Send a corpus that was counted to be small to every task that holds queries."""
+    points = small_corpus.toArrow()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _hits(pa.table(batch), points, k, carry).to_batches()
+
+    return _best(spread(queries).mapInArrow(search, _hit_schema(small_corpus, carry)), k)
+
+
 @dataclass(frozen=True)
 class _CellIndex:
     """A corpus divided into cells, ready to give each query ``k`` neighbours.
@@ -134,7 +145,7 @@ class _CellIndex:
     def probes_needed(self, tolerance: float) -> int:
         """The fewest cells per query that keep summed distances within ``tolerance`` of an exact trial search."""
         trial = self.sample.slice(0, TRIAL_QUERIES).sort_by("id")
-        hits = _scan(trial, self.points, self.k * TRIAL_DEPTH, ["cell"]).toArrow()
+        hits = _scan_corpus(trial, self.points, self.k * TRIAL_DEPTH, ["cell"]).toArrow()
         hits = hits.sort_by([("id", "ascending"), ("rank", "ascending")])
         distances, cells = (hits[name].to_numpy().reshape(trial.num_rows, -1) for name in ("distance", "cell"))
         probe_order = squared_distances(as_matrix(trial["vector"]), self.centres).argsort(axis=1).argsort(axis=1)
@@ -146,12 +157,7 @@ class _CellIndex:
         return len(self.centres)
 
 
-def _build_index(corpus: DataFrame, k: int, carry: Sequence[str]) -> _CellIndex | None:
-    # Ties go to the smaller id, so no copy of a vector beyond its first k can be anyone's neighbour.
-    points = materialize(top_k(_searchable(corpus, carry), ["id"], k, by=["vector"]).drop("rank"))
-    cells = min(math.isqrt(points.count()), MAX_CELLS)
-    if not cells:
-        return None
+def _build_index(points: DataFrame, cells: int, k: int, carry: Sequence[str]) -> _CellIndex:
     sample = sample_rows(points.select("id", "vector"), ["id"], max(cells * SAMPLE_PER_CELL, TRIAL_QUERIES)).toArrow()
     drawn = as_matrix(sample["vector"])
     centres = refine_centres(drawn, drawn[:cells], passes=5)
@@ -180,10 +186,13 @@ def nearest_neighbours(
     cell within that radius. With many dimensions that is most cells, so a ``tolerance`` instead visits only as
     many as keep the summed distances within that share of the exact sum, as measured on a sample.
     """
-    index = _build_index(corpus, k, carry)
-    if index is None:
-        return _best(small_table(corpus.sparkSession, [], _hit_schema(corpus, carry).toDDL()), k)
-    queries = materialize(queries.select("id", "vector"))
+    # Ties go to the smaller id, so no copy of a vector beyond its first k can be anyone's neighbour.
+    candidates = top_k(_searchable(corpus, carry), ["id"], k, by=["vector"]).drop("rank")
+    queries, points = concurrently(corpus.sparkSession, materialize, [queries.select("id", "vector"), candidates])
+    size = points.count()
+    if size <= SMALL_CORPUS:
+        return _scan_queries(queries, points, k, carry)
+    index = _build_index(points, min(math.isqrt(size), MAX_CELLS), k, carry)
     if tolerance:
         return index.search(queries, index.nearest_cells(index.probes_needed(tolerance)))
     radii = index.search(queries, index.nearest_cells(1)).groupBy("id").agg(F.max("distance").alias("radius"))
@@ -201,7 +210,7 @@ def search_vectors(queries: DataFrame, corpus: DataFrame, k: int, carry: Sequenc
     few = queries.select("id", "vector").limit(FEW_QUERIES + 1).toArrow()
     if few.num_rows > FEW_QUERIES:
         return nearest_neighbours(queries, corpus, k, carry)
-    return _scan(few, corpus, k, carry)
+    return _scan_corpus(few, corpus, k, carry)
 
 
 def neighbour_regression(queries: DataFrame, labelled: DataFrame, k: int = 10) -> DataFrame:

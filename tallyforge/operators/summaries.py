@@ -71,28 +71,31 @@ def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rea
     )
 
 
-def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
-    """Counts and densities in equal-width bins, empty ones included. Only the last bin holds its upper edge."""
-    values = melt(df, columns)
-    padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
+def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30, by: Sequence[str] = ()) -> DataFrame:
+    """Counts and densities in equal-width bins, empty ones included. Only the last bin holds its upper edge.
+
+    All groups share the bins of their column, so their bars can be compared; rows without a group are left out.
+    """
+    key, values = ["measure", *by], melt(df, columns, by).dropna()
+    padding = F.when(varies("value"), 0.0).otherwise(0.5)
     ranges = values.groupBy("measure").agg(
-        (F.min("value") - padding).alias("low"),
-        (F.max("value") - F.min("value") + 2 * padding).alias("span"),
-        F.count("*").alias("total"),
+        (F.min("value") - padding).alias("low"), (F.max("value") - F.min("value") + 2 * padding).alias("span")
     )
-    ranges = materialize(ranges)
-    slot = F.least(F.floor((F.col("value") - F.col("low")) * bins / F.col("span")), F.lit(bins - 1))
+    low, span = F.col("low"), F.col("span")
+    slot = F.least(F.floor((F.col("value") - low) * bins / span), F.lit(bins - 1)).cast("int").alias("bin")
     # There is one range per named column, so the broadcast is tiny.
-    counts = values.join(F.broadcast(ranges), "measure").groupBy("measure", slot.cast("int").alias("bin")).count()
-    every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    n, width = F.coalesce("count", F.lit(0)), F.col("span") / bins
-    return every_bin.join(counts, ["measure", "bin"], "left").select(
-        "measure",
+    filled_bins = values.join(F.broadcast(ranges), "measure").groupBy(*key, low, span, slot).count()
+    bars = filled_bins.groupBy(*key, low, span).agg(
+        F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"), F.sum("count").alias("total")
+    )
+    n = F.coalesce(F.col("counts")[F.col("bin")], F.lit(0))
+    return bars.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
+        *key,
         "bin",
-        (F.col("low") + F.col("bin") * F.col("span") / bins).alias("bin_low"),
-        (F.col("low") + (F.col("bin") + 1) * F.col("span") / bins).alias("bin_high"),
+        (low + F.col("bin") * span / bins).alias("bin_low"),
+        (low + (F.col("bin") + 1) * span / bins).alias("bin_high"),
         n.alias("n"),
-        (n / (F.col("total") * width)).alias("density"),
+        (n * bins / (F.col("total") * span)).alias("density"),
     )
 
 

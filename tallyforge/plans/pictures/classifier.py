@@ -25,7 +25,7 @@ Extractor = Callable[[np.ndarray], np.ndarray]
 def ring_colours(picture: np.ndarray) -> np.ndarray:
     """Mean and spread of each colour in rings around the centre, which turning or mirroring hardly changes."""
     step = len(picture) // GRID
-    cells = picture[step // 2 :: step, step // 2 :: step]
+    cells = picture.reshape(GRID, step, GRID, step, 3).mean(axis=1).mean(axis=2)
     radius = np.hypot(*(np.indices(cells.shape[:2]) - (GRID - 1) / 2))
     ring = np.minimum(radius * 2 * RINGS // GRID, RINGS - 1)
     rings = [cells[ring == at] for at in range(RINGS)]

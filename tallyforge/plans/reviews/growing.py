@@ -75,20 +75,21 @@ def active_learning(reviews: DataFrame, pick_by: str = "entropy", iterations: in
     only after its review is picked.
     """
     vectors = review_vectors(reviews.dropna(subset="actual"), {"train": 0.8, "pool": 0.1, "test": 0.1})
-    train, test, hidden = (vectors.where(F.col("split") == split) for split in ("train", "test", "pool"))
-    pool, (_, most_doubtful), rows = hidden.drop("actual"), DOUBT[pick_by], []
+    split, (_, most_doubtful) = F.col("split"), DOUBT[pick_by]
     measures = {name: measure(F.col("probabilities")) for name, (measure, _) in DOUBT.items()}
+    was_picked, rows = F.lit(False), []
     for iteration in range(1, iterations + 1):
-        scorer = _Scorer(train)
+        scorer = _Scorer(vectors.where((split == "train") | was_picked))
+        pool = vectors.where((split == "pool") & ~was_picked).drop("actual")
         doubts = scorer.score(pool).select(*KEY, "probabilities").withColumns(measures)
         pick = doubts.orderBy(most_doubtful(pick_by), *KEY).first()
         if pick is None:
             break
-        is_pick = (F.col("movie_id") == pick.movie_id) & (F.col("review_pos") == pick.review_pos)
-        answered = materialize(hidden.where(is_pick).limit(1))
-        revealed = answered.select("actual").first().actual
-        rows.append((iteration, *scorer.progress(test), *pick[: len(KEY)], revealed, *pick[len(KEY) :]))
-        train, pool = train.unionByName(answered), pool.where(~is_pick)
+        film, position, *doubt = pick
+        is_pick = (F.col("movie_id") == film) & (F.col("review_pos") == position)
+        revealed = vectors.where(is_pick).agg(F.max("actual")).first()[0]
+        rows.append((iteration, *scorer.progress(vectors.where(split == "test")), film, position, revealed, *doubt))
+        was_picked |= is_pick
     return small_table(reviews.sparkSession, rows, f"{CURVE_SCHEMA}, {PICK_SCHEMA}")
 
 

@@ -1,4 +1,4 @@
-"""Streams of valid payments, how late their events may be, and how they end.
+"""How late the events of a payment stream may be, and how such a stream ends.
 
 A window is published once, when the watermark passes it, so the last windows of a finite stream would wait
 for ever. A closing marker, a message dated far in the future, releases them and is never counted.

@@ -17,7 +17,7 @@ from tallyforge.sources import schemas
 from tallyforge.sources.folders import complete_subfolders
 from tallyforge.sources.payments import PARTITION, latest_event_time, since, stream_payments
 from tallyforge.sources.tables import read_table, write_table
-from tallyforge.streaming.feed import CLOSING_TIME
+from tallyforge.streaming.lateness import CLOSING_TIME
 from tallyforge.streaming.sinks import run_to_end, start_batches
 from tallyforge.workspace import materialize
 

@@ -1,49 +1,63 @@
-"""The live monitor: five outputs from one payment stream, each restartable on its own."""
+"""The live monitor: several feeds from one payment stream, each restartable on its own."""
 
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyforge.sources.payments import stream_payments
 from tallyforge.streaming import fraud, metrics
-from tallyforge.streaming.feed import LIVE_LATENESS, allow_lateness
+from tallyforge.streaming.lateness import LIVE_LATENESS, allow_lateness
 from tallyforge.streaming.sinks import publish, read_published, run_to_end
 from tallyforge.workspace import materialize
 
-MERCHANT_LATENESS = "10 minutes"
 
+class Feed(NamedTuple):
+    """One output: how it derives from the stream, how long it waits, and a last step on each micro-batch."""
 
-def start_monitor(
-    spark: SparkSession,
-    source: str,
-    profiles: str,
+    compute: Callable[..., DataFrame]
+    lateness: str = LIVE_LATENESS
+    finish: Callable[[DataFrame], DataFrame] | None = None
+    uses_profiles: bool = False
+
+    def of(self, payments: DataFrame, profiles: DataFrame | None, lateness: str | None = None) -> DataFrame:
+        in_time = allow_lateness(payments, lateness or self.lateness)
+        return self.compute(in_time, profiles) if self.uses_profiles else self.compute(in_time)
+
+
+FEEDS = {
+    "fraud_alerts": Feed(fraud.fraud_alerts, uses_profiles=True),
+    "insights": Feed(metrics.category_insights),
+    "commission_by_type": Feed(metrics.commission_by_type),
+    "commission_ratio": Feed(metrics.commission_ratio),
+    "top_commission_merchants": Feed(metrics.merchant_commissions, "10 minutes", metrics.rank_merchants),
+    "velocity_alerts": Feed(fraud.velocity_alerts),
+    "geo_alerts": Feed(fraud.geo_alerts),
+    "amount_alerts": Feed(fraud.amount_alerts, uses_profiles=True),
+}
+# The single detectors give more detail, but fraud_alerts already holds all their alerts.
+STANDARD_FEEDS = "fraud_alerts,insights,commission_by_type,commission_ratio,top_commission_merchants"
+
+
+def start_feeds(
+    names: Sequence[str],
+    payments: DataFrame,
+    profiles: DataFrame | None,
     outputs: str,
     checkpoints: str,
     lateness: str | None = None,
     catch_up: bool = False,
-    batch_limit: int | None = None,
-) -> dict[str, StreamingQuery]:
-    """Start the five outputs; each has a topic under ``outputs`` and a checkpoint of the same name.
-
-    Events may be two minutes late, or ten for the merchant ranking; ``lateness`` overrides both. Profiles are
-    copied at the start, so the rollup job can replace them while the monitor runs.
-    """
-    stream = stream_payments(spark, source, batch_limit)
-    payments = allow_lateness(stream, lateness or LIVE_LATENESS)
-    merchants = metrics.merchant_commissions(allow_lateness(stream, lateness or MERCHANT_LATENESS))
-    results = {
-        "fraud_alerts": (fraud.fraud_alerts(payments, materialize(fraud.load_profiles(spark, profiles))), None),
-        "insights": (metrics.category_insights(payments), None),
-        "commission_by_type": (metrics.commission_by_type(payments), None),
-        "commission_ratio": (metrics.commission_ratio(payments), None),
-        "top_commission_merchants": (merchants, metrics.rank_merchants),
-    }
-    queries = {}
+) -> list[StreamingQuery]:
+    """Start all the named feeds or none. Each has a topic under ``outputs`` and a checkpoint of the same name."""
+    queries = []
     with ExitStack() as on_failure:
-        for name, (result, finish) in results.items():
-            queries[name] = publish(result, f"{outputs}/{name}", f"{checkpoints}/{name}", catch_up, finish=finish)
-            on_failure.callback(queries[name].stop)
+        for name in names:
+            result = FEEDS[name].of(payments, profiles, lateness)
+            query = publish(result, f"{outputs}/{name}", f"{checkpoints}/{name}", catch_up, finish=FEEDS[name].finish)
+            on_failure.callback(query.stop)
+            queries.append(query)
         on_failure.pop_all()
     return queries
 
@@ -57,10 +71,15 @@ def run_monitor(
     lateness: str | None = None,
     catch_up: bool = False,
     batch_limit: int | None = None,
+    feeds: str = STANDARD_FEEDS,
 ) -> None:
-    """Publish fraud alerts, category insights and three commission feeds from the valid payment topic."""
-    queries = start_monitor(spark, source, profiles, outputs, checkpoints, lateness, catch_up, batch_limit)
-    run_to_end(list(queries.values()))
+    """Publish fraud alerts, category insights and three commission feeds from the valid payment topic.
+
+    ``feeds`` is a comma list. Events may be two minutes late, or ten for the merchant ranking; ``lateness``
+    overrides both. Profiles are copied at the start, so the rollup job can replace them while the monitor runs.
+    """
+    payments, known = stream_payments(spark, source, batch_limit), materialize(fraud.load_profiles(spark, profiles))
+    run_to_end(start_feeds(feeds.split(","), payments, known, outputs, checkpoints, lateness, catch_up))
 
 
 def read_category_metrics(spark: SparkSession, outputs: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Streaming jobs run to the end over stored history, returning what they published."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,28 +10,24 @@ from tallyforge.sources import schemas
 from tallyforge.sources.payments import read_archive
 from tallyforge.sources.tables import load_table, read_table, stream_table, table_path, write_table
 from tallyforge.streaming import fraud, live_volume, metrics
-from tallyforge.streaming.feed import UNTIL_CLOSED, allow_lateness, replay_payments
 from tallyforge.streaming.ingestion import TOPICS, read_routes, run_ingestion
-from tallyforge.streaming.sinks import publish, read_published, run_to_end
+from tallyforge.streaming.lateness import UNTIL_CLOSED, replay_payments
+from tallyforge.streaming.monitor import FEEDS, start_feeds
+from tallyforge.streaming.sinks import read_published, run_to_end
 from tallyforge.streaming.validation import MALFORMED, VALID
 from tallyforge.workspace import scratch_folder
 
-Step = Callable[[DataFrame], DataFrame]
-
 
-def _replayed(spark: SparkSession, data_dir: str, name: str, compute: Step, finish: Step | None = None) -> DataFrame:
-    """Stream all stored payments through ``compute``, dropping none as late, and read its topic back."""
-    work = scratch_folder(spark, name)
+def _replayed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream all stored payments through one feed of the monitor, dropping none as late, and read its topic back."""
+    work, feed, profiles = scratch_folder(spark, name), FEEDS[name], None
+    if feed.uses_profiles:
+        write_table(customer_profiles(load_table(spark, data_dir, "payments")), f"{work}/profiles")
+        profiles = fraud.load_profiles(spark, f"{work}/profiles")
     payments = replay_payments(spark, table_path(data_dir, "payments"), f"{work}/closing")
-    result = compute(allow_lateness(payments, UNTIL_CLOSED))
-    run_to_end([publish(result, f"{work}/{name}", f"{work}/checkpoint", catch_up=True, finish=finish)])
-    return read_published(spark, f"{work}/{name}", (finish(result) if finish else result).schema.toDDL())
-
-
-def _stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    location = scratch_folder(spark, "customer_profiles")
-    write_table(customer_profiles(load_table(spark, data_dir, "payments")), location)
-    return fraud.load_profiles(spark, location)
+    run_to_end(start_feeds([name], payments, profiles, work, f"{work}/checkpoints", UNTIL_CLOSED, catch_up=True))
+    result = feed.of(payments, profiles)
+    return read_published(spark, f"{work}/{name}", (feed.finish(result) if feed.finish else result).schema.toDDL())
 
 
 def payment_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +57,12 @@ def payments_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commission_by_type_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commission per commission type in one-minute windows that start every 20 seconds."""
-    return _replayed(spark, data_dir, "commission_by_type", metrics.commission_by_type)
+    return _replayed(spark, data_dir, "commission_by_type")
 
 
 def top_commission_merchants_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten merchants earning most commission in each five-minute window, and the ten best totals overall."""
-    name = "top_commission_merchants"
-    ranked = _replayed(spark, data_dir, name, metrics.merchant_commissions, metrics.rank_merchants)
+    ranked = _replayed(spark, data_dir, "top_commission_merchants")
     return metrics.with_overall_rank(ranked).select(
         "window_start", "window_end", "rank", "merchant_id", "total_commission", "transaction_count", "overall_rank"
     )
@@ -77,27 +70,24 @@ def top_commission_merchants_stream(spark: SparkSession, data_dir: str) -> DataF
 
 def velocity_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who paid more than five times within two minutes."""
-    alerts = _replayed(spark, data_dir, "velocity_alerts", fraud.velocity_alerts)
+    alerts = _replayed(spark, data_dir, "velocity_alerts")
     ids = F.col("transactions.transaction_id").alias("transaction_ids")
     return alerts.select("window_start", "window_end", "customer_id", "transaction_count", ids, "fraud_description")
 
 
 def geo_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments made over 50 km from the same customer's previous one within five minutes."""
-    return _replayed(spark, data_dir, "geo_alerts", fraud.geo_alerts).drop("transactions")
+    return _replayed(spark, data_dir, "geo_alerts").drop("transactions")
 
 
 def amount_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments above ten times the mean in their customer's stored profile."""
-    profiles = _stored_profiles(spark, data_dir)
-    alerts = _replayed(spark, data_dir, "amount_alerts", lambda payments: fraud.amount_alerts(payments, profiles))
-    return alerts.drop("transactions")
+    return _replayed(spark, data_dir, "amount_alerts").drop("transactions")
 
 
 def fraud_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Velocity, impossible-travel and amount alerts as one feed."""
-    profiles = _stored_profiles(spark, data_dir)
-    alerts = _replayed(spark, data_dir, "fraud_alerts", lambda payments: fraud.fraud_alerts(payments, profiles))
+    alerts = _replayed(spark, data_dir, "fraud_alerts")
     ids = F.sort_array("transactions.transaction_id").alias("transaction_ids")
     return alerts.select("fraud_type", "customer_id", "alert_time", ids, "fraud_description")
 

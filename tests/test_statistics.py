@@ -48,6 +48,12 @@ def test_histogram_of_constant_and_missing_columns(spark):
     ]
 
 
+def test_groups_share_their_histogram_bins(spark):
+    values = small_table(spark, [("a", 0), ("a", 1), ("b", 4)], "kind STRING, x INT")
+    bars = summaries.histogram(values, ["x"], 2, by=["kind"]).select("kind", "bin_low", "n", "density")
+    assert tuples(bars) == [("a", 0, 2, 0.5), ("a", 2, 0, 0), ("b", 0, 0, 0), ("b", 2, 1, 0.5)]
+
+
 def test_constant_and_collinear_columns_have_no_correlation_or_density(spark):
     values = small_table(spark, [(at, 2 * at, 0.1) for at in range(9)], "x DOUBLE, twice DOUBLE, flat DOUBLE")
     found = {(a, b): r for a, b, _, r in tuples(summaries.correlation_matrix(values, values.columns))}

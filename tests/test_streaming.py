@@ -7,14 +7,15 @@ from datetime import timedelta
 
 import pytest
 
+from tallyforge.operators.skew import HOT_KEY_SETTING
 from tallyforge.plans.payments.customers import customer_profiles
 from tallyforge.session import configured
 from tallyforge.sources.payments import stream_payments
 from tallyforge.sources.tables import write_table
 from tallyforge.sources.topics import FolderTopic
 from tallyforge.streaming import fraud, live_volume, metrics
-from tallyforge.streaming.feed import UNTIL_CLOSED, allow_lateness, close_topic
 from tallyforge.streaming.ingestion import read_routes, run_ingestion
+from tallyforge.streaming.lateness import UNTIL_CLOSED, allow_lateness, close_topic
 from tallyforge.streaming.monitor import run_monitor
 from tallyforge.streaming.sinks import publish, read_published, run_to_end
 from tests.builders import ISFAHAN, NOON, TEHRAN, payload, payment, payments
@@ -22,8 +23,8 @@ from tests.support import assert_same_rows, records, tuples
 
 
 @pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+def few_partitions_and_hot_customers(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "3", HOT_KEY_SETTING: "7"}):
         yield
 
 
@@ -63,6 +64,13 @@ def test_ingestion_resumes_after_a_crash_between_its_outputs(spark, tmp_path, mo
     assert messages(tmp_path / "out/quarantine")[0]["payload"] == "{made up and cut off"
 
 
+def test_a_new_checkpoint_adds_to_a_topic_instead_of_skipping_its_batches(spark, tmp_path):
+    for run in ("first", "second"):
+        send(tmp_path / run, [payment(run)])
+        run_ingestion(spark, f"{tmp_path}/{run}", f"{tmp_path}/out", f"{tmp_path}/{run}_checkpoint", catch_up=True)
+    assert len(messages(tmp_path / "out/valid_transactions")) == 2
+
+
 def shuffled_traffic():
     draw = random.Random(3)
     rows = [

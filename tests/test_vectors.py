@@ -26,9 +26,15 @@ def blobs(sizes, seed=0):
     return vectors, np.repeat(range(len(sizes)), sizes)
 
 
+@pytest.fixture(params=["small sides are sent around", "both sides count as large"])
+def either_search(request, monkeypatch):
+    if request.param == "both sides count as large":
+        for limit, rows in {"FEW_QUERIES": 0, "SMALL_CORPUS": 0, "TILE_SIDE": 25}.items():
+            monkeypatch.setattr(neighbours, limit, rows)
+
+
 @pytest.mark.parametrize("search", [neighbours.nearest_neighbours, neighbours.search_vectors])
-def test_exact_search_with_many_copies_and_far_queries(spark, search, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE_SIDE", 15)
+def test_exact_search_with_many_copies_and_far_queries(spark, search, either_search):
     draw = np.random.default_rng(1)
     corpus = draw.permutation(np.vstack([draw.normal(size=(600, 4)), np.zeros((300, 4))]))
     asking = np.vstack([draw.normal(size=(80, 4)), np.zeros((40, 4)), np.full((1, 4), 50)])
@@ -37,7 +43,7 @@ def test_exact_search_with_many_copies_and_far_queries(spark, search, monkeypatc
     assert [neighbour for _, _, neighbour in found] == nearest.ravel().tolist()
 
 
-def test_small_and_empty_corpora(spark):
+def test_small_and_empty_corpora(spark, either_search):
     three = points(spark, [[0.0], [0.0], [5.0]])
     found = tuples(neighbours.neighbours_among(three, 5).select("id", "neighbour_id"))
     assert found == [(a, b) for a in range(3) for b in range(3) if a != b]
@@ -54,7 +60,7 @@ def embeddings(spark, tmp_path_factory):
     return store(spark, tmp_path_factory.mktemp("embeddings"), embeddings=rows), vectors.astype(float)
 
 
-def test_approximate_neighbours_are_nearly_as_close_as_the_true_ones(spark, embeddings):
+def test_approximate_neighbours_are_nearly_as_close_as_the_true_ones(spark, embeddings, either_search):
     folder, vectors = embeddings
     apart, found = brute_force.distances(vectors, vectors), tuples(queries.vector_neighbours_approx(spark, folder))
     assert len({(own, other) for own, _, other, _ in found if own != other}) == 5 * len(vectors)
