@@ -97,7 +97,7 @@ class _CellIndex:
     centres: np.ndarray
     sizes: np.ndarray
     extents: np.ndarray
-    sample: pa.Table
+    trial_queries: pa.Table
     k: int
     carry: Sequence[str]
 
@@ -144,7 +144,7 @@ class _CellIndex:
 
     def probes_needed(self, tolerance: float) -> int:
         """The fewest cells per query that keep summed distances within ``tolerance`` of an exact trial search."""
-        trial = self.sample.slice(0, TRIAL_QUERIES).sort_by("id")
+        trial = self.trial_queries
         hits = _scan_corpus(trial, self.points, self.k * TRIAL_DEPTH, ["cell"]).toArrow()
         hits = hits.sort_by([("id", "ascending"), ("rank", "ascending")])
         distances, cells = (hits[name].to_numpy().reshape(trial.num_rows, -1) for name in ("distance", "cell"))
@@ -158,8 +158,10 @@ class _CellIndex:
 
 
 def _build_index(points: DataFrame, cells: int, k: int, carry: Sequence[str]) -> _CellIndex:
-    sample = sample_rows(points.select("id", "vector"), ["id"], max(cells * SAMPLE_PER_CELL, TRIAL_QUERIES)).toArrow()
-    drawn = as_matrix(sample["vector"])
+    fitting_rows = cells * SAMPLE_PER_CELL
+    sample = sample_rows(points.select("id", "vector"), ["id"], fitting_rows + TRIAL_QUERIES).toArrow().sort_by("draw")
+    # Points that shaped the cells lie unusually near their centres, so others serve as trial queries.
+    drawn, trial = as_matrix(sample[:fitting_rows]["vector"]), sample[-TRIAL_QUERIES:].sort_by("id")
     centres = refine_centres(drawn, drawn[:cells], passes=5)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +176,7 @@ def _build_index(points: DataFrame, cells: int, k: int, carry: Sequence[str]) ->
     sizes, extents = np.zeros((2, len(centres)))
     for cell, size, extent in placed.groupBy("cell").agg(F.count("*"), F.max("offset")).collect():
         sizes[cell], extents[cell] = size, extent
-    return _CellIndex(placed.drop("offset"), centres, sizes, extents, sample, k, carry)
+    return _CellIndex(placed.drop("offset"), centres, sizes, extents, trial, k, carry)
 
 
 def nearest_neighbours(

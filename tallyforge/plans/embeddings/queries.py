@@ -18,6 +18,6 @@ def embedding_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near neighbours of every embedding, in total about 2% farther than the true nearest."""
-    hits = neighbours_among(usable_vectors(load_table(spark, data_dir, "embeddings")), 5, tolerance=0.02)
+    """Five near neighbours of every embedding, in total at most about 3% farther than the true nearest."""
+    hits = neighbours_among(usable_vectors(load_table(spark, data_dir, "embeddings")), 5, tolerance=0.03)
     return hits.select(F.col("id").alias("vec_id"), "rank", "neighbour_id", "distance")
