@@ -12,6 +12,7 @@ from tallyforge.functions.arrays import array_sum
 from tallyforge.functions.numbers import ratio_or_zero
 from tallyforge.operators.ordering import top_k
 from tallyforge.sources.tables import read_table, small_table, write_table
+from tallyforge.workspace import spread
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 POSTINGS_SCHEMA = "word STRING, id BIGINT, length INT, count BIGINT"
@@ -31,8 +32,9 @@ def write_word_index(documents: DataFrame, tokenize: Tokenizer, location: str) -
     Postings are sorted by word across files, so a search skips all but a few row groups.
     """
     spark = documents.sparkSession
-    worded = documents.select("id", tokenize(F.col("text")).alias("words")).withColumn("length", F.array_size("words"))
-    postings = worded.select(F.explode("words").alias("word"), "id", "length").groupBy("word", "id", "length").count()
+    worded = spread(documents).select("id", tokenize(F.col("text")).alias("words"))
+    sized = worded.withColumn("length", F.array_size("words"))
+    postings = sized.select(F.explode("words").alias("word"), "id", "length").groupBy("word", "id", "length").count()
     written = write_table(postings.orderBy("word", "id"), f"{location}/postings")
     stored = read_table(spark, f"{location}/postings", POSTINGS_SCHEMA)
     totals = stored.agg(F.lit(documents.count()).cast("bigint").alias("documents"), F.sum("count").alias("words"))

@@ -6,11 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.times import HOUR, floor_time, utc_date
-from tallyforge.operators.ordering import top_k
-from tallyforge.operators.reshape import stack_tagged
 
 CUSTOMER_TYPES = ("individual", "business", "CIP")
-DEFAULT_CUSTOMER_TYPE = "individual"
 
 
 def earliest(column: str) -> Column:
@@ -64,23 +61,6 @@ def weekly_customer_segments(payments: DataFrame, iso_year: bool = False) -> Dat
     return weeks.select("year", "week_num", "customer_type", label, "unique_customers", "weekly_volume")
 
 
-def top_customers(payments: DataFrame, k: int = 20) -> DataFrame:
-    """Two rankings of the most active customers: by ``count``, and by ``daily`` payments per active day."""
-    days = payments.groupBy("customer_id", utc_date(F.col("event_time"))).agg(
-        F.count("*").alias("payments"),
-        F.min(F.struct("event_time", "transaction_id", "customer_type")).alias("first"),
-    )
-    first_type = F.nullif(F.trim(F.min("first")["customer_type"]), F.lit(""))
-    customers = days.groupBy("customer_id").agg(
-        F.coalesce(first_type, F.lit(DEFAULT_CUSTOMER_TYPE)).alias("customer_type"),
-        F.sum("payments").alias("transaction_count"),
-        F.avg("payments").alias("avg_daily_transactions"),
-    )
-    measures = {"count": "transaction_count", "daily": "avg_daily_transactions"}
-    rankings = {name: top_k(customers, [F.desc(measure), "customer_id"], k) for name, measure in measures.items()}
-    return stack_tagged(rankings, "ranking").select("ranking", "rank", *customers.columns)
-
-
 def hourly_customer_trend(payments: DataFrame) -> DataFrame:
     """Payments of each known customer type in every hour that has any payment, zeros included."""
     counts = [F.count_if(F.trim("customer_type") == kind).alias(kind) for kind in CUSTOMER_TYPES]

@@ -12,7 +12,7 @@ from tallyforge.streaming import fraud
 from tallyforge.streaming.ingestion import TOPICS, read_routes, run_ingestion
 from tallyforge.streaming.validation import VALID
 
-RECONCILED_FIELDS = "received_at TIMESTAMP, customer_id STRING, amount DOUBLE, commission_amount DOUBLE"
+RECONCILED_FIELDS = "customer_id STRING, amount DOUBLE, commission_amount DOUBLE"
 
 
 def reconcile(routed: DataFrame, profiles: DataFrame) -> DataFrame:

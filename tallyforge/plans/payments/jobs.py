@@ -67,11 +67,12 @@ def run_pattern_reports(
     """Write the six reports on when and by whom payments are made."""
     stored = read_payments(spark, payments)
     activity = materialize(patterns.hourly_activity(stored))
+    as_of = as_of or latest_event_time(activity.withColumnRenamed("hour_start", "event_time"))
     temporal = patterns.temporal_patterns(activity)
     reports = {
         "temporal_patterns": temporal,
         "peak_transaction_times": patterns.peak_times(temporal),
-        "customer_segments": customers.customer_segments(stored, as_of or latest_event_time(stored)),
+        "customer_segments": customers.customer_segments(stored, as_of),
         "merchant_comparison": patterns.merchant_comparison(activity),
         "time_of_day_analysis": patterns.time_of_day_summary(activity),
         "spending_trends": patterns.spending_trends(activity),

@@ -1,11 +1,9 @@
-"""Merchant rollups, rankings and traffic spikes."""
+"""Merchant rollups and traffic spikes."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyforge.functions.times import HOUR, floor_time, utc_date
-from tallyforge.operators.ordering import top_k
-from tallyforge.plans.payments.customers import earliest
 
 MERCHANT = ["merchant_id", "merchant_category"]
 
@@ -36,14 +34,6 @@ def monthly_commissions(days: DataFrame) -> DataFrame:
     )
 
 
-def top_merchants(payments: DataFrame, k: int = 5) -> DataFrame:
-    """The merchants with the most payments, each with the category of its first payment."""
-    merchants = payments.groupBy("merchant_id").agg(
-        earliest("merchant_category"), F.count("*").alias("transaction_count"), F.sum("amount").alias("total_amount")
-    )
-    return top_k(merchants, [F.desc("transaction_count"), "merchant_id"], k).select("rank", *merchants.columns)
-
-
 def transaction_spikes(payments: DataFrame, history: int = 24, sigmas: float = 3, min_mean: float = 5) -> DataFrame:
     """Merchants whose hourly count rose ``sigmas`` sample deviations above their previous ``history`` counts.
 

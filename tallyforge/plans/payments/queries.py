@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.operators.inference import mean_intervals
 from tallyforge.operators.summaries import approximate_summary
-from tallyforge.plans.payments import commissions, customers, jobs, merchants, patterns, volume
+from tallyforge.plans.payments import commissions, customers, jobs, leaders, merchants, patterns, volume
 from tallyforge.sources.payments import PARTITION, latest_event_time, read_archive, write_archive
 from tallyforge.sources.tables import load_table, read_table, table_path
 from tallyforge.workspace import scratch_folder
@@ -68,12 +68,12 @@ def historical_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five merchants with the most payments."""
-    return merchants.top_merchants(_payments(spark, data_dir))
+    return leaders.top_merchants(_payments(spark, data_dir))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most active customers, by payment count and by payments per active day."""
-    return customers.top_customers(_payments(spark, data_dir))
+    return leaders.top_customers(_payments(spark, data_dir))
 
 
 def hourly_customer_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,15 +12,22 @@ from tallyforge.sources.topics import open_topic
 
 PARTITION = "partition_date"
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+# The time of the marker message that closes a topic.
+CLOSING_TIME = datetime(9000, 1, 1, tzinfo=UTC)
+
+
+def without_closing_marker(payments: DataFrame) -> DataFrame:
+    return payments.where(F.col("event_time") < F.lit(CLOSING_TIME))
 
 
 def read_payment_topic(spark: SparkSession, topic: str) -> DataFrame:
     """All validated messages of a topic as typed payments."""
-    return open_topic(topic).read(spark, schemas.PAYMENT_PAYLOAD).withColumnRenamed("timestamp", "event_time")
+    payloads = open_topic(topic).read(spark, schemas.PAYMENT_PAYLOAD)
+    return without_closing_marker(payloads.withColumnRenamed("timestamp", "event_time"))
 
 
 def stream_payments(spark: SparkSession, topic: str, batch_limit: int | None = None) -> DataFrame:
-    """The validated messages of a topic as a stream of typed payments."""
+    """The validated messages of a topic as a stream of typed payments; watermarks need its closing marker."""
     payloads = open_topic(topic).stream(spark, schemas.PAYMENT_PAYLOAD, batch_limit)
     return payloads.withColumnRenamed("timestamp", "event_time")
 

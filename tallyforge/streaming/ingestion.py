@@ -60,6 +60,7 @@ def run_ingestion(
 
 
 def read_routes(spark: SparkSession, outputs: str, fields: str) -> DataFrame:
-    """The ``route`` and the given fields (DDL) of every message in the three topics."""
-    topics = {route: read_published(spark, f"{outputs}/{name}", fields) for route, name in TOPICS.items()}
-    return stack_tagged(topics, "route")
+    """The ``route``, origin and given fields (DDL) of every routed message. A closing marker has no origin."""
+    schema = f"msg_offset BIGINT, received_at TIMESTAMP, {fields}"
+    topics = {route: read_published(spark, f"{outputs}/{name}", schema) for route, name in TOPICS.items()}
+    return stack_tagged(topics, "route").dropna(subset="received_at")

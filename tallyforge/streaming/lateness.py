@@ -4,20 +4,17 @@ A window is published once, when the watermark passes it, so the last windows of
 for ever. A closing marker, a message dated far in the future, releases them and is never counted.
 """
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.sources import schemas
-from tallyforge.sources.payments import PARTITION, stream_payments
+from tallyforge.sources.payments import CLOSING_TIME, PARTITION, stream_payments, without_closing_marker
 from tallyforge.sources.tables import stream_table
 from tallyforge.sources.topics import open_topic
 
 LIVE_LATENESS = "2 minutes"
 # No event is ever this late, so windows stay open until the stream is closed.
 UNTIL_CLOSED = "365000 days"
-CLOSING_TIME = datetime(9000, 1, 1, tzinfo=UTC)
 
 
 def close_topic(spark: SparkSession, topic: str) -> None:
@@ -37,4 +34,4 @@ def replay_payments(spark: SparkSession, archive: str, marker_topic: str) -> Dat
 
 def allow_lateness(payments: DataFrame, lateness: str = LIVE_LATENESS) -> DataFrame:
     """Keep windows open for events up to ``lateness`` behind the newest, and hide the closing marker."""
-    return payments.withWatermark("event_time", lateness).where(F.col("event_time") < F.lit(CLOSING_TIME))
+    return without_closing_marker(payments.withWatermark("event_time", lateness))

@@ -15,9 +15,8 @@ from tallyforge.functions.times import MINUTE, floor_time
 from tallyforge.operators.reshape import fill_time_gaps
 from tallyforge.sources import schemas
 from tallyforge.sources.folders import complete_subfolders
-from tallyforge.sources.payments import PARTITION, latest_event_time, since, stream_payments
+from tallyforge.sources.payments import PARTITION, latest_event_time, since, stream_payments, without_closing_marker
 from tallyforge.sources.tables import read_table, write_table
-from tallyforge.streaming.lateness import CLOSING_TIME
 from tallyforge.streaming.sinks import run_to_end, start_batches
 from tallyforge.workspace import materialize
 
@@ -70,7 +69,7 @@ def advance(previous: Snapshot, payments: DataFrame) -> Snapshot:
     )
     now = latest_event_time(minutes)
     shown = F.col("minute_start") >= F.lit(now - HISTORY)
-    # If there are older minutes, one stand-in just before the span makes its leading empty minutes appear.
+    # If there are older minutes, an empty row just before the span makes its leading empty minutes appear.
     just_before = floor_time(F.lit(now - HISTORY - MINUTE), MINUTE)
     lead_in = minutes.where(~shown).limit(1).select(just_before.alias("minute_start"))
     series = minutes.where(shown).unionByName(lead_in, allowMissingColumns=True)
@@ -87,8 +86,7 @@ def start_live_volume(payments: DataFrame, output: str, checkpoint: str, catch_u
         write_table(snapshot.recent_events, f"{output}/recent_events/{_snapshot_name(batch_id)}")
         write_table(snapshot.minutes, f"{output}/minutes/{_snapshot_name(batch_id)}")
 
-    events = payments.drop(PARTITION).where(F.col("event_time") < F.lit(CLOSING_TIME))
-    return start_batches(events, refresh, checkpoint, catch_up)
+    return start_batches(without_closing_marker(payments.drop(PARTITION)), refresh, checkpoint, catch_up)
 
 
 def run_live_volume(

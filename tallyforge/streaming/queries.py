@@ -34,7 +34,7 @@ def payment_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each raw message was routed, and which business rules it broke."""
     work = scratch_folder(spark, "ingestion")
     run_ingestion(spark, table_path(data_dir, "payment_messages"), work, f"{work}/checkpoint", catch_up=True)
-    routed = read_routes(spark, work, "msg_offset BIGINT, transaction_id STRING, errors ARRAY<STRING>")
+    routed = read_routes(spark, work, "transaction_id STRING, errors ARRAY<STRING>")
     errors = F.when(F.col("route") != MALFORMED, F.concat_ws(",", "errors"))
     return routed.select("msg_offset", "transaction_id", "route", errors.alias("errors"))
 

@@ -7,6 +7,7 @@ from tallyforge.plans.payments import business_hours, commissions, customers, jo
 from tallyforge.plans.payments.end_to_end import run_end_to_end
 from tallyforge.sources.payments import read_archive, write_archive
 from tallyforge.sources.tables import read_table, table_path
+from tallyforge.streaming.lateness import close_topic
 from tallyforge.streaming.sinks import read_published
 from tests.builders import NOON, payload, payment, payments, store
 from tests.support import physical_plan, records, tuples
@@ -86,7 +87,7 @@ def test_a_recent_range_prunes_dates_and_columns(spark, tmp_path):
     assert "struct<event_time:timestamp,amount:double>" in plan
 
 
-def test_a_second_end_to_end_run_changes_nothing(spark, tmp_path):
+def test_a_second_end_to_end_run_changes_nothing_even_after_the_topic_is_closed(spark, tmp_path):
     arrivals = [(NOON, payload(payment("a"))), (NOON + timedelta(days=1), "made up, not JSON")]
     rows = [{"msg_offset": at, "received_at": time, "payload": text} for at, (time, text) in enumerate(arrivals)]
     source = table_path(store(spark, tmp_path, payment_messages=rows), "payment_messages")
@@ -94,6 +95,7 @@ def test_a_second_end_to_end_run_changes_nothing(spark, tmp_path):
         assert run_end_to_end(spark, source, f"{tmp_path}/out")["archive"] == 1
         days = read_table(spark, f"{tmp_path}/out/reconciliation")
         assert [day[1:] for day in tuples(days)] == [(1, 0, 0, 100, 2, 1, 0), (0, 0, 1, 0, 0, 0, 0)]
+        close_topic(spark, f"{tmp_path}/out/topics/valid_transactions")
 
 
 def test_merchant_intervals(spark, tmp_path):

@@ -57,7 +57,7 @@ def test_ingestion_resumes_after_a_crash_between_its_outputs(spark, tmp_path, mo
     send(raw, [payment("later")])
     run_ingestion(spark, *locations, catch_up=True)
 
-    routes = tuples(read_routes(spark, f"{tmp_path}/out", "transaction_id STRING"))
+    routes = tuples(read_routes(spark, f"{tmp_path}/out", "transaction_id STRING").select("route", "transaction_id"))
     assert routes == [("error", "wrong"), ("malformed", None), ("valid", "good"), ("valid", "later")]
     (error,) = messages(tmp_path / "out/error_logs")
     assert (error["errors"], error["original_data"]["total_amount"]) == (["ERR_AMOUNT"], 1)

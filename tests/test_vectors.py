@@ -29,8 +29,9 @@ def blobs(sizes, seed=0):
 @pytest.fixture(params=["small sides are sent around", "both sides count as large"])
 def either_search(request, monkeypatch):
     if request.param == "both sides count as large":
-        for limit, rows in {"FEW_QUERIES": 0, "SMALL_CORPUS": 0, "TILE_SIDE": 25}.items():
-            monkeypatch.setattr(neighbours, limit, rows)
+        monkeypatch.setattr(neighbours, "FEW_QUERIES", 0)
+        monkeypatch.setattr(neighbours, "SMALL_CORPUS", 0)
+        monkeypatch.setattr(neighbours.cells, "TILE_SIDE", 25)
 
 
 @pytest.mark.parametrize("search", [neighbours.nearest_neighbours, neighbours.search_vectors])
