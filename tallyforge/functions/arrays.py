@@ -7,6 +7,7 @@ from tallyforge.functions.numbers import is_finite
 
 
 def or_no_items(values: Column | str) -> Column:
+    """The array, or an empty one in place of null."""
     return F.coalesce(values, F.array())
 
 
@@ -33,6 +34,7 @@ def log_softmax_at(logits: Column, index: Column) -> Column:
 
 
 def entropy(probabilities: Column) -> Column:
+    """Entropy in nats."""
     return array_sum(F.transform(probabilities, lambda p: F.when(p > 0, -p * F.log(p)).otherwise(0.0)))
 
 

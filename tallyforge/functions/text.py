@@ -10,8 +10,8 @@ LETTERS_OR_DIGITS = r"[\p{L}\p{N}]+"
 NON_SPACE = r"\P{IsWhite_Space}+"
 
 # Arabic yeh and kaf, their Persian forms, and the vowel marks from fathatan to sukun.
-ARABIC_LETTERS = "يك"
-PERSIAN_LETTERS = "یک"
+ARABIC_LETTERS = "\N{ARABIC LETTER YEH}\N{ARABIC LETTER KAF}"
+PERSIAN_LETTERS = "\N{ARABIC LETTER FARSI YEH}\N{ARABIC LETTER KEHEH}"
 DIACRITICS = "".join(map(chr, range(0x064B, 0x0653)))
 
 

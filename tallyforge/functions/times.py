@@ -39,6 +39,7 @@ def local_hour(instant: Column, zone: Column) -> Column:
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:
+    """The gap in seconds, exact to the microsecond."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6
 
 

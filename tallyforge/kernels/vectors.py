@@ -22,6 +22,7 @@ def row_blocks(rows: int, width: int) -> Iterator[slice]:
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One row per point of ``a`` and one column per point of ``b``."""
     squares = a @ (-2 * b.T)
     squares += (a * a).sum(axis=1)[:, None]
     squares += (b * b).sum(axis=1)
@@ -29,6 +30,7 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The index of each point's nearest centre; the first on ties."""
     offsets = (centres * centres).sum(axis=1) / 2
     blocks = row_blocks(len(points), len(centres))
     return np.concatenate([(points[block] @ centres.T - offsets).argmax(axis=1) for block in blocks])

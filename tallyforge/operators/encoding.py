@@ -21,6 +21,8 @@ ONE_HOT_LEVELS = 100
 
 @dataclass(frozen=True)
 class Filler:
+    """The value that replaces null in each column. Filled columns become doubles."""
+
     values: Mapping[str, float | None]
 
     def apply(self, df: DataFrame) -> DataFrame:
@@ -35,6 +37,7 @@ def fit_median_filler(df: DataFrame, columns: Sequence[str], otherwise: float |
 
 
 def fit_mean_filler(df: DataFrame, columns: Sequence[str], otherwise: float | None = None) -> Filler:
+    """Fill with means; a column without any value is filled with ``otherwise``."""
     return Filler(df.agg(*[F.coalesce(F.avg(name), F.lit(otherwise)).alias(name) for name in columns]).first().asDict())
 
 

@@ -49,6 +49,8 @@ def _chosen(indices: Sequence[int]) -> Column:
 
 @dataclass(frozen=True)
 class ImbalancedClassifier:
+    """Everything that was learned: the design, which of its values are ``kept``, and the trees."""
+
     design: Design
     kept: Sequence[int]
     trees: GBTClassificationModel

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Components:
+    """Fitted axes, and the mean that vectors are centred on."""
+
     model: PCAModel
     mean: np.ndarray
 

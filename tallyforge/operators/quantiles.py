@@ -36,6 +36,7 @@ def quantile_of_ranked(probability: Column | float) -> Column:
 
 
 def quantiles_of_ranked(wanted: Mapping[str, float]) -> list[Column]:
+    """One named :func:`quantile_of_ranked` aggregate per entry."""
     return [quantile_of_ranked(probability).alias(name) for name, probability in wanted.items()]
 
 

@@ -81,7 +81,9 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, on: Sequence[str], side: i
         sized = table.join(F.broadcast(table.sparkSession.createDataFrame(heavy)), on, "left")
         own_slice = one_of(F.coalesce(own, F.lit(1)), *table.columns).alias(own)
         every_other = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)).alias(other)
-        return sized.select(*table.columns, own_slice, every_other)
+        # A fixed number of partitions, or Spark would merge tiles by their small input and not their large output.
+        partitions = shuffle_partitions(table.sparkSession)
+        return sized.select(*table.columns, own_slice, every_other).repartition(partitions, *on, *TILE)
 
     return placed(left, row, column), placed(right, column, row)
 

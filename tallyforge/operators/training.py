@@ -27,6 +27,7 @@ Learner = Callable[[DataFrame], Transformer]
 
 
 def as_features(columns: Sequence[Column | str]) -> Column:
+    """Numeric columns without nulls as the ``features`` vector."""
     return array_to_vector(F.array(*columns).cast("array<double>")).alias("features")
 
 
@@ -108,6 +109,8 @@ def _with_stacked_features(df: DataFrame, bases: Mapping[str, Transformer]) -> D
 
 @dataclass(frozen=True)
 class Stack:
+    """Base models, and a final model that reads their predictions beside the features."""
+
     bases: Mapping[str, Transformer]
     final: Transformer
 

@@ -24,6 +24,7 @@ INSTRUCTION = (
 
 
 def has_answer() -> Column:
+    """Whether the right ending is known; it is withheld in the test split."""
     return F.col("label").isin(*CHOICES)
 
 

@@ -15,6 +15,7 @@ from tallyforge.workspace import materialize, spread
 
 
 def load_overlap_baseline() -> BatchModel:
+    """The default model, which prefers the ending that repeats most words of the context."""
     return word_overlap
 
 

@@ -9,6 +9,7 @@ from tallyforge.sources.schemas import fields
 
 GENRE_DATA = re.compile(r"\bgenreData\s*=\s*")
 
+# Per field: the path to its element, the label of its fact, or the path to its list items.
 FILM_TEXTS = {
     "run_time": ("span.runtime",),
     "certification": ("span.certification",),

@@ -22,6 +22,7 @@ VECTOR_TABLE_SCHEMA = "qid BIGINT, qbody STRING, embedding ARRAY<FLOAT>"
 
 
 def search_words(text: Column) -> Column:
+    """The words by which questions are indexed and searched, whatever their case or letter forms."""
     return tokens(F.lower(fold_persian(or_empty(text))), LETTERS_OR_DIGITS)
 
 

@@ -23,8 +23,9 @@ SLANG = {
     "باحال": "جالب",
     "اوکی": "باشه",
 }
+# The commonest function words: and, in, to, from, that, and the object marker.
 STOP_WORDS = ("و", "در", "به", "از", "که", "را")
-SENTENCE_MARKS = ".!؟"
+SENTENCE_MARKS = ".!\N{ARABIC QUESTION MARK}"
 
 
 def singular(word: Column) -> Column:
@@ -56,6 +57,7 @@ def normalized_words(
 
 
 def normalize_questions(questions: DataFrame) -> DataFrame:
+    """Each question's :func:`normalized_words` as one text, and how many they are."""
     worded = spread(questions.select("qid", "qbody")).select("qid", normalized_words(F.col("qbody")).alias("words"))
     return worded.select(
         "qid", F.array_join("words", " ").alias("clean_text"), F.array_size("words").alias("token_count")

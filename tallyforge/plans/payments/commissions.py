@@ -10,6 +10,7 @@ PROCESSING_COST = 0.01
 
 
 def commission_totals(payments: DataFrame) -> DataFrame:
+    """Count, commission and volume per merchant category and commission type."""
     return payments.groupBy("merchant_category", "commission_type").agg(
         F.count("*").alias("transaction_count"),
         F.sum("commission_amount").alias("commission"),

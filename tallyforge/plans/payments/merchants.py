@@ -16,6 +16,7 @@ def merchant_days(payments: DataFrame) -> DataFrame:
 
 
 def daily_merchant_summary(days: DataFrame) -> DataFrame:
+    """Count, volume and mean amount per day, merchant and category."""
     return days.select(
         F.col("day").cast("string").alias("event_date"),
         *MERCHANT,
@@ -26,6 +27,7 @@ def daily_merchant_summary(days: DataFrame) -> DataFrame:
 
 
 def monthly_commissions(days: DataFrame) -> DataFrame:
+    """Commission per month and category: in total, per payment and per unit of volume."""
     commission = F.sum("commission")
     return days.groupBy(F.date_format("day", "yyyy-MM").alias("month"), "merchant_category").agg(
         commission.alias("total_commission"),

@@ -21,6 +21,7 @@ class DaySegment(NamedTuple):
     name: str
 
 
+# The quarters of the day, under the names that the activity report shows.
 DAY_SEGMENTS = (
     DaySegment(0, 6, "Late Night (12AM-6AM)"),
     DaySegment(6, 12, "Morning (6AM-12PM)"),

@@ -13,6 +13,8 @@ from tallyforge.workspace import materialize
 
 
 class TimeRange(NamedTuple):
+    """How far a dashboard view looks back, and how finely it counts payments."""
+
     length: timedelta
     count_step: timedelta
 

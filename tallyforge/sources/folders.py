@@ -29,7 +29,8 @@ def is_complete(spark: SparkSession, location: str) -> bool:
     return exists(spark, f"{location}/_SUCCESS")
 
 
-def complete_subfolders(spark: SparkSession, location: str) -> list[str]:
-    """Sorted names of the folders under ``location`` whose write has finished."""
-    file_system, markers = _locate(spark, f"{location}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+def newest_complete_subfolder(spark: SparkSession, location: str) -> str | None:
+    """The name of the folder under ``location`` whose write finished last."""
+    file_system, pattern = _locate(spark, f"{location}/*/_SUCCESS")
+    markers = sorted(file_system.globStatus(pattern) or [], key=lambda marker: marker.getModificationTime())
+    return markers[-1].getPath().getParent().getName() if markers else None

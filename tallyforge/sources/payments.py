@@ -47,6 +47,7 @@ def _partition_of(instant: Column) -> Column:
 
 
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
+    """An archive written by :func:`write_archive`, with ``partition_date`` as text."""
     return read_table(spark, location, f"{schemas.PAYMENTS}, {PARTITION} STRING")
 
 

@@ -43,22 +43,21 @@ def velocity_alerts(
 def consecutive_payments(payments: DataFrame, within: timedelta) -> DataFrame:
     """Each ``current`` payment with the same customer's ``previous`` one, if that is at most ``within`` before.
 
-    Windows last twice ``within`` and overlap by half. A payment is reported by the window that has it in its
-    second half, which also holds every payment that can precede it. Closing by watermark makes the order of
-    arrival irrelevant, and spreads a busy customer's state over as many keys as there are windows.
+    Windows last twice ``within`` and overlap by half. Each reports the distinct payments of its second half, and
+    keeps only the last one of its first half to precede them. Closing by watermark makes the order of arrival
+    irrelevant, and a busy customer's state is spread over as many keys as there are windows.
     """
     seconds = int(within.total_seconds())
-    events = F.sort_array(F.collect_set(F.struct(*EVIDENCE)))
-    spans = windowed(payments, "customer_id", f"{2 * seconds} seconds", f"{seconds} seconds", events=events)
-    steps = F.array_size("events") - 1
-    pairs = F.arrays_zip(F.slice("events", 1, steps), F.slice("events", 2, steps))
-    paired = spans.select("customer_id", "window_start", F.inline(pairs).alias("previous", "current"))
-    arrived = F.col("current.event_time")
+    spanned = payments.withColumn("window", F.window("event_time", f"{2 * seconds} seconds", f"{seconds} seconds"))
+    is_reported = seconds_between(F.col("window.start"), F.col("event_time")) >= seconds
+    lead_in = F.max(F.when(~is_reported, F.struct(*EVIDENCE)))
+    reported = F.sort_array(F.collect_set(F.when(is_reported, F.struct(*EVIDENCE))))
+    spans = spanned.groupBy("window", "customer_id").agg(lead_in.alias("lead_in"), reported.alias("reported"))
+    pairs = F.arrays_zip(F.concat(F.array("lead_in"), "reported"), "reported")
     return (
-        paired.where(seconds_between(F.col("window_start"), arrived) >= seconds)
-        .withColumn("seconds_apart", seconds_between(F.col("previous.event_time"), arrived))
+        spans.select("customer_id", F.inline(pairs).alias("previous", "current"))
+        .withColumn("seconds_apart", seconds_between(F.col("previous.event_time"), F.col("current.event_time")))
         .where(F.col("seconds_apart") <= seconds)
-        .drop("window_start")
     )
 
 
@@ -89,6 +88,7 @@ def with_profiles(payments: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def is_unusual_amount(factor: float = AMOUNT_FACTOR) -> Column:
+    """Whether a row of :func:`with_profiles` is above ``factor`` times its mean; null without a profile."""
     return F.col("amount") > factor * F.col("avg_transaction_amount")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyforge.functions.times import MINUTE, floor_time
 from tallyforge.operators.reshape import fill_time_gaps
 from tallyforge.sources import schemas
-from tallyforge.sources.folders import complete_subfolders
+from tallyforge.sources.folders import newest_complete_subfolder
 from tallyforge.sources.payments import PARTITION, latest_event_time, since, stream_payments, without_closing_marker
 from tallyforge.sources.tables import read_table, write_table
 from tallyforge.streaming.sinks import run_to_end, start_batches
@@ -22,6 +22,8 @@ from tallyforge.workspace import materialize
 
 HISTORY = timedelta(minutes=10)
 RECENT = timedelta(seconds=30)
+SNAPSHOTS_KEPT = 20
+NO_SNAPSHOT = "none"
 MINUTES_SCHEMA = """
     minute_start TIMESTAMP, transaction_count BIGINT, min_amount DOUBLE, max_amount DOUBLE, event_time TIMESTAMP
 """
@@ -36,12 +38,13 @@ class Snapshot:
 
 
 def _snapshot_name(batch_id: int) -> str:
-    return f"{batch_id:010d}"
+    """Snapshots take turns in a few folders: storage stays bounded, and a reader has time to finish."""
+    return f"slot_{batch_id % SNAPSHOTS_KEPT}" if batch_id >= 0 else NO_SNAPSHOT
 
 
 def read_snapshot(spark: SparkSession, output: str, name: str | None = None) -> Snapshot:
     """The named snapshot, or else the newest finished one; empty if there is none."""
-    name = name or max(complete_subfolders(spark, f"{output}/minutes"), default=_snapshot_name(0))
+    name = name or newest_complete_subfolder(spark, f"{output}/minutes") or NO_SNAPSHOT
     return Snapshot(
         read_table(spark, f"{output}/minutes/{name}", MINUTES_SCHEMA, missing_ok=True),
         read_table(spark, f"{output}/recent_events/{name}", schemas.PAYMENTS, missing_ok=True),

@@ -48,3 +48,15 @@ def student_tail(t: float, degrees: int) -> float:
         return np.trapezoid(np.cos(angles) ** (degrees - 1), angles)
 
     return mass_beyond(np.arctan(abs(t) / np.sqrt(degrees))) / mass_beyond(0.0)
+
+
+def frame_dbscan(image: np.ndarray, radius: float, min_points: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A frame's standardised pixels, their cluster labels, and which are core points."""
+    points = standardized(np.array([(*image[y, x].tolist(), x, y) for y, x in np.ndindex(image.shape[:2])], float))
+    near = distances(points, points) <= radius
+    core, labels = near.sum(axis=1) >= min_points, np.full(len(points), -1)
+    for group in connected_groups(np.flatnonzero(core), lambda a, b: near[a, b]):
+        labels[group] = group[0]
+    for border in np.flatnonzero(~core):
+        labels[border] = min(labels[near[border] & core], default=-1)
+    return points, labels, core

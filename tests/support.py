@@ -6,7 +6,7 @@ import io
 import math
 import os
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
@@ -90,6 +90,10 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert _close(got, wanted), f"{got} != {wanted}"
 
 
+def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
+    assert_same_rows(records(df), [dict(zip(df.columns, row, strict=True)) for row in expected])
+
+
 def assert_matches_sql(spark: SparkSession, query: Callable, folder: str) -> None:
     assert_same_rows(records(query(spark, folder)), run_sql(equivalent_sql(query), folder))
 

@@ -1,3 +1,5 @@
+"""All questions here are made up."""
+
 import numpy as np
 import pytest
 

@@ -11,7 +11,7 @@ from tallyforge.plans.frames import annotations, density, queries, regions
 from tallyforge.sources.tables import table_path
 from tests import brute_force
 from tests.builders import image_files, png, store
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_rows, records, tuples
 
 HEIGHT, WIDTH = 18, 32
 GRID = list(product(range(HEIGHT), range(WIDTH)))
@@ -68,10 +68,6 @@ def frames(spark, folder):
     return annotations.read_frames(spark, table_path(folder, "image_files"))
 
 
-def assert_rows(df, expected):
-    assert_same_rows(records(df), [dict(zip(df.columns, row, strict=True)) for row in expected])
-
-
 def test_only_listed_readable_frames_are_kept(spark, folder):
     assert tuples(queries.frame_annotation_load(spark, folder)) == [
         (0, "frames/a/0.png", 0, HEIGHT, WIDTH, [-2, -1, 0], 8),
@@ -124,21 +120,10 @@ def test_canny_marks_a_step_with_a_line_one_pixel_wide():
     assert not filters.canny(step / 100).any()
 
 
-def plain_dbscan(image, radius, min_points):
-    points = brute_force.standardized(np.array([(*image[y, x].tolist(), x, y) for y, x in GRID], float))
-    near = brute_force.distances(points, points) <= radius
-    core, labels = near.sum(axis=1) >= min_points, np.full(len(points), -1)
-    for group in brute_force.connected_groups(np.flatnonzero(core), lambda a, b: near[a, b]):
-        labels[group] = group[0]
-    for border in np.flatnonzero(~core):
-        labels[border] = min(labels[near[border] & core], default=-1)
-    return points, labels, core
-
-
 def test_density_clusters(spark, folder):
     expected = []
     for file, image in enumerate(IMAGES):
-        _, labels, core = plain_dbscan(image, 0.3, 5)
+        _, labels, core = brute_force.frame_dbscan(image, 0.3, 5)
         sizes = {int(label): int((labels == label).sum()) for label in set(labels)}
         ranks = {label: rank for rank, label in enumerate(sorted(set(sizes) - {-1}, key=lambda c: (-sizes[c], c)), 1)}
         expected += [(file, c, n, int(core[labels == c].sum()), n / len(GRID), ranks.get(c)) for c, n in sizes.items()]
@@ -148,7 +133,7 @@ def test_density_clusters(spark, folder):
 def test_tuning_with_a_full_sample_scores_plain_dbscan(frames):
     trials = records(density.tune_density(frames.where("file_id = 0"), (0.3, 0.8), (5, 20), sample=len(GRID)))
     for trial in trials:
-        points, labels, _ = plain_dbscan(MATCH, trial["radius"], trial["min_points"])
+        points, labels, _ = brute_force.frame_dbscan(MATCH, trial["radius"], trial["min_points"])
         score = brute_force.silhouettes(points, labels).mean() if len(set(labels)) > 1 else 0
         assert (trial["silhouette"], trial["noise_share"]) == pytest.approx((score, (labels < 0).mean()), abs=1e-6)
 

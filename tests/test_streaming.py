@@ -152,7 +152,9 @@ def test_the_fraud_stream_runs_without_profiles(spark, tmp_path):
     assert [alert["fraud_type"] for alert in messages(tmp_path / "out")] == ["GEO_IMPOSSIBILITY"]
 
 
-def test_the_live_dashboard_follows_new_and_late_events(spark, tmp_path):
+def test_the_live_dashboard_follows_new_and_late_events(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_volume, "SNAPSHOTS_KEPT", 2)
+
     def after(*seconds):
         send(tmp_path / "valid", [payment(f"t{second}", second) for second in seconds])
         live_volume.run_live_volume(spark, f"{tmp_path}/valid", f"{tmp_path}/out", f"{tmp_path}/state", catch_up=True)
