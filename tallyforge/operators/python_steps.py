@@ -23,17 +23,21 @@ def _beside(kept: pa.RecordBatch, added: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def convert_rows(
-    df: DataFrame, inputs: Sequence[str], convert: Callable[..., Mapping | None], outputs: str
+    df: DataFrame,
+    inputs: Sequence[str],
+    convert: Callable[..., Mapping | None],
+    outputs: str,
+    rows_at_once: int = ROWS_PER_CALL,
 ) -> DataFrame:
     """Replace the ``inputs`` columns by ``outputs`` (DDL), which ``convert`` returns for each row.
 
-    Fields that it leaves out are null, and ``None`` skips the row.
+    Fields that it leaves out are null, and ``None`` skips the row. Lower ``rows_at_once`` for large results.
     """
     inputs, added = list(inputs), StructType.fromDDL(outputs)
     layout = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches, ROWS_PER_CALL):
+        for batch in _pieces(batches, rows_at_once):
             results = list(map(convert, *batch.select(inputs).to_pydict().values()))
             kept = batch.filter([result is not None for result in results]).drop_columns(inputs)
             converted = [result for result in results if result is not None]

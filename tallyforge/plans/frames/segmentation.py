@@ -70,7 +70,7 @@ def segment_players(frames: DataFrame, annotations: DataFrame) -> tuple[DataFram
     return materialize(scores.select("file_id", "mask", "player_count", "truth_pixels", "iou", "dice")), players
 
 
-def run_segmentation(spark: SparkSession, images: str, output: str) -> dict[str, int]:
+def run_segmentation(spark: SparkSession, images: str, output: str, shrink: int = 1) -> dict[str, int]:
     """Segment the annotated frames of an image tree; write masks, player centroids and the mean scores."""
-    scores, players = segment_players(read_frames(spark, images), read_annotations(spark, images))
+    scores, players = segment_players(read_frames(spark, images, shrink), read_annotations(spark, images))
     return write_tables({"masks": scores, "players": players, "mean_scores": mean_scores(scores)}, output)

@@ -25,7 +25,8 @@ def close_topic(spark: SparkSession, topic: str) -> None:
 def replay_payments(spark: SparkSession, archive: str, marker_topic: str) -> DataFrame:
     """Stored payments as a closed stream, for running a monitor over history.
 
-    The closing marker is kept in ``marker_topic``, so the archive is only read.
+    The closing marker is kept in ``marker_topic``, so the archive is only read. Both arrive in one micro-batch; to
+    replay in smaller batches, publish the payments to a topic and close that.
     """
     close_topic(spark, marker_topic)
     stored = stream_table(spark, archive, schemas.PAYMENTS).drop(PARTITION)

@@ -8,7 +8,8 @@ import pytest
 
 from tallyforge.kernels import filters
 from tallyforge.plans.frames import annotations, density, queries, regions
-from tallyforge.sources.tables import table_path
+from tallyforge.plans.frames.segmentation import run_segmentation
+from tallyforge.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.builders import image_files, png, store
 from tests.support import assert_rows, records, tuples
@@ -221,3 +222,12 @@ def test_segmentation_recovers_planted_players_and_finds_none_on_an_empty_pitch(
     match, _, flat = tuples(queries.frame_segmentation(spark, folder))
     assert match == (0, [y * WIDTH + x for y, x in foreground(MATCH)], 2, 24, 1, 1)
     assert flat == (2, [], 0, 0, 0, 0)
+
+
+def test_large_frames_are_shrunk_before_segmentation(spark, tmp_path):
+    large = {"frames/a/0.png": png(MATCH.repeat(4, axis=0).repeat(4, axis=1))}
+    listing = {path: content for path, content in FILES.items() if path.endswith(".json")}
+    tree = table_path(store(spark, tmp_path, image_files=image_files(large | listing)), "image_files")
+    assert run_segmentation(spark, tree, str(tmp_path), shrink=4) == {"masks": 1, "players": 2, "mean_scores": 1}
+    assert tuples(read_table(spark, f"{tmp_path}/players").select("centroid_y", "centroid_x")) == [(3.5, 4), (11.5, 21)]
+    assert tuples(read_table(spark, f"{tmp_path}/mean_scores")) == [(1, 1)]
