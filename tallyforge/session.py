@@ -20,6 +20,7 @@ SETTINGS = {
     # Open windows are kept on disk, so a long allowed lateness does not fill the heap.
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

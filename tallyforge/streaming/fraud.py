@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.geo import great_circle_km
-from tallyforge.functions.times import seconds_between
+from tallyforge.functions.times import MINUTE, seconds_between
 from tallyforge.operators.reshape import stack_tagged
 from tallyforge.operators.skew import hot_keys, lookup_join
 from tallyforge.sources import schemas
@@ -24,19 +24,39 @@ def load_profiles(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, schemas.CUSTOMER_PROFILES, missing_ok=True)
 
 
+def _duration(span: timedelta) -> str:
+    return f"{span.total_seconds():.0f} seconds"
+
+
 def velocity_alerts(
-    payments: DataFrame, size: str = "2 minutes", slide: str = "30 seconds", limit: int = 5
+    payments: DataFrame,
+    size: timedelta = 2 * MINUTE,
+    slide: timedelta = MINUTE / 2,
+    limit: int = 5,
+    windows_per_span: int = 4,
 ) -> DataFrame:
-    """One alert for each window in which a customer pays more than ``limit`` times."""
-    activity = windowed(payments, "customer_id", size, slide, transactions=F.collect_list(F.struct(*EVIDENCE)))
-    count = F.array_size("transactions")
-    message = f"Customer %s made %d transactions in {size} (threshold: {limit})"
-    return activity.where(count > limit).withColumns(
-        {
-            "transactions": F.sort_array("transactions"),
-            "transaction_count": count.cast("bigint"),
-            "fraud_description": F.format_string(message, "customer_id", count),
-        }
+    """One alert for each window in which a customer pays more than ``limit`` times.
+
+    Overlapping windows would each keep their own copy of an event. Several consecutive windows therefore share one
+    span of state, and are told apart only for the few customers who are busy in it. A span closes with its last
+    window, so ``windows_per_span=1`` gives the promptest alerts, at over twice the state.
+    """
+    stride = windows_per_span * slide
+    events = F.collect_list(F.struct(*EVIDENCE))
+    spans = windowed(payments, "customer_id", _duration(size + stride - slide), _duration(stride), events=events)
+    start, end = F.col("window_start"), F.col("window_end")
+    starts = F.array(*[start + F.lit(step * slide) for step in range(windows_per_span)])
+    inside = F.filter("events", lambda event: (event["event_time"] >= start) & (event["event_time"] < end))
+    count = F.array_size("transactions").cast("bigint")
+    message = f"Customer %s made %d transactions in {size / MINUTE:g} minutes (threshold: {limit})"
+    return (
+        spans.where(F.array_size("events") > limit)
+        .withColumn("window_start", F.explode(starts))
+        .withColumn("window_end", start + F.lit(size))
+        .withColumn("transactions", F.sort_array(inside))
+        .where(count > limit)
+        .withColumns({"transaction_count": count, "fraud_description": F.format_string(message, "customer_id", count)})
+        .drop("events")
     )
 
 
@@ -47,8 +67,8 @@ def consecutive_payments(payments: DataFrame, within: timedelta) -> DataFrame:
     keeps only the last one of its first half to precede them. Closing by watermark makes the order of arrival
     irrelevant, and a busy customer's state is spread over as many keys as there are windows.
     """
-    seconds = int(within.total_seconds())
-    spanned = payments.withColumn("window", F.window("event_time", f"{2 * seconds} seconds", f"{seconds} seconds"))
+    seconds = within.total_seconds()
+    spanned = payments.withColumn("window", F.window("event_time", _duration(2 * within), _duration(within)))
     is_reported = seconds_between(F.col("window.start"), F.col("event_time")) >= seconds
     lead_in = F.max(F.when(~is_reported, F.struct(*EVIDENCE)))
     reported = F.sort_array(F.collect_set(F.when(is_reported, F.struct(*EVIDENCE))))
@@ -61,14 +81,14 @@ def consecutive_payments(payments: DataFrame, within: timedelta) -> DataFrame:
     )
 
 
-def geo_alerts(payments: DataFrame, km: float = 50.0, within: timedelta = timedelta(minutes=5)) -> DataFrame:
+def geo_alerts(payments: DataFrame, km: float = 50.0, within: timedelta = 5 * MINUTE) -> DataFrame:
     """One alert for each payment made over ``km`` from the customer's previous one, too soon to have travelled."""
     located = F.col("location.lat").isNotNull() & F.col("location.lng").isNotNull()
     # Naming the event time keeps Spark from applying this filter before the watermark has seen the row.
     placed = payments.where(F.when(located, F.col("event_time")).isNotNull())
     moves = consecutive_payments(placed, within)
     distance = great_circle_km(F.col("previous.location"), F.col("current.location"))
-    message = f"Customer %s made transactions %.2f km apart within {within.total_seconds() / 60:g} minutes"
+    message = f"Customer %s made transactions %.2f km apart within {within / MINUTE:g} minutes"
     return moves.withColumn("distance_km", distance).where(F.col("distance_km") > km).select(
         "current.transaction_id",
         F.col("previous.transaction_id").alias("previous_transaction_id"),

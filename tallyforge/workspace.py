@@ -11,6 +11,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,10 @@ from tallyforge.session import is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+K = TypeVar("K")
+T = TypeVar("T")
+R = TypeVar("R")
+
 _folder_lock = threading.Lock()
 
 
@@ -58,13 +63,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run ``action`` on each item as overlapping Spark jobs; results keep the order of the items."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
 
 
-def concurrently_by_name[K, T, R](spark: SparkSession, action: Callable[[T], R], items: Mapping[K, T]) -> dict[K, R]:
+def concurrently_by_name(spark: SparkSession, action: Callable[[T], R], items: Mapping[K, T]) -> dict[K, R]:
     """:func:`concurrently` over the values of a mapping; the results keep their keys."""
     return dict(zip(items, concurrently(spark, action, items.values())))

@@ -123,11 +123,12 @@ def test_a_live_window_is_published_once_and_ignores_events_that_are_too_late(sp
     assert [message["transaction_count"] for message in messages(tmp_path / "out")] == [3]
 
 
-def test_five_payments_pass_and_six_alert_in_four_windows(spark):
+@pytest.mark.parametrize("sharing", [1, 4, 7])
+def test_five_payments_pass_and_six_alert_in_four_windows(spark, sharing):
     burst = [payment(f"t{at}") for at in range(5)]
     assert fraud.velocity_alerts(payments(spark, burst)).isEmpty()
-    alerts = fraud.velocity_alerts(payments(spark, burst + burst[:1])).select("transactions.transaction_id")
-    assert tuples(alerts) == [(["t0", "t0", "t1", "t2", "t3", "t4"],)] * 4
+    alerts = fraud.velocity_alerts(payments(spark, burst + burst[:1]), windows_per_span=sharing)
+    assert tuples(alerts.select("transactions.transaction_id")) == [(["t0", "t0", "t1", "t2", "t3", "t4"],)] * 4
 
 
 @pytest.mark.parametrize(("start", "gap", "alerts"), [(0, 300, 1), (299.999999, 300, 1), (0, 300.000001, 0), (7, 0, 1)])
