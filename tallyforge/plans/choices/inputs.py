@@ -75,12 +75,20 @@ def exemplars(train: DataFrame, classes: int = 2) -> list[str]:
     return [row.example for row in firsts.orderBy("label").limit(classes).collect()]
 
 
+def few_shot_prompt(examples: list[str]) -> Column:
+    """The worked ``examples``, then the question in the same pattern with its ending left open."""
+    return F.concat_ws(" ", F.lit(" ".join([FEW_SHOT_HEADER, *examples])), _after_context(F.lit("-> [SEP]")))
+
+
+def instruction_prompt() -> Column:
+    return F.format_string(INSTRUCTION, or_empty("sent1"), or_empty("sent2"))
+
+
 def prompts(questions: DataFrame, examples: list[str]) -> DataFrame:
-    """A few-shot prompt that shows ``examples``, and an instruction prompt, for each question."""
-    preamble = F.lit(" ".join([FEW_SHOT_HEADER, *examples]))
+    """Both kinds of prompt for each question, with its endings."""
     return questions.select(
         "question_id",
-        F.concat_ws(" ", preamble, _after_context(F.lit("-> [SEP]"))).alias("few_shot_prompt"),
-        F.format_string(INSTRUCTION, or_empty("sent1"), or_empty("sent2")).alias("instruction_prompt"),
+        few_shot_prompt(examples).alias("few_shot_prompt"),
+        instruction_prompt().alias("instruction_prompt"),
         endings().alias("endings"),
     )

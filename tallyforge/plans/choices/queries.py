@@ -1,8 +1,8 @@
-"""Model inputs for multiple-choice questions over a folder of tables."""
+"""Multiple-choice results over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.plans.choices import inputs
+from tallyforge.plans.choices import inputs, scoring
 from tallyforge.sources.tables import load_table
 from tallyforge.workspace import spread
 
@@ -16,3 +16,8 @@ def choice_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A few-shot and an instruction prompt for each validation question."""
     questions = load_table(spark, data_dir, "choice_questions")
     return inputs.prompts(questions.where("split = 'validation'"), inputs.exemplars(questions.where("split = 'train'")))
+
+
+def choice_prompt_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation accuracy and perplexity under each kind of prompt, and the gain over the plain context."""
+    return scoring.compare_prompts(load_table(spark, data_dir, "choice_questions"))

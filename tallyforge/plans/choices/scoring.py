@@ -1,14 +1,15 @@
 """Accuracy, perplexity and first mistakes of a model that gives one logit per ending."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.arrays import arg_max, log_softmax_at
 from tallyforge.kernels.text_models import word_overlap
-from tallyforge.operators.evaluation import classification_report, confusion_matrix, first_mistakes
+from tallyforge.operators.evaluation import classification_report, confusion_matrix, first_mistakes, with_gain
 from tallyforge.operators.python_steps import BatchModel, ModelLoader, score_batches
+from tallyforge.operators.reshape import stack_tagged
 from tallyforge.operators.skew import lookup_join
-from tallyforge.plans.choices.inputs import CHOICES, endings, has_answer
+from tallyforge.plans.choices.inputs import CHOICES, endings, exemplars, few_shot_prompt, has_answer, instruction_prompt
 from tallyforge.sources import schemas
 from tallyforge.sources.tables import read_table, write_tables
 from tallyforge.workspace import materialize, spread
@@ -36,12 +37,16 @@ def answer_questions(questions: DataFrame, load_model: ModelLoader = load_overla
     )
 
 
-def evaluate_answers(answered: DataFrame) -> DataFrame:
-    """Each answer with its split's accuracy and perplexity; a split's first five mistakes show their context."""
-    splits = answered.groupBy("split").agg(
+def _quality() -> list[Column]:
+    return [
         F.avg((F.col("predicted") == F.col("actual")).cast("int")).alias("accuracy"),
         F.exp(-F.avg("log_probability")).alias("perplexity"),
-    )
+    ]
+
+
+def evaluate_answers(answered: DataFrame) -> DataFrame:
+    """Each answer with its split's accuracy and perplexity; a split's first five mistakes show their context."""
+    splits = answered.groupBy("split").agg(*_quality())
     ranks = F.map_from_entries(F.collect_list(F.struct("question_id", "error_rank"))).alias("error_ranks")
     mistakes = first_mistakes(answered, "question_id", by=["split"]).groupBy("split").agg(ranks)
     error_rank = F.col("error_ranks")[F.col("question_id")]
@@ -58,6 +63,19 @@ def evaluate_answers(answered: DataFrame) -> DataFrame:
     )
 
 
+def compare_prompts(questions: DataFrame, load_model: ModelLoader = load_overlap_baseline) -> DataFrame:
+    """One model's validation accuracy when its context is plain, few-shot or an instruction, and the gain on plain."""
+    contexts = {
+        "plain": F.col("sent1"),
+        "few_shot": few_shot_prompt(exemplars(questions.where("split = 'train'"))),
+        "instruction": instruction_prompt(),
+    }
+    validation = questions.where("split = 'validation'")
+    runs = {name: answer_questions(validation.withColumn("sent1", text), load_model) for name, text in contexts.items()}
+    report = stack_tagged(runs, "prompt").groupBy("prompt").agg(F.count("*").alias("n"), *_quality())
+    return with_gain(report, "accuracy", F.col("prompt") == "plain", higher_is_better=True)
+
+
 def run_choice_evaluation(
     spark: SparkSession, questions: str, output: str, load_model: ModelLoader = load_overlap_baseline
 ) -> dict[str, int]:

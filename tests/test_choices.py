@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from tallyforge.plans.choices import inputs, scoring
+from tallyforge.plans.choices import inputs, queries, scoring
 from tallyforge.sources import schemas
 from tallyforge.sources.tables import read_table, write_table
-from tests.builders import table
+from tests.builders import store, table
 from tests.support import physical_plan, records, tuples
 
 QUESTIONS = [
@@ -52,3 +52,18 @@ def test_the_model_is_replaceable(questions):
         return lambda contexts, _stems, _endings: np.tile([0.0, 0.0, 0.0, 1.0], (len(contexts), 1))
 
     assert tuples(scoring.answer_questions(questions, load_model).select("predicted")) == [(3,)] * 3
+
+
+def test_prompts_are_compared_with_the_plain_context(spark, tmp_path):
+    example = {"question_id": 0, "split": "train", "label": 0, "sent1": "Owls", "ending0": "hoot"}
+    # The right ending repeats a word of the context, of the example, of the example again, or of the instruction.
+    asked = [
+        {"question_id": at, "split": "validation", "label": 1, "sent1": "Bees", "ending1": ending}
+        for at, ending in enumerate(["bees", "hoot", "owls", "plausible"], 1)
+    ]
+    report = queries.choice_prompt_comparison(spark, store(spark, tmp_path, choice_questions=[example, *asked]))
+    assert tuples(report.drop("perplexity")) == [
+        ("few_shot", 4, 0.75, 0.5, 200),
+        ("instruction", 4, 0.5, 0.25, 100),
+        ("plain", 4, 0.25, 0, 0),
+    ]
