@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.draws import one_of
 from tallyforge.session import shuffle_partitions
+from tallyforge.workspace import materialize
 
 HOT_KEY_SETTING = "spark.tallyforge.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+BROADCAST_SETTING = "spark.tallyforge.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 8 * 2**20
 TILE = ("tile_row", "tile_column")
-TILED_KEYS = 20_000
 JOIN_TILE_SIDE = 1_000
 
 
@@ -20,6 +22,17 @@ def hot_key_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the rows, measured as text, are few enough to send to every executor."""
+    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (df.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if it measures small; otherwise the join shuffles and Spark splits its skew."""
+    return F.broadcast(df) if fits_broadcast(df) else df
+
+
 def _fingerprint(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
@@ -62,7 +75,7 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, on: Sequence[str], side: i
     """Add the ``TILE`` columns to two tables of distinct rows, so that a tile has about ``side`` rows of each.
 
     Each side of a heavy key is hashed into slices and copied once per slice of the other side, so every left row
-    shares exactly one tile with every right row of its key. Keys beyond the heaviest stay one whole tile.
+    shares exactly one tile with every right row of its key.
     """
     on = list(on)
     row, column = TILE
@@ -70,15 +83,14 @@ def cut_into_tiles(left: DataFrame, right: DataFrame, on: Sequence[str], side: i
     def slices(table: DataFrame, name: str) -> DataFrame:
         return table.groupBy(*on).agg(F.ceil(F.count("*") / side).alias(name))
 
-    tiles = F.col(row) * F.col(column)
-    grid = slices(left, row).join(slices(right, column), on).where(tiles > 1)
-    heavy = grid.orderBy(tiles.desc(), *on).limit(TILED_KEYS).toArrow()
-    if not heavy.num_rows:
+    grid = materialize(slices(left, row).join(slices(right, column), on).where(F.greatest(row, column) > 1))
+    if grid.isEmpty():
         whole = {name: F.lit(0) for name in TILE}
         return left.withColumns(whole), right.withColumns(whole)
+    small_grid = fits_broadcast(grid)
 
     def placed(table: DataFrame, own: str, other: str) -> DataFrame:
-        sized = table.join(F.broadcast(table.sparkSession.createDataFrame(heavy)), on, "left")
+        sized = table.join(F.broadcast(grid), on, "left") if small_grid else lookup_join(table, grid, on)
         own_slice = one_of(F.coalesce(own, F.lit(1)), *table.columns).alias(own)
         every_other = F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)).alias(other)
         # A fixed number of partitions, or Spark would merge tiles by their small input and not their large output.

@@ -11,12 +11,13 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.session import is_local
+from tallyforge.session import configured, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -31,11 +32,11 @@ _folder_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
     with _folder_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _local_folder(spark))
-    return configured or context.getCheckpointDir()
+            context.setCheckpointDir(named or _local_folder(spark))
+    return named or context.getCheckpointDir()
 
 
 def _local_folder(spark: SparkSession) -> str:
@@ -57,6 +58,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, as a compressed table of which later steps read only the columns they need."""
+    location = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(location, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Spark frees the shuffle files of each step as it ends, not at some later garbage collection."""
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core work before a costly per-row step. A scan with enough splits is not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -15,12 +15,16 @@ from types import ModuleType
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.operators.skew import HOT_KEY_SETTING
+from tallyforge.operators.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from tallyforge.session import configured
 from tallyforge.sql_text import equivalent_sql
 
-# Makes even small groups count as hot and keeps small shuffles in several partitions.
-SPLIT_EVERYTHING = {HOT_KEY_SETTING: "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Makes even small groups count as hot and small tables as large, and keeps small shuffles in several partitions.
+SPLIT_EVERYTHING = {
+    HOT_KEY_SETTING: "7",
+    BROADCAST_SETTING: "0",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def data_dir(name: str) -> str:

@@ -2,10 +2,11 @@
 
 import pytest
 
-import tallyforge
+from tallyforge import plans, streaming
 from tests.support import assert_matches_sql, assert_matches_sql_under_stress, data_dir, queries_with_sql
 
-each_query = pytest.mark.parametrize("query", queries_with_sql(tallyforge), ids=lambda query: query.__name__)
+QUERIES = queries_with_sql(plans) + queries_with_sql(streaming)
+each_query = pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 
 
 @each_query
