@@ -35,10 +35,11 @@ def _longest(limit: Column, holds: Callable[[Column], Column]) -> Column:
 
 def _scan_band(pattern: Column, text: Column, max_edits: int) -> Column:
     """The distance between two arrays of characters whose sizes differ by ``max_edits`` at most."""
-    width = 2 * max_edits + 1
-    rows = range(max_edits + 1)
-    all_bits = 2 ** (width * len(rows)) - 1
+    diagonals, rows = range(2 * max_edits + 1), range(max_edits + 1)
+    # A spare bit after each row catches what an edit pushes out of the band.
+    width = len(diagonals) + 1
     every_row = sum(1 << width * row for row in rows)
+    whole_band = sum(every_row << bit for bit in diagonals)
 
     def with_deletions(band: Column) -> Column:
         return _any_bit(F.shiftleft(band, (width + 1) * row) for row in rows)
@@ -46,11 +47,12 @@ def _scan_band(pattern: Column, text: Column, max_edits: int) -> Column:
     def advance(band: Column, position: Column) -> Column:
         matching = _any_bit(
             F.when(F.get(pattern, position + (bit - max_edits)) == text[position], every_row << bit).otherwise(0)
-            for bit in range(width)
+            for bit in diagonals
         )
         reached = with_deletions(band)
-        matched, replaced, inserted = reached.bitwiseAND(matching), F.shiftleft(reached, width), F.shiftleft(reached, width - 1)
-        return F.when(band == 0, band).otherwise(_any_bit([matched, replaced, inserted]).bitwiseAND(all_bits))
+        replaced, inserted = F.shiftleft(reached, width), F.shiftleft(reached, width - 1)
+        moved = _any_bit([reached.bitwiseAND(matching), replaced, inserted])
+        return F.when(band == 0, band).otherwise(moved.bitwiseAND(whole_band))
 
     def fewest_edits(band: Column) -> Column:
         diagonal = F.size(pattern) - F.size(text) + max_edits
