@@ -6,6 +6,7 @@ Nyström method (Williams and Seeger, 2001) reduces the kernel to a few hundred
 sentence's margin a sum of word scores. A logistic model turns the margins of a text's sentences into one score.
 """
 
+import math
 import random
 import string
 from dataclasses import dataclass
@@ -22,9 +23,10 @@ from tallyforge.llm.batches import Columns, map_texts, offsets_of, owners_of, ra
 from tallyforge.llm.hashing import split_words
 from tallyforge.llm.linear_models import decision, fit_logistic, fit_svm, sigmoid
 from tallyforge.llm.string_kernel import SubsequenceKernel
-from tallyforge.workspace import releasing_shuffles, stored
+from tallyforge.workspace import materialize, releasing_shuffles, stored
 
 SENTENCE_WORDS = 32
+STEM_LETTERS = 5
 SPACE_BETWEEN_LETTERS = r" (?=\p{L}(?![\p{L}\p{N}']))(?<=(?<![\p{L}\p{N}'])\p{L} )"
 REMEMBERED_WORDS = 1_000_000
 SENTENCES_AT_ONCE = 500
@@ -115,16 +117,22 @@ def _labelled_sentences(piece: pa.RecordBatch) -> Columns:
 
 
 def _markers(sentences: DataFrame, limit: int) -> list[str]:
-    """The words that most surely lie at least halfway from the usual share of toxic sentences to all of them."""
-    toxic = F.col("toxic").cast("double")
-    usual = sentences.agg(F.avg(toxic)).first()[0]
+    """Words that occur mostly in toxic sentences, beyond what chance gives any word. A rare word may qualify by its stem."""
+    usual = sentences.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     if usual in (None, 0, 1):
         return []
     by_word = sentences.select("toxic", F.explode("words").alias("word")).groupBy("word")
-    shares = by_word.agg(F.avg(toxic).alias("share"), F.count("*").alias("sentences"))
-    sureness = (F.col("share") - usual) * F.sqrt(F.col("sentences") / (usual * (1 - usual)))
-    typical = shares.where((F.col("share") >= (1 + usual) / 2) & (F.col("sentences") > 1) & (sureness > 3))
-    return [row.word for row in typical.orderBy(sureness.desc(), "word").limit(limit).collect()]
+    counts = by_word.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+    words = materialize(counts.withColumn("stem", F.substring("word", 1, STEM_LETTERS)))
+
+    toxic, clean = F.col("toxic"), F.col("clean")
+    share = toxic / (toxic + clean)
+    mostly_toxic = share >= (1 + usual) / 2
+    log_ratio = toxic * F.log(share / usual) + F.coalesce(clean * F.log((1 - share) / (1 - usual)), F.lit(0))
+    stems = words.groupBy("stem").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")).where(mostly_toxic)
+    rated = words.where(mostly_toxic).join(stems.select("stem", log_ratio.alias("of_stem")), "stem", "left")
+    sure = rated.where(F.greatest(log_ratio, "of_stem") > math.log(words.count()))
+    return [row.word for row in sure.orderBy(log_ratio.desc(), "word").limit(limit).collect()]
 
 
 def _lookalikes(markers: list[str], clean_sentences: pa.ListArray, limit: int) -> list[str]:
@@ -186,8 +194,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     """Learn from ``doc_id, text`` and ``doc_id, toxic`` (1 or 0). A text may be one sentence or a whole document.
 
     Null labels and labels without a document are ignored, an id labelled both ways is toxic, and a sentence counts
-    once however often it repeats. Without examples of both classes the score reflects only how common toxic texts
-    are; without any it stays just below one half.
+    once however often it repeats. Without examples of both classes, every text scores below one half.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     chosen = known.orderBy(shuffle_key("doc_id")).limit(training.documents)
@@ -198,7 +205,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
         sentences = found.groupBy(F.sort_array("words").alias("words")).agg(F.bool_and("toxic").alias("toxic"))
         machine = _fit_machine(stored(sentences, "labelled-sentences"), training)
     layout = ", ".join(["toxic BOOLEAN", *(f"{name} DOUBLE" for name in EVIDENCE)])
-    observed = map_texts(sample, partial(_labelled_evidence, machine), layout).toPandas()
+    observed = map_texts(sample, partial(_labelled_evidence, machine), layout).distinct()
+    # A toxic text in which the machine finds nothing cannot tell how much its findings should count.
+    observed = observed.where("strongest > 0 OR NOT toxic").toPandas()
     # One empty clean text is added, so that there is always something to fit.
     evidence = np.vstack([observed[list(EVIDENCE)].to_numpy(float), np.zeros(len(EVIDENCE))])
     return ToxicityModel(machine, fit_logistic(evidence, np.append(observed["toxic"].to_numpy(bool), False), 0.1))
