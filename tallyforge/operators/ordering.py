@@ -93,3 +93,11 @@ def with_sliding(
     copies = positioned.withColumn("_block", F.explode(F.sequence(block(-after), block(before))))
     framed = copies.withColumns(dict(columns(Window.partitionBy(*by, "_block").orderBy("position"))))
     return framed.where(F.col("_block") == block(0)).drop("_block")
+
+
+def with_previous(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    """Add ``previous``, the next smaller of a group's different values of ``column``; null for the smallest."""
+    if not hot_keys(df, by):
+        return df.withColumn("previous", F.lag(column).over(Window.partitionBy(*by).orderBy(column)))
+    lagged = with_sliding(with_position(df, by, [column]), by, lambda rows: {"previous": F.lag(column).over(rows)}, 1)
+    return lagged.select(*df.columns, "previous")

@@ -43,13 +43,22 @@ def hot_keys(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> l
     Fewer keys than there are partitions can each hold more than a partition's share, which bounds the list.
     ``weight`` names a column of row counts if ``df`` is already aggregated.
     """
-    partitions = shuffle_partitions(df.sparkSession)
     rows = (F.sum(weight) if weight else F.count("*")).alias("rows")
-    sizes = df.groupBy(_fingerprint(keys).alias("key")).agg(rows)
-    large = sizes.where(F.col("rows") > hot_key_rows(df)).orderBy(F.desc("rows")).limit(partitions).collect()
+    return _overfilling(df.groupBy(_fingerprint(keys).alias("key")).agg(rows), df.agg(rows), hot_key_rows(df))
+
+
+def hot_among(totals: DataFrame, keys: Sequence[str], weight: str, few: int | None = None) -> list[int]:
+    """:func:`hot_keys` without a shuffle, from a table with one row per key. ``few`` rows never make a key hot."""
+    sizes = totals.select(_fingerprint(keys).alias("key"), F.col(weight).alias("rows"))
+    return _overfilling(sizes, totals.agg(F.sum(weight)), hot_key_rows(totals) if few is None else few)
+
+
+def _overfilling(sizes: DataFrame, all_rows: DataFrame, few: int) -> list[int]:
+    partitions = shuffle_partitions(sizes.sparkSession)
+    large = sizes.where(F.col("rows") > few).orderBy(F.desc("rows")).limit(partitions).collect()
     if not large:
         return []
-    fair_share = df.agg(rows).first()[0] / partitions
+    fair_share = all_rows.first()[0] / partitions
     return [size.key for size in large if size.rows >= fair_share]
 
 

@@ -10,6 +10,7 @@ from tallyforge.sources.payments import read_archive
 from tallyforge.sources.tables import write_table, write_tables
 from tallyforge.streaming import fraud
 from tallyforge.streaming.ingestion import TOPICS, read_routes, run_ingestion
+from tallyforge.streaming.profiles import load_profiles
 from tallyforge.streaming.validation import VALID
 
 RECONCILED_FIELDS = "customer_id STRING, amount DOUBLE, commission_amount DOUBLE"
@@ -37,7 +38,7 @@ def run_end_to_end(spark: SparkSession, source: str, output: str) -> dict[str, i
     written = {"archive": load_archive(spark, f"{topics}/{TOPICS[VALID]}", archive)}
     payments = read_archive(spark, archive)
     written["customer_profiles"] = write_table(customer_profiles(payments), profiles)
-    stored_profiles = fraud.load_profiles(spark, profiles)
+    stored_profiles = load_profiles(spark, profiles)
     results = {
         "amount_alerts": fraud.amount_alerts(payments, stored_profiles),
         "reconciliation": reconcile(read_routes(spark, topics, RECONCILED_FIELDS), stored_profiles),

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.plans.payments import business_hours, commissions, customers, merchants, patterns
 from tallyforge.sources.payments import (
+    drop_before,
     latest_event_time,
     read_archive,
     read_payment_topic,
     read_payments,
-    since,
     write_archive,
 )
 from tallyforge.sources.tables import read_csv, write_tables
 from tallyforge.sources.topics import open_topic
-from tallyforge.workspace import materialize, scratch_folder
+from tallyforge.workspace import materialize
 
 ROLLUP_PREFIX = "aggregated_transactions_"
 
@@ -37,14 +37,10 @@ def load_archive(spark: SparkSession, topic: str, archive: str) -> int:
 def expire_archive(spark: SparkSession, archive: str, hours: int = 24, as_of: datetime | None = None) -> int:
     """Keep only the last hours of the payment archive, counted back from its newest payment by default.
 
-    The rows of expired dates are never read. The others are set aside in the shared folder and then replace the
-    archive, so they still exist if that last step is interrupted.
+    Later dates are not touched, so an interruption leaves at worst some expired rows for the next run.
     """
-    payments = read_archive(spark, archive)
-    remaining = since(payments, (as_of or latest_event_time(payments)) - timedelta(hours=hours))
-    set_aside = scratch_folder(spark, "unexpired_payments")
-    remaining.write.parquet(set_aside)
-    return write_archive(read_archive(spark, set_aside), archive)
+    drop_before(spark, archive, (as_of or latest_event_time(read_archive(spark, archive))) - timedelta(hours=hours))
+    return read_archive(spark, archive).count()
 
 
 def run_commission_reports(

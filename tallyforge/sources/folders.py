@@ -1,5 +1,8 @@
 """Looking into folders on any file system that Spark can read."""
 
+import os
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +11,13 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def task_file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path by which Python code in a task reaches a location."""
+    if ":" not in location:
+        return fs.LocalFileSystem(), os.path.abspath(location)
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
@@ -18,6 +28,26 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    file_system, path = _locate(spark, location)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory()]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _locate(spark, source)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def table_version(spark: SparkSession, location: str) -> int | None:
+    """When the table was last written; ``None`` while it is absent or a Spark write to it is under way."""
+    file_system, path = _locate(spark, location)
+    if exists(spark, f"{location}/_temporary"):
+        return None
+    found = file_system.globStatus(_locate(spark, f"{location}/_SUCCESS")[1]) or file_system.globStatus(path)
+    return found[0].getModificationTime() if found else None
+
+
 def full_path(spark: SparkSession, location: str) -> str:
     """The absolute path of ``location`` within its file system."""
     file_system, path = _locate(spark, location)

@@ -70,3 +70,17 @@ def since(payments: DataFrame, start: datetime) -> DataFrame:
     if PARTITION in payments.columns:
         payments = payments.where(F.col(PARTITION) >= _partition_of(F.lit(start)))
     return payments.where(F.col("event_time") >= F.lit(start))
+
+
+def drop_before(spark: SparkSession, archive: str, start: datetime) -> None:
+    """Replace each date of an archive that has payments before ``start`` by its later ones.
+
+    Only the date of ``start`` can have any. Spark writes those aside and swaps them in once they are complete.
+    """
+    archived, expired = read_archive(spark, archive), F.col("event_time") < F.lit(start)
+    early = archived.where(F.col(PARTITION) <= _partition_of(F.lit(start)))
+    dates = early.groupBy(PARTITION).agg(F.bool_or(expired).alias("some"), F.bool_and(expired).alias("wholly"))
+    for date, _, wholly in dates.where("some").orderBy(PARTITION).collect():
+        left = archived.limit(0) if wholly else archived.where((F.col(PARTITION) == date) & ~expired)
+        writer = left.write.partitionBy(PARTITION).option("partitionOverwriteMode", "static" if wholly else "dynamic")
+        writer.parquet(f"{archive}/{PARTITION}={date}" if wholly else archive, "overwrite")

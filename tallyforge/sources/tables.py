@@ -77,6 +77,12 @@ def write_table(df: DataFrame, location: str, partition_by: Sequence[str] = ())
     return written
 
 
+def written(df: DataFrame, location: str) -> DataFrame:
+    """Replace a Parquet table and return its rows, so that further reports do not compute them again."""
+    df.write.parquet(location, "overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, int]:
     """Replace the named Parquet tables under ``folder`` side by side; returns the rows written to each."""
     spark = next(iter(tables.values())).sparkSession

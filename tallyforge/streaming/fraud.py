@@ -1,109 +1,122 @@
-"""Three fraud detectors and the alert stream that combines them."""
+"""Three fraud detectors and the alert stream that combines them.
+
+Velocity and travel depend on a customer's neighbouring payments, which may arrive in any order. A stream therefore
+holds payments back in overlapping spans of time, and the detectors run on each span once it has closed. A state row
+is one payment in one span, so no customer, however busy, has a large state value or a partition of their own.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.geo import great_circle_km
 from tallyforge.functions.times import MINUTE, seconds_between
+from tallyforge.operators.ordering import with_previous
 from tallyforge.operators.reshape import stack_tagged
-from tallyforge.operators.skew import hot_keys, lookup_join
-from tallyforge.sources import schemas
-from tallyforge.sources.tables import read_table
-from tallyforge.streaming.metrics import windowed
+from tallyforge.operators.skew import hot_among, lookup_join
 
 # What an alert shows of each payment. Time and id come first because they decide the order of events.
 EVIDENCE = ("event_time", "transaction_id", "merchant_id", "amount", "location")
 PROFILE_MEASURES = ("avg_transaction_amount", "stddev_transaction_amount", "total_transactions")
 AMOUNT_FACTOR = 10.0
-
-
-def load_profiles(spark: SparkSession, location: str) -> DataFrame:
-    """Stored customer profiles. Before the first are written there are none, and so no amount alerts."""
-    return read_table(spark, location, schemas.CUSTOMER_PROFILES, missing_ok=True)
+VELOCITY_WINDOW, VELOCITY_SLIDE, VELOCITY_LIMIT = 2 * MINUTE, MINUTE / 2, 5
+TRAVEL_TIME, TRAVEL_KM = 5 * MINUTE, 50.0
 
 
 def _duration(span: timedelta) -> str:
     return f"{span.total_seconds():.0f} seconds"
 
 
-def velocity_alerts(
-    payments: DataFrame,
-    size: timedelta = 2 * MINUTE,
-    slide: timedelta = MINUTE / 2,
-    limit: int = 5,
-    windows_per_span: int = 4,
-) -> DataFrame:
-    """One alert for each window in which a customer pays more than ``limit`` times.
+def _spans(payments: DataFrame, lead_in: timedelta, stride: timedelta) -> DataFrame:
+    """The different payments of each span, with their ``copies``.
 
-    Overlapping windows would each keep their own copy of an event. Several consecutive windows therefore share one
-    span of state, and are told apart only for the few customers who are busy in it. A span closes with its last
-    window, so ``windows_per_span=1`` gives the promptest alerts, at over twice the state.
+    A span answers for the time from ``own_start`` to ``own_end``, and also holds the ``lead_in`` before that.
     """
-    stride = windows_per_span * slide
-    events = F.collect_list(F.struct(*EVIDENCE))
-    spans = windowed(payments, "customer_id", _duration(size + stride - slide), _duration(stride), events=events)
-    start, end = F.col("window_start"), F.col("window_end")
-    starts = F.array(*[start + F.lit(step * slide) for step in range(windows_per_span)])
-    inside = F.filter("events", lambda event: (event["event_time"] >= start) & (event["event_time"] < end))
-    count = F.array_size("transactions").cast("bigint")
-    message = f"Customer %s made %d transactions in {size / MINUTE:g} minutes (threshold: {limit})"
-    return (
-        spans.where(F.array_size("events") > limit)
-        .withColumn("window_start", F.explode(starts))
-        .withColumn("window_end", start + F.lit(size))
-        .withColumn("transactions", F.sort_array(inside))
-        .where(count > limit)
-        .withColumns({"transaction_count": count, "fraud_description": F.format_string(message, "customer_id", count)})
-        .drop("events")
-    )
+    span = F.window("event_time", _duration(lead_in + stride), _duration(stride))
+    # Spark allows one event time in a state key, so the payment's own travels within a struct.
+    held = payments.groupBy(span, "customer_id", F.struct(*EVIDENCE).alias("event")).agg(F.count("*").alias("copies"))
+    bounds = (F.col("window.start") + F.lit(lead_in)).alias("own_start"), F.col("window.end").alias("own_end")
+    return held.select(*bounds, "customer_id", "event", "copies")
 
 
-def consecutive_payments(payments: DataFrame, within: timedelta) -> DataFrame:
-    """Each ``current`` payment with the same customer's ``previous`` one, if that is at most ``within`` before.
+def _each_copy(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
-    Windows last twice ``within`` and overlap by half. Each reports the distinct payments of its second half, and
-    keeps only the last one of its first half to precede them. Closing by watermark makes the order of arrival
-    irrelevant, and a busy customer's state is spread over as many keys as there are windows.
-    """
-    seconds = within.total_seconds()
-    spanned = payments.withColumn("window", F.window("event_time", _duration(2 * within), _duration(within)))
-    is_reported = seconds_between(F.col("window.start"), F.col("event_time")) >= seconds
-    lead_in = F.max(F.when(~is_reported, F.struct(*EVIDENCE)))
-    reported = F.sort_array(F.collect_set(F.when(is_reported, F.struct(*EVIDENCE))))
-    spans = spanned.groupBy("window", "customer_id").agg(lead_in.alias("lead_in"), reported.alias("reported"))
-    pairs = F.arrays_zip(F.concat(F.array("lead_in"), "reported"), "reported")
-    return (
-        spans.select("customer_id", F.inline(pairs).alias("previous", "current"))
-        .withColumn("seconds_apart", seconds_between(F.col("previous.event_time"), F.col("current.event_time")))
-        .where(F.col("seconds_apart") <= seconds)
+
+def velocity_spans(
+    payments: DataFrame, size: timedelta = VELOCITY_WINDOW, slide: timedelta = VELOCITY_SLIDE, windows_per_span: int = 4
+) -> DataFrame:
+    """A span closes with its last window, so one window per span gives the promptest alerts and the most state."""
+    return _spans(payments, size - slide, windows_per_span * slide)
+
+
+def travel_spans(payments: DataFrame, within: timedelta = TRAVEL_TIME) -> DataFrame:
+    return _spans(payments, within, within)
+
+
+def velocity_in_spans(
+    spans: DataFrame, size: timedelta = VELOCITY_WINDOW, slide: timedelta = VELOCITY_SLIDE, limit: int = VELOCITY_LIMIT
+) -> DataFrame:
+    """The velocity alerts of the windows that end in each span. A list longer than ``limit`` is always an alert."""
+    timed = _each_copy(spans).withColumn("event_time", F.col("event.event_time"))
+    windows = timed.withColumn("window", F.window("event_time", _duration(size), _duration(slide)))
+    own = windows.where("window.end > own_start AND window.end <= own_end")
+    gathered = own.groupBy("window", "customer_id").agg(F.sort_array(F.collect_list("event")).alias("transactions"))
+    count = F.array_size("transactions").cast("bigint")
+    message = f"Customer %s made %d transactions in {size / MINUTE:g} minutes (threshold: {limit})"
+    return gathered.where(count > limit).select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "customer_id",
+        "transactions",
+        count.alias("transaction_count"),
+        F.format_string(message, "customer_id", count).alias("fraud_description"),
     )
 
 
-def geo_alerts(payments: DataFrame, km: float = 50.0, within: timedelta = 5 * MINUTE) -> DataFrame:
-    """One alert for each payment made over ``km`` from the customer's previous one, too soon to have travelled."""
-    located = F.col("location.lat").isNotNull() & F.col("location.lng").isNotNull()
-    # Naming the event time keeps Spark from applying this filter before the watermark has seen the row.
-    placed = payments.where(F.when(located, F.col("event_time")).isNotNull())
-    moves = consecutive_payments(placed, within)
-    distance = great_circle_km(F.col("previous.location"), F.col("current.location"))
+def travel_in_spans(spans: DataFrame, km: float = TRAVEL_KM, within: timedelta = TRAVEL_TIME) -> DataFrame:
+    """The travel alerts of each span's own payments. A very busy customer's span is shared between tasks."""
+    placed = spans.where("event.location.lat IS NOT NULL AND event.location.lng IS NOT NULL")
+    moves = with_previous(placed, ["own_start", "customer_id"], "event").withColumns(
+        {
+            "seconds_apart": seconds_between(F.col("previous.event_time"), F.col("event.event_time")),
+            "distance_km": great_circle_km(F.col("previous.location"), F.col("event.location")),
+        }
+    )
+    impossible = (F.col("seconds_apart") <= within.total_seconds()) & (F.col("distance_km") > km)
     message = f"Customer %s made transactions %.2f km apart within {within / MINUTE:g} minutes"
-    return moves.withColumn("distance_km", distance).where(F.col("distance_km") > km).select(
-        "current.transaction_id",
+    return moves.where(impossible & (F.col("event.event_time") >= F.col("own_start"))).select(
+        "event.transaction_id",
         F.col("previous.transaction_id").alias("previous_transaction_id"),
         "customer_id",
-        "current.event_time",
+        "event.event_time",
         "seconds_apart",
         "distance_km",
         F.format_string(message, "customer_id", "distance_km").alias("fraud_description"),
-        F.array("previous", "current").alias("transactions"),
+        F.array("previous", "event").alias("transactions"),
     )
 
 
+def velocity_alerts(
+    payments: DataFrame,
+    size: timedelta = VELOCITY_WINDOW,
+    slide: timedelta = VELOCITY_SLIDE,
+    limit: int = VELOCITY_LIMIT,
+    windows_per_span: int = 4,
+) -> DataFrame:
+    """For stored payments, one alert for each window in which a customer pays more than ``limit`` times."""
+    return velocity_in_spans(velocity_spans(payments, size, slide, windows_per_span), size, slide, limit)
+
+
+def geo_alerts(payments: DataFrame, km: float = TRAVEL_KM, within: timedelta = TRAVEL_TIME) -> DataFrame:
+    """For stored payments, one alert for each made over ``km`` from the customer's previous one, too soon after it."""
+    return travel_in_spans(travel_spans(payments, within), km, within)
+
+
 def with_profiles(payments: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add each customer's stored profile, or nulls. The profiles' own counts tell which customers are hot."""
-    hot = hot_keys(profiles, ["customer_id"], weight="total_transactions")
+    hot = hot_among(profiles, ["customer_id"], "total_transactions")
     return lookup_join(payments, profiles.select("customer_id", *PROFILE_MEASURES), ["customer_id"], hot=hot)
 
 
@@ -127,15 +140,21 @@ def amount_alerts(payments: DataFrame, profiles: DataFrame, factor: float = AMOU
     )
 
 
-def fraud_alerts(payments: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The alerts of all three detectors in one shape, stamped with the time of detection."""
+def alerts_in_spans(spans: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The alerts of all three detectors in :func:`travel_spans`, in one shape and with the time of detection."""
+    payments = _each_copy(spans.where("event.event_time >= own_start")).select("customer_id", "event.*")
 
     def common(alerts: DataFrame, alert_time: Column) -> DataFrame:
         return alerts.select("customer_id", alert_time.alias("alert_time"), "fraud_description", "transactions")
 
     detected = {
-        "VELOCITY_CHECK": common(velocity_alerts(payments), F.col("window_end")),
-        "GEO_IMPOSSIBILITY": common(geo_alerts(payments), F.col("event_time")),
+        "VELOCITY_CHECK": common(velocity_in_spans(spans), F.col("window_end")),
+        "GEO_IMPOSSIBILITY": common(travel_in_spans(spans), F.col("event_time")),
         "AMOUNT_ANOMALY": common(amount_alerts(payments, profiles), F.col("event_time")),
     }
     return stack_tagged(detected, "fraud_type").withColumn("fraud_timestamp", F.current_timestamp())
+
+
+def fraud_alerts(payments: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For stored payments, what the monitor's fraud feed would publish."""
+    return alerts_in_spans(travel_spans(payments), profiles)

@@ -7,9 +7,7 @@ for ever. A closing marker, a message dated far in the future, releases them and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.sources import schemas
-from tallyforge.sources.payments import CLOSING_TIME, PARTITION, stream_payments, without_closing_marker
-from tallyforge.sources.tables import stream_table
+from tallyforge.sources.payments import CLOSING_TIME, without_closing_marker
 from tallyforge.sources.topics import open_topic
 
 LIVE_LATENESS = "2 minutes"
@@ -22,17 +20,6 @@ def close_topic(spark: SparkSession, topic: str) -> None:
     open_topic(topic).append(spark.range(0, 1, 1, 1).select(F.lit(CLOSING_TIME).alias("timestamp")), "closed")
 
 
-def replay_payments(spark: SparkSession, archive: str, marker_topic: str) -> DataFrame:
-    """Stored payments as a closed stream, for running a monitor over history.
-
-    The closing marker is kept in ``marker_topic``, so the archive is only read. Both arrive in one micro-batch; to
-    replay in smaller batches, publish the payments to a topic and close that.
-    """
-    close_topic(spark, marker_topic)
-    stored = stream_table(spark, archive, schemas.PAYMENTS).drop(PARTITION)
-    return stored.unionByName(stream_payments(spark, marker_topic))
-
-
 def allow_lateness(payments: DataFrame, lateness: str = LIVE_LATENESS) -> DataFrame:
     """Keep windows open for events up to ``lateness`` behind the newest, and hide the closing marker."""
     return without_closing_marker(payments.withWatermark("event_time", lateness))

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.ordering import top_k
+from tallyforge.operators.reshape import stack_tagged
+from tallyforge.sources.tables import read_table
 
 METRIC_WINDOW = "1 minute"
 METRIC_SLIDE = "20 seconds"
@@ -67,8 +69,24 @@ def rank_merchants(commissions: DataFrame, k: int = TOP_MERCHANTS) -> DataFrame:
     return top_k(commissions, [F.desc("total_commission"), "merchant_id"], k, by=["window_start"])
 
 
+def whole_windows(changed: DataFrame, batch: int, folder: str, lateness: str) -> DataFrame:
+    """The running totals of all merchants in each window in which some have ``changed``, so that it can be ranked.
+
+    The totals of open windows are kept in ``folder``. Batches take turns between two copies, so one that runs again
+    finds its predecessor's copy intact.
+    """
+    spark, layout, key = changed.sparkSession, changed.schema.toDDL(), ["window_start", "merchant_id"]
+    earlier = read_table(spark, f"{folder}/{(batch - 1) % 2}", layout, missing_ok=batch == 0)
+    horizon = earlier.agg(F.max("window_start")).scalar() - F.lit(lateness).cast("interval")
+    versions = stack_tagged({False: earlier.where(F.col("window_end") > horizon), True: changed}, "is_new")
+    latest = versions.groupBy(*key).agg(F.max_by(F.struct(*changed.columns), "is_new").alias("totals"))
+    latest.select("totals.*").write.parquet(f"{folder}/{batch % 2}", "overwrite")
+    touched = changed.select("window_start").distinct()
+    return read_table(spark, f"{folder}/{batch % 2}", layout).join(touched, "window_start", "left_semi")
+
+
 def with_overall_rank(ranked: DataFrame, k: int = TOP_MERCHANTS) -> DataFrame:
     """Mark the ``k`` highest totals across all windows; other rows get a null ``overall_rank``."""
     key = ["window_start", "merchant_id"]
     best = top_k(ranked, [F.desc("total_commission"), *key], k, rank="overall_rank").select(*key, "overall_rank")
-    return ranked.join(F.broadcast(best), key, "left")
+    return ranked.join(F.broadcast(best), key, "left").select(*ranked.columns, "overall_rank")

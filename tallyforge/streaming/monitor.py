@@ -1,63 +1,85 @@
 """The live monitor: several feeds from one payment stream, each restartable on its own."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyforge.session import configured
 from tallyforge.sources.payments import stream_payments
 from tallyforge.streaming import fraud, metrics
 from tallyforge.streaming.lateness import LIVE_LATENESS, allow_lateness
+from tallyforge.streaming.profiles import LiveProfiles
 from tallyforge.streaming.sinks import publish, read_published, run_to_end
-from tallyforge.workspace import materialize
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class Feed(NamedTuple):
-    """One output: how it derives from the stream, how long it waits, and a last step on each micro-batch."""
+    """One output: its step on the stream, a last step on each micro-batch, and how long it waits for late events."""
 
-    compute: Callable[..., DataFrame]
+    compute: Callable[[DataFrame], DataFrame]
+    finish: Callable[..., DataFrame] = _unchanged
     lateness: str = LIVE_LATENESS
-    finish: Callable[[DataFrame], DataFrame] | None = None
     uses_profiles: bool = False
-
-    def of(self, payments: DataFrame, profiles: DataFrame | None, lateness: str | None = None) -> DataFrame:
-        in_time = allow_lateness(payments, lateness or self.lateness)
-        return self.compute(in_time, profiles) if self.uses_profiles else self.compute(in_time)
+    has_running_values: bool = False
 
 
+MERCHANT_FEED = "top_commission_merchants"
 FEEDS = {
-    "fraud_alerts": Feed(fraud.fraud_alerts, uses_profiles=True),
-    "insights": Feed(metrics.category_insights),
-    "commission_by_type": Feed(metrics.commission_by_type),
-    "commission_ratio": Feed(metrics.commission_ratio),
-    "top_commission_merchants": Feed(metrics.merchant_commissions, "10 minutes", metrics.rank_merchants),
-    "velocity_alerts": Feed(fraud.velocity_alerts),
-    "geo_alerts": Feed(fraud.geo_alerts),
-    "amount_alerts": Feed(fraud.amount_alerts, uses_profiles=True),
+    "fraud_alerts": Feed(fraud.travel_spans, fraud.alerts_in_spans, uses_profiles=True),
+    "insights": Feed(metrics.category_insights, has_running_values=True),
+    "commission_by_type": Feed(metrics.commission_by_type, has_running_values=True),
+    "commission_ratio": Feed(metrics.commission_ratio, has_running_values=True),
+    MERCHANT_FEED: Feed(metrics.merchant_commissions, metrics.rank_merchants, "10 minutes", has_running_values=True),
+    "velocity_alerts": Feed(fraud.velocity_spans, fraud.velocity_in_spans),
+    "geo_alerts": Feed(fraud.travel_spans, fraud.travel_in_spans),
+    "amount_alerts": Feed(_unchanged, fraud.amount_alerts, uses_profiles=True),
 }
-# The single detectors give more detail, but fraud_alerts already holds all their alerts.
+# The single detectors give more detail and are prompter, but fraud_alerts already holds all their alerts.
 STANDARD_FEEDS = "fraud_alerts,insights,commission_by_type,commission_ratio,top_commission_merchants"
 
 
-def start_feeds(
-    names: Sequence[str],
-    payments: DataFrame,
-    profiles: DataFrame | None,
+def start_monitor(
+    spark: SparkSession,
+    source: str,
+    profiles: str,
     outputs: str,
     checkpoints: str,
     lateness: str | None = None,
     catch_up: bool = False,
+    batch_limit: int | None = None,
+    feeds: str = STANDARD_FEEDS,
+    running_values: bool = False,
 ) -> list[StreamingQuery]:
-    """Start all the named feeds or none. Each has a topic under ``outputs`` and a checkpoint of the same name."""
+    """Start all the feeds of :func:`run_monitor`, or none."""
+    payments = stream_payments(spark, source, batch_limit)
+
+    def start(name: str) -> StreamingQuery:
+        feed, known, checkpoint = FEEDS[name], LiveProfiles(spark, profiles), f"{checkpoints}/{name}"
+        wait, revised = lateness or feed.lateness, running_values and feed.has_running_values
+
+        def finish(rows: DataFrame, batch: int) -> DataFrame:
+            if revised and name == MERCHANT_FEED:
+                rows = metrics.whole_windows(rows, batch, f"{checkpoint}/open_windows", wait)
+            result = feed.finish(rows, known.current()) if feed.uses_profiles else feed.finish(rows)
+            return result.withColumn("batch", F.lit(batch)) if revised else result
+
+        stream, mode = feed.compute(allow_lateness(payments, wait)), "update" if revised else "append"
+        # A batch without events closes windows, but cannot change a running value.
+        with configured(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(not revised)}):
+            return publish(stream, f"{outputs}/{name}", checkpoint, catch_up, mode, finish)
+
     queries = []
     with ExitStack() as on_failure:
-        for name in names:
-            result = FEEDS[name].of(payments, profiles, lateness)
-            query = publish(result, f"{outputs}/{name}", f"{checkpoints}/{name}", catch_up, finish=FEEDS[name].finish)
-            on_failure.callback(query.stop)
-            queries.append(query)
+        for name in feeds.split(","):
+            queries.append(start(name))
+            on_failure.callback(queries[-1].stop)
         on_failure.pop_all()
     return queries
 
@@ -72,21 +94,25 @@ def run_monitor(
     catch_up: bool = False,
     batch_limit: int | None = None,
     feeds: str = STANDARD_FEEDS,
+    running_values: bool = False,
 ) -> None:
     """Publish fraud alerts, category insights and three commission feeds from the valid payment topic.
 
-    ``feeds`` is a comma list. Events may be two minutes late, or ten for the merchant ranking; ``lateness``
-    overrides both. Profiles are copied at the start, so the rollup job can replace them while the monitor runs.
+    ``feeds`` is a comma list; each has a topic under ``outputs`` and a checkpoint of the same name. Events may be two
+    minutes late, or ten for the merchant ranking; ``lateness`` overrides both. Every batch uses the newest complete
+    ``profiles``. A window is published once, when it closes; with ``running_values`` it is published, with the number
+    of the ``batch``, whenever it changes.
     """
-    payments, known = stream_payments(spark, source, batch_limit), materialize(fraud.load_profiles(spark, profiles))
-    run_to_end(start_feeds(feeds.split(","), payments, known, outputs, checkpoints, lateness, catch_up))
+    locations = source, profiles, outputs, checkpoints
+    run_to_end(start_monitor(spark, *locations, lateness, catch_up, batch_limit, feeds, running_values))
 
 
-def read_category_metrics(spark: SparkSession, outputs: str) -> DataFrame:
+def read_category_metrics(spark: SparkSession, outputs: str, running_values: bool = False) -> DataFrame:
     """The published insights and commission ratios, side by side for each window and category."""
-    key = "window_start TIMESTAMP, window_end TIMESTAMP, merchant_category STRING"
-    traffic = f"{key}, transaction_count BIGINT, avg_amount DOUBLE"
-    money = f"{key}, total_amount DOUBLE, total_commission DOUBLE, commission_ratio DOUBLE"
+    key = {"batch": "INT"} if running_values else {}
+    key |= {"window_start": "TIMESTAMP", "window_end": "TIMESTAMP", "merchant_category": "STRING"}
+    declared = ", ".join(map(" ".join, key.items()))
+    traffic = f"{declared}, transaction_count BIGINT, avg_amount DOUBLE"
+    money = f"{declared}, total_amount DOUBLE, total_commission DOUBLE, commission_ratio DOUBLE"
     insights = read_published(spark, f"{outputs}/insights", traffic)
-    ratios = read_published(spark, f"{outputs}/commission_ratio", money)
-    return insights.join(ratios, ["window_start", "window_end", "merchant_category"])
+    return insights.join(read_published(spark, f"{outputs}/commission_ratio", money), list(key))

@@ -2,32 +2,46 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tallyforge.functions.times import utc_date
+from tallyforge.operators.ordering import with_position
 from tallyforge.plans.payments.customers import customer_profiles
 from tallyforge.plans.payments.end_to_end import run_end_to_end
 from tallyforge.plans.payments.jobs import load_archive
 from tallyforge.sources import schemas
 from tallyforge.sources.payments import read_archive
 from tallyforge.sources.tables import load_table, read_table, stream_table, table_path, write_table
-from tallyforge.streaming import fraud, live_volume, metrics
+from tallyforge.streaming import live_volume, metrics
 from tallyforge.streaming.ingestion import TOPICS, read_routes, run_ingestion
-from tallyforge.streaming.lateness import UNTIL_CLOSED, replay_payments
-from tallyforge.streaming.monitor import FEEDS, start_feeds
+from tallyforge.streaming.monitor import FEEDS, STANDARD_FEEDS, read_category_metrics, start_monitor
+from tallyforge.streaming.replay import in_time_order, replay
 from tallyforge.streaming.sinks import read_published, run_to_end
-from tallyforge.streaming.validation import MALFORMED, VALID
-from tallyforge.workspace import scratch_folder
+from tallyforge.streaming.validation import MALFORMED, VALID, route_messages
+from tallyforge.workspace import materialize, scratch_folder
 
+WINDOW = "window_start TIMESTAMP, window_end TIMESTAMP"
+PAYMENT = "transaction_id STRING, customer_id STRING, event_time TIMESTAMP, amount DOUBLE"
+PROFILE = "avg_transaction_amount DOUBLE, stddev_transaction_amount DOUBLE, total_transactions BIGINT"
+ATTACHED_IDS = "transactions ARRAY<STRUCT<transaction_id: STRING>>"
+ARRIVAL_BATCHES = 10
 
-def _replayed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream all stored payments through one feed of the monitor, dropping none as late, and read its topic back."""
-    work, feed, profiles = scratch_folder(spark, name), FEEDS[name], None
-    if feed.uses_profiles:
-        write_table(customer_profiles(load_table(spark, data_dir, "payments")), f"{work}/profiles")
-        profiles = fraud.load_profiles(spark, f"{work}/profiles")
-    payments = replay_payments(spark, table_path(data_dir, "payments"), f"{work}/closing")
-    run_to_end(start_feeds([name], payments, profiles, work, f"{work}/checkpoints", UNTIL_CLOSED, catch_up=True))
-    result = feed.of(payments, profiles)
-    return read_published(spark, f"{work}/{name}", (feed.finish(result) if feed.finish else result).schema.toDDL())
+
+def _start(spark: SparkSession, work: str, feeds: str, **settings: object) -> list[StreamingQuery]:
+    return start_monitor(spark, f"{work}/valid", f"{work}/profiles", work, f"{work}/state", feeds=feeds, **settings)
+
+
+def _monitor_history(spark: SparkSession, data_dir: str, feeds: str) -> str:
+    """Replay all stored payments through the monitor, and return the folder of its topics."""
+    work, payments = scratch_folder(spark, "monitor"), load_table(spark, data_dir, "payments")
+    if any(FEEDS[name].uses_profiles for name in feeds.split(",")):
+        customer_profiles(payments).write.parquet(f"{work}/profiles")
+    replay(in_time_order(payments), f"{work}/valid", _start(spark, work, feeds))
+    return work
+
+
+def _replayed(spark: SparkSession, data_dir: str, feed: str, fields: str) -> DataFrame:
+    return read_published(spark, f"{_monitor_history(spark, data_dir, feed)}/{feed}", fields)
 
 
 def payment_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,37 +71,40 @@ def payments_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commission_by_type_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commission per commission type in one-minute windows that start every 20 seconds."""
-    return _replayed(spark, data_dir, "commission_by_type")
+    fields = f"{WINDOW}, commission_type STRING, total_commission_by_type DOUBLE, transaction_count BIGINT"
+    return _replayed(spark, data_dir, "commission_by_type", fields)
 
 
 def top_commission_merchants_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten merchants earning most commission in each five-minute window, and the ten best totals overall."""
-    ranked = _replayed(spark, data_dir, "top_commission_merchants")
-    return metrics.with_overall_rank(ranked).select(
-        "window_start", "window_end", "rank", "merchant_id", "total_commission", "transaction_count", "overall_rank"
-    )
+    fields = f"{WINDOW}, rank INT, merchant_id STRING, total_commission DOUBLE, transaction_count BIGINT"
+    return metrics.with_overall_rank(_replayed(spark, data_dir, "top_commission_merchants", fields))
 
 
 def velocity_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who paid more than five times within two minutes."""
-    alerts = _replayed(spark, data_dir, "velocity_alerts")
+    fields = f"{WINDOW}, customer_id STRING, transaction_count BIGINT, fraud_description STRING, {ATTACHED_IDS}"
+    alerts = _replayed(spark, data_dir, "velocity_alerts", fields)
     ids = F.col("transactions.transaction_id").alias("transaction_ids")
     return alerts.select("window_start", "window_end", "customer_id", "transaction_count", ids, "fraud_description")
 
 
 def geo_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments made over 50 km from the same customer's previous one within five minutes."""
-    return _replayed(spark, data_dir, "geo_alerts").drop("transactions")
+    pair = "transaction_id STRING, previous_transaction_id STRING, customer_id STRING, event_time TIMESTAMP"
+    fields = f"{pair}, seconds_apart DOUBLE, distance_km DOUBLE, fraud_description STRING"
+    return _replayed(spark, data_dir, "geo_alerts", fields)
 
 
 def amount_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments above ten times the mean in their customer's stored profile."""
-    return _replayed(spark, data_dir, "amount_alerts").drop("transactions")
+    return _replayed(spark, data_dir, "amount_alerts", f"{PAYMENT}, {PROFILE}, fraud_description STRING")
 
 
 def fraud_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Velocity, impossible-travel and amount alerts as one feed."""
-    alerts = _replayed(spark, data_dir, "fraud_alerts")
+    fields = f"fraud_type STRING, customer_id STRING, alert_time TIMESTAMP, fraud_description STRING, {ATTACHED_IDS}"
+    alerts = _replayed(spark, data_dir, "fraud_alerts", fields)
     ids = F.sort_array("transactions.transaction_id").alias("transaction_ids")
     return alerts.select("fraud_type", "customer_id", "alert_time", ids, "fraud_description")
 
@@ -98,3 +115,36 @@ def live_volume_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = stream_table(spark, table_path(data_dir, "payments"), schemas.PAYMENTS)
     run_to_end([live_volume.start_live_volume(payments, work, f"{work}/checkpoint", catch_up=True)])
     return live_volume.dashboard_minutes(live_volume.read_snapshot(spark, work))
+
+
+def realtime_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sliding metrics per merchant category, from a run of the whole monitor with its five feeds."""
+    return read_category_metrics(spark, _monitor_history(spark, data_dir, STANDARD_FEEDS))
+
+
+def profile_refresh_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amount alerts of one monitor that keeps running while the profiles are rebuilt every Monday."""
+    work, day = scratch_folder(spark, "monitor"), utc_date(F.col("event_time"))
+    monday = F.date_sub(day, F.weekday(day))
+    weekly = load_table(spark, data_dir, "payments").withColumn("batch", F.unix_date(monday))
+
+    def roll_up(week: int) -> None:
+        earlier = weekly.where(F.col("batch") < week)
+        if not earlier.isEmpty():
+            write_table(customer_profiles(earlier), f"{work}/profiles")
+
+    replay(weekly, f"{work}/valid", _start(spark, work, "amount_alerts"), close=False, before_batch=roll_up)
+    alerts = read_published(spark, f"{work}/amount_alerts", f"{PAYMENT}, profile_as_of DATE, {PROFILE}")
+    return alerts.withColumn("profile_as_of", monday)
+
+
+def running_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of the sliding category metrics while the valid messages arrive in ten batches."""
+    work, routed = scratch_folder(spark, "monitor"), route_messages(load_table(spark, data_dir, "payment_messages"))
+    valid = materialize(routed.where(F.col("route") == VALID).select("payment", "received_at", "msg_offset"))
+    batch = F.expr(f"position * {ARRIVAL_BATCHES} DIV group_size").alias("batch")
+    batched = with_position(valid, [], ["received_at", "msg_offset"]).select("payment.*", batch)
+    # Validation lets no event through that is over a day old.
+    readers = _start(spark, work, "insights,commission_ratio", lateness="25 hours", running_values=True)
+    arrivals = F.lit(replay(batched, f"{work}/valid", readers, close=False)).cast("array<int>")
+    return read_category_metrics(spark, work, running_values=True).withColumn("batch", F.get(arrivals, "batch"))

@@ -47,14 +47,19 @@ def publish(
     checkpoint: str,
     catch_up: bool = False,
     mode: str = "append",
-    finish: Callable[[DataFrame], DataFrame] | None = None,
+    finish: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Publish each result row as a JSON message; ``finish`` is a last batch step, such as a ranking."""
+    """Publish each result row as a JSON message; ``finish`` is a last step on each micro-batch and its number."""
     sink = open_topic(topic)
     sink.create(stream.sparkSession)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        sink.append(finish(batch) if finish else batch, delivery_name(batch, batch_id))
+        # However often the last step reads the batch, the source and the state are read once.
+        batch.persist()
+        try:
+            sink.append(finish(batch, batch_id) if finish else batch, delivery_name(batch, batch_id))
+        finally:
+            batch.unpersist()
 
     return start_batches(stream, deliver, checkpoint, catch_up, mode)
 

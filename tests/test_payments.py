@@ -2,6 +2,7 @@ from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyforge.plans.payments import business_hours, commissions, customers, jobs, merchants, patterns, queries, volume
 from tallyforge.plans.payments.end_to_end import run_end_to_end
@@ -75,7 +76,22 @@ def test_expiry_keeps_whole_rows_of_the_last_day_and_can_be_repeated(spark, tmp_
     write_archive(payments(spark, [*kept, payment("over", -DAY - 1e-6), payment("old", -9 * DAY)]), str(tmp_path))
     assert [jobs.expire_archive(spark, str(tmp_path)) for _ in range(2)] == [3, 3]
     assert tuples(read_archive(spark, str(tmp_path)).drop("partition_date")) == tuples(payments(spark, kept))
-    assert len(list(tmp_path.glob("partition_date=*"))) == 2
+    assert len({file.parent for file in tmp_path.glob("partition_date=*/*.parquet")}) == 2
+
+
+def test_an_interrupted_expiry_loses_no_kept_row_and_never_rewrites_later_dates(spark, tmp_path, monkeypatch):
+    rows = [payment("now"), payment("edge", -DAY), payment("over", -DAY - 1)]
+    write_archive(payments(spark, rows), str(tmp_path))
+    newest, write = set(tmp_path.glob("partition_date=20241202/*")), DataFrameWriter.parquet
+
+    def fail_in_the_tasks(writer, location, mode):
+        write(writer.option("parquet.block.size", "broken on purpose"), location, mode)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="broken on purpose"):
+        patch.setattr(DataFrameWriter, "parquet", fail_in_the_tasks)
+        jobs.expire_archive(spark, str(tmp_path))
+    assert read_archive(spark, str(tmp_path)).count() == 3
+    assert jobs.expire_archive(spark, str(tmp_path)) == 2 and set(tmp_path.glob("partition_date=20241202/*")) == newest
 
 
 def test_a_recent_range_prunes_dates_and_columns(spark, tmp_path):

@@ -87,5 +87,11 @@ def test_tiles_are_far_smaller_than_the_hot_key(spark):
     assert left.groupBy("key", *TILE).count().agg(F.max("count")).first()[0] < 45
 
 
+def test_every_one_of_many_heavy_keys_is_tiled(either_plan):
+    rows = either_plan.range(90_000).withColumn("key", F.col("id") % 30_000)
+    left, _ = cut_into_tiles(rows, rows, ["key"], side=2)
+    assert left.select("key", TILE[1]).distinct().count() == 2 * 30_000
+
+
 def test_top_k_prunes_before_the_shuffle(spark):
     assert "Partial" in physical_plan(top_k(skewed(spark), ["value", "id"], 3, by=["key"]))

@@ -3,9 +3,11 @@
 import json
 import os
 import random
+from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyforge.operators.skew import HOT_KEY_SETTING
 from tallyforge.plans.payments.customers import customer_profiles
@@ -16,7 +18,9 @@ from tallyforge.sources.topics import FolderTopic
 from tallyforge.streaming import fraud, live_volume, metrics
 from tallyforge.streaming.ingestion import read_routes, run_ingestion
 from tallyforge.streaming.lateness import UNTIL_CLOSED, allow_lateness, close_topic
-from tallyforge.streaming.monitor import run_monitor
+from tallyforge.streaming.monitor import run_monitor, start_monitor
+from tallyforge.streaming.profiles import LiveProfiles, load_profiles
+from tallyforge.streaming.replay import in_time_order, replay
 from tallyforge.streaming.sinks import publish, read_published, run_to_end
 from tests.builders import ISFAHAN, NOON, TEHRAN, payload, payment, payments
 from tests.support import assert_same_rows, records, tuples
@@ -37,6 +41,10 @@ def send(topic, lines):
     os.utime(file, (NOON.timestamp() + number,) * 2)
 
 
+def locations_in(folder):
+    return [f"{folder}/{name}" for name in ("valid", "profiles", "out", "state")]
+
+
 def messages(topic):
     return [json.loads(line) for file in topic.rglob("part-*") for line in file.read_text().splitlines()]
 
@@ -90,7 +98,7 @@ def shuffled_traffic():
 
 def test_the_monitor_equals_its_batch_form_across_a_restart(spark, tmp_path):
     rows, topic = shuffled_traffic(), tmp_path / "valid"
-    stored, locations = payments(spark, rows), [f"{tmp_path}/{name}" for name in ("valid", "profiles", "out", "state")]
+    stored, locations = payments(spark, rows), locations_in(tmp_path)
     write_table(customer_profiles(stored), locations[1])
     send(topic, rows[:40])
     send(topic, rows[40:80])
@@ -141,18 +149,77 @@ def test_amount_alerts_need_a_profile_and_more_than_the_factor(spark, tmp_path):
     arrivals = [payment("on", amount=1000), payment("over", amount=1001), payment("new", amount=1e9, customer_id="x")]
     profiles = customer_profiles(payments(spark, [payment("usual")]))
     assert tuples(fraud.amount_alerts(payments(spark, arrivals), profiles).select("transaction_id")) == [("over",)]
-    assert fraud.amount_alerts(payments(spark, arrivals), fraud.load_profiles(spark, f"{tmp_path}/none")).isEmpty()
+    assert fraud.amount_alerts(payments(spark, arrivals), load_profiles(spark, f"{tmp_path}/none")).isEmpty()
 
 
 def test_the_fraud_stream_runs_without_profiles(spark, tmp_path):
     send(tmp_path / "valid", [payment("a"), payment("b", 5, location=ISFAHAN, amount=1e9)])
     close_topic(spark, f"{tmp_path}/valid")
-    stream = allow_lateness(stream_payments(spark, f"{tmp_path}/valid"))
-    alerts = fraud.fraud_alerts(stream, fraud.load_profiles(spark, f"{tmp_path}/none"))
-    run_to_end([publish(alerts, f"{tmp_path}/out", f"{tmp_path}/state", catch_up=True)])
+    run_monitor(spark, *locations_in(tmp_path), catch_up=True, feeds="fraud_alerts")
     assert [alert["fraud_type"] for alert in messages(tmp_path / "out")] == ["GEO_IMPOSSIBILITY"]
 
 
+def test_a_replay_drops_nothing_reads_once_and_holds_no_more_state_for_a_longer_history(spark, tmp_path):
+    def peak_state(copies):
+        later = [(row, timedelta(minutes=20 * copy), copy) for copy in range(copies) for row in shuffled_traffic()]
+        rows = [row | {"event_time": row["event_time"] + by, "transaction_id": f"{copy}{row['transaction_id']}"} for row, by, copy in later]
+        stored, locations = payments(spark, rows), locations_in(tmp_path / str(copies))
+        write_table(customer_profiles(stored), locations[1])
+        (reader,) = start_monitor(spark, *locations, feeds="fraud_alerts")
+        assert len(replay(in_time_order(stored, batch_rows=100), locations[0], [reader])) > copies
+        alerts = fraud.fraud_alerts(stored, customer_profiles(stored)).drop("fraud_timestamp")
+        assert_same_rows(records(read_published(spark, locations[2], alerts.schema.toDDL())), records(alerts))
+        assert sum(batch.numInputRows for batch in reader.recentProgress) == len(rows) + 1
+        return max(batch.stateOperators[0].numRowsTotal for batch in reader.recentProgress if batch.stateOperators)
+
+    with configured(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        assert peak_state(5) < 1.25 * peak_state(2)
+
+
+def test_the_state_of_one_busy_customer_is_spread_over_all_partitions(spark):
+    spans = fraud.travel_spans(payments(spark, [payment(f"t{at}") for at in range(300)]))
+    # As in a stream, small partitions are not merged.
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = Counter(tuples(spans.select(F.spark_partition_id())))
+    assert len(sizes) == 3 and max(sizes.values()) < 250
+
+
+def test_a_profile_written_after_the_start_raises_an_alert(spark, tmp_path):
+    locations = locations_in(tmp_path)
+    arrivals = payments(spark, [payment("before", amount=5e3, risk_level=0), payment("after", amount=5e3, risk_level=1)])
+
+    def roll_up(batch):
+        if batch:
+            write_table(customer_profiles(payments(spark, [payment("usual")])), locations[1])
+
+    readers = start_monitor(spark, *locations, feeds="amount_alerts")
+    replay(arrivals.withColumn("batch", F.col("risk_level")), locations[0], readers, before_batch=roll_up)
+    assert [alert["transaction_id"] for alert in messages(tmp_path / "out")] == ["after"]
+
+
+def test_profiles_that_are_being_replaced_are_not_used_until_they_are_complete(spark, tmp_path):
+    live = LiveProfiles(spark, str(tmp_path))
+    write_table(customer_profiles(payments(spark, [payment("old", amount=1)])), str(tmp_path))
+    assert live.current().first().avg_transaction_amount == 1
+    write_table(customer_profiles(payments(spark, [payment("new", amount=2)])), str(tmp_path))
+    (tmp_path / "_temporary").mkdir()
+    assert live.current().first().avg_transaction_amount == 1
+    (tmp_path / "_temporary").rmdir()
+    assert live.current().first().avg_transaction_amount == 2
+
+
+def test_running_values_are_revised_by_late_events_across_restarts(spark, tmp_path):
+    batches = [[("a", 10, 5.0), ("b", 20, 3.0)], [("c", 400, 1.0)], [("b", 21, 4.0)]]
+    for batch in batches:
+        send(tmp_path / "valid", [payment(f"t{at}", at, merchant_id=name, commission_amount=fee) for name, at, fee in batch])
+        feeds = "top_commission_merchants,commission_by_type"
+        run_monitor(spark, *locations_in(tmp_path), catch_up=True, feeds=feeds, running_values=True)
+    ranks = read_published(spark, f"{tmp_path}/out/top_commission_merchants", "batch INT, rank INT, merchant_id STRING")
+    assert tuples(ranks) == [(0, 1, "a"), (0, 2, "b"), (1, 1, "c"), (2, 1, "b"), (2, 2, "a")]
+    totals = read_published(spark, f"{tmp_path}/out/commission_by_type", "batch INT, total_commission_by_type DOUBLE")
+    assert tuples(totals.where("batch != 1")) == [(0, 3), (0, 5), (0, 8), (0, 8), (2, 7), (2, 12), (2, 12)]
+
+
 def test_the_live_dashboard_follows_new_and_late_events(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(live_volume, "SNAPSHOTS_KEPT", 2)
 
