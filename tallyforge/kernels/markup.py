@@ -5,6 +5,14 @@ from html.parser import HTMLParser
 
 # Elements that never have an end tag.
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+# Elements whose start ends an open paragraph.
+BLOCK_TAGS = set(
+    "address article aside blockquote dd details div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li "
+    "main menu nav ol p pre section table ul".split()
+)
+# Elements whose start ends an open sibling, and the elements within which such a sibling is looked for.
+SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+CONTAINERS = {"dl", "menu", "ol", "table", "ul"}
 
 
 @dataclass(eq=False)
@@ -39,7 +47,7 @@ class Element:
 
 
 class Page(HTMLParser):
-    """A parsed page. An end tag also closes whatever was left open inside it, and scripts hold no elements."""
+    """A parsed page. Omitted end tags are supplied as a browser would, and scripts hold no elements."""
 
     def __init__(self, html: str | None):
         super().__init__()
@@ -51,7 +59,16 @@ class Page(HTMLParser):
         self.feed(html or "")
         self.close()
 
+    def _close_nearest(self, tags: set[str]) -> None:
+        nearest = next((item.tag for item in reversed(self._open) if item.tag in tags or item.tag in CONTAINERS), None)
+        if nearest in tags:
+            self.handle_endtag(nearest)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in BLOCK_TAGS:
+            self._close_nearest({"p"})
+        if tag in SIBLINGS:
+            self._close_nearest(SIBLINGS[tag])
         self.elements.append(Element(self, tag, dict(attrs), (len(self.elements) + 1, len(self.texts))))
         self._open.append(self.elements[-1])
         if tag in VOID_TAGS:

@@ -27,9 +27,8 @@ CARD_CELLS = ("film_url", "movie_name", "release_date")
 FILM_CELLS = ("rating", *FILM_TEXTS, *FILM_FACTS, "content_score", "content_score_description")
 LIST_CELLS = ("genre", "director", "cast_members", "normal_keywords", "tone_keywords")
 
-FILM_PAGE_FIELDS = f"""
-    cards ARRAY<STRUCT<{fields(CARD_CELLS)}>>, {fields(FILM_CELLS)}, {fields(LIST_CELLS, "ARRAY<STRING>")}
-"""
+LISTING_FIELDS = f"cards ARRAY<STRUCT<{fields(CARD_CELLS)}>>"
+FILM_PAGE_FIELDS = f"{fields(FILM_CELLS)}, {fields(LIST_CELLS, 'ARRAY<STRING>')}"
 REVIEW_PAGE_FIELDS = """
     reviews_url STRING, full_text STRING, most_watched_genres ARRAY<STRING>,
     reviews ARRAY<STRUCT<writer: STRING, writer_url: STRING, score: STRING, teaser: STRING, full_text_url: STRING>>
@@ -44,8 +43,13 @@ def _card(card: Element) -> dict:
     }
 
 
+def read_listing_page(html: str | None) -> dict:
+    """The ``LISTING_FIELDS`` of a page of film cards."""
+    return {"cards": [_card(card) for card in Page(html).root.all("div.card.style_1")]}
+
+
 def read_film_page(html: str | None) -> dict:
-    """The ``FILM_PAGE_FIELDS``: the cards of a listing, or the details of a film."""
+    """The ``FILM_PAGE_FIELDS`` of a film."""
     root = Page(html).root
     record = {name: root.first_text(*path) for name, path in FILM_TEXTS.items()}
     record |= {name: [link.text for link in root.all(*path)] for name, path in FILM_LISTS.items()}
@@ -57,7 +61,6 @@ def read_film_page(html: str | None) -> dict:
     remarks = (p.text for p in root.all("div.content_score_wrapper", "p") if p.attributes.get("dir") == "auto")
     rating = root.first_attribute("data-percent", "div.user_score_chart")
     return record | {
-        "cards": [_card(card) for card in root.all("div.card.style_1")],
         "rating": rating and rating.strip(),
         "content_score": root.first_text("div.content_score", "p"),
         "content_score_description": next(remarks, None),

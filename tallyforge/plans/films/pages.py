@@ -1,6 +1,6 @@
 """Raw film records and reviews from the stored pages of a crawl.
 
-Each page is reduced to a small record where it is read. Following the links between listings, films, reviews and
+Only the latest fetch of a needed url is parsed, into a small record. Following the links between listings, films, reviews and
 writers is then a matter of joining those records on their url, and no HTML takes part in it.
 """
 
@@ -13,14 +13,16 @@ from pyspark.sql.types import StructType
 from tallyforge.functions.arrays import or_no_items
 from tallyforge.operators.ordering import with_running_totals
 from tallyforge.operators.python_steps import convert_rows
-from tallyforge.operators.skew import hot_keys, lookup_join, tiled_join
+from tallyforge.operators.skew import broadcast_if_small, hot_keys, lookup_join, tiled_join
 from tallyforge.plans.films.layout import (
     CARD_CELLS,
     FILM_CELLS,
     FILM_PAGE_FIELDS,
     LIST_CELLS,
+    LISTING_FIELDS,
     REVIEW_PAGE_FIELDS,
     read_film_page,
+    read_listing_page,
     read_review_page,
 )
 from tallyforge.sources import schemas
@@ -33,19 +35,23 @@ LISTING_URL = r"\A/movie/top-rated\?page=[0-9]+\z"
 NUMBERED_URL = r"(?s)\A(.*)\?page=([1-9][0-9]{0,8})\z"
 
 
-def _latest_records(pages: DataFrame, read: Callable[[str | None], dict], fields: str) -> DataFrame:
-    """What ``read`` finds in the latest fetch of each url."""
-    parsed = convert_rows(spread(pages), ["html"], read, fields)
-    latest = F.max_by(F.struct(*parsed.drop("url", "fetch_id").columns), "fetch_id")
-    return materialize(parsed.groupBy("url").agg(latest.alias("page")).select("url", "page.*"))
+def _latest_fetches(pages: DataFrame) -> DataFrame:
+    return pages.groupBy("url").agg(F.max("fetch_id").alias("fetch_id"))
+
+
+def _records(pages: DataFrame, fetches: DataFrame, read: Callable[[str | None], dict], fields: str) -> DataFrame:
+    """The ``url`` and what ``read`` finds in each of the given fetches."""
+    wanted = pages.join(broadcast_if_small(materialize(fetches.select("fetch_id"))), "fetch_id", "left_semi")
+    return materialize(convert_rows(spread(wanted.select("url", "html")), ["html"], read, fields))
 
 
 def extract_films(pages: DataFrame) -> DataFrame:
     """One raw record per card of each listing page, completed from the film's own page."""
-    records = _latest_records(pages, read_film_page, FILM_PAGE_FIELDS)
-    listings = records.where(F.col("url").rlike(LISTING_URL))
-    cards = listings.select(F.col("url").alias("listing_url"), F.posexplode("cards").alias("card_pos", "card"))
-    films = records.drop("cards").withColumnRenamed("url", "film_url")
+    listings = pages.where(F.col("url").rlike(LISTING_URL))
+    listed = _records(listings, _latest_fetches(listings), read_listing_page, LISTING_FIELDS)
+    cards = listed.select(F.col("url").alias("listing_url"), F.posexplode("cards").alias("card_pos", "card"))
+    linked = _latest_fetches(pages).join(cards.selectExpr("card.film_url AS url").distinct(), "url", "left_semi")
+    films = _records(pages, linked, read_film_page, FILM_PAGE_FIELDS).withColumnRenamed("url", "film_url")
     return lookup_join(cards.select("listing_url", "card_pos", "card.*"), films, ["film_url"]).select(
         "listing_url",
         "card_pos",
@@ -71,7 +77,7 @@ def _listed_reviews(records: DataFrame) -> DataFrame:
 
 def extract_reviews(pages: DataFrame) -> DataFrame:
     """Every film's reviews, with the full text where its page was fetched and the writer's favourite genres."""
-    records = _latest_records(pages, read_review_page, REVIEW_PAGE_FIELDS)
+    records = _records(pages, _latest_fetches(pages), read_review_page, REVIEW_PAGE_FIELDS)
     listed = _listed_reviews(records)
     reviews = tiled_join(listed, records.selectExpr("url AS film_url", "reviews_url").dropna(), ["reviews_url"])
     for link, content in (("full_text_url", "full_text"), ("writer_url", "most_watched_genres")):
@@ -93,18 +99,24 @@ def _review_literal(writer: str, score: str, review: str | None, genres: list[st
     return {"literal": repr({"writer": writer, "score": score, "review": review, "most_watched_genres": watched})}
 
 
-def raw_films(pages: DataFrame) -> DataFrame:
-    """The whole crawl in the form that the catalogue import reads: each listed film once, with its reviews.
+def crawled_films(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each listed film once, and the reviews as rows.
 
     ``movie_id`` is a hash of the film's url, so a film keeps its id from one crawl to the next.
     """
     cards, reviews = concurrently(pages.sparkSession, lambda extract: extract(pages), [extract_films, extract_reviews])
     first_card = F.min_by(F.struct(*cards.columns), F.struct("listing_url", "card_pos")).alias("film")
     films = cards.where(F.col("film_url") != MISSING).groupBy("film_url").agg(first_card).select("film.*")
+    return films.withColumn("movie_id", F.xxhash64("film_url")), reviews
+
+
+def raw_films(pages: DataFrame) -> DataFrame:
+    """The whole crawl in the form that the catalogue import reads, where a film's reviews are one cell."""
+    films, reviews = crawled_films(pages)
     entries = convert_rows(reviews, reviews.drop("film_url", "review_pos").columns, _review_literal, "literal STRING")
     in_order = F.array_join(F.sort_array(F.collect_list(F.struct("review_pos", "literal")))["literal"], ", ")
     cells = entries.groupBy("film_url").agg(F.format_string("[%s]", in_order).alias("reviews"))
-    complete = nested_as_json(films).join(cells, "film_url", "left").withColumn("movie_id", F.xxhash64("film_url"))
+    complete = nested_as_json(films).join(cells, "film_url", "left")
     return complete.select(*StructType.fromDDL(schemas.RAW_FILMS).names)
 
 

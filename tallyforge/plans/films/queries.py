@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyforge.functions.numbers import to_number
 from tallyforge.operators.reshape import stack_tagged
 from tallyforge.plans.films import catalogue, features, pages
 from tallyforge.sources.tables import load_table, table_path
-from tallyforge.workspace import concurrently_by_name, materialize, scratch_folder
+from tallyforge.workspace import concurrently_by_name, scratch_folder
 
 ROLE_CELLS = {"actor": "cast_members", "director": "director"}
 
@@ -33,10 +34,11 @@ def film_review_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_crawl_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawled films as typed catalogue rows, each with the number and mean score of its reviews."""
-    raw = materialize(pages.raw_films(load_table(spark, data_dir, "film_pages")))
-    reviews = catalogue.review_rows(catalogue.decode_lists(raw, ["reviews"])).groupBy("movie_id")
-    summary = reviews.agg(F.count("writer").alias("review_count"), F.avg("score").alias("mean_review_score"))
-    return catalogue.movies(raw).join(summary, "movie_id")
+    films, reviews = pages.crawled_films(load_table(spark, data_dir, "film_pages"))
+    summary = reviews.groupBy(F.xxhash64("film_url").alias("movie_id")).agg(
+        F.count("*").alias("review_count"), F.avg(to_number(F.col("score"), ["%"])).alias("mean_review_score")
+    )
+    return catalogue.movies(films).join(summary, "movie_id", "left").fillna({"review_count": 0})
 
 
 def film_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,3 +142,14 @@ def test_from_the_raw_file_to_the_feature_table(spark, films, tmp_path):
         for row in csv.DictReader(file.read_text().splitlines())
     ]
     assert [json.loads(row["actors"]) for row in exported if row["movie_id"] == "1"] == [{"D'Arc": 2, "Zoë": 1}]
+
+
+def test_plain_and_unusual_list_cells_are_read_as_python_reads_them(spark):
+    cells = {
+        """['a, b', "it's", '', 'é"']""": ["a, b", "it's", "", 'é"'],
+        r"['\x41\'', 'b' 'c',]": ["A'", "bc"],
+        repr(["many"] * 20_000): ["many"] * 20_000,
+        **dict.fromkeys(["[]", "['cut", "['a', 1]", "['a\nb']", "N/A", "", None], []),
+    }
+    raw = small_table(spark, enumerate(cells), "movie_id BIGINT, genre STRING")
+    assert tuples(catalogue.decode_lists(raw, ["genre"])) == list(enumerate(cells.values()))

@@ -3,6 +3,7 @@
 import pytest
 
 from tallyforge.plans.films import catalogue, pages, queries
+from tallyforge.plans.films.layout import read_film_page
 from tallyforge.sources.tables import table_path
 from tests.builders import store
 from tests.support import records, tuples
@@ -82,6 +83,12 @@ def test_film_records(spark, site):
     assert (bare["film_url"], unfetched["movie_name"]) == ("N/A", "Name")
 
 
+def test_omitted_end_tags_of_items_and_paragraphs_change_nothing():
+    closed = FILM.replace("$5.00</p>", "$5.00</p><p><strong>Revenue</strong> $9</p>")
+    record = read_film_page(closed.replace("</li>", "").replace("</p>", ""))
+    assert record == read_film_page(closed) and (record["budget"], record["director"]) == ("$5.00", ["Abe", "Zed"])
+
+
 def test_extraction_resumes_with_the_listing_pages_not_yet_saved(spark, site, tmp_path):
     partial, output = crawl(spark, tmp_path, SITE[:-1]), f"{tmp_path}/records"
     added = [
