@@ -54,18 +54,17 @@ def rounding_slack(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def closest_pairs(
-    queries: np.ndarray, points: np.ndarray, point_ids: np.ndarray, k: int, radii: np.ndarray
+    queries: np.ndarray, points: np.ndarray, point_ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query index, point index and distance of the ``k`` nearest points within each query's radius.
+    """Query index, point index and distance of the ``k`` nearest points of each query.
 
     A matrix product shortlists the points. Their distances are then taken directly, so equal points tie exactly,
     and ties go to the smaller id.
     """
     k, slack, found = min(k, len(points)), rounding_slack(queries, points), []
     for block in row_blocks(len(queries), len(points)):
-        rough, limit = squared_distances(queries[block], points), radii[block] ** 2
-        crowded = np.count_nonzero(rough <= limit[:, None], axis=1) > k
-        limit[crowded] = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1]
+        rough = squared_distances(queries[block], points)
+        limit = np.partition(rough, k - 1, axis=1)[:, k - 1]
         query, point = np.nonzero(rough <= limit[:, None] + slack)
         distance = np.linalg.norm(queries[block][query] - points[point], axis=1)
         place = np.arange(len(query)) - np.searchsorted(query, query)

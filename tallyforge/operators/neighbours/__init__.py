@@ -4,56 +4,93 @@ Both sides have a ``BIGINT id`` and an array column ``vector``. Results hold the
 ``neighbour_id``, their ``distance``, any corpus columns named in ``carry``, and a ``rank`` from 1.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.operators.neighbours.cells import build_index
-from tallyforge.operators.neighbours.scan import best_hits, scan_corpus, scan_queries, searchable
+from tallyforge.functions.draws import shuffle_key
+from tallyforge.operators.neighbours.cells import CELL_POINTS, measure_spread, search_curves
+from tallyforge.operators.neighbours.scan import best_hits, compare_cells, scan_corpus, searchable
 from tallyforge.operators.ordering import top_k
 from tallyforge.workspace import concurrently, materialize
 
-# Up to these counted sizes, one side is sent to every task and no index is built.
+# Up to this counted size, the queries of an exact search are sent to every task.
 FEW_QUERIES = 1_000
-SMALL_CORPUS = 5_000
+TRIAL_QUERIES = 200
+FIRST_CURVES = 4
+
+
+@dataclass(frozen=True)
+class Accuracy:
+    """The least share of hits that are no farther than their query's true last neighbour, and the most by which the
+    summed distances may exceed the true sum, as a share of it."""
+
+    recall: float = 0.9
+    excess: float = 1.0
+
+    def is_shown_by(self, found: np.ndarray, true: np.ndarray) -> bool:
+        """Whether the distances of some trial queries, one row each, meet both bounds by three standard errors."""
+        recalled = (found <= true[:, -1:]).mean(axis=1) - self.recall
+        spare = (1 + self.excess) * true.sum(axis=1) - found.sum(axis=1)
+        return all(margins.mean() >= 3 * margins.std() / math.sqrt(len(margins)) for margins in (recalled, spare))
+
+
+def _candidates(corpus: DataFrame, k: int, carry: Sequence[str]) -> DataFrame:
+    """Ties go to the smaller id, so no copy of a vector beyond its first k can be anyone's neighbour."""
+    return top_k(searchable(corpus, carry), ["id"], k, by=["vector"]).drop("rank")
 
 
 def nearest_neighbours(
-    queries: DataFrame, corpus: DataFrame, k: int, carry: Sequence[str] = (), tolerance: float = 0.0
+    queries: DataFrame, corpus: DataFrame, k: int, carry: Sequence[str] = (), accuracy: Accuracy = Accuracy()
 ) -> DataFrame:
-    """The ``k`` nearest corpus rows of every query, for sides of any size; ties go to the smaller id.
+    """``k`` near corpus rows of every query, for sides of any size; ties go to the smaller id.
 
-    By default the result is exact: a query's own cell bounds its search radius, and a second pass visits every
-    cell within that radius. With many dimensions that is most cells, so a ``tolerance`` instead visits only as
-    many as keep the summed distances within that share of the exact sum, as measured on a sample.
+    Queries meet only the bounded cells in which they fall. The number of ways of cutting the corpus into cells is
+    doubled until random trial queries, which are also answered exactly, show the ``accuracy``.
     """
-    # Ties go to the smaller id, so no copy of a vector beyond its first k can be anyone's neighbour.
-    candidates = top_k(searchable(corpus, carry), ["id"], k, by=["vector"]).drop("rank")
-    queries, points = concurrently(corpus.sparkSession, materialize, [queries.select("id", "vector"), candidates])
-    size = points.count()
-    if size <= SMALL_CORPUS:
-        return scan_queries(queries, points, k, carry)
-    index = build_index(points, size, k, carry)
-    if tolerance:
-        return index.search(queries, index.nearest_cells(index.probes_needed(tolerance)))
-    radii = index.search(queries, index.nearest_cells(1)).groupBy("id").agg(F.max("distance").alias("radius"))
-    return index.search(materialize(queries.join(radii, "id")), index.cells_within_radius())
-
-
-def neighbours_among(points: DataFrame, k: int, carry: Sequence[str] = (), tolerance: float = 0.0) -> DataFrame:
-    """Every row's ``k`` nearest other rows."""
-    hits = nearest_neighbours(points, points, k + 1, carry, tolerance)
+    sides = [queries.select("id", "vector"), _candidates(corpus, k, carry)]
+    queries, points = concurrently(corpus.sparkSession, materialize, sides)
+    trial = queries.orderBy(shuffle_key("id", seed="trial")).limit(TRIAL_QUERIES).toArrow()
+    exact, spread = materialize(scan_corpus(trial, points, k, carry)), measure_spread(points)
+    if not (trial.num_rows and spread.size):
+        return exact
+    is_trial = F.col("id").isin(trial["id"].to_pylist())
+
+    def trial_distances(hits: DataFrame) -> np.ndarray:
+        rows = hits.where(is_trial).select("id", "distance").collect()
+        return np.reshape([distance for _, distance in sorted(rows)], (trial.num_rows, -1))
+
+    hits, curves, true = exact.limit(0), range(FIRST_CURVES), trial_distances(exact)
+    # Beyond this the curves would have compared more pairs than there are.
+    while curves.start * CELL_POINTS < spread.size:
+        found = hits.drop("rank").unionByName(search_curves(queries, points, spread, curves, k, carry))
+        hits = materialize(best_hits(found.repartition("id").dropDuplicates(["id", "neighbour_id"]), k))
+        if accuracy.is_shown_by(trial_distances(hits), true):
+            return hits.where(~is_trial).unionByName(exact)
+        curves = range(curves.stop, 2 * curves.stop)
+    return search_vectors(queries, points, k, carry)
+
+
+def neighbours_among(points: DataFrame, k: int, carry: Sequence[str] = (), accuracy: Accuracy = Accuracy()) -> DataFrame:
+    """``k`` near other rows of every row."""
+    # Every row finds itself, which must not count towards the recall.
+    stricter = replace(accuracy, recall=(k * accuracy.recall + 1) / (k + 1))
+    hits = nearest_neighbours(points, points, k + 1, carry, stricter)
     return best_hits(hits.where(F.col("id") != F.col("neighbour_id")), k)
 
 
 def search_vectors(queries: DataFrame, corpus: DataFrame, k: int, carry: Sequence[str] = ()) -> DataFrame:
-    """Exact search that scans the corpus once, without shuffling it, if there are only a few queries."""
-    few = queries.select("id", "vector").limit(FEW_QUERIES + 1).toArrow()
-    if few.num_rows > FEW_QUERIES:
-        return nearest_neighbours(queries, corpus, k, carry)
-    return scan_corpus(few, corpus, k, carry)
+    """Exact search: every query against all rows, in blocks. For a few queries the corpus is not shuffled."""
+    queries = queries.select("id", "vector")
+    few = queries.limit(FEW_QUERIES + 1).toArrow()
+    if few.num_rows <= FEW_QUERIES:
+        return scan_corpus(few, corpus, k, carry)
+    sides = (side.withColumn("cell", F.lit(0)) for side in (queries, _candidates(corpus, k, carry)))
+    return best_hits(compare_cells(*map(materialize, sides), k, carry), k)
 
 
 def neighbour_regression(queries: DataFrame, labelled: DataFrame, k: int = 10) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyforge.operators.neighbours import neighbours_among
+from tallyforge.operators.neighbours import Accuracy, neighbours_among
 from tallyforge.operators.projection import fit_components
 from tallyforge.plans.embeddings.vectors import usable_vectors
 from tallyforge.sources.tables import load_table
@@ -18,6 +18,7 @@ def embedding_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near neighbours of every embedding, in total at most about 3% farther than the true nearest."""
-    hits = neighbours_among(usable_vectors(load_table(spark, data_dir, "embeddings")), 5, tolerance=0.03)
+    """Five near neighbours of every embedding, in total at most 3% farther than the true nearest."""
+    vectors = usable_vectors(load_table(spark, data_dir, "embeddings"))
+    hits = neighbours_among(vectors, 5, accuracy=Accuracy(recall=0, excess=0.03))
     return hits.select(F.col("id").alias("vec_id"), "rank", "neighbour_id", "distance")

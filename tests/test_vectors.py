@@ -6,7 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyforge.kernels.clusters import components
-from tallyforge.operators import clustering, neighbours
+from tallyforge.kernels.vectors import squared_distances
+from tallyforge.operators import clustering, neighbours, silhouette
+from tallyforge.operators.neighbours import Accuracy
+from tallyforge.operators.neighbours.cells import CELL_POINTS, cut_into_cells, measure_spread
 from tallyforge.operators.silhouette import cluster_silhouettes
 from tallyforge.plans.embeddings import queries
 from tallyforge.sources.tables import small_table
@@ -30,8 +33,7 @@ def blobs(sizes, seed=0):
 def either_search(request, monkeypatch):
     if request.param == "both sides count as large":
         monkeypatch.setattr(neighbours, "FEW_QUERIES", 0)
-        monkeypatch.setattr(neighbours, "SMALL_CORPUS", 0)
-        monkeypatch.setattr(neighbours.cells, "TILE_SIDE", 25)
+        monkeypatch.setattr(neighbours.scan, "TILE_SIDE", 25)
 
 
 @pytest.mark.parametrize("search", [neighbours.nearest_neighbours, neighbours.search_vectors])
@@ -69,6 +71,22 @@ def test_approximate_neighbours_are_nearly_as_close_as_the_true_ones(spark, embe
     assert sum(hit[3] for hit in found) <= 1.04 * np.sort(apart)[:, 1:6].sum()
 
 
+@pytest.mark.parametrize(("dimensions", "accuracy"), [(64, Accuracy(recall=0, excess=0.03)), (6, Accuracy()), (1, Accuracy())])
+def test_the_promised_accuracy_holds_for_thousands_of_skewed_vectors(spark, dimensions, accuracy):
+    vectors = np.random.default_rng(2).normal(size=(6_000, dimensions)) ** (1 if dimensions > 6 else 3)
+    true = np.vstack([np.sort(np.sqrt(squared_distances(some, vectors)))[:, 1:6] for some in np.split(vectors, 12)])
+    hits = neighbours.neighbours_among(points(spark, vectors), 5, accuracy=accuracy)
+    found = np.array(tuples(hits.select("id", "rank", "distance")))[:, 2].reshape(-1, 5)
+    assert (found <= true[:, -1:] + 1e-6).mean() >= accuracy.recall and found.sum() <= (1 + accuracy.excess) * true.sum()
+
+
+def test_cells_stay_bounded_when_a_third_of_the_corpus_is_one_clump(either_plan):
+    draw = np.random.default_rng(3)
+    corpus = points(either_plan, np.vstack([draw.normal(size=(2_000, 3)), draw.normal(1, 1e-9, (1_000, 3))]))
+    cells = cut_into_cells(corpus, corpus, measure_spread(corpus), range(2), CELL_POINTS).where("points = 1")
+    assert all(CELL_POINTS <= size < 2 * CELL_POINTS for _, size in tuples(cells.groupBy("cell").count()))
+
+
 def test_principal_components_match_numpy(spark, embeddings):
     folder, vectors = embeddings
     variances, axes = np.linalg.eigh(np.cov(vectors.T))
@@ -79,7 +97,8 @@ def test_principal_components_match_numpy(spark, embeddings):
 
 
 @pytest.mark.parametrize(("anchors", "tolerance"), [(1000, 1e-6), (100, 0.04)])
-def test_silhouettes_against_all_pairs(spark, anchors, tolerance):
+def test_silhouettes_against_all_pairs(spark, anchors, tolerance, monkeypatch):
+    monkeypatch.setattr(silhouette, "ANCHORS_PER_PASS", 250)
     vectors, labels = blobs([400, 200, 30, 1])
     rows = small_table(spark, zip(range(len(labels)), vectors, labels), "id BIGINT, vector ARRAY<DOUBLE>, blob INT")
     exact = brute_force.silhouettes(vectors, labels)
