@@ -31,17 +31,25 @@ def density_clusters(core: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarr
     return np.where(cluster < nodes, cluster, -1)
 
 
-def silhouettes(distance_sums: np.ndarray, sizes: np.ndarray, own: np.ndarray, counts_itself: np.ndarray) -> np.ndarray:
+def silhouettes(distance_sums: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Silhouettes from each point's summed distances to the ``sizes`` members of every cluster; NaN for one cluster."""
     if len(sizes) < 2:
         return np.full(len(own), np.nan)
-    points, companions = np.arange(len(own)), sizes[own] - counts_itself
-    inside = distance_sums[points, own] / np.maximum(companions, 1)
-    means = distance_sums / sizes
+    points, means = np.arange(len(own)), distance_sums / sizes
     means[points, own] = np.inf
-    outside = means.min(axis=1)
+    inside, outside = distance_sums[points, own] / np.maximum(sizes[own] - 1, 1), means.min(axis=1)
     scale = np.maximum(inside, outside)
-    return np.divide(outside - inside, scale, out=np.zeros(len(own)), where=(companions > 0) & (scale > 1e-7))
+    return np.divide(outside - inside, scale, out=np.zeros(len(own)), where=(sizes[own] > 1) & (scale > 1e-7))
+
+
+def spread_centres(points: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
+    """Up to ``count`` different points, each drawn by its squared distance from those before it (k-means++)."""
+    random, gaps, drawn = np.random.default_rng(seed), np.ones(len(points)), []
+    while len(drawn) < count and gaps.any():
+        drawn.append(random.choice(len(points), p=gaps / gaps.sum()))
+        squares = np.square(points - points[drawn[-1]]).sum(axis=1)
+        gaps = np.minimum(gaps, squares) if len(drawn) > 1 else squares
+    return points[drawn]
 
 
 def ward_levels(centres: np.ndarray, sizes: np.ndarray, counts: Sequence[int]) -> np.ndarray:

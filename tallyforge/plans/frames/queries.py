@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.operators.clustering import kmeans_sweep
 from tallyforge.operators.reshape import stack_tagged
-from tallyforge.plans.frames import annotations, density, pixels, regions, segmentation
+from tallyforge.plans.frames import annotations, comparison, density, pixels, regions, segmentation
 from tallyforge.sources.tables import read_table, table_path
 from tallyforge.workspace import materialize, scratch_folder
 
@@ -49,6 +49,13 @@ def density_cluster_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.tune_density(_frames(spark, data_dir))
 
 
+def frame_clustering_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frame's pixels clustered by three methods, each under its best setting, with the best method marked."""
+    output = scratch_folder(spark, "clusterings")
+    comparison.run_clustering_comparison(spark, table_path(data_dir, TREE), output)
+    return read_table(spark, f"{output}/methods")
+
+
 def frame_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected regions of player size that are not pitch green, with centroid and box."""
     return regions.region_properties(regions.label_foreground(_frames(spark, data_dir)))
@@ -66,7 +73,7 @@ def frame_mask_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the pixels that are not pitch green match the outlined players, per frame and on average."""
     outlines = annotations.read_annotations(spark, table_path(data_dir, TREE))
     labelled = materialize(annotations.attach_annotations(regions.label_foreground(_frames(spark, data_dir)), outlines))
-    scores = materialize(segmentation.mask_scores(labelled, regions.region_pixels(labelled)).drop("mask"))
+    scores = materialize(segmentation.mask_scores(labelled.withColumnRenamed("foreground", "mask")).drop("mask"))
     means = segmentation.mean_scores(scores).first().asDict()
     return scores.withColumns({name: F.lit(mean).cast("double") for name, mean in means.items()})
 

@@ -23,13 +23,18 @@ def not_green(image: np.ndarray) -> np.ndarray:
     return image[..., 1] <= np.maximum(image[..., 0], image[..., 2])
 
 
-def label_foreground(frames: DataFrame, foreground: Foreground = not_green) -> DataFrame:
-    """Replace each frame's pixels by two equally long arrays: its ``foreground`` pixels and their ``region_ids``."""
+def label_foreground(frames: DataFrame, foreground: Foreground = not_green, most_pixels: float = np.inf) -> DataFrame:
+    """Replace each frame's pixels by two equally long arrays: its ``foreground`` pixels and their ``region_ids``.
+
+    Regions of over ``most_pixels`` count as background.
+    """
 
     def label(image: np.ndarray) -> dict:
         mask = foreground(image)
         pixels = np.flatnonzero(mask).astype(np.int32)
         regions = label_regions(mask)[pixels].astype(np.int32)
+        small = np.bincount(regions)[regions] <= most_pixels
+        pixels, regions = pixels[small], regions[small]
         return {"height": mask.shape[0], "width": mask.shape[1], "foreground": pixels, "region_ids": regions}
 
     return convert_images(frames, label, "height INT, width INT, foreground ARRAY<INT>, region_ids ARRAY<INT>")

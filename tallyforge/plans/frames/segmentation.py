@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from tallyforge.functions.arrays import or_no_items
 from tallyforge.functions.numbers import ratio_or_zero
 from tallyforge.kernels.vectors import nearest_centre, refine_centres, squared_distances
-from tallyforge.operators.reshape import stack_tagged
 from tallyforge.plans.frames.annotations import attach_annotations, read_annotations, read_frames, true_pixels
 from tallyforge.plans.frames.pixels import standardized_pixels
-from tallyforge.plans.frames.regions import label_foreground, merge_regions, region_pixels, region_properties
-from tallyforge.sources.tables import write_tables
+from tallyforge.plans.frames.regions import PLAYER_PIXELS, label_foreground, merge_regions, region_properties
+from tallyforge.sources.tables import small_table, written
 from tallyforge.workspace import materialize
 
 CLUSTERS = 7
@@ -34,43 +33,31 @@ def off_pitch_clusters(image: np.ndarray) -> np.ndarray:
     return stands_out[nearest_centre(points, centres)].reshape(image.shape[:2])
 
 
-def mask_scores(annotated: DataFrame, predicted: DataFrame) -> DataFrame:
-    """Compare ``predicted`` pixel rows with the outlines of each annotated frame; two empty masks score 0."""
-    marks = stack_tagged({True: true_pixels(annotated), False: predicted.select("file_id", "pixel")}, "is_truth")
-    pixels = marks.groupBy("file_id", "pixel").agg(
-        F.max("is_truth").alias("is_true"), (~F.min("is_truth")).alias("is_predicted")
-    )
-    counts = pixels.groupBy("file_id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("is_predicted"), F.col("pixel")))).alias("mask"),
-        F.count_if("is_true").alias("truth_pixels"),
-        F.count_if("is_predicted").alias("predicted_pixels"),
-        F.count_if(F.col("is_true") & F.col("is_predicted")).alias("shared_pixels"),
-    )
+def mask_scores(masked: DataFrame) -> DataFrame:
+    """Compare each annotated frame's ``mask``, an array of pixels, with its outlines; two empty masks score 0."""
+    outlined = true_pixels(masked.select("file_id", "height", "width", "annotations").repartition("file_id"))
+    truth = outlined.groupBy("file_id").agg(F.collect_set("pixel").alias("truth"))
+    true_mask = or_no_items("truth")
+    masks = {"truth": true_mask, "predicted": F.col("mask"), "shared": F.array_intersect("mask", true_mask)}
+    sizes = {f"{name}_pixels": F.array_size(pixels).cast("bigint") for name, pixels in masks.items()}
     shared, both_sizes = F.col("shared_pixels"), F.col("truth_pixels") + F.col("predicted_pixels")
-    scores = {
-        "mask": or_no_items("mask"),
-        "iou": ratio_or_zero(shared, both_sizes - shared),
-        "dice": ratio_or_zero(2 * shared, both_sizes),
-    }
-    return annotated.select("file_id").join(counts, "file_id", "left").fillna(0).withColumns(scores)
+    scores = {"iou": ratio_or_zero(shared, both_sizes - shared), "dice": ratio_or_zero(2 * shared, both_sizes)}
+    return masked.join(truth, "file_id", "left").withColumns(sizes).select("file_id", "mask", *sizes).withColumns(scores)
 
 
 def mean_scores(scores: DataFrame) -> DataFrame:
     return scores.agg(F.avg("iou").alias("mean_iou"), F.avg("dice").alias("mean_dice"))
 
 
-def segment_players(frames: DataFrame, annotations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per listed frame its predicted mask and scores, and per found player the regions and centroid."""
-    labelled = materialize(attach_annotations(label_foreground(frames, off_pitch_clusters), annotations))
-    regions = materialize(region_properties(labelled))
-    players = materialize(merge_regions(regions, PLAYER_MERGE_DISTANCE))
-    kept = region_pixels(labelled).join(regions, ["file_id", "region_id"], "left_semi")
-    counts = players.groupBy("file_id").agg(F.count("*").cast("int").alias("player_count"))
-    scores = mask_scores(labelled, kept).join(counts, "file_id", "left").fillna({"player_count": 0})
-    return materialize(scores.select("file_id", "mask", "player_count", "truth_pixels", "iou", "dice")), players
-
-
 def run_segmentation(spark: SparkSession, images: str, output: str, shrink: int = 1) -> dict[str, int]:
     """Segment the annotated frames of an image tree; write masks, player centroids and the mean scores."""
-    scores, players = segment_players(read_frames(spark, images, shrink), read_annotations(spark, images))
-    return write_tables({"masks": scores, "players": players, "mean_scores": mean_scores(scores)}, output)
+    annotated = attach_annotations(read_frames(spark, images, shrink), read_annotations(spark, images))
+    labelled = materialize(label_foreground(annotated, off_pitch_clusters, most_pixels=PLAYER_PIXELS[1]))
+    regions = region_properties(labelled.select("file_id", "width", "foreground", "region_ids").repartition("file_id"))
+    players = written(merge_regions(regions, PLAYER_MERGE_DISTANCE), f"{output}/players")
+    counts = players.groupBy("file_id").agg(F.count("*").cast("int").alias("player_count"))
+    scores = mask_scores(labelled.withColumnRenamed("foreground", "mask")).join(counts, "file_id", "left").fillna(0)
+    masks = written(scores.select("file_id", "mask", "player_count", "truth_pixels", "iou", "dice"), f"{output}/masks")
+    frames, found, *means = masks.agg(F.count("*"), F.sum("player_count"), F.avg("iou"), F.avg("dice")).first()
+    written(small_table(spark, [means], "mean_iou DOUBLE, mean_dice DOUBLE"), f"{output}/mean_scores")
+    return {"masks": frames, "players": found or 0, "mean_scores": 1}

@@ -33,17 +33,20 @@ def ring_colours(picture: np.ndarray) -> np.ndarray:
 
 
 def classify_pictures(pictures: DataFrame, extract: Extractor = ring_colours) -> tuple[DataFrame, Classes]:
-    """Learn from augmented training pictures and classify all of them; also returns the order of the classes."""
-    augmented = augment_pictures(pictures).select(*pictures.columns)
-    extracted = convert_images(augmented, lambda image: {"values": extract(model_input(image))}, "values ARRAY<DOUBLE>")
-    rows = training_set(extracted, ["file_id"]).withColumn("features", array_to_vector(F.col("values")))
-    train = rows.where("split = 'train'")
+    """Learn from augmented training pictures and classify all as they are; also returns the order of the classes."""
+
+    def with_features(images: DataFrame) -> DataFrame:
+        extracted = convert_images(images, lambda image: {"values": extract(model_input(image))}, "values ARRAY<DOUBLE>")
+        return extracted.withColumn("features", array_to_vector(F.col("values"))).drop("values")
+
+    augmented = augment_pictures(pictures.where("split = 'train'")).select(*pictures.columns)
+    train = training_set(with_features(augmented), ["file_id"])
     classes = fit_classes(train, "class_name")
     learner = LogisticRegression(family="multinomial", regParam=0.01, maxIter=40, tol=1e-3)
     head = learner.fit(classes.labelled(train, "class_name"))
     predicted = classes.name(arg_max(class_probabilities())).alias("predicted")
     columns = "file_id", "split", "class_name", predicted, class_probabilities().alias("probabilities")
-    return materialize(head.transform(rows).select(*columns)), classes
+    return materialize(head.transform(with_features(pictures)).select(*columns)), classes
 
 
 def run_picture_classifier(

@@ -67,8 +67,8 @@ def _prediction(method: int, left: int, up: int, corner: int) -> int:
     return (0, left, up, (left + up) // 2, nearest)[method]
 
 
-def png(image: np.ndarray) -> bytes:
-    """Encode height x width x channels bytes, using the five line filters in turn."""
+def png(image: np.ndarray, palette: np.ndarray | None = None) -> bytes:
+    """Encode height x width x channels bytes, or numbers of ``palette`` colours, using the five line filters in turn."""
     height, width, channels = image.shape
     padded = np.pad(image.astype(int), ((1, 0), (1, 0), (0, 0)))
     lines = bytearray()
@@ -77,11 +77,19 @@ def png(image: np.ndarray) -> bytes:
         around = padded[y + 1, 1:], padded[y + 1, :-1], padded[y, 1:], padded[y, :-1]
         for value, *neighbours in zip(*[line.ravel().tolist() for line in around]):
             lines.append((value - _prediction(y % 5, *neighbours)) % 256)
-    header = struct.pack(">IIBBBBB", width, height, 8, {1: 0, 2: 4, 3: 2, 4: 6}[channels], 0, 0, 0)
-    chunks = b"IHDR" + header, b"IDAT" + zlib.compress(lines), b"IEND"
+    kind, colours = ({1: 0, 2: 4, 3: 2, 4: 6}[channels], []) if palette is None else (3, [b"PLTE" + palette.tobytes()])
+    header = struct.pack(">IIBBBBB", width, height, 8, kind, 0, 0, 0)
+    chunks = b"IHDR" + header, *colours, b"IDAT" + zlib.compress(lines), b"IEND"
     framed = [struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks]
     return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
 
 
+def jpeg(spark: SparkSession, image: np.ndarray) -> bytes:
+    java = spark._jvm
+    codecs, encoded = java.javax.imageio.ImageIO, java.java.io.ByteArrayOutputStream()
+    codecs.write(codecs.read(java.java.io.ByteArrayInputStream(png(image))), "jpg", encoded)
+    return bytes(encoded.toByteArray())
+
+
 def image_files(files: dict[str, bytes]) -> list[dict]:
     return [{"file_id": at, "path": path, "content": content} for at, (path, content) in enumerate(files.items())]

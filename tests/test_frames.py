@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 
 from tallyforge.kernels import filters
-from tallyforge.plans.frames import annotations, density, queries, regions
+from tallyforge.plans.frames import annotations, comparison, density, queries, regions
 from tallyforge.plans.frames.segmentation import run_segmentation
 from tallyforge.sources.tables import read_table, table_path
 from tests import brute_force
 from tests.builders import image_files, png, store
-from tests.support import assert_rows, records, tuples
+from tests.support import assert_rows, data_dir, records, tuples
 
 HEIGHT, WIDTH = 18, 32
 GRID = list(product(range(HEIGHT), range(WIDTH)))
@@ -131,19 +131,51 @@ def test_density_clusters(spark, folder):
     assert_rows(queries.frame_density_clusters(spark, folder), expected)
 
 
-def test_tuning_with_a_full_sample_scores_plain_dbscan(frames):
-    trials = records(density.tune_density(frames.where("file_id = 0"), (0.3, 0.8), (5, 20), sample=len(GRID)))
-    for trial in trials:
+def test_tuning_scores_plain_dbscan(frames):
+    for trial in records(density.tune_density(frames.where("file_id = 0"), (0.3, 0.8), (5, 20))):
         points, labels, _ = brute_force.frame_dbscan(MATCH, trial["radius"], trial["min_points"])
-        score = brute_force.silhouettes(points, labels).mean() if len(set(labels)) > 1 else 0
-        assert (trial["silhouette"], trial["noise_share"]) == pytest.approx((score, (labels < 0).mean()), abs=1e-6)
-
-
-def test_tuning_marks_one_best_setting_over_all_frames(spark, folder):
-    trials = records(queries.density_cluster_tuning(spark, folder))
-    (best,) = [trial for trial in trials if trial["is_best"]]
-    assert len(trials) == 81 and best["frames"] == len(IMAGES)
-    assert best["silhouette"] == pytest.approx(max(trial["silhouette"] for trial in trials))
+        clusters = len(set(labels) - {-1})
+        score = brute_force.silhouettes(points, labels).mean() if clusters > 1 else 0
+        found = trial["mean_clusters"], trial["silhouette"], trial["noise_share"]
+        assert found == pytest.approx((clusters, score, (labels < 0).mean()), abs=1e-6)
+
+
+def test_tuning_marks_one_best_setting_and_counts_the_clusters_of_whole_frames(spark):
+    trials = {(row["radius"], row["min_points"]): row for row in records(queries.density_cluster_tuning(spark, data_dir("sf0.001")))}
+    (best,) = [trial for trial in trials.values() if trial["is_best"]]
+    assert len(trials) == 81 and best["silhouette"] == pytest.approx(max(row["silhouette"] for row in trials.values()))
+    clusters = queries.frame_density_clusters(spark, data_dir("sf0.001")).toPandas()
+    noise = clusters[clusters.cluster_id == -1]
+    assert best["frames"] == clusters.file_id.nunique()
+    assert trials[0.3, 5]["mean_clusters"] == pytest.approx((len(clusters) - len(noise)) / best["frames"])
+    assert trials[0.3, 5]["noise_share"] == pytest.approx(noise.share.sum() / best["frames"])
+
+
+def test_compared_clusterings_are_scored_as_by_all_pairs(spark, folder):
+    features = np.array(tuples(queries.pixel_features(spark, folder)))
+    rows = records(queries.frame_clustering_comparison(spark, folder).orderBy("file_id", "method"))
+    assert len(rows) == 3 * len(IMAGES)
+    for row in rows:
+        raw, labels = features[features[:, 0] == row["file_id"], 3:], np.array(row["labels"])
+        points = brute_force.standardized(raw[:, np.ptp(raw, axis=0) > 0])
+        exact = brute_force.silhouettes(points, labels).mean() if len(set(labels)) > 1 else -1
+        assert max(row["silhouettes"]) == pytest.approx(exact, abs=1e-6)
+        assert row["setting"] == comparison.SETTINGS[row["method"]][np.argmax(row["silhouettes"])]
+        assert (row["cluster_count"], row["noise_share"]) == pytest.approx((len(set(labels) - {-1}), (labels < 0).mean()))
+        rivals = [other for other in rows if other["file_id"] == row["file_id"]]
+        assert row["is_best"] == (row is max(rivals, key=lambda other: max(other["silhouettes"])))
+        if row["method"] == "kmeans":
+            means = np.array([points[labels == cluster].mean(axis=0) for cluster in range(row["cluster_count"])])
+            assert (brute_force.distances(points, means).argmin(axis=1) == labels).mean() >= 0.95
+        if row["method"] == "density":
+            near = brute_force.distances(points, points) <= row["setting"]
+            assert np.array_equal(labels >= 0, near[:, near.sum(axis=1) >= 20].any(axis=1))
+
+
+@pytest.mark.parametrize("features", ["texture", "edges"])
+def test_clusterings_can_be_compared_on_other_features(spark, folder, tmp_path, features):
+    written = comparison.run_clustering_comparison(spark, table_path(folder, "image_files"), str(tmp_path), features)
+    assert written["methods"] == 3 * len(IMAGES) < written["largest_clusters"] <= 15 * len(IMAGES)
 
 
 def test_kmeans_centres_are_near_the_means_of_their_pixels(spark, folder):

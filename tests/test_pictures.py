@@ -1,14 +1,11 @@
 import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from hypothesis.extra.numpy import arrays
 
 from tallyforge.kernels.geometry import turn_and_zoom
-from tallyforge.kernels.png import decode_rgb
 from tallyforge.plans.pictures import preparation, queries
+from tallyforge.sources.images import as_array, read_images
 from tallyforge.sources.tables import table_path
-from tests.builders import image_files, png, store
+from tests.builders import image_files, jpeg, png, store
 from tests.support import records, tuples
 
 DRAW = np.random.default_rng(0)
@@ -31,11 +28,22 @@ def packed(spark, tmp_path_factory):
     return store(spark, tmp_path_factory.mktemp("pictures"), image_files=image_files(FILES))
 
 
-@settings(deadline=None, database=None)
-@given(arrays(np.uint8, st.tuples(st.integers(1, 7), st.integers(1, 5), st.integers(1, 4))), st.integers(1, 60))
-def test_png_round_trip_and_truncation(image, lost):
-    assert np.array_equal(decode_rgb(png(image)), image[..., :3] if image.shape[2] > 2 else image[..., [0, 0, 0]])
-    assert decode_rgb(png(image)[:-lost]) is None
+def test_every_kind_of_png_and_jpeg_is_read_and_cut_off_files_are_not(spark, tmp_path):
+    palette, flat = DRAW.integers(0, 256, (256, 3), np.uint8), np.full((16, 16, 3), (200, 40, 90), np.uint8)
+    kinds = {
+        "rgb.png": (png(COLOURED), COLOURED),
+        "rgba.png": (png(TRANSPARENT), TRANSPARENT[..., :3]),
+        "grey.png": (png(GREY), GREY[..., [0, 0, 0]]),
+        "grey_alpha.png": (png(TRANSPARENT[..., :2]), TRANSPARENT[..., [0, 0, 0]]),
+        "_palette é " + "long " * 90 + ".png": (png(GREY, palette), palette[GREY[..., 0]]),
+        "photo.jpg": (jpeg(spark, flat), flat),
+    }
+    files = {f"all/{lost}/{name}": data[: len(data) - lost] for name, (data, _) in kinds.items() for lost in (0, 1, 13, 40)}
+    tree = table_path(store(spark, tmp_path, image_files=image_files(files)), "image_files")
+    found = {path: as_array(*cells) for _, path, *cells in tuples(read_images(spark, tree, "all"))}
+    assert set(found) == {f"all/0/{name}" for name in kinds} and read_images(spark, tree, "absent").isEmpty()
+    for name, (_, image) in kinds.items():
+        assert np.abs(found[f"all/0/{name}"].astype(int) - image).max() <= (3 if name.endswith("jpg") else 0)
 
 
 def test_real_folders_read_like_the_packed_table(spark, packed, tmp_path):
@@ -98,8 +106,10 @@ def test_the_classifier_learns_colours_from_the_training_split_only(spark, tmp_p
         for name, colour in colours.items()
         for at in range(16)
     }
-    folder = store(spark, tmp_path, image_files=image_files(files | {"flowers/test/unseen/0.png": png(GREY)}))
-    rows = records(queries.image_class_model(spark, folder))
-    assert len(rows) == 49 and all(sum(row["probabilities"]) == pytest.approx(1) for row in rows)
+    others = {"flowers/test/unseen/0.png": png(GREY), "flowers/test/red/copy.png": files["flowers/train/red/0.png"]}
+    folder = store(spark, tmp_path, image_files=image_files(files | others))
+    rows = records(queries.image_class_model(spark, folder).orderBy("file_id"))
+    assert rows[0]["probabilities"] == rows[-1]["probabilities"]
+    assert len(rows) == 50 and all(sum(row["probabilities"]) == pytest.approx(1) for row in rows)
     assert all(row["predicted"] == sorted(colours)[np.argmax(row["probabilities"])] for row in rows)
     assert [row["class_name"] for row in rows if row["predicted"] != row["class_name"]] == ["unseen"]

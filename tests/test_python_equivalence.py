@@ -11,13 +11,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tallyforge.kernels.png import decode_rgb
 from tallyforge.plans.demand.features import RECORDED, WEATHER
 from tallyforge.plans.demand.queries import demand_pvalue_selection
 from tallyforge.plans.films import queries as films
 from tallyforge.plans.forum.queries import forum_text_normalization
 from tallyforge.plans.forum.wording import SLANG, STOP_WORDS
 from tallyforge.plans.frames.queries import frame_density_clusters, frame_mask_scores
+from tallyforge.sources.images import as_array, read_images
 from tallyforge.sources.tables import table_path
 from tests import brute_force
 from tests.support import assert_rows, data_dir, tuples
@@ -122,15 +122,15 @@ def test_demand_pvalue_selection(spark, folder):
         assert found == pytest.approx([coefficient, error, tail], abs=1e-6)
 
 
-def frames_in(folder):
-    files = [file for file in rows_of(folder, "image_files") if re.fullmatch(r"frames/.*\.png", file["path"])]
-    return [(file, image) for file in files if (image := decode_rgb(file["content"])) is not None]
+def frames_in(spark, folder):
+    frames = read_images(spark, table_path(folder, "image_files"), "frames").collect()
+    return [(frame, as_array(frame.height, frame.width, frame.pixels)) for frame in frames]
 
 
 def test_true_masks(spark, folder):
     contents = {file["path"]: file["content"] for file in rows_of(folder, "image_files")}
     expected = []
-    for file, image in frames_in(folder):
+    for file, image in frames_in(spark, folder):
         clip, _, name = file["path"].rpartition("/")
         listing = json.loads(contents[f"{clip}/annotations.json"])
         for image_id in [entry["id"] for entry in listing["images"] if entry["file_name"] == name][:1]:
@@ -149,6 +149,6 @@ def test_true_masks(spark, folder):
 
 def test_density_clusters_of_whole_frames(spark, folder):
     found = tuples(frame_density_clusters(spark, folder))
-    for file, image in sorted(frames_in(folder), key=lambda frame: frame[1].size)[:3]:
+    for file, image in sorted(frames_in(spark, folder), key=lambda frame: frame[1].size)[:3]:
         _, labels, _ = brute_force.frame_dbscan(image, 0.3, 5)
         assert {row[1]: row[2] for row in found if row[0] == file["file_id"]} == Counter(labels.tolist())
