@@ -12,13 +12,16 @@ from types import UnionType
 from pyspark.sql import SparkSession
 
 from tallyforge.plans.choices.scoring import run_choice_evaluation
+from tallyforge.plans.choices.training import run_choice_training
 from tallyforge.plans.demand.direction import run_direction_model
 from tallyforge.plans.demand.forecast import run_demand_forecast
 from tallyforge.plans.films.catalogue import run_catalogue_import
 from tallyforge.plans.films.features import run_film_features
 from tallyforge.plans.films.pages import run_page_extraction, run_raw_film_export, run_review_extraction
+from tallyforge.plans.forum.quality import run_search_quality
 from tallyforge.plans.forum.search import run_search, run_search_indexing
 from tallyforge.plans.frames.annotations import run_annotation_load
+from tallyforge.plans.frames.comparison import run_clustering_comparison
 from tallyforge.plans.frames.segmentation import run_segmentation
 from tallyforge.plans.matches.outcomes import run_outcome_model
 from tallyforge.plans.patients.studies import run_treatment_study
@@ -28,8 +31,9 @@ from tallyforge.plans.payments.end_to_end import run_end_to_end
 from tallyforge.plans.pictures.classifier import run_picture_classifier
 from tallyforge.plans.polls.jobs import run_poll_reports
 from tallyforge.plans.ratings.models import run_model_comparison, run_recommender
+from tallyforge.plans.ratings.tuning import run_booster_search
 from tallyforge.plans.reviews.growing import run_active_learning, run_pseudo_labelling
-from tallyforge.plans.reviews.supervised import run_score_models
+from tallyforge.plans.reviews.supervised import run_embedding_comparison, run_score_models
 from tallyforge.session import build_session, local_session
 from tallyforge.sources.tables import write_table
 from tallyforge.streaming.ingestion import run_ingestion
@@ -64,9 +68,11 @@ JOBS = {
     "import-catalogue": run_catalogue_import,
     "film-features": run_film_features,
     "review-models": run_score_models,
+    "compare-review-embeddings": run_embedding_comparison,
     "pseudo-label": run_pseudo_labelling,
     "active-learning": run_active_learning,
     "recommend": run_recommender,
+    "search-boosters": run_booster_search,
     "compare-rating-models": run_model_comparison,
     "treatment-study": run_treatment_study,
     "survival": run_survival_classifier,
@@ -77,10 +83,13 @@ JOBS = {
     "poll-reports": run_poll_reports,
     "index-forum": run_search_indexing,
     "search-forum": run_search,
+    "search-quality": run_search_quality,
+    "train-choices": run_choice_training,
     "evaluate-choices": run_choice_evaluation,
     "classify-pictures": run_picture_classifier,
     "load-annotations": run_annotation_load,
     "segment-frames": run_segmentation,
+    "compare-clusterings": run_clustering_comparison,
     "query": run_query,
 }
 

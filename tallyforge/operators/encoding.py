@@ -1,23 +1,22 @@
 """Filling, scaling and encoding columns for models.
 
-Whatever is fitted is learned from the rows given to the ``fit_`` function only, holds a bounded number of
-values per column, and can then be applied to any other rows.
+Whatever is fitted is learned from the rows given to the ``fit_`` function only, and can then be applied to any
+other rows.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.numbers import clamp, ratio_or_zero, varies
-from tallyforge.operators.ordering import top_k, with_running_totals
+from tallyforge.operators.ordering import with_running_totals
 from tallyforge.operators.quantiles import QUARTILES, column_medians, quantiles
 from tallyforge.operators.skew import lookup_join
 from tallyforge.workspace import materialize
 
-ONE_HOT_LEVELS = 100
-
 
 @dataclass(frozen=True)
 class Filler:
@@ -92,21 +91,33 @@ def clip_outliers(df: DataFrame, column: str, reach: float = 1.5) -> DataFrame:
     return df.withColumn(column, clamp(F.col(column), low, high))
 
 
+def _with_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    levels = F.array(*[F.concat(F.lit(f"{name}="), name) for name in columns]).cast("array<string>")
+    return df.withColumn("_levels", F.array_compact(levels))
+
+
 @dataclass(frozen=True)
 class OneHot:
-    """The (column, value) pairs that have a flag. Null and unlisted values set none."""
+    """A flag, named ``COLUMN=VALUE``, for every value that was seen. Null and unseen values set none."""
 
-    levels: Sequence[tuple[str, str]]
+    columns: Sequence[str]
+    counter: CountVectorizerModel
 
-    def flags(self) -> dict[str, Column]:
-        return {f"{name}={value}": F.col(name).eqNullSafe(value).cast("double") for name, value in self.levels}
+    @property
+    def names(self) -> list[str]:
+        return self.counter.vocabulary
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Add the sparse vector ``flags``."""
+        return self.counter.transform(_with_levels(df, self.columns)).drop("_levels")
 
 
-def fit_one_hot(df: DataFrame, columns: Sequence[str], max_levels: int = ONE_HOT_LEVELS) -> OneHot:
-    """Dense flags for the ``max_levels`` commonest values of each column; :func:`sparse_flags` has no such limit."""
-    counts = df.unpivot([], list(columns), "name", "value").dropna().groupBy("name", "value").count()
-    commonest = top_k(counts, [F.desc("count"), "value"], max_levels, by=["name"])
-    return OneHot(sorted((row.name, row.value) for row in commonest.collect()))
+def fit_one_hot(df: DataFrame, columns: Sequence[str]) -> OneHot:
+    """Flags as the input of an MLlib model, which lists its features; :func:`sparse_flags` keeps them distributed."""
+    counter = CountVectorizer(inputCol="_levels", outputCol="flags", vocabSize=2**31 - 1).fit(_with_levels(df, columns))
+    if counter.vocabulary:
+        counter = CountVectorizerModel.from_vocabulary(sorted(counter.vocabulary), "_levels", "flags")
+    return OneHot(columns, counter)
 
 
 def sparse_flags(df: DataFrame, key: str, items: Mapping[str, Column], fitted_on: Column) -> DataFrame:

@@ -5,19 +5,23 @@ from dataclasses import dataclass
 from statistics import median
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.draws import SEED
 from tallyforge.operators.balancing import synthetic_minority
 from tallyforge.operators.encoding import Filler, OneHot, Scaler, fit_median_filler, fit_one_hot, fit_standard_scaler
-from tallyforge.operators.training import as_features, class_probabilities, training_set, with_class_count
+from tallyforge.operators.skew import lookup_join
+from tallyforge.operators.training import class_probabilities, training_set, until_no_gain, with_class_count
+
+MOST_TREES, TREE_DEPTH = 1_000, 6
 
 
 @dataclass(frozen=True)
 class Design:
-    """Turns a raw row into ``values``: filled and standardised numbers, then category flags."""
+    """Turns a raw row into ``features``: filled and standardised numbers, then a flag for every category level."""
 
     filler: Filler
     scaler: Scaler
@@ -25,11 +29,15 @@ class Design:
 
     @property
     def names(self) -> list[str]:
-        return [*self.scaler.scales, *self.one_hot.flags()]
+        return [*self.scaler.scales, *self.one_hot.names]
+
+    def with_numbers(self, df: DataFrame) -> DataFrame:
+        return self.filler.apply(df).withColumn("values", self.scaler.vector())
 
-    def apply(self, df: DataFrame) -> DataFrame:
-        values = F.array(*map(self.scaler.scaled, self.scaler.scales), *self.one_hot.flags().values())
-        return self.filler.apply(df).withColumn("values", values)
+    def with_features(self, numbered: DataFrame) -> DataFrame:
+        parts = self.one_hot.apply(numbered).withColumn("numbers", array_to_vector(F.col("values")))
+        sized = parts.withMetadata("numbers", {"ml_attr": {"num_attrs": len(self.scaler.scales)}})
+        return VectorAssembler(inputCols=["numbers", "flags"], outputCol="features").transform(sized)
 
 
 def fit_design(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Design:
@@ -40,11 +48,13 @@ def fit_design(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
 def important_features(train: DataFrame, seed: int = SEED) -> list[int]:
     """Indices of the ``features`` whose importance in a forest is at least the median importance."""
     importances = RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed).fit(train).featureImportances.toArray()
-    return [at for at, importance in enumerate(importances) if importance >= median(importances)]
+    middle = median(importances)
+    return [at for at, importance in enumerate(importances) if importance >= middle]
 
 
-def _chosen(indices: Sequence[int]) -> Column:
-    return as_features([F.col("values")[at] for at in indices])
+def _chosen(df: DataFrame, indices: Sequence[int]) -> DataFrame:
+    sliced = VectorSlicer(inputCol="features", outputCol="chosen", indices=indices).transform(df)
+    return sliced.drop("features").withColumnRenamed("chosen", "features")
 
 
 @dataclass(frozen=True)
@@ -57,19 +67,30 @@ class ImbalancedClassifier:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of label 1. Missing numbers come back filled."""
-        scored = self.trees.transform(self.design.apply(df).withColumn("features", _chosen(self.kept)))
+        scored = self.trees.transform(_chosen(self.design.with_features(self.design.with_numbers(df)), self.kept))
         return scored.select(*df.columns, class_probabilities()[1].alias("probability"))
 
 
+def _balanced(real: DataFrame, seed: int) -> DataFrame:
+    """Add synthetic rows, which interpolate the numbers and take the categories of the nearer of their two ends."""
+    synthetic = synthetic_minority(real.withColumn("vector", F.col("values")), seed=seed)
+    nearer = F.when(F.col("gap") < 0.5, F.col("source_id")).otherwise(F.col("neighbour_id")).alias("id")
+    complete = lookup_join(synthetic.select("synthetic_id", "values", nearer), real.drop("values"), ["id"], "inner")
+    return real.unionByName(complete, allowMissingColumns=True)
+
+
 def fit_imbalanced_classifier(
-    train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], trees: int = 25, seed: int = SEED
+    train: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    most_trees: int = MOST_TREES,
+    depth: int = TREE_DEPTH,
+    seed: int = SEED,
 ) -> ImbalancedClassifier:
     """Fill, scale, encode, balance, choose features and boost, all from ``train`` (``id``, 0/1 ``label``) alone."""
-    design = fit_design(train, numeric, categorical)
-    real = design.apply(train).select("id", "label", "values")
-    synthetic = synthetic_minority(real.withColumn("vector", F.col("values")), seed=seed)
-    balanced = real.unionByName(synthetic.select("synthetic_id", "label", "values"), allowMissingColumns=True)
-    balanced = with_class_count(training_set(balanced, ["id", "synthetic_id"]), 2)
-    kept = important_features(balanced.withColumn("features", array_to_vector(F.col("values"))), seed)
-    booster = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.2, minInstancesPerNode=10, seed=seed)
-    return ImbalancedClassifier(design, kept, booster.fit(balanced.withColumn("features", _chosen(kept))))
+    design, key = fit_design(train, numeric, categorical), ["id", "synthetic_id"]
+    balanced = _balanced(design.with_numbers(train).select("id", "label", "values", *categorical), seed)
+    examples = with_class_count(training_set(design.with_features(balanced).select(*key, "label", "features"), key), 2)
+    kept = important_features(examples, seed)
+    booster = GBTClassifier(maxIter=most_trees, maxDepth=depth, minInstancesPerNode=10, seed=seed)
+    return ImbalancedClassifier(design, kept, until_no_gain(booster, key)(_chosen(examples, kept)))

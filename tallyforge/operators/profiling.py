@@ -54,10 +54,9 @@ def usable_columns(df: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
     return df.select(*[usable(name) for name in df.columns if found[name].role in ("numeric", "categorical")])
 
 
-def missing_values(df: DataFrame) -> DataFrame:
-    """The number of nulls in each column."""
-    counts = df.agg(*[F.count_if(df[name].isNull()).alias(name) for name in df.columns])
-    return counts.unpivot([], df.columns, "column_name", "null_count")
+def null_counts(df: DataFrame) -> list[Column]:
+    """Aggregates that count the nulls in each column."""
+    return [F.count_if(df[name].isNull()).alias(name) for name in df.columns]
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **measures: Column) -> DataFrame:

@@ -19,10 +19,11 @@ MEDIAN = {"median": 0.5}
 
 
 def ranked_values(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's distinct non-null values, with their own, running and total ``frequency``."""
+    """Each group's distinct non-null values, with their own, running and total ``frequency`` and ``mass`` (sum)."""
     present = df.where(F.col(value).isNotNull())
     counts = present.groupBy(*by, F.col(value).cast("double").alias("value")).agg(F.count("*").alias("frequency"))
-    return with_running_totals(materialize(counts), by, ["value"], ["frequency"])
+    weighed = materialize(counts).withColumn("mass", F.col("value") * F.col("frequency"))
+    return with_running_totals(weighed, by, ["value"], ["frequency", "mass"])
 
 
 def quantile_of_ranked(probability: Column | float) -> Column:

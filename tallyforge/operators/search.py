@@ -1,6 +1,6 @@
 """Keyword search by BM25 (Robertson and Zaragoza, 2009) over a stored word index, and reranking of its hits.
 
-Searches are a small table of ``query_id`` and ``search``. A tokenizer turns a text column into an array of words.
+Searches are a table of ``query_id`` and ``search``. A tokenizer turns a text column into an array of words.
 """
 
 from collections.abc import Callable, Mapping
@@ -8,13 +8,16 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyforge.functions.arrays import array_sum
+from tallyforge.functions.arrays import array_sum, or_no_items
 from tallyforge.functions.numbers import ratio_or_zero
 from tallyforge.operators.ordering import top_k
+from tallyforge.operators.skew import tiled_join
 from tallyforge.sources.tables import read_table, small_table, write_table
-from tallyforge.workspace import spread
+from tallyforge.workspace import materialize, spread
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+# Up to this many search words are pushed down to the scan of the postings.
+FEW_WORDS = 10_000
 POSTINGS_SCHEMA = "word STRING, id BIGINT, length INT, count BIGINT"
 TOTALS_SCHEMA = "documents BIGINT, words BIGINT"
 
@@ -23,7 +26,7 @@ PairScorer = Callable[[Column, Column], Column]
 
 
 def search_table(spark: SparkSession, searches: Mapping[int, str]) -> DataFrame:
-    return small_table(spark, searches.items(), "query_id INT, search STRING")
+    return small_table(spark, searches.items(), "query_id INT, search STRING").coalesce(1)
 
 
 def write_word_index(documents: DataFrame, tokenize: Tokenizer, location: str) -> int:
@@ -42,23 +45,24 @@ def write_word_index(documents: DataFrame, tokenize: Tokenizer, location: str) -
     return written
 
 
-def keyword_search(
-    spark: SparkSession, index: str, searches: Mapping[int, str], tokenize: Tokenizer, k: int = 5
-) -> DataFrame:
-    """Each search's ``k`` best documents as ``query_id, rank, id, score``; ties go to the smaller id."""
+def keyword_search(index: str, searches: DataFrame, tokenize: Tokenizer, k: int = 5) -> DataFrame:
+    """Each search's ``k`` best documents as ``query_id, rank, id, score``; ties to nine decimals go to the smaller id."""
+    spark = searches.sparkSession
     documents, words = read_table(spark, f"{index}/totals", TOTALS_SCHEMA).first()
-    each_word = F.explode(F.array_distinct(tokenize(F.col("search")))).alias("word")
-    asked = search_table(spark, searches).select("query_id", each_word)
-    wanted = F.col("word").isin([row.word for row in asked.collect()])
-    postings = read_table(spark, f"{index}/postings", POSTINGS_SCHEMA).where(wanted)
+    asked = searches.select("query_id", F.explode(F.array_distinct(tokenize(F.col("search")))).alias("word"))
+    postings = read_table(spark, f"{index}/postings", POSTINGS_SCHEMA)
+    few = [row.word for row in asked.limit(FEW_WORDS + 1).collect()]
+    are_few = len(few) <= FEW_WORDS
+    postings = postings.where(F.col("word").isin(few)) if are_few else postings
     holders = F.count("*")
     rarity = postings.groupBy("word").agg(F.log1p((documents - holders + 0.5) / (holders + 0.5)).alias("rarity"))
+    weighted = F.broadcast(asked.join(rarity, "word")) if are_few else materialize(asked.join(rarity, "word"))
+    matches = postings.join(weighted, "word") if are_few else tiled_join(postings, weighted, ["word"])
     length_factor = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") * documents / words
     weight = F.col("rarity") * (SATURATION + 1) * F.col("count") / (F.col("count") + SATURATION * length_factor)
     # Summing a document's few weights in sorted order gives equal documents exactly equal scores.
-    score = array_sum(F.sort_array(F.collect_list(weight))).alias("score")
-    matches = postings.join(F.broadcast(asked.join(rarity, "word")), "word").groupBy("query_id", "id").agg(score)
-    return top_k(matches, [F.desc("score"), "id"], k, by=["query_id"]).select("query_id", "rank", "id", "score")
+    scored = matches.groupBy("query_id", "id").agg(array_sum(F.sort_array(F.collect_list(weight))).alias("score"))
+    return top_k(scored, [F.round("score", 9).desc(), "id"], k, by=["query_id"]).select("query_id", "rank", "id", "score")
 
 
 def _squared_counts(words: Column) -> Column:
@@ -90,3 +94,32 @@ def rerank(hits: DataFrame, documents: DataFrame, searches: Mapping[int, str], s
     )
     order = Window.partitionBy("query_id").orderBy(F.round("rerank_score", 9).desc(), "keyword_rank")
     return scored.select("query_id", F.row_number().over(order).alias("rank"), "id", "keyword_rank", "rerank_score")
+
+
+def ranking_quality(searches: DataFrame, hits: DataFrame, relevant: DataFrame, k: int = 5) -> DataFrame:
+    """Per search: its ``hits`` in order, ``relevant_count``, and precision, recall, NDCG and reciprocal rank at ``k``.
+
+    ``hits`` has ``query_id, rank, id`` and ``relevant`` has ``query_id, id`` and a positive ``grade``. All four
+    measures are 0 without a relevant hit.
+    """
+    gain = F.sum(F.col("grade") / F.log2(F.col("rank") + 1))
+    found = hits.join(relevant, ["query_id", "id"], "left").groupBy("query_id").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "id")))["id"].alias("hits"),
+        F.count("grade").alias("relevant_hits"),
+        gain.alias("gain"),
+        F.min(F.when(F.col("grade").isNotNull(), F.col("rank"))).alias("first_rank"),
+    )
+    totals = relevant.groupBy("query_id").agg(F.count("*").alias("relevant_count"))
+    ideal = top_k(relevant, [F.desc("grade"), "id"], k, ["query_id"]).groupBy("query_id").agg(gain.alias("ideal_gain"))
+    measures = {
+        "precision": F.col("relevant_hits") / k,
+        "recall": F.col("relevant_hits") / F.col("relevant_count"),
+        "ndcg": F.col("gain") / F.col("ideal_gain"),
+        "reciprocal_rank": 1 / F.col("first_rank"),
+    }
+    return searches.join(found, "query_id", "left").join(totals.join(ideal, "query_id"), "query_id", "left").select(
+        *searches.columns,
+        F.coalesce("relevant_count", F.lit(0)).alias("relevant_count"),
+        or_no_items("hits").alias("hits"),
+        *[F.coalesce(measure, F.lit(0.0)).alias(name) for name, measure in measures.items()],
+    )

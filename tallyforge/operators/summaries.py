@@ -35,9 +35,17 @@ def moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
 def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Moments and exact quartiles of each ``measure`` per group; rows without a group are left out."""
     key = ["measure", *by]
-    values = melt(df, columns, by)
-    described = moments(values, key).join(quantiles(values, "value", QUARTILES, key), key)
-    return described.select(*key, "n", "mean", "std", "minimum", *QUARTILES, "maximum")
+    value, frequency, n = F.col("value"), F.col("frequency"), F.sum("frequency")
+    ranked = ranked_values(melt(df, columns, by), "value", key)
+    squares = F.sum(frequency * F.pow(value - F.col("total_mass") / F.col("total_frequency"), 2))
+    return ranked.dropna(subset=list(key)).groupBy(*key).agg(
+        n.alias("n"),
+        (F.sum("mass") / n).alias("mean"),
+        (F.sqrt(F.try_divide(squares, n - 1)) * varies("value").cast("int")).alias("std"),
+        F.min(value).alias("minimum"),
+        *quantiles_of_ranked(QUARTILES),
+        F.max(value).alias("maximum"),
+    )
 
 
 def approximate_summary(df: DataFrame, value: str, distinct: str, by: Sequence[str] = ()) -> DataFrame:

@@ -10,11 +10,13 @@ from itertools import batched, product
 from statistics import fmean, pstdev
 
 from pyspark.ml import Transformer
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyforge.functions.draws import uniform
 from tallyforge.operators.evaluation import regression_report
 from tallyforge.operators.reshape import union_all
 from tallyforge.operators.sampling import FOLDS
@@ -22,6 +24,8 @@ from tallyforge.sources.tables import small_table
 from tallyforge.workspace import concurrently, materialize
 
 GRID_RESULTS = "fold_rmse ARRAY<DOUBLE>, mean_rmse DOUBLE, std_rmse DOUBLE, mean_mse DOUBLE, is_best BOOLEAN"
+WATCHED_SHARE = 0.1
+LEAST_GAIN = 1e-4
 
 Learner = Callable[[DataFrame], Transformer]
 
@@ -58,6 +62,16 @@ def ridge(penalty: float) -> Learner:
     return fit
 
 
+def until_no_gain(booster: GBTClassifier | GBTRegressor, key: Sequence[str]) -> Learner:
+    """Boost up to the booster's limit, but stop once a tree no longer helps on a tenth of the rows that is set aside."""
+
+    def fit(train: DataFrame) -> Transformer:
+        watched = train.withColumn("watched", uniform(*key, seed="watched") < WATCHED_SHARE)
+        return booster.copy().setParams(validationIndicatorCol="watched", validationTol=LEAST_GAIN).fit(watched)
+
+    return fit
+
+
 def fold_parts(df: DataFrame, fold: int) -> tuple[DataFrame, DataFrame]:
     """The rows outside and the rows inside one ``fold``."""
     return df.where(F.col("fold") != fold), df.where(F.col("fold") == fold)

@@ -37,7 +37,8 @@ def answer_questions(questions: DataFrame, load_model: ModelLoader = load_overla
     )
 
 
-def _quality() -> list[Column]:
+def answer_quality() -> list[Column]:
+    """Aggregates over rows of ``predicted``, ``actual`` and the ``log_probability`` of the right ending."""
     return [
         F.avg((F.col("predicted") == F.col("actual")).cast("int")).alias("accuracy"),
         F.exp(-F.avg("log_probability")).alias("perplexity"),
@@ -46,7 +47,7 @@ def _quality() -> list[Column]:
 
 def evaluate_answers(answered: DataFrame) -> DataFrame:
     """Each answer with its split's accuracy and perplexity; a split's first five mistakes show their context."""
-    splits = answered.groupBy("split").agg(*_quality())
+    splits = answered.groupBy("split").agg(*answer_quality())
     ranks = F.map_from_entries(F.collect_list(F.struct("question_id", "error_rank"))).alias("error_ranks")
     mistakes = first_mistakes(answered, "question_id", by=["split"]).groupBy("split").agg(ranks)
     error_rank = F.col("error_ranks")[F.col("question_id")]
@@ -72,7 +73,7 @@ def compare_prompts(questions: DataFrame, load_model: ModelLoader = load_overlap
     }
     validation = questions.where("split = 'validation'")
     runs = {name: answer_questions(validation.withColumn("sent1", text), load_model) for name, text in contexts.items()}
-    report = stack_tagged(runs, "prompt").groupBy("prompt").agg(F.count("*").alias("n"), *_quality())
+    report = stack_tagged(runs, "prompt").groupBy("prompt").agg(F.count("*").alias("n"), *answer_quality())
     return with_gain(report, "accuracy", F.col("prompt") == "plain", higher_is_better=True)
 
 

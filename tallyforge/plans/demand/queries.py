@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyforge.operators import summaries
 from tallyforge.operators.clustering import nested_clusters
 from tallyforge.operators.encoding import fit_median_filler, fit_standard_scaler
-from tallyforge.operators.inference import select_by_p_value
+from tallyforge.operators.inference import select_by_p_value, select_with_categories
 from tallyforge.operators.silhouette import cluster_silhouettes
 from tallyforge.plans.demand import features, history
 from tallyforge.plans.demand.direction import run_direction_model
@@ -15,6 +15,8 @@ from tallyforge.plans.demand.forecast import tune_forest
 from tallyforge.sources.tables import load_table, read_table, table_path
 from tallyforge.workspace import scratch_folder
 
+CATEGORIES = ("season_id", "month", "weekday", "weather_condition")
+
 
 def _demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "daily_demand")
@@ -65,6 +67,12 @@ def demand_pvalue_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_by_p_value(fit_median_filler(counted, columns, otherwise=0.0).apply(counted), columns, TARGET)
 
 
+def demand_category_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares p-values with season, month, weekday and weather as groups of dummies, and the features to keep."""
+    counted = _demand(spark, data_dir).where(features.has_count())
+    return select_with_categories(counted, [*RECORDED, *WEATHER], CATEGORIES, TARGET)
+
+
 def demand_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold errors of several settings of the demand forest, with the best one marked."""
     return tune_forest(_demand(spark, data_dir))

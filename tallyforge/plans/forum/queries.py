@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.operators.search import keyword_search, rerank, write_word_index
+from tallyforge.operators.search import keyword_search, rerank, search_table, write_word_index
 from tallyforge.plans.forum import threads, wording
+from tallyforge.plans.forum.quality import run_search_quality
 from tallyforge.plans.forum.search import STANDARD_SEARCHES, as_documents, search_words, word_cosine
-from tallyforge.sources.tables import load_table
+from tallyforge.sources.tables import load_table, read_table, table_path
 from tallyforge.workspace import scratch_folder
 
 
@@ -16,7 +17,7 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _keyword_hits(documents: DataFrame) -> DataFrame:
     index = scratch_folder(documents.sparkSession, "word_index")
     write_word_index(documents, search_words, index)
-    return keyword_search(documents.sparkSession, index, STANDARD_SEARCHES, search_words)
+    return keyword_search(index, search_table(documents.sparkSession, STANDARD_SEARCHES), search_words)
 
 
 def forum_text_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,3 +54,10 @@ def forum_search_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword hits of each standard search, reordered by how alike their word counts are."""
     documents = as_documents(_questions(spark, data_dir))
     return rerank(_keyword_hits(documents), documents, STANDARD_SEARCHES, word_cosine).withColumnRenamed("id", "qid")
+
+
+def forum_search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each judged search, the hits by keyword and by embedding and how well they match the judgements."""
+    output = scratch_folder(spark, "search_quality")
+    run_search_quality(spark, table_path(data_dir, "forum_questions"), table_path(data_dir, "forum_relevance"), output)
+    return read_table(spark, f"{output}/searches")

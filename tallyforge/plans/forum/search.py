@@ -1,6 +1,5 @@
 """Finding questions by keyword and by embedding."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,14 +41,10 @@ def write_vector_table(questions: DataFrame, location: str, load_encoder: ModelL
 
 
 def semantic_search(
-    spark: SparkSession,
-    vector_table: str,
-    searches: Mapping[int, str],
-    k: int = 5,
-    load_encoder: ModelLoader = DEFAULT_ENCODER,
+    vector_table: str, searches: DataFrame, k: int = 5, load_encoder: ModelLoader = DEFAULT_ENCODER
 ) -> DataFrame:
     """The stored questions nearest to each search. The encoder must be the one that filled the table."""
-    embedded = score_batches(search_table(spark, searches).coalesce(1), load_encoder, {"vector": ["search"]}, "FLOAT")
+    spark, embedded = searches.sparkSession, score_batches(searches, load_encoder, {"vector": ["search"]}, "FLOAT")
     queries = materialize(embedded.withColumn("id", F.col("query_id").cast("bigint")))
     stored = read_table(spark, vector_table, VECTOR_TABLE_SCHEMA).selectExpr("qid AS id", "embedding AS vector")
     hits = search_vectors(queries, stored, k, carry=["vector"]).withColumnRenamed("vector", "embedding")
@@ -73,11 +68,12 @@ def run_search(
 ) -> dict[str, list[int]]:
     """Answer one search from the stored indexes: the ids of its best questions by each method, best first."""
     searches, vectors = {1: text}, f"{indexes}/vectors"
-    keyword = materialize(keyword_search(spark, f"{indexes}/word_index", searches, search_words, k))
+    asked = search_table(spark, searches)
+    keyword = materialize(keyword_search(f"{indexes}/word_index", asked, search_words, k))
     documents = as_documents(read_table(spark, vectors, VECTOR_TABLE_SCHEMA))
     methods = {
         "keyword": keyword,
         "reranked": rerank(keyword, documents, searches, word_cosine),
-        "semantic": semantic_search(spark, vectors, searches, k, load_encoder).withColumnRenamed("qid", "id"),
+        "semantic": semantic_search(vectors, asked, k, load_encoder).withColumnRenamed("qid", "id"),
     }
     return {name: [hit.id for hit in hits.orderBy("rank").select("id").collect()] for name, hits in methods.items()}

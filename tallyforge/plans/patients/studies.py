@@ -7,13 +7,13 @@ from tallyforge.functions.text import comma_items
 from tallyforge.functions.times import parse_date
 from tallyforge.operators.inference import proportion_intervals, t_test
 from tallyforge.operators.ordering import with_position
-from tallyforge.operators.profiling import indicator_contrast, missing_values
+from tallyforge.operators.profiling import indicator_contrast, null_counts
 from tallyforge.operators.reshape import pivot_table
 from tallyforge.operators.series import trailing_mean
 from tallyforge.operators.summaries import describe
 from tallyforge.plans.patients.features import MEASUREMENTS, STAGES, has_outcome
 from tallyforge.sources import schemas
-from tallyforge.sources.tables import read_csv, write_tables
+from tallyforge.sources.tables import read_csv, small_table, write_tables
 from tallyforge.workspace import materialize
 
 YES, NO = "Yes", "No"
@@ -33,18 +33,23 @@ def compare_arms(patients: DataFrame) -> DataFrame:
         *MEASUREMENTS,
         (F.col("recurrence_status") == YES).cast("int").alias("recurrence_status"),
     )
-    arms = materialize(describe(cohort, [*MEASUREMENTS, "recurrence_status"], ["arm"]))
+    # Eight rows at most: four measures in two arms.
+    summaries = describe(cohort, [*MEASUREMENTS, "recurrence_status"], ["arm"])
+    arms = patients.sparkSession.createDataFrame(summaries.toArrow()).coalesce(1)
     return arms.join(t_test(arms, "arm", YES, NO, ["measure"]), "measure")
 
 
-def run_treatment_study(spark: SparkSession, patients: str, output: str) -> dict[str, int]:
-    """Compare the treatment arms of a registry CSV, and report its missing values and dropped rows."""
-    registry = read_csv(spark, patients, schemas.PATIENTS, multi_line=True)
-    attrition = registry.agg(F.count("*").alias("rows_read"), F.count_if(~_is_evaluable()).alias("rows_dropped"))
+def run_treatment_study(spark: SparkSession, patients: str, output: str, multi_line: bool = False) -> dict[str, int]:
+    """Compare the treatment arms of a registry CSV, and report its missing values and dropped rows.
+
+    Ask for ``multi_line`` only if cells hold line breaks: such a file is read by one task.
+    """
+    registry = read_csv(spark, patients, schemas.PATIENTS, multi_line)
+    read, dropped, *nulls = registry.agg(F.count("*"), F.count_if(~_is_evaluable()), *null_counts(registry)).first()
     reports = {
         "arm_comparison": compare_arms(registry),
-        "missing_values": missing_values(registry),
-        "attrition": attrition,
+        "missing_values": small_table(spark, zip(registry.columns, nulls), "column_name STRING, null_count BIGINT"),
+        "attrition": small_table(spark, [(read, dropped)], "rows_read BIGINT, rows_dropped BIGINT"),
     }
     return write_tables(reports, output)
 

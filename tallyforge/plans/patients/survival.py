@@ -1,15 +1,17 @@
 """Predicting survival, and measuring the prediction by hold-out and by cross-validation."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators.evaluation import classification_report, curve_areas, threshold_sweep
-from tallyforge.operators.imbalanced import ImbalancedClassifier, fit_imbalanced_classifier
+from tallyforge.operators.imbalanced import MOST_TREES, TREE_DEPTH, ImbalancedClassifier, fit_imbalanced_classifier
 from tallyforge.operators.sampling import stratified_split
-from tallyforge.operators.training import out_of_fold
+from tallyforge.operators.training import Learner, out_of_fold
 from tallyforge.plans.patients.features import CATEGORIES, clinical_features, has_outcome
 from tallyforge.sources import schemas
-from tallyforge.sources.tables import read_csv, read_table, write_csv, write_tables
+from tallyforge.sources.tables import read_csv, read_table, write_csv, write_tables, written
 from tallyforge.workspace import concurrently, materialize
 
 NUMBERS = ("age", "bmi", "stage_ordinal", "drug_count", "tumor_size")
@@ -30,11 +32,11 @@ def _call(threshold: float = THRESHOLD) -> Column:
     return (F.col("probability") > threshold).cast("int").alias("predicted")
 
 
-def fit_survival_model(train: DataFrame) -> ImbalancedClassifier:
-    return fit_imbalanced_classifier(train, NUMBERS, CATEGORIES)
+def fit_survival_model(train: DataFrame, most_trees: int = MOST_TREES, depth: int = TREE_DEPTH) -> ImbalancedClassifier:
+    return fit_imbalanced_classifier(train, NUMBERS, CATEGORIES, most_trees, depth)
 
 
-def predict_survival(patients: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def predict_survival(patients: DataFrame, threshold: float = THRESHOLD, fit: Learner = fit_survival_model) -> DataFrame:
     """Every patient's chance of survival.
 
     Labelled patients are scored by a model of the training split; the others by one refitted on all labels.
@@ -43,7 +45,7 @@ def predict_survival(patients: DataFrame, threshold: float = THRESHOLD) -> DataF
     labelled = _split_labelled(inputs)
     unlabelled = inputs.where(~has_outcome()).withColumn("split", F.lit("score"))
     train = labelled.where("split = 'train'")
-    trial, final = concurrently(patients.sparkSession, fit_survival_model, [train, labelled])
+    trial, final = concurrently(patients.sparkSession, fit, [train, labelled])
     scored = trial.transform(labelled.drop("fold")).unionByName(final.transform(unlabelled))
     return scored.select("id", "split", "probability", _call(threshold), "label")
 
@@ -67,14 +69,24 @@ def _quality_reports(held_out: DataFrame) -> dict[str, DataFrame]:
 
 
 def run_survival_classifier(
-    spark: SparkSession, patients: str, output: str, threshold: float = THRESHOLD
+    spark: SparkSession,
+    patients: str,
+    output: str,
+    threshold: float = THRESHOLD,
+    most_trees: int = MOST_TREES,
+    depth: int = TREE_DEPTH,
+    multi_line: bool = False,
 ) -> dict[str, int]:
-    """Train on a registry CSV, report validation metrics and predict the unlabelled patients."""
-    registry = read_csv(spark, patients, schemas.PATIENTS, multi_line=True)
-    predictions = materialize(predict_survival(registry, threshold))
+    """Train on a registry CSV, report validation metrics and predict the unlabelled patients.
+
+    Ask for ``multi_line`` only if cells hold line breaks: such a file is read by one task.
+    """
+    registry = read_csv(spark, patients, schemas.PATIENTS, multi_line)
+    fit = partial(fit_survival_model, most_trees=most_trees, depth=depth)
+    predictions = written(predict_survival(registry, threshold, fit), f"{output}/predictions")
     write_csv(predictions.where("split = 'score'").selectExpr("id", "predicted AS label"), f"{output}/scored_csv")
     reports = _quality_reports(predictions.where("split = 'validation'"))
-    return write_tables({"predictions": predictions} | reports, output)
+    return {"predictions": predictions.count()} | write_tables(reports, output)
 
 
 def run_survival_cross_validation(spark: SparkSession, patients: str, output: str) -> dict[str, int]:

@@ -7,7 +7,8 @@ from tallyforge.operators.neighbours import neighbour_regression
 from tallyforge.operators.profiling import duplicate_rows
 from tallyforge.operators.reshape import stack_tagged
 from tallyforge.plans.ratings import features
-from tallyforge.plans.ratings.models import run_model_comparison, tune_linear_models
+from tallyforge.plans.ratings.models import run_model_comparison
+from tallyforge.plans.ratings.tuning import run_booster_search, tune_models
 from tallyforge.sources.tables import load_table, read_table, table_path
 from tallyforge.workspace import scratch_folder
 
@@ -48,5 +49,12 @@ def rating_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold errors of ridge and elastic-net rating models under several penalties, with the best marked."""
-    return tune_linear_models(*_tables(spark, data_dir))
+    """Five-fold errors of ridge, elastic-net and boosted rating models under several settings, with the best marked."""
+    return tune_models(*_tables(spark, data_dir))
+
+
+def rating_booster_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold errors of twelve settings of the boosted rating model, and the validation error of the best."""
+    output = scratch_folder(spark, "booster_search")
+    run_booster_search(spark, *[table_path(data_dir, name) for name in TABLES], output)
+    return read_table(spark, f"{output}/settings")

@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 from tallyforge.functions.arrays import entropy, least_confidence, margin
 from tallyforge.operators.evaluation import macro_scores
 from tallyforge.operators.multiclass import Classes, fit_classes
+from tallyforge.operators.python_steps import ModelLoader
 from tallyforge.operators.reshape import union_all
 from tallyforge.operators.training import class_probabilities
-from tallyforge.plans.reviews.texts import KEY, logistic_scorer, review_vectors, worded_reviews
+from tallyforge.plans.reviews.texts import (
+    KEY,
+    Embedding,
+    encoded_by,
+    hashed_words,
+    logistic_scorer,
+    review_vectors,
+    worded_reviews,
+)
 from tallyforge.sources import schemas
 from tallyforge.sources.tables import read_table, small_table, write_table, write_tables
 from tallyforge.workspace import materialize
@@ -44,12 +53,14 @@ class _Scorer:
         return sum(self.classes.sizes), *(quality or (None, None))
 
 
-def pseudo_label(reviews: DataFrame, threshold: float = 0.97, iterations: int = 5) -> tuple[DataFrame, DataFrame]:
+def pseudo_label(
+    reviews: DataFrame, threshold: float = 0.97, iterations: int = 5, embed: Embedding = hashed_words
+) -> tuple[DataFrame, DataFrame]:
     """Repeatedly adopt the unscored reviews that the model is sure about; returns labels and the learning curve.
 
     An adopted review keeps the score and confidence of its adoption. All others get those of the last model.
     """
-    vectors = review_vectors(reviews, {"train": 0.8, "test": 0.2})
+    vectors = review_vectors(reviews, {"train": 0.8, "test": 0.2}, embed)
     train, test, pool = (vectors.where(F.col("split") == split) for split in ("train", "test", "pool"))
     adoptions, curve = [], []
     for iteration in range(1, iterations + 1):
@@ -68,13 +79,15 @@ def pseudo_label(reviews: DataFrame, threshold: float = 0.97, iterations: int =
     return labels, small_table(reviews.sparkSession, curve, CURVE_SCHEMA)
 
 
-def active_learning(reviews: DataFrame, pick_by: str = "entropy", iterations: int = 5) -> DataFrame:
+def active_learning(
+    reviews: DataFrame, pick_by: str = "entropy", iterations: int = 5, embed: Embedding = hashed_words
+) -> DataFrame:
     """Repeatedly reveal the score of the pool review that the model doubts most; one row per pick.
 
     ``pick_by`` is ``entropy``, ``least_confidence`` or ``margin``. The pool holds no scores: each is looked up
     only after its review is picked.
     """
-    vectors = review_vectors(reviews.dropna(subset="actual"), {"train": 0.8, "pool": 0.1, "test": 0.1})
+    vectors = review_vectors(reviews.dropna(subset="actual"), {"train": 0.8, "pool": 0.1, "test": 0.1}, embed)
     split, (_, most_doubtful) = F.col("split"), DOUBT[pick_by]
     measures = {name: measure(F.col("probabilities")) for name, (measure, _) in DOUBT.items()}
     was_picked, rows = F.lit(False), []
@@ -93,13 +106,18 @@ def active_learning(reviews: DataFrame, pick_by: str = "entropy", iterations: in
     return small_table(reviews.sparkSession, rows, f"{CURVE_SCHEMA}, {PICK_SCHEMA}")
 
 
-def run_pseudo_labelling(spark: SparkSession, raw_films: str, output: str, threshold: float = 0.97) -> dict[str, int]:
+def run_pseudo_labelling(
+    spark: SparkSession, raw_films: str, output: str, threshold: float = 0.97, load_encoder: ModelLoader | None = None
+) -> dict[str, int]:
     """Give scores to unscored reviews by self-training, and report the learning curve."""
-    labels, curve = pseudo_label(worded_reviews(read_table(spark, raw_films, schemas.RAW_FILMS)), threshold)
+    reviews = worded_reviews(read_table(spark, raw_films, schemas.RAW_FILMS))
+    labels, curve = pseudo_label(reviews, threshold, embed=encoded_by(load_encoder))
     return write_tables({"labels": labels, "learning_curve": curve}, output)
 
 
-def run_active_learning(spark: SparkSession, raw_films: str, output: str, pick_by: str = "entropy") -> int:
+def run_active_learning(
+    spark: SparkSession, raw_films: str, output: str, pick_by: str = "entropy", load_encoder: ModelLoader | None = None
+) -> int:
     """Write the learning curve of asking for the most doubtful reviews' scores."""
     reviews = worded_reviews(read_table(spark, raw_films, schemas.RAW_FILMS))
-    return write_table(active_learning(reviews, pick_by), output)
+    return write_table(active_learning(reviews, pick_by, embed=encoded_by(load_encoder)), output)

@@ -1,10 +1,11 @@
 """Review models over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyforge.operators.text import mean_word_vectors
 from tallyforge.plans.reviews.growing import run_active_learning, run_pseudo_labelling
-from tallyforge.plans.reviews.supervised import run_score_models
+from tallyforge.plans.reviews.supervised import run_embedding_comparison, run_score_models
 from tallyforge.plans.reviews.texts import KEY, worded_reviews
 from tallyforge.sources.tables import load_table, read_table, table_path
 from tallyforge.workspace import scratch_folder
@@ -34,3 +35,12 @@ def review_active_learning(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "active_learning")
     run_active_learning(spark, table_path(data_dir, "raw_films"), output)
     return read_table(spark, output)
+
+
+def review_embedding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out predictions of the score models on an encoder and on word vectors, with their accuracy and error."""
+    output, by = scratch_folder(spark, "embedding_comparison"), ["embedding", "model", "split"]
+    run_embedding_comparison(spark, table_path(data_dir, "raw_films"), output)
+    predictions, miss = read_table(spark, f"{output}/predictions"), F.col("predicted") - F.col("actual")
+    quality = predictions.groupBy(*by).agg(F.avg((miss == 0).cast("int")).alias("accuracy"), F.avg(miss * miss).alias("mse"))
+    return predictions.join(F.broadcast(quality), by).select(*predictions.columns, "accuracy", "mse")

@@ -69,6 +69,8 @@ CHOICE_QUESTIONS = """
     sent2 STRING, gold_source STRING, ending0 STRING, ending1 STRING, ending2 STRING, ending3 STRING, label INT
 """
 
+FORUM_RELEVANCE = "judgement_id BIGINT, query_text STRING, qid BIGINT, grade INT"
+
 IMAGE_FILES = "file_id BIGINT, path STRING, content BINARY"
 
 EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT"
@@ -84,6 +86,7 @@ TABLES = {
     "daily_demand": DAILY_DEMAND,
     "football_matches": FOOTBALL_MATCHES,
     "forum_questions": FORUM_QUESTIONS,
+    "forum_relevance": FORUM_RELEVANCE,
     "choice_questions": CHOICE_QUESTIONS,
     "image_files": IMAGE_FILES,
     "embeddings": EMBEDDINGS,

@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from tallyforge.plans.choices import inputs, queries, scoring
+from tallyforge.plans.choices import inputs, queries, scoring, training
 from tallyforge.sources import schemas
-from tallyforge.sources.tables import read_table, write_table
+from tallyforge.sources.tables import read_table, table_path, write_table
 from tests.builders import store, table
-from tests.support import physical_plan, records, tuples
+from tests.support import data_dir, physical_plan, records, tuples
 
 QUESTIONS = [
     {"question_id": 1, "split": "train", "label": 2, "sent1": "A Dog ran", "sent2": "It", "ending2": "dog dog ran"},
@@ -67,3 +67,20 @@ def test_prompts_are_compared_with_the_plain_context(spark, tmp_path):
         ("instruction", 4, 0.5, 0.25, 100),
         ("plain", 4, 0.25, 0, 0),
     ]
+
+
+def test_training_beats_the_untrained_model_on_validation(spark, tmp_path):
+    training.run_choice_training(spark, table_path(data_dir("sf0.1"), "choice_questions"), str(tmp_path))
+    trained, untrained = records(read_table(spark, f"{tmp_path}/validation").orderBy("model"))
+    assert trained["accuracy"] >= 0.45 > untrained["accuracy"] and trained["perplexity"] < 4
+    assert untrained["perplexity"] == pytest.approx(4)
+    splits = dict(tuples(read_table(spark, f"{tmp_path}/answers").select("split", "accuracy").distinct()))
+    assert splits["validation"] == trained["accuracy"] and splits["test"] is None
+
+
+def test_equal_endings_get_equal_positive_chances_under_any_weights(questions):
+    features = training.candidate_features(questions)
+    assert training.fit_scorer(features.where("split = 'test'")) == []
+    rows = tuples(training.answer(features, [1e6, 0, 0, 0, 0]).select("question_id", "predicted", "probabilities"))
+    assert [predicted for _, predicted, _ in rows] == [2, 1, 0, 0] and rows[2][2] == [0.25] * 4
+    assert all(min(chances) > 0 and sum(chances) == pytest.approx(1) for *_, chances in rows)

@@ -5,9 +5,10 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from tallyforge.operators.inference import select_with_categories
 from tallyforge.plans.demand import direction, forecast, history, queries
 from tallyforge.sources import schemas
-from tallyforge.sources.tables import load_table, read_csv, read_table, write_csv
+from tallyforge.sources.tables import load_table, read_csv, read_table, small_table, write_csv
 from tests.builders import store, table
 from tests.support import records, tuples
 
@@ -81,3 +82,19 @@ def test_lagged_statistics_of_a_short_series(spark):
     rows = [{"id": at, "station_id": 1, "date_text": "2024-01-01", "total_users": 2 * at} for at in range(5)]
     lagged = history.lagged_demand(table(spark, schemas.DAILY_DEMAND, rows)).select("id", "mean_3", "std_3", "mean_7")
     assert tuples(lagged) == [(at, 2, 2, None) for at in range(4)] + [(4, 4, 2, None)]
+
+
+def test_categories_enter_the_regression_as_groups_of_dummies(spark):
+    draw = np.random.default_rng(1)
+    kinds, noise = draw.choice([1, 2, 10, None], 200), draw.normal(size=(2, 200))
+    label = 5.0 * (kinds == 10) + noise[0]
+    rows = zip(kinds, [7] * 200, range(200), kinds, noise[1], label)
+    days = small_table(spark, rows, "kind INT, single INT, many INT, twin INT, number DOUBLE, label DOUBLE")
+    tested = select_with_categories(days, days.columns[:-1], days.columns[:4], "label", alpha=1e-6)
+    found = {term: rest for term, *rest in tuples(tested)}
+    design = np.column_stack([*(kinds == level for level in (2, 10, None)), noise[1], np.ones(200)]).astype(float)
+    estimated = [found.pop(term) for term in ("kind=2", "kind=10", "kind=null", "number")]
+    assert [row[1] for row in estimated] == pytest.approx(np.linalg.lstsq(design, label)[0][:-1])
+    assert [row[-2:] for row in estimated] == [[False, True], [True, True], [False, True], [False, False]]
+    assert set(found) == {"single", "many", "twin=2", "twin=10", "twin=null"}
+    assert all(rest[1:] == [None, None, None, False, False] for rest in found.values())

@@ -5,12 +5,14 @@ import pytest
 
 from tallyforge.operators.text import mean_word_vectors
 from tallyforge.plans.reviews import growing, queries
+from tallyforge.plans.reviews.supervised import run_embedding_comparison
 from tallyforge.plans.reviews.texts import worded_reviews
-from tallyforge.sources.tables import load_table, small_table
+from tallyforge.sources.tables import load_table, read_table, small_table, table_path
 from tests.builders import store
 from tests.support import records, tuples
 
 WORDING = {2: ["dull", "weak", "slow"], 6: ["fine", "fair", "okay"], 9: ["superb", "moving", "bright"]}
+WORDED = "movie_id BIGINT, review_pos INT, actual DOUBLE, words ARRAY<STRING>"
 SCORES = [list(WORDING)[at % 3] for at in range(450)]
 
 
@@ -55,6 +57,33 @@ def test_all_score_models_do_well_on_the_same_held_out_reviews(spark, folder):
     assert set(found[~found.model.str.endswith("regressor")].predicted) == set(WORDING)
 
 
+def test_a_rare_word_affects_a_prediction(spark):
+    common = [f"word{number}" for number in range(400)]
+    rows = [(at, 0, 9.0 if at < 8 else 2.0, common + ["gem"] * (at < 8)) for at in range(100)]
+    reviews = small_table(spark, [*rows, (100, 0, None, common), (101, 0, None, [*common, "gem"])], WORDED)
+    labels, _ = growing.pseudo_label(reviews, iterations=1)
+    assert tuples(labels.where("role = 'pool'").select("movie_id", "assigned")) == [(100, 2), (101, 9)]
+
+
+def test_more_words_than_vectors_are_all_known(spark):
+    documents = small_table(spark, [(at, [f"word{at}", f"word{at}", "film"]) for at in range(50)], "id INT, words ARRAY<STRING>")
+    assert all(known == 3 and any(vector) for _, known, vector in tuples(mean_word_vectors(documents, ["id"], 4, vectors=10)))
+
+
+def test_embeddings_are_compared_on_the_same_reviews_with_a_supplied_encoder(spark, folder, tmp_path):
+    telling = [word for words in WORDING.values() for word in words]
+
+    def load_encoder():
+        return lambda texts: [[text.count(word) for word in telling] for text in texts]
+
+    run_embedding_comparison(spark, table_path(folder, "raw_films"), str(tmp_path), trees=5, load_encoder=load_encoder)
+    found = read_table(spark, f"{tmp_path}/predictions").toPandas()
+    runs = found.assign(miss=(found.actual - found.predicted).abs()).groupby(["embedding", "model"])
+    assert len(runs) == 14 and runs.movie_id.agg(frozenset).nunique() == 1
+    assert runs.miss.mean().groupby("embedding").min().max() < 0.6
+    assert read_table(spark, f"{tmp_path}/classifier_metrics").count() == 2 * 4 * 3
+
+
 def test_only_confident_pool_reviews_are_adopted(spark, folder):
     rows = records(queries.review_pseudo_labelling(spark, folder).orderBy("movie_id"))
     adopted = [row for row in rows if row["adopted_round"]]
