@@ -14,31 +14,50 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.draws import uniform
 from tallyforge.llm.batches import Columns, map_texts
-from tallyforge.llm.page_tokens import ARTICLE, END, FURNITURE, INLINE, MAIN, START, TEXT, Token, tokenize_page
+from tallyforge.llm.page_tokens import (
+    ARTICLE,
+    CORE,
+    END,
+    FRINGE,
+    FURNITURE,
+    INLINE,
+    OUTSIDE,
+    PROSE,
+    START,
+    TEXT,
+    Token,
+    tokenize_page,
+)
 
 TRAINING_PAGES = 5_000
 TAG_COST = 3.0
-# Where a token lies on a page that marks its content with an article or main element, and on one that does not.
-INSIDE, OUTSIDE, UNMARKED = "inside", "outside", "unmarked"
-# Elements of running text, which on an unmarked page are content more often than layout elements are.
-PROSE = INLINE - {"a"} | frozenset("blockquote br h1 h2 h3 h4 h5 h6 p pre".split())
 PRIOR_TOKENS = 20
+# The share of content assumed where the labelled pages show nothing: of words, links, the tags of running text,
+# and other tags.
+PRIORS = {
+    ARTICLE: (0.999, 0.999, 0.999, 0.999),
+    CORE: (0.9, 0.3, 0.9, 0.6),
+    FRINGE: (0.06, 0.02, 0.1, 0.1),
+    OUTSIDE: (0.001, 0.001, 0.001, 0.001),
+    FURNITURE: (0.001, 0.001, 0.001, 0.001),
+}
+# A page that marks its article also shows what its tokens would mean without the mark.
+IF_UNMARKED = {ARTICLE: CORE, OUTSIDE: FRINGE}
 
 Feature = tuple[str, str, str]
 
 
-def _prior(place: str, kind: str, name: str) -> float:
-    """The share of content assumed for tokens of a kind that the labelled pages do not show."""
-    if place != UNMARKED:
-        return 0.999 if place == INSIDE else 0.001
-    if kind == TEXT:
-        return 0.3 if name == "a" else 0.9
-    return 0.9 if name in PROSE else 0.3
+def _prior(zone: str, kind: str, name: str) -> float:
+    # A headline often stands just before the element that holds the paragraphs.
+    words, links, prose, layout = PRIORS[CORE if (zone, name) == (FRINGE, "h1") else zone]
+    if name == "a":
+        return links
+    return words if kind == TEXT else prose if name in PROSE or name in INLINE else layout
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """Per feature (place, kind, element), how many labelled tokens were content and how many there were."""
+    """Per feature (zone, kind, element), how many labelled tokens were content and how many there were."""
 
     counts: Mapping[Feature, tuple[int, int]]
 
@@ -60,13 +79,6 @@ def best_region(scores: Sequence[float]) -> slice:
     return region
 
 
-def _places(tokens: Sequence[Token]) -> list[str]:
-    worded = {token.zone for token in tokens if token.text.strip()}
-    marked = next((zone for zone in (ARTICLE, MAIN) if zone in worded), None)
-    elsewhere = OUTSIDE if marked else UNMARKED
-    return [{marked: INSIDE, FURNITURE: FURNITURE}.get(token.zone, elsewhere) for token in tokens]
-
-
 def _size(token: Token) -> int:
     return len(token.text.split()) if token.kind == TEXT else 1
 
@@ -80,19 +92,15 @@ def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[range, str]]:
             yield range(start + 1, end), " ".join(words)
 
 
-def _text(tokens: Sequence[Token]) -> str:
-    return "\n".join(text for _, text in _blocks(tokens))
-
-
 def main_text(html: str, weights: TokenWeights) -> str:
+    """The blocks that the best region touches."""
     tokens = tokenize_page(html)
-    scores = [_size(token) * weights.of((place, token.kind, token.name)) for token, place in zip(tokens, _places(tokens))]
-    return _text(tokens[best_region(scores)])
+    best = best_region([_size(token) * weights.of((token.zone, token.kind, token.name)) for token in tokens])
+    return "\n".join(text for block, text in _blocks(tokens) if block.start < best.stop and best.start < block.stop)
 
 
 def _marked_text(html: str) -> str:
-    tokens = tokenize_page(html)
-    return _text([token for token, place in zip(tokens, _places(tokens)) if place == INSIDE])
+    return "\n".join(text for _, text in _blocks([token for token in tokenize_page(html) if token.zone == ARTICLE]))
 
 
 def _content_flags(tokens: Sequence[Token], text: str) -> list[bool]:
@@ -114,16 +122,15 @@ def _count_features(piece: pa.RecordBatch) -> Columns:
     content, total = Counter(), Counter()
     for html, text in zip(piece["html"].to_pylist(), piece["text"].to_pylist()):
         tokens = tokenize_page(html)
-        for token, place, is_content in zip(tokens, _places(tokens), _content_flags(tokens, text)):
-            # A marked page also shows what its tokens would mean without the mark.
-            for seen_as in (place, UNMARKED) if place in (INSIDE, OUTSIDE) else (place,):
-                content[seen_as, token.kind, token.name] += _size(token) * is_content
-                total[seen_as, token.kind, token.name] += _size(token)
+        for token, is_content in zip(tokens, _content_flags(tokens, text)):
+            for zone in {token.zone, IF_UNMARKED.get(token.zone, token.zone)}:
+                content[zone, token.kind, token.name] += _size(token) * is_content
+                total[zone, token.kind, token.name] += _size(token)
     return {"feature": list(total), "content": [content[feature] for feature in total], "total": list(total.values())}
 
 
 def label_by_markup(pages: DataFrame, sample_pages: int = TRAINING_PAGES) -> DataFrame:
-    """``html, text`` from about ``sample_pages`` pages, for those whose authors marked the content themselves."""
+    """``html, text`` from about ``sample_pages`` pages, for those whose authors marked the article themselves."""
 
     def label(piece: pa.RecordBatch) -> Columns:
         return {"html": piece["html"], "text": [_marked_text(html) for html in piece["html"].to_pylist()]}

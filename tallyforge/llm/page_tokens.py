@@ -5,9 +5,11 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Zones: within an article element, within a main element, within menus and the like, and anywhere else.
-ARTICLE, MAIN, FURNITURE, PLAIN = "article", "main", "furniture", "plain"
-UNSEEN = "unseen"
+# Zones. Menus, adverts and the like are furniture. The rest of a page is its article and what is outside that, or,
+# where no article is marked, the core that holds most running text and the fringe around it.
+FURNITURE, ARTICLE, OUTSIDE, CORE, FRINGE = "furniture", "article", "outside", "core", "fringe"
+# While a page is being read, an element may also be within the main element, or not be shown at all.
+MAIN, UNSEEN = "main", "unseen"
 START, END, TEXT = "start", "end", "text"
 
 # Kinds of HTML elements.
@@ -16,7 +18,10 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
-NOT_SHOWN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+PROSE = frozenset("blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+NOT_SHOWN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 SURROUNDINGS = frozenset("aside dialog footer form menu nav".split())
 ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 # Roles, and words in class names and ids, by which sites commonly name what surrounds their content.
@@ -27,6 +32,9 @@ SURROUNDING_NAMES = frozenset(
 )
 # Class names that begin with these words describe an element without saying what it is.
 DESCRIPTIVE_NAMES = frozenset("category has no tag with without".split())
+# An article or main element is believed unless a single box elsewhere has this many times its words.
+LEAD = 10
+_HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -39,13 +47,24 @@ class Token(NamedTuple):
     text: str = ""
 
 
+class _Box(NamedTuple):
+    """One layout element. All that have the same tags and classes, from the root down, share a ``path``."""
+
+    number: int
+    path: int
+
+
 class _Element(NamedTuple):
     tag: str
     zone: str
     holder: str
+    box: _Box
+    article: _Box | None
 
 
 def _is_named_as_surroundings(attributes: dict[str, str | None]) -> bool:
+    if not attributes:
+        return False
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
     spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
     return any(DESCRIPTIVE_NAMES.isdisjoint(words) and not SURROUNDING_NAMES.isdisjoint(words) for words in spelled)
@@ -54,6 +73,8 @@ def _is_named_as_surroundings(attributes: dict[str, str | None]) -> bool:
 def _zone_of(tag: str, attributes: dict[str, str | None], around: str) -> str:
     if around == UNSEEN or tag in NOT_SHOWN or "hidden" in attributes:
         return UNSEEN
+    if _HIDING_STYLE.search(attributes.get("style") or ""):
+        return UNSEEN
     if around != ARTICLE and "main" in (tag, attributes.get("role")):
         return MAIN
     # Within an article, a header holds its title and a further article is a reader's comment.
@@ -67,26 +88,36 @@ def _zone_of(tag: str, attributes: dict[str, str | None], around: str) -> str:
 class _Tokenizer(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.tokens: list[Token] = []
-        self.open = [_Element("", PLAIN, "body")]
+        self.found: list[tuple[str, str, _Element, str]] = []
+        self.open = [_Element("", FRINGE, "body", _Box(0, 0), None)]
         self.open_tags: Counter[str] = Counter()
+        self.paths: dict[tuple[int, str, str | None], int] = {}
+        self.words: dict[str, Counter[_Box]] = {zone: Counter() for zone in (ARTICLE, MAIN, FRINGE)}
 
-    def _emit(self, kind: str, tag: str, zone: str, around: str) -> None:
-        if zone != UNSEEN:
-            self.tokens.append(Token(kind, tag, zone))
-        elif around != UNSEEN and tag not in INLINE and tag not in NOT_SHOWN:
-            self.tokens.append(Token(END, "p", around))
+    def _emit(self, kind: str, element: _Element) -> None:
+        if element.zone != UNSEEN:
+            self.found.append((kind, element.tag, element, ""))
+        elif self.open[-1].zone != UNSEEN and element.tag not in INLINE and element.tag not in NOT_SHOWN:
+            self.found.append((END, "p", self.open[-1], ""))
+
+    def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
+        around = self.open[-1]
+        zone, box = _zone_of(tag, attributes, around.zone), around.box
+        if tag not in INLINE and tag not in PROSE:
+            step = box.path, tag, attributes.get("class") or attributes.get("id")
+            box = _Box(len(self.found), self.paths.setdefault(step, len(self.paths) + 1))
+        holder = around.holder if tag in INLINE and tag != "a" else tag
+        return _Element(tag, zone, holder, box, (around.article or box) if zone == ARTICLE else None)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ENDED_BY_SIBLING and self.open[-1].tag == tag:
             self.handle_endtag(tag)
         elif tag not in INLINE and tag not in VOID and tag not in NOT_SHOWN and self.open[-1].holder == "p":
             self.handle_endtag("p")
-        around = self.open[-1]
-        zone = _zone_of(tag, dict(attrs), around.zone)
-        self._emit(END if tag in VOID else START, tag, zone, around.zone)
+        element = self._element(tag, dict(attrs))
+        self._emit(END if tag in VOID else START, element)
         if tag not in VOID:
-            self.open.append(_Element(tag, zone, around.holder if tag in INLINE and tag != "a" else tag))
+            self.open.append(element)
             self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -94,22 +125,39 @@ class _Tokenizer(HTMLParser):
         while depth and self.open_tags[tag] == depth:
             closed = self.open.pop()
             self.open_tags[closed.tag] -= 1
-            self._emit(END, closed.tag, closed.zone, self.open[-1].zone)
+            self._emit(END, closed)
 
     def handle_data(self, data: str) -> None:
         around = self.open[-1]
         if around.zone != UNSEEN:
-            self.tokens.append(Token(TEXT, around.holder, around.zone, data))
+            self.found.append((TEXT, around.holder, around, data))
+        if around.zone in self.words and around.holder != "a":
+            self.words[around.zone][around.article or around.box] += len(data.split())
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may fail."""
         return self.parse_bogus_comment(start, report)
 
+    def tokens(self) -> list[Token]:
+        """The fullest article, or else the fullest box, is the centre of the page, together with those built like it."""
+        most = {zone: max(counts.values(), default=0) for zone, counts in self.words.items()}
+        leading = next(zone for zone in most if most[zone] * LEAD >= max(most.values()))
+        central = {box.path for box, _ in self.words[leading].most_common(1)}
+        for (parent, *_), path in self.paths.items():
+            if parent in central:
+                central.add(path)
+        inner, outer = (ARTICLE, OUTSIDE) if leading == ARTICLE else (CORE, FRINGE)
+
+        def zone(element: _Element) -> str:
+            return FURNITURE if element.zone == FURNITURE else inner if element.box.path in central else outer
+
+        return [Token(kind, name, zone(element), text) for kind, name, element, text in self.found]
+
 
 def tokenize_page(html: str) -> list[Token]:
-    """The visible tokens of any string, however broken, with character references decoded and omitted end tags added."""
+    """The visible tokens of any string, however broken, with references decoded and omitted end tags added."""
     parser = _Tokenizer()
     # Python refuses to read a number of thousands of digits, and no character has more than seven.
     parser.feed(re.sub(r"&#\d{100,};?", "\ufffd", html))
     parser.close()
-    return parser.tokens
+    return parser.tokens()

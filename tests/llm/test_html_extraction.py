@@ -32,6 +32,10 @@ LAYOUTS = [
     f"<article class=tag-social>{STORY}<form>{NOISE}</form><article>{NOISE}</article><ol class=comments><li>{NOISE}",
     f"<title>Site</title><div>{LINKS}</div><div>{STORY}</div><div id=comments><p>{NOISE}</div><div>{LINKS}</div>",
     f"<table><tr><td>{LINKS}<td>{STORY}<script>'<p>{NOISE}</p>'</script><!-- {NOISE} --><tr><td><a href=/>Contact us</a>",
+    f"<div class=a><p>{NOISE}</div><div class=b>{STORY}</div><div class=c>" + f"<div><b>Ann</b><p>{NOISE}</div>" * 9,
+    f"<div class=a><article>{NOISE}</article></div><main><article>{STORY}</article><section><article>{NOISE}",
+    f"<div>{LINKS}</div><h1>A title</h1><div class=t>{FIRST}<br>Fish &amp; chips!</div><div class=t>{SECOND}</div>",
+    f"<div>{LINKS}</div>{STORY}<p style='display: none'>{NOISE}</p><div>{LINKS}</div>",
 ]
 
 
