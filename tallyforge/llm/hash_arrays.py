@@ -5,7 +5,6 @@ about sixteen entries and only the next 32 bits are stored, so a wrong hit has a
 a lot, and an entry holds just the number of its row.
 """
 
-import os
 import shutil
 import tempfile
 import uuid
@@ -17,22 +16,16 @@ import pyarrow as pa
 from pyarrow import fs
 
 from tallyforge.llm.batches import offsets_of, run_starts
-from tallyforge.llm.hashing import hash_rows
+from tallyforge.llm.hashing import hash_columns
+from tallyforge.sources.folders import task_file_system
 
 RUN_BITS = 4
 OPEN_SHARDS = 4_096
 
 
-def locate(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and the path for a location as Spark writes it."""
-    if ":" not in location:
-        return fs.LocalFileSystem(), os.path.abspath(location)
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
 def _memory_map(location: str) -> pa.Buffer:
     """Map a file in place if its folder is mounted, and otherwise map a private copy that lives as long as the map."""
-    files, path = locate(location)
+    files, path = task_file_system(location)
     if isinstance(files, fs.LocalFileSystem):
         with pa.memory_map(path) as mapped:
             return mapped.read_buffer()
@@ -70,19 +63,19 @@ class HashArrays:
     width: int
     _mapped: dict[int, dict[str, np.ndarray]] = field(default_factory=dict, repr=False)
 
-    def by_shard(self, keys: np.ndarray) -> list[tuple[int, np.ndarray]]:
-        """Each shard that some key belongs to, with the positions of those keys in their order."""
+    def by_shard(self, keys: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+        """A stable order of the keys by their shard, and each shard that occurs with its stretch of that order."""
         shards = (keys.view(np.int64) % self.shards).astype(np.min_scalar_type(self.shards))
         order = np.argsort(shards, kind="stable")
         bounds = pairwise([*run_starts(shards[order]), len(keys)])
-        return [(int(shards[order[start]]), order[start:end]) for start, end in bounds]
+        return order, [(int(shards[order[start]]), slice(start, end)) for start, end in bounds]
 
     def write_shard(self, shard: int, keys: np.ndarray, rows: np.ndarray) -> None:
         """Store distinct keys. The file appears whole or not at all, so a task may be repeated."""
         order = np.argsort(keys)
         runs = 1 << max(len(keys).bit_length() - RUN_BITS - 1, 0)
         run, stored = _split_keys(keys[order], runs)
-        numbered = pa.array(hash_rows(rows)).dictionary_encode()
+        numbered = pa.array(hash_columns(rows.T)).dictionary_encode()
         numbers, examples = numbered.indices.to_numpy(), np.zeros(len(numbered.dictionary), np.intp)
         examples[numbers] = np.arange(len(numbers))
         arrays = {
@@ -92,7 +85,7 @@ class HashArrays:
             "rows": rows[examples].astype(np.int64).ravel(),
         }
         batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
-        files, folder = locate(self.folder)
+        files, folder = task_file_system(self.folder)
         files.create_dir(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}"
         with files.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
@@ -109,9 +102,15 @@ class HashArrays:
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """The row of each key; zeros for a key that is absent."""
-        rows = np.zeros((len(keys), self.width), np.int64)
-        for shard, positions in self.by_shard(keys) if self.shards else ():
+        if not self.shards:
+            return np.zeros((len(keys), self.width), np.int64)
+        order, stretches = self.by_shard(keys)
+        keys, positions, rows = keys[order], [[]], [np.zeros((1, self.width), np.int64)]
+        for shard, stretch in stretches:
             arrays = self._shard(shard)
-            found, entries = _search(arrays, keys[positions])
-            rows[positions[found]] = arrays["rows"].reshape(-1, self.width)[arrays["row_numbers"][entries]]
-        return rows
+            found, entries = _search(arrays, keys[stretch])
+            positions.append(order[stretch][found])
+            rows.append(arrays["rows"].reshape(-1, self.width).take(arrays["row_numbers"][entries], axis=0))
+        present, numbers = np.concatenate(positions).astype(np.intp), np.zeros(len(keys), np.intp)
+        numbers[present] = np.arange(1, len(present) + 1)
+        return np.concatenate(rows).take(numbers, axis=0)

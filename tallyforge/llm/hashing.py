@@ -19,10 +19,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def hash_rows(rows: np.ndarray) -> np.ndarray:
-    """One hash for each row of a matrix of whole numbers, folded from left to right."""
-    hashes = np.zeros(len(rows), np.uint64)
-    for column in rows.T:
+def hash_columns(columns: np.ndarray) -> np.ndarray:
+    """One hash for each position of several equally long columns of whole numbers, folded from first to last."""
+    hashes = np.zeros(columns.shape[1], np.uint64)
+    for column in columns:
         hashes = mix(hashes + column.astype(np.uint64))
     return hashes
 

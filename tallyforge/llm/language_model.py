@@ -14,15 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.batches import Columns, map_texts, offsets_of, ranges
-from tallyforge.llm.hash_arrays import HashArrays, locate
+from tallyforge.llm.batches import Columns, map_texts, offsets_of
+from tallyforge.llm.hash_arrays import HashArrays
 from tallyforge.llm.hashing import mix
 from tallyforge.llm.ngram_counts import STATISTICS, padded, token_counts, tokenize, write_ngrams, write_vocabulary
+from tallyforge.sources.folders import task_file_system
 from tallyforge.workspace import releasing_shuffles, stored
 
 ORDER = 3
 SHARD_ENTRIES = 1_000_000
-SCORED_BYTES = 2 * 2**20
+SCORED_BYTES = 3 * 2**20
 # For counts of 0, 1, 2 and more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
@@ -76,32 +77,36 @@ def train_language_model(
         model = LanguageModel(folder, order, tokens, types, shard_entries, [])
         write_vocabulary(counts, model.vocabulary())
         model = replace(model, tallies=write_ngrams(documents, model.vocabulary(), model.tables()))
-    files, path = locate(f"{folder}/model.json")
+    files, path = task_file_system(f"{folder}/model.json")
     with files.open_output_stream(path) as description:
         description.write(json.dumps(asdict(model)).encode())
     return model
 
 
 def load_language_model(folder: str) -> LanguageModel:
-    files, path = locate(f"{folder}/model.json")
+    files, path = task_file_system(f"{folder}/model.json")
     with files.open_input_stream(path) as description:
         return LanguageModel(**json.loads(description.read()) | {"folder": folder})
 
 
 def _probabilities(model: LanguageModel, tables: list[HashArrays], ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Each token's probability after those before it, interpolated upwards from a uniform distribution."""
-    sequence, positions = padded(ids.astype(np.uint64), lengths, model.order)
-    history = ranges(1, lengths)
-    probability = np.full(len(ids), 1 / (model.types + 1))
+    sequence, positions = padded(ids.astype(np.uint64), lengths, 1)
+    probability = np.full(len(sequence), 1 / (model.types + 1))
     keys, context = np.zeros_like(sequence), model.empty_context()
     for length, table in enumerate(tables, 1):
         keys = mix(np.roll(keys, 1) + sequence)
-        rows, discounts = table.lookup(keys), model.discounts(length)
-        count, total = rows[positions, 0], context[:, 0]
-        mass = count - discounts[np.minimum(count, 3)] + context[:, 1:] @ discounts[1:] * probability
-        probability = np.divide(mass, total, out=probability, where=(total > 0) & (history >= length - 1))
-        context = rows[positions - 1, 1:]
-    return probability
+        if length == 1:
+            tokens = pa.array(keys).dictionary_encode()
+            rows = table.lookup(tokens.dictionary.to_numpy()).take(tokens.indices, axis=0)
+        else:
+            rows = table.lookup(keys)
+        # A context that reaches back across a start mark is in no table, so its total is 0 as for an unseen one.
+        count, discounts, total = rows[:, 0], model.discounts(length), np.roll(context[:, 0], 1)
+        freed = np.roll(sum(context[:, size] * discounts[size] for size in (1, 2, 3)), 1)
+        np.divide(count - discounts[np.minimum(count, 3)] + freed * probability, total, probability, where=total > 0)
+        context = rows[:, 1:]
+    return probability[positions]
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:

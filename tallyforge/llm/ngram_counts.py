@@ -1,8 +1,8 @@
 """Counting the n-grams of a corpus for a Kneser-Ney model, with one shuffle for each length.
 
-Rows are word ids followed by counts. They are summed in every task before a shuffle, and dealt by the hash of the
-whole n-gram, so that no word or context is a hot key. The rows of one task for one shard travel as one compressed
-cell, which takes a quarter of the space that Spark rows would.
+Records are word ids followed by counts, held as a matrix with one line per field. They are summed in every task
+before a shuffle, and dealt by the hash of the whole n-gram, so that no word or context is a hot key. The records of
+one task for one shard travel as one compressed cell, at about five bytes each.
 """
 
 from collections.abc import Iterator
@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from tallyforge.llm.batches import Columns, map_texts, offsets_of, ranges, run_starts
 from tallyforge.llm.hash_arrays import HashArrays
-from tallyforge.llm.hashing import hash_rows, hash_strings, split_words
+from tallyforge.llm.hashing import hash_columns, hash_strings, split_words
 from tallyforge.session import shuffle_partitions
 
-UNKNOWN, START, FIRST_WORD = 0, 1, 2
-# No word is empty, so this can stand for the end of a text.
-END = ""
+# Token ids; a token that was never seen has 0.
+START, END, FIRST_WORD = 1, 2, 3
+# No word is empty, so the hash of the empty string can stand for the end of a text.
+END_HASH = hash_strings(pa.array([""]))[0]
 COUNTED_BYTES = 6 * 2**20
 # An n-gram has a count. As a context it also has the sum of the counts after it, and how many are 1, 2 and more.
 STATISTICS = 5
+PASSED_ON = ("occurrences", "count", "explained", "total", "once", "twice", "more")
 # Per length: how many n-grams have the counts 1, 2, 3, 4 and more, and the sum of all counts.
 TALLIES = 6
 CELLS = "shard INT, cell ARRAY<BINARY>, tally ARRAY<BIGINT>"
@@ -38,13 +40,13 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     split = split_words(pc.ascii_lower(texts))
     codes = np.insert(split.codes, offsets_of(split.lengths)[1:], len(split.distinct))
-    return np.append(hash_strings(split.distinct), hash_strings(pa.array([END]))), codes, split.lengths + 1
+    return np.append(hash_strings(split.distinct), END_HASH), codes, split.lengths + 1
 
 
-def padded(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids with ``order - 1`` start marks before each text, and the positions of the tokens among them."""
-    sequence = np.full(len(ids) + len(lengths) * (order - 1), START, ids.dtype)
-    positions = ranges(offsets_of(lengths + order - 1)[:-1] + order - 1, lengths)
+def padded(ids: np.ndarray, lengths: np.ndarray, marks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids with ``marks`` start marks before each text, and the positions of the tokens among them."""
+    sequence = np.full(len(ids) + len(lengths) * marks, START, ids.dtype)
+    positions = ranges(offsets_of(lengths + marks)[:-1] + marks, lengths)
     sequence[positions] = ids
     return sequence, positions
 
@@ -65,9 +67,9 @@ def write_vocabulary(counts: DataFrame, vocabulary: HashArrays) -> None:
 
     def write(key: tuple, rows: pa.Table) -> pa.Table:
         shard, rows = key[0].as_py(), rows.sort_by([("count", "descending"), ("token", "ascending")])
-        ids = FIRST_WORD + shard + vocabulary.shards * np.arange(rows.num_rows)
-        entries = np.column_stack([ids, rows["count"].to_numpy()])
-        vocabulary.write_shard(shard, rows["token"].to_numpy().view(np.uint64), entries)
+        tokens = rows["token"].to_numpy().view(np.uint64)
+        ids = np.where(tokens == END_HASH, END, FIRST_WORD + shard + vocabulary.shards * np.arange(len(tokens)))
+        vocabulary.write_shard(shard, tokens, np.column_stack([ids, rows["count"].to_numpy()]))
         return pa.table({"shard": [shard]})
 
     counts.groupBy(F.pmod("token", F.lit(vocabulary.shards))).applyInArrow(write, "shard BIGINT").count()
@@ -77,31 +79,38 @@ def _narrow(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
-def _pack(rows: np.ndarray) -> list[bytes]:
-    """Each column as its width in bytes and its compressed bytes, the lowest of all numbers first."""
-    planes = (column.view(np.uint8).reshape(len(rows), -1).T for column in map(_narrow, rows.T))
-    return [bytes([len(plane)]) + zstandard.compress(plane.tobytes(), 1) for plane in planes]
-
-
-def _unpack(cell: list[bytes]) -> np.ndarray:
-    planes = (np.frombuffer(zstandard.decompress(column[1:]), np.uint8).reshape(column[0], -1) for column in cell)
-    return np.column_stack([plane.T.copy().view(f"<u{len(plane)}").ravel() for plane in planes])
-
-
-def _summed(grams: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes, the words and the summed values of the different n-grams."""
-    keys = hash_rows(grams)
+def _summed(records: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the different n-grams of ``length``, and their records with the counts added up."""
+    keys = hash_columns(records[:length])
     order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    sums = [_narrow(np.add.reduceat(column[order], starts, dtype=np.uint64)) for column in values.T]
-    return keys[order[starts]], grams[order[starts]], np.column_stack(sums)
-
-
-def _cells(grams: np.ndarray, values: np.ndarray, table: HashArrays) -> Iterator[dict]:
-    keys, grams, values = _summed(grams, values)
-    by_first_word = np.argsort(grams[:, 0])
-    rows = np.hstack([grams, values])[by_first_word]
-    return ({"shard": shard, "cell": _pack(rows[places])} for shard, places in table.by_shard(keys[by_first_word]))
+    keys = keys[order]
+    ends = np.append(run_starts(keys), len(keys))[1:] - 1
+    sums = [np.diff(np.cumsum(field[order], dtype=np.int64)[ends], prepend=0) for field in records[length:]]
+    return keys[ends], np.vstack([records[:length].take(order[ends], axis=1), *map(_narrow, sums)])
+
+
+def _cells(records: np.ndarray, length: int, table: HashArrays) -> Iterator[dict]:
+    """A cell holds each field as its width in bytes and its compressed bytes, the lowest of all numbers first."""
+    keys, records = _summed(records, length)
+    # Sorting by the first word makes that field compress to almost nothing.
+    by_word = np.argsort(records[0].astype(np.uint16), kind="stable")
+    order, stretches = table.by_shard(keys[by_word])
+    fields = map(_narrow, records.take(by_word[order], axis=1))
+    planes = [field.view(np.uint8).reshape(-1, field.itemsize).T.copy() for field in fields]
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for shard, stretch in stretches:
+        cell = [bytes([len(plane)]) + compress(plane[:, stretch].tobytes()) for plane in planes]
+        yield {"shard": shard, "cell": cell}
+
+
+def _records(cell: list[bytes], fields: int) -> np.ndarray:
+    """Unpack a cell; the fields that it leaves out at the end are zero."""
+    planes = [np.frombuffer(zstandard.decompress(field[1:]), np.uint8).reshape(field[0], -1) for field in cell]
+    spelled = np.zeros((fields, planes[0].shape[1], max(map(len, planes))), np.uint8)
+    for field, plane in zip(spelled, planes):
+        for place, values in enumerate(plane):
+            field[:, place] = values
+    return spelled.view(f"<u{spelled.shape[2]}")[:, :, 0]
 
 
 def _as_table(cells: list[dict]) -> pa.Table:
@@ -111,38 +120,52 @@ def _as_table(cells: list[dict]) -> pa.Table:
 
 def _count_longest(vocabulary: HashArrays, tables: list[HashArrays], piece: pa.RecordBatch) -> Columns:
     tokens, codes, lengths = tokenize(piece["text"])
-    sequence, positions = padded(_narrow(vocabulary.lookup(tokens)[:, 0])[codes], lengths, len(tables))
-    grams = np.column_stack([sequence[positions - back] for back in reversed(range(len(tables)))])
-    cells = _as_table(list(_cells(grams, np.ones((len(grams), 1), np.uint8), tables[-1])))
+    sequence, positions = padded(_narrow(vocabulary.lookup(tokens)[:, 0])[codes], lengths, len(tables) - 1)
+    words = [sequence[positions - back] for back in reversed(range(len(tables)))]
+    cells = _as_table(list(_cells(np.vstack([*words, np.ones_like(words[0])]), len(tables), tables[-1])))
     return {name: cells[name].combine_chunks() for name in cells.column_names}
 
 
-def _shorter_cells(grams: np.ndarray, counts: np.ndarray, table: HashArrays) -> Iterator[dict]:
-    """What the n-grams add to the statistics of those one word shorter: to their endings and to their contexts."""
-    as_ending, as_context = np.zeros((2, len(grams), STATISTICS), counts.dtype)
-    # A shorter n-gram counts the different words before it; at the start of a text, its occurrences.
-    as_ending[:, 0] = np.where(grams[:, 1] == START, counts, 1)
-    as_context[:, 1] = counts
-    as_context[np.arange(len(grams)), 1 + np.minimum(counts, 3)] = 1
-    yield from _cells(grams[:, 1:], as_ending, table)
-    yield from _cells(grams[:, :-1], as_context, table)
+def _shorter_cells(words: np.ndarray, occurrences: np.ndarray, counts: np.ndarray, table: HashArrays) -> Iterator[dict]:
+    """What n-grams tell those one word shorter, their endings and their contexts, in the fields of ``PASSED_ON``.
+
+    Most n-grams occur once, and tell their context nothing: it infers them from its occurrences that no other explains.
+    """
+    # An ending counts the different words before it; at the start of a text, its occurrences.
+    continuations = np.where(words[1] == START, occurrences, 1)
+    yield from _cells(np.vstack([words[1:], occurrences, continuations]), len(words) - 1, table)
+    told = np.flatnonzero((occurrences > 1) | (words[-2] == START))
+    nothing, counts = np.zeros((2, len(told)), np.uint8), counts[told]
+    followers = occurrences[told], counts, counts == 1, counts == 2, counts > 2
+    yield from _cells(np.vstack([words[:-1, told], nothing, *followers]), len(words) - 1, table)
+
+
+def _statistics(sums: np.ndarray, last_words: np.ndarray) -> np.ndarray:
+    """The ``STATISTICS`` from the summed fields of ``PASSED_ON``."""
+    occurrences, count, explained, total, once, twice, more = sums
+    inferred = np.where(last_words >= FIRST_WORD, occurrences - explained, 0)
+    return np.vstack([count, total + inferred, once + inferred, twice, more])
 
 
 def _finish_shard(tables: list[HashArrays], length: int, rows: pa.Table) -> pa.Table:
     """Sum and store one shard of the n-grams of ``length``, and pass on its tally and the cells of the next length."""
-    table, shard = tables[length - 1], rows["shard"][0].as_py()
-    nothing = np.zeros((0, length + table.width), np.uint8)
-    received = np.concatenate([nothing, *map(_unpack, rows["cell"].drop_null().to_pylist())])
-    keys, grams, values = _summed(received[:, :length], received[:, length:])
-    # An n-gram with several start marks only carries the count of a shorter one.
-    proper = ~(grams[:, 1:2] == START).any(axis=1)
-    table.write_shard(shard, keys[proper], values[proper])
-
-    counts = values[:, 0]
+    shard, longest = rows["shard"][0].as_py(), length == len(tables)
+    fields = length + (1 if longest else len(PASSED_ON))
+    received = [_records(cell, fields) for cell in rows["cell"].drop_null().to_pylist()]
+    keys, records = _summed(np.hstack([np.zeros((fields, 0), np.uint8), *received]), length)
+    words, occurrences = records[:length], records[length]
+    values = records[length:] if longest else _statistics(records[length:], words[-1])
+    # An n-gram with several start marks only carries the occurrences of a shorter one.
+    proper = np.flatnonzero((words[1:2] != START).all(axis=0))
+    tables[length - 1].write_shard(shard, keys[proper], values.take(proper, axis=1).T)
+
+    counts = values[0, proper].astype(np.int64)
     tally = np.reshape(rows["tally"].drop_null()[0].as_py(), (-1, TALLIES))
-    tally[length - 1] = *np.bincount(np.minimum(counts[proper], 5).astype(np.intp), minlength=6)[1:], counts[proper].sum()
-    cells = _shorter_cells(grams[counts > 0], counts[counts > 0], tables[length - 2]) if length > 1 else ()
-    return _as_table([{"shard": shard, "tally": tally.ravel()}, *cells])
+    tally[length - 1] = *np.bincount(np.minimum(counts, 5), minlength=6)[1:], counts.sum()
+    cells, seen = [{"shard": shard, "tally": tally.ravel()}], np.flatnonzero(occurrences)
+    if length > 1:
+        cells += _shorter_cells(words.take(seen, axis=1), occurrences[seen], values[0, seen], tables[length - 2])
+    return _as_table(cells)
 
 
 def _finish_length(cells: DataFrame, tables: list[HashArrays], length: int) -> DataFrame:

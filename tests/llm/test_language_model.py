@@ -58,8 +58,12 @@ class TextbookModel:
     def scores(self, text):
         marked, size = ["start", *tokens(text)], self.unigrams.total() + len(self.unigrams) + 1
         counts = [self.unigrams[token] for token in marked[1:]]
-        chances = [self.probability(tuple(marked[max(i - self.order + 1, 0) : i]), marked[i]) for i in range(1, len(marked))]
-        return len(counts), sum(map(bool, counts)), sum(math.log10((c + 1) / size) for c in counts), sum(map(math.log10, chances))
+        chances = [
+            self.probability(tuple(marked[max(i - self.order + 1, 0) : i]), marked[i]) for i in range(1, len(marked))
+        ]
+        return len(counts), sum(map(bool, counts)), sum(
+            math.log10((c + 1) / size) for c in counts
+        ), sum(map(math.log10, chances))
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 5])
@@ -68,7 +72,11 @@ def test_scores_equal_the_textbook_model(spark, tmp_path, order):
     learned = [prose(rng, rng.randint(1, 9)) for _ in range(300)] + [None, "", "one", "one", "É\x0bé \xa0 end </s>"]
     learned += learned[:30] + learned[:9] + learned[:3]
     train_language_model(documents(spark, enumerate(learned)), str(tmp_path), order, shard_entries=3_000)
-    rows = [*enumerate(learned[290:305] + [prose(rng, 5), "never seen", prose(rng, 3_000)]), (None, "baba"), (0, learned[290])]
+    rows = [
+        *enumerate(learned[290:305] + [prose(rng, 5), "never seen", prose(rng, 3_000)]),
+        (None, "baba"),
+        (0, learned[290]),
+    ]
     textbook = TextbookModel(learned, order)
     scored = score_texts(documents(spark, rows), load_language_model(str(tmp_path)))
     assert_rows(scored.drop("perplexity"), [(doc_id, *textbook.scores(text)) for doc_id, text in rows])
@@ -85,14 +93,17 @@ def test_empty_tables(spark, tmp_path):
 @pytest.mark.parametrize("mounted", [True, False])
 def test_hash_arrays_return_what_was_stored_and_nothing_else(tmp_path, monkeypatch, mounted):
     if not mounted:
-        store, locate = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), hash_arrays.locate
-        monkeypatch.setattr(hash_arrays, "locate", lambda at: (store, at[8:]) if at.startswith("store://") else locate(at))
+        store, locate = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), hash_arrays.task_file_system
+        monkeypatch.setattr(
+            hash_arrays, "task_file_system", lambda at: (store, at[8:]) if at.startswith("store://") else locate(at)
+        )
     rng = np.random.default_rng(1)
     keys, rows = rng.integers(0, 2**64, 40_000, np.uint64), rng.integers(1, 2**40, (20_000, 2))
     keys[:2] = 0, 2**64 - 1
     table = HashArrays(str(tmp_path) if mounted else "store://table", 3, 2)
-    for shard, positions in table.by_shard(keys[:20_000]):
-        table.write_shard(shard, keys[positions], rows[positions])
+    order, stretches = table.by_shard(keys[:20_000])
+    for shard, stretch in stretches:
+        table.write_shard(shard, keys[order[stretch]], rows[order[stretch]])
     assert np.array_equal(table.lookup(keys), np.vstack([rows, np.zeros_like(rows)]))
 
 
@@ -101,5 +112,7 @@ def test_held_out_documents_are_not_learned_and_beat_unigrams(spark):
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     rows = records(queries.language_model_scores(spark, data_dir("sf0.01")))
     assert len(rows) == len(texts) and {row["doc_id"] for row in rows if row["held_out"]} == held_out
-    assert {row["train_tokens"] for row in rows} == {sum(len(tokens(texts[doc_id])) for doc_id in texts.keys() - held_out)}
+    assert {row["train_tokens"] for row in rows} == {
+        sum(len(tokens(texts[doc_id])) for doc_id in texts.keys() - held_out)
+    }
     assert sum(row["score"] - row["base_score"] for row in rows if row["held_out"]) > 0
