@@ -50,5 +50,7 @@ def overlap_features(contexts: Sequence[str], stems: Sequence[str], endings: Seq
     """Per candidate: the number and share of its ending's words that the context and the stem have, and its length."""
     word = regex.compile(LETTERS)
     candidates = ([set(word.findall(text.lower())) for text in texts] for texts in zip(contexts, stems, endings))
-    counts = np.array([[len(ending & context), len(ending & stem), len(ending)] for context, stem, ending in candidates])
+    counts = np.array(
+        [[len(ending & context), len(ending & stem), len(ending)] for context, stem, ending in candidates]
+    )
     return np.hstack([np.log1p(counts), counts[:, :2] / np.maximum(counts[:, 2:], 1)])

@@ -75,7 +75,9 @@ def nearest_neighbours(
     return search_vectors(queries, points, k, carry)
 
 
-def neighbours_among(points: DataFrame, k: int, carry: Sequence[str] = (), accuracy: Accuracy = Accuracy()) -> DataFrame:
+def neighbours_among(
+    points: DataFrame, k: int, carry: Sequence[str] = (), accuracy: Accuracy = Accuracy()
+) -> DataFrame:
     """``k`` near other rows of every row."""
     # Every row finds itself, which must not count towards the recall.
     stricter = replace(accuracy, recall=(k * accuracy.recall + 1) / (k + 1))

@@ -46,7 +46,7 @@ def write_word_index(documents: DataFrame, tokenize: Tokenizer, location: str) -
 
 
 def keyword_search(index: str, searches: DataFrame, tokenize: Tokenizer, k: int = 5) -> DataFrame:
-    """Each search's ``k`` best documents as ``query_id, rank, id, score``; ties to nine decimals go to the smaller id."""
+    """Each search's ``k`` best documents as ``query_id, rank, id, score``; near ties go to the smaller id."""
     spark = searches.sparkSession
     documents, words = read_table(spark, f"{index}/totals", TOTALS_SCHEMA).first()
     asked = searches.select("query_id", F.explode(F.array_distinct(tokenize(F.col("search")))).alias("word"))
@@ -62,7 +62,8 @@ def keyword_search(index: str, searches: DataFrame, tokenize: Tokenizer, k: int
     weight = F.col("rarity") * (SATURATION + 1) * F.col("count") / (F.col("count") + SATURATION * length_factor)
     # Summing a document's few weights in sorted order gives equal documents exactly equal scores.
     scored = matches.groupBy("query_id", "id").agg(array_sum(F.sort_array(F.collect_list(weight))).alias("score"))
-    return top_k(scored, [F.round("score", 9).desc(), "id"], k, by=["query_id"]).select("query_id", "rank", "id", "score")
+    best = top_k(scored, [F.round("score", 9).desc(), "id"], k, by=["query_id"])
+    return best.select("query_id", "rank", "id", "score")
 
 
 def _squared_counts(words: Column) -> Column:

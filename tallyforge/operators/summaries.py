@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.numbers import varies, zero_if_negligible
 from tallyforge.kernels.vectors import as_matrix, row_blocks, squared_distances
-from tallyforge.operators.moments import fit_moments
-from tallyforge.operators.quantiles import QUARTILES, percentiles, quantiles, quantiles_of_ranked, ranked_values
+from tallyforge.operators.moments import COLLINEARITY, fit_moments
+from tallyforge.operators.quantiles import QUARTILES, percentiles, quantiles_of_ranked, ranked_values
 from tallyforge.operators.reshape import melt
 from tallyforge.operators.skew import lookup_join
 from tallyforge.sources.tables import small_table
@@ -185,6 +185,33 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 20) -> D
     return grid.join(sums.agg(zero_if_negligible(F.sum("mass") * scale).alias("density")), "node").drop("node")
 
 
+def grouped_density(df: DataFrame, columns: Sequence[str], by: Sequence[str], points: int = 20) -> DataFrame:
+    """:func:`kernel_density` of one or two columns for any number of groups, each with its own grid and bandwidth."""
+    if len(columns) not in (1, 2):
+        raise ValueError("A density per group has one or two dimensions")
+    complete, (x, y) = df.select(*by, *columns).dropna(), (columns[0], columns[-1])
+    shrink = F.pow(F.count("*"), -2 / (len(columns) + 4))
+    xx, xy, yy = (F.covar_samp(a, b) * shrink for a, b in ((x, x), (x, y), (y, y)))
+    if len(columns) == 1:
+        xy, yy = F.lit(0.0), F.lit(1.0)
+    determinant = xx * yy - xy * xy
+    determinant = F.when(varies(x) & varies(y) & (determinant > COLLINEARITY * xx * yy), determinant)
+    low, high = (F.array(*map(end, columns)).cast("array<double>") for end in (F.min, F.max))
+    figures = {"n": F.count("*"), "xx": xx, "xy": xy, "yy": yy, "determinant": determinant, "low": low, "high": high}
+    fits = complete.groupBy(*by).agg(F.struct(*[value.alias(name) for name, value in figures.items()]).alias("fit"))
+
+    fit, steps = F.col("fit"), [F.col(f"step_{axis}") for axis in range(len(columns))]
+    nodes = [fit.low[axis] + step * (fit.high[axis] - fit.low[axis]) / (points - 1) for axis, step in enumerate(steps)]
+    dx, dy, *_ = *(node - F.col(name) for node, name in zip(nodes, columns)), F.lit(0.0)
+    bell = F.exp((2 * fit.xy * dx * dy - fit.yy * dx * dx - fit.xx * dy * dy) / (2 * fit.determinant))
+    height = bell / (fit.n * F.sqrt(fit.determinant * (2 * np.pi) ** len(columns)))
+    grid = [F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias(f"step_{axis}") for axis in range(len(columns))]
+    at_nodes = lookup_join(complete, fits, by, "inner").select("*", *grid).groupBy(*by, *steps)
+    places = [F.first(node).alias(name) for node, name in zip(nodes, columns)]
+    summed = at_nodes.agg(*places, zero_if_negligible(F.sum(height)).alias("density"))
+    return summed.select(*by, F.array(*steps).alias("steps"), *columns, "density")
+
+
 def outcome_summary(df: DataFrame, entity: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """How the ``total`` and the ``mean`` outcome of an entity are spread across all entities of a group."""
     outcomes = df.groupBy(*by, entity).agg(F.sum(value).alias("total"), F.avg(value).alias("mean"))

@@ -63,7 +63,7 @@ def ridge(penalty: float) -> Learner:
 
 
 def until_no_gain(booster: GBTClassifier | GBTRegressor, key: Sequence[str]) -> Learner:
-    """Boost up to the booster's limit, but stop once a tree no longer helps on a tenth of the rows that is set aside."""
+    """Boost up to the booster's limit, but stop once a tree no longer helps on a held-back tenth of the rows."""
 
     def fit(train: DataFrame) -> Transformer:
         watched = train.withColumn("watched", uniform(*key, seed="watched") < WATCHED_SHARE)

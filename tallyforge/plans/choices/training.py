@@ -46,7 +46,9 @@ def candidate_features(questions: DataFrame, load_extractor: ModelLoader = load_
 
 def fit_scorer(train: DataFrame, penalty: float = 0.001) -> list[float]:
     """The weight of each feature; none if there is no labelled question."""
-    pairs = train.select("actual", F.get("candidates", "actual").alias("right"), F.posexplode("candidates").alias("choice", "wrong"))
+    pairs = train.select(
+        "actual", F.get("candidates", "actual").alias("right"), F.posexplode("candidates").alias("choice", "wrong")
+    )
     both_ways = pairs.where("choice != actual").withColumn("label", F.explode(F.lit([0, 1])))
     difference = F.zip_with("right", "wrong", lambda right, wrong: (2 * F.col("label") - 1) * (right - wrong))
     examples = both_ways.select("label", array_to_vector(difference).alias("features"))
@@ -59,7 +61,9 @@ def answer(features: DataFrame, weights: Sequence[float]) -> DataFrame:
     """The ``probabilities`` of each question's endings, and the ``predicted`` one. Without weights all are equal."""
 
     def logit(candidate: Column) -> Column:
-        products = F.zip_with(candidate, F.lit(list(weights)).cast("array<double>"), lambda value, weight: value * weight)
+        products = F.zip_with(
+            candidate, F.lit(list(weights)).cast("array<double>"), lambda value, weight: value * weight
+        )
         return array_sum(F.array_compact(products))
 
     scored = features.withColumn("logits", F.transform("candidates", logit))
@@ -76,7 +80,8 @@ def answer(features: DataFrame, weights: Sequence[float]) -> DataFrame:
 
 def _validation_report(models: dict[str, DataFrame]) -> DataFrame:
     checked = stack_tagged(models, "model").where("split = 'validation' AND actual IS NOT NULL")
-    report = checked.groupBy("model").agg(*answer_quality()).join(macro_scores(checked, ["model"]).select("model", "f1"), "model")
+    f1 = macro_scores(checked, ["model"]).select("model", "f1")
+    report = checked.groupBy("model").agg(*answer_quality()).join(f1, "model")
     return with_gain(materialize(report), "accuracy", F.col("model") == "untrained", higher_is_better=True)
 
 

@@ -1,7 +1,7 @@
 """Raw film records and reviews from the stored pages of a crawl.
 
-Only the latest fetch of a needed url is parsed, into a small record. Following the links between listings, films, reviews and
-writers is then a matter of joining those records on their url, and no HTML takes part in it.
+Only the latest fetch of a needed url is parsed, into a small record. Following the links between listings, films,
+reviews and writers is then a matter of joining those records on their url.
 """
 
 from collections.abc import Callable

@@ -23,7 +23,9 @@ SEARCH = ["search", "relevant_count"]
 
 def relevant_questions(judged: DataFrame, questions: DataFrame) -> DataFrame:
     """``query_id, id, grade`` of the existing questions whose latest grade for a search is positive."""
-    graded = judged.dropna(subset="grade").groupBy("query_id", "qid").agg(F.max_by("grade", "judgement_id").alias("grade"))
+    graded = judged.dropna(subset="grade").groupBy("query_id", "qid").agg(
+        F.max_by("grade", "judgement_id").alias("grade")
+    )
     return graded.where("grade > 0").join(questions, "qid", "left_semi").withColumnRenamed("qid", "id")
 
 
@@ -58,7 +60,9 @@ def run_search_quality(
         return semantic_search(f"{output}/vectors", searches, k, load_encoder).withColumnRenamed("qid", "id")
 
     methods = {"keyword": by_keyword, "semantic": by_meaning}
-    scores = concurrently_by_name(spark, lambda find: materialize(ranking_quality(searches, find(), relevant, k)), methods)
+    scores = concurrently_by_name(
+        spark, lambda find: materialize(ranking_quality(searches, find(), relevant, k)), methods
+    )
     means = stack_tagged(scores, "method").groupBy("method").agg(*[F.avg(name).alias(name) for name in MEASURES])
     means = written(means.withColumnRenamed("reciprocal_rank", "mrr"), f"{output}/methods")
     mrr = dict(means.select("method", "mrr").collect())

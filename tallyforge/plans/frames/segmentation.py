@@ -42,7 +42,8 @@ def mask_scores(masked: DataFrame) -> DataFrame:
     sizes = {f"{name}_pixels": F.array_size(pixels).cast("bigint") for name, pixels in masks.items()}
     shared, both_sizes = F.col("shared_pixels"), F.col("truth_pixels") + F.col("predicted_pixels")
     scores = {"iou": ratio_or_zero(shared, both_sizes - shared), "dice": ratio_or_zero(2 * shared, both_sizes)}
-    return masked.join(truth, "file_id", "left").withColumns(sizes).select("file_id", "mask", *sizes).withColumns(scores)
+    sized = masked.join(truth, "file_id", "left").withColumns(sizes)
+    return sized.select("file_id", "mask", *sizes).withColumns(scores)
 
 
 def mean_scores(scores: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Descriptive studies: treatment arms, survival by factor, and what survivors have in common."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +14,8 @@ from tallyforge.operators.series import trailing_mean
 from tallyforge.operators.summaries import describe
 from tallyforge.plans.patients.features import MEASUREMENTS, STAGES, has_outcome
 from tallyforge.sources import schemas
-from tallyforge.sources.tables import read_csv, small_table, write_tables
-from tallyforge.workspace import materialize
+from tallyforge.sources.tables import read_csv, written
+from tallyforge.workspace import concurrently, materialize
 
 YES, NO = "Yes", "No"
 FACTORS = ("stage_at_diagnosis", "cancer_type", "occupation", "insurance_type")
@@ -47,11 +48,14 @@ def run_treatment_study(spark: SparkSession, patients: str, output: str, multi_l
     registry = read_csv(spark, patients, schemas.PATIENTS, multi_line)
     read, dropped, *nulls = registry.agg(F.count("*"), F.count_if(~_is_evaluable()), *null_counts(registry)).first()
     reports = {
-        "arm_comparison": compare_arms(registry),
-        "missing_values": small_table(spark, zip(registry.columns, nulls), "column_name STRING, null_count BIGINT"),
-        "attrition": small_table(spark, [(read, dropped)], "rows_read BIGINT, rows_dropped BIGINT"),
+        "arm_comparison": compare_arms(registry).toArrow(),
+        "missing_values": pa.table({"column_name": registry.columns, "null_count": nulls}),
+        "attrition": pa.table({"rows_read": [read], "rows_dropped": [dropped]}),
     }
-    return write_tables(reports, output)
+    concurrently(
+        spark, lambda name: written(spark.createDataFrame(reports[name]).coalesce(1), f"{output}/{name}"), reports
+    )
+    return {name: len(report) for name, report in reports.items()}
 
 
 def survival_by_factor(patients: DataFrame) -> DataFrame:

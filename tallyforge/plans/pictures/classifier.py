@@ -36,7 +36,9 @@ def classify_pictures(pictures: DataFrame, extract: Extractor = ring_colours) ->
     """Learn from augmented training pictures and classify all as they are; also returns the order of the classes."""
 
     def with_features(images: DataFrame) -> DataFrame:
-        extracted = convert_images(images, lambda image: {"values": extract(model_input(image))}, "values ARRAY<DOUBLE>")
+        extracted = convert_images(
+            images, lambda image: {"values": extract(model_input(image))}, "values ARRAY<DOUBLE>"
+        )
         return extracted.withColumn("features", array_to_vector(F.col("values"))).drop("values")
 
     augmented = augment_pictures(pictures.where("split = 'train'")).select(*pictures.columns)

@@ -83,4 +83,6 @@ def run_booster_search(
     tables = read_table(spark, ratings, schemas.FILM_RATINGS), read_table(spark, trust, schemas.TRUST_EDGES)
     grid = product(map(int, trees.split(",")), map(float, learning_rates.split(",")), map(int, depths.split(",")))
     settings = search_boosters(*tables, [Booster(*setting) for setting in grid])
-    return write_tables({"settings": settings, "best_setting": settings.where("is_best").select(*Booster._fields)}, output)
+    return write_tables(
+        {"settings": settings, "best_setting": settings.where("is_best").select(*Booster._fields)}, output
+    )

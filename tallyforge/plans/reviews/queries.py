@@ -42,5 +42,7 @@ def review_embedding_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     output, by = scratch_folder(spark, "embedding_comparison"), ["embedding", "model", "split"]
     run_embedding_comparison(spark, table_path(data_dir, "raw_films"), output)
     predictions, miss = read_table(spark, f"{output}/predictions"), F.col("predicted") - F.col("actual")
-    quality = predictions.groupBy(*by).agg(F.avg((miss == 0).cast("int")).alias("accuracy"), F.avg(miss * miss).alias("mse"))
+    quality = predictions.groupBy(*by).agg(
+        F.avg((miss == 0).cast("int")).alias("accuracy"), F.avg(miss * miss).alias("mse")
+    )
     return predictions.join(F.broadcast(quality), by).select(*predictions.columns, "accuracy", "mse")

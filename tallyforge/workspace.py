@@ -21,6 +21,7 @@ from tallyforge.session import configured, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+SMALL_BYTES_PER_CORE = 128 * 2**20
 
 K = TypeVar("K")
 T = TypeVar("T")
@@ -73,7 +74,9 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 def spread(df: DataFrame) -> DataFrame:
     """Give every core work before a costly per-row step. A scan with enough splits is not shuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    # Counting partitions runs the shuffles of a plan, so a plan that Spark expects to be large is taken as it is.
+    is_small = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < cores * SMALL_BYTES_PER_CORE
+    return df.repartition(cores) if is_small and df.rdd.getNumPartitions() < cores else df
 
 
 def concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -68,7 +68,7 @@ def _prediction(method: int, left: int, up: int, corner: int) -> int:
 
 
 def png(image: np.ndarray, palette: np.ndarray | None = None) -> bytes:
-    """Encode height x width x channels bytes, or numbers of ``palette`` colours, using the five line filters in turn."""
+    """Encode height x width x channels bytes, or numbers of ``palette`` colours, with each line filter in turn."""
     height, width, channels = image.shape
     padded = np.pad(image.astype(int), ((1, 0), (1, 0), (0, 0)))
     lines = bytearray()

@@ -94,7 +94,9 @@ def test_semantic_search_returns_the_truly_nearest_stored_vectors(spark, indexed
     asked = HashedWords(1024)(["red bus"])[0].astype(np.float32)
     nearest = sorted((np.linalg.norm(asked - np.array(row["embedding"])), row["qid"]) for row in stored)[:4]
     hits = tuples(
-        search.semantic_search(f"{indexed}/vectors", search_table(spark, {1: "red bus"}), 4).select("rank", "distance", "qid")
+        search.semantic_search(
+            f"{indexed}/vectors", search_table(spark, {1: "red bus"}), 4
+        ).select("rank", "distance", "qid")
     )
     assert np.array(hits)[:, 1:] == pytest.approx(np.array(nearest))
     assert [qid for _, _, qid in hits] == [0, 1, 2, 3]
@@ -109,9 +111,24 @@ def test_one_search_is_answered_by_all_methods(spark, indexed):
 def test_search_quality_counts_the_latest_grades_of_existing_questions(spark, tmp_path, monkeypatch, few_words):
     monkeypatch.setattr("tallyforge.operators.search.FEW_WORDS", few_words)
     questions = [{"qid": at, "qbody": body} for at, body in enumerate(["tea", "tea", "green tea", "coffee", None])]
-    grades = [("tea tea", 0, 3), ("tea tea", 0, -1), ("tea tea", 1, 1), ("tea tea", 1, None), ("tea tea", 4, 3), ("tea tea", 99, 3), ("?", 3, 0)]
+    grades = [
+        ("tea tea", 0, 3),
+        ("tea tea", 0, -1),
+        ("tea tea", 1, 1),
+        ("tea tea", 1, None),
+        ("tea tea", 4, 3),
+        ("tea tea", 99, 3),
+        ("?", 3, 0),
+    ]
     judged = [dict(zip(("query_text", "qid", "grade"), row), judgement_id=at) for at, row in enumerate(grades)]
-    found = queries.forum_search_quality(spark, store(spark, tmp_path, forum_questions=questions, forum_relevance=judged))
+    found = queries.forum_search_quality(
+        spark, store(spark, tmp_path, forum_questions=questions, forum_relevance=judged)
+    )
     ndcg = 1 / (3 * np.log2(3) + 1)
-    assert_rows(found.select(found.columns[:8]), [("tea tea", 2, [0, 1, 2], 0.2, 0.5, ndcg, 0.5, 0.25), ("?", 0, [], 0, 0, 0, 0, 0.25)])
-    assert_rows(found.where("relevant_count > 0").select(found.columns[8:]), [([0, 1, 2, 3], 0.2, 0.5, ndcg, 0.5, 0.25)])
+    assert_rows(
+        found.select(found.columns[:8]),
+        [("tea tea", 2, [0, 1, 2], 0.2, 0.5, ndcg, 0.5, 0.25), ("?", 0, [], 0, 0, 0, 0, 0.25)],
+    )
+    assert_rows(
+        found.where("relevant_count > 0").select(found.columns[8:]), [([0, 1, 2, 3], 0.2, 0.5, ndcg, 0.5, 0.25)]
+    )

@@ -141,7 +141,10 @@ def test_tuning_scores_plain_dbscan(frames):
 
 
 def test_tuning_marks_one_best_setting_and_counts_the_clusters_of_whole_frames(spark):
-    trials = {(row["radius"], row["min_points"]): row for row in records(queries.density_cluster_tuning(spark, data_dir("sf0.001")))}
+    trials = {
+        (row["radius"], row["min_points"]): row
+        for row in records(queries.density_cluster_tuning(spark, data_dir("sf0.001")))
+    }
     (best,) = [trial for trial in trials.values() if trial["is_best"]]
     assert len(trials) == 81 and best["silhouette"] == pytest.approx(max(row["silhouette"] for row in trials.values()))
     clusters = queries.frame_density_clusters(spark, data_dir("sf0.001")).toPandas()
@@ -161,7 +164,9 @@ def test_compared_clusterings_are_scored_as_by_all_pairs(spark, folder):
         exact = brute_force.silhouettes(points, labels).mean() if len(set(labels)) > 1 else -1
         assert max(row["silhouettes"]) == pytest.approx(exact, abs=1e-6)
         assert row["setting"] == comparison.SETTINGS[row["method"]][np.argmax(row["silhouettes"])]
-        assert (row["cluster_count"], row["noise_share"]) == pytest.approx((len(set(labels) - {-1}), (labels < 0).mean()))
+        assert (row["cluster_count"], row["noise_share"]) == pytest.approx(
+            (len(set(labels) - {-1}), (labels < 0).mean())
+        )
         rivals = [other for other in rows if other["file_id"] == row["file_id"]]
         assert row["is_best"] == (row is max(rivals, key=lambda other: max(other["silhouettes"])))
         if row["method"] == "kmeans":

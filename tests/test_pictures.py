@@ -38,7 +38,9 @@ def test_every_kind_of_png_and_jpeg_is_read_and_cut_off_files_are_not(spark, tmp
         "_palette é " + "long " * 90 + ".png": (png(GREY, palette), palette[GREY[..., 0]]),
         "photo.jpg": (jpeg(spark, flat), flat),
     }
-    files = {f"all/{lost}/{name}": data[: len(data) - lost] for name, (data, _) in kinds.items() for lost in (0, 1, 13, 40)}
+    files = {
+        f"all/{lost}/{name}": data[: len(data) - lost] for name, (data, _) in kinds.items() for lost in (0, 1, 13, 40)
+    }
     tree = table_path(store(spark, tmp_path, image_files=image_files(files)), "image_files")
     found = {path: as_array(*cells) for _, path, *cells in tuples(read_images(spark, tree, "all"))}
     assert set(found) == {f"all/0/{name}" for name in kinds} and read_images(spark, tree, "absent").isEmpty()

@@ -30,8 +30,13 @@ def test_times_of_day_change_on_the_hour_and_tied_peaks_go_to_the_earlier(run):
     times = [-6 * HOUR - INSTANT, -6 * HOUR, -INSTANT, 0, 6 * HOUR, 6 * HOUR, -DAY]
     found = run(payments.transaction_patterns, payments=[payment(f"t{time}", time) for time in times])
     night = "evening/night"
-    expected = [(2, 18, night), (1, 12, "afternoon"), (2, 5, night), (2, 6, "morning"), (2, 11, "morning"), (2, 12, "afternoon")]
-    assert_rows(found.select("peak_rank", "day_of_week", "hour", "time_of_day"), [(at, *row) for at, row in enumerate(expected, 1)])
+    expected = [
+        (2, 18, night), (1, 12, "afternoon"), (2, 5, night), (2, 6, "morning"), (2, 11, "morning"), (2, 12, "afternoon")
+    ]
+    assert_rows(
+        found.select("peak_rank", "day_of_week", "hour", "time_of_day"),
+        [(at, *row) for at, row in enumerate(expected, 1)],
+    )
 
 
 def test_a_volume_range_includes_its_start_but_not_the_rest_of_that_hour(run):
@@ -61,8 +66,15 @@ def test_an_unknown_customer_type_shows_its_hour_without_being_counted(run):
 
 
 def test_categories_and_approvals_are_compared_exactly(run):
-    rows = [payment("a"), payment("a"), payment("b", status="Approved", amount=400), payment("c", merchant_category="Retail")]
-    assert_rows(run(payments.merchant_comparison, payments=rows), [("retail", 3, 600, 200, 2 / 3), ("Retail", 1, 100, 100, 1)])
+    rows = [
+        payment("a"),
+        payment("a"),
+        payment("b", status="Approved", amount=400),
+        payment("c", merchant_category="Retail"),
+    ]
+    assert_rows(
+        run(payments.merchant_comparison, payments=rows), [("retail", 3, 600, 200, 2 / 3), ("Retail", 1, 100, 100, 1)]
+    )
 
 
 def test_weeks_start_on_thursday_and_skip_gaps(run):
@@ -84,9 +96,14 @@ def test_a_segment_of_the_day_includes_its_start_only(run):
 
 CIRCLE = {
     "film_ratings": numbered(
-        *[{"user_id": u, "item_id": i, "label": x} for u, i, x in [(1, 7, 4), (2, 7, 1), (2, 8, 2), (3, 7, None), (1, 9, None)]]
+        *[
+            {"user_id": u, "item_id": i, "label": x}
+            for u, i, x in [(1, 7, 4), (2, 7, 1), (2, 8, 2), (3, 7, None), (1, 9, None)]
+        ]
+    ),
+    "trust_edges": numbered(
+        *[{"user_id_trustor": a, "user_id_trustee": b} for a, b in [(1, 1), (1, 2), (1, 2), (4, 1), (2, 3)]]
     ),
-    "trust_edges": numbered(*[{"user_id_trustor": a, "user_id_trustee": b} for a, b in [(1, 1), (1, 2), (1, 2), (4, 1), (2, 3)]]),
 }
 
 
@@ -108,9 +125,14 @@ def test_rating_features_fall_back_by_whether_the_row_has_a_label(run):
 
 
 def test_survival_intervals_are_unclipped_and_skip_unreal_dates_and_other_labels(run):
-    rows = numbered(*[{"label": label, "occupation": "cook", "diagnosis_date": "2023-02-29"} for label in (0, 1, 2, None)])
+    rows = numbered(
+        *[{"label": label, "occupation": "cook", "diagnosis_date": "2023-02-29"} for label in (0, 1, 2, None)]
+    )
     reach = 1.96 * math.sqrt(0.125)
-    assert_rows(run(patients.survival_rate_intervals, patients=rows), [("occupation", "cook", 2, 1, 0.5, 0.5 - reach, 0.5 + reach)])
+    assert_rows(
+        run(patients.survival_rate_intervals, patients=rows),
+        [("occupation", "cook", 2, 1, 0.5, 0.5 - reach, 0.5 + reach)],
+    )
 
 
 def test_an_item_counts_once_per_patient_and_an_empty_class_has_no_prevalence(run):
@@ -133,11 +155,20 @@ def test_a_value_on_a_fence_is_no_outlier(run):
 
 def test_age_counts_completed_years_and_an_impossible_one_gets_the_median(run):
     rows = numbered(
-        {"label": 1, "birth_date": "2000-02-29", "diagnosis_date": "2021-02-28", "height": "200 cm", "weight": 90, "symptoms": "a,,a"},
+        {
+            "label": 1,
+            "birth_date": "2000-02-29",
+            "diagnosis_date": "2021-02-28",
+            "height": "200 cm",
+            "weight": 90,
+            "symptoms": "a,,a",
+        },
         {"label": 0, "birth_date": "2000-02-29", "diagnosis_date": "2021-03-01", "height": "0cm", "symptoms": ""},
         {"birth_date": "2022-01-01", "diagnosis_date": "2021-03-01", "surgery_date": "2021-02-27"},
     )
-    features = run(patients.patient_features, patients=rows).select("id", "age", "bmi", "symptom_count", "surgery_delay")
+    features = run(patients.patient_features, patients=rows).select(
+        "id", "age", "bmi", "symptom_count", "surgery_delay"
+    )
     assert_rows(features, [(0, 20, 22.5, 3, None), (1, 21, None, 1, None), (2, 20.5, None, 0, -2)])
 
 
@@ -158,7 +189,9 @@ def test_calendar_features_at_the_turn_of_the_year(run):
         {"date_text": "2023-02-29"},
         {"date_text": "01-02-2023", "temperature": 10},
     )
-    features = run(demand.demand_features, daily_demand=rows).select("day_of_week", "week_of_year", "is_weekend", "temp_squared")
+    features = run(demand.demand_features, daily_demand=rows).select(
+        "day_of_week", "week_of_year", "is_weekend", "temp_squared"
+    )
     assert_rows(features, [(0, 1, False, 1), (6, 52, True, 16), (None, None, None, 6.25), (2, 5, False, 100)])
 
 
@@ -166,12 +199,24 @@ def test_a_trend_ignores_gaps_and_reports_the_earliest_extreme(run):
     days = [(1, "2023-09-01", 9), (1, "2023-01-01", 3), (1, "2023-01-02", 9), (1, "soon", 99), (2, "2023-01-01", 4)]
     rows = numbered(*[dict(zip(("station_id", "date_text", "total_users"), day)) for day in days])
     first, second = date(2023, 1, 1), date(2023, 1, 2)
-    assert_rows(run(demand.demand_trend, daily_demand=rows), [(1, 3, 3, 4, 9, second, 3, first), (2, 1, None, None, 4, first, 4, first)])
+    assert_rows(
+        run(demand.demand_trend, daily_demand=rows),
+        [(1, 3, 3, 4, 9, second, 3, first), (2, 1, None, None, 4, first, 4, first)],
+    )
 
 
 def test_held_out_shares_round_up_and_the_last_three_days_have_no_label(run):
-    still = {"station_id": 1, "date_text": "2023-01-01", "temperature": 1, "feels_like_temp": 1, "humidity": 1, "wind_speed": 1}
-    rows = tuples(run(demand.series_direction_sequences, daily_demand=numbered(*[still | {"total_users": n} for n in range(36)])))
+    still = {
+        "station_id": 1,
+        "date_text": "2023-01-01",
+        "temperature": 1,
+        "feels_like_temp": 1,
+        "humidity": 1,
+        "wind_speed": 1,
+    }
+    rows = tuples(
+        run(demand.series_direction_sequences, daily_demand=numbered(*[still | {"total_users": n} for n in range(36)]))
+    )
     assert [(row[0], *row[2:4]) for row in rows] == [
         (30, "train", 1),
         (31, "train", 1),

@@ -66,8 +66,12 @@ def test_a_rare_word_affects_a_prediction(spark):
 
 
 def test_more_words_than_vectors_are_all_known(spark):
-    documents = small_table(spark, [(at, [f"word{at}", f"word{at}", "film"]) for at in range(50)], "id INT, words ARRAY<STRING>")
-    assert all(known == 3 and any(vector) for _, known, vector in tuples(mean_word_vectors(documents, ["id"], 4, vectors=10)))
+    documents = small_table(
+        spark, [(at, [f"word{at}", f"word{at}", "film"]) for at in range(50)], "id INT, words ARRAY<STRING>"
+    )
+    assert all(
+        known == 3 and any(vector) for _, known, vector in tuples(mean_word_vectors(documents, ["id"], 4, vectors=10))
+    )
 
 
 def test_embeddings_are_compared_on_the_same_reviews_with_a_supplied_encoder(spark, folder, tmp_path):

@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyforge.operators import evaluation, inference, profiling, summaries
-from tallyforge.operators.reshape import pivot_table
+from tallyforge.operators.reshape import pivot_table, stack_tagged
 from tallyforge.plans.polls.estimates import pooled_estimates, support_trend
 from tallyforge.plans.polls.jobs import run_poll_reports
 from tallyforge.sources.schemas import POLLS
 from tallyforge.sources.tables import small_table
 from tests.brute_force import roc_area, student_tail
-from tests.support import records, tuples
+from tests.support import assert_rows, records, tuples
 
 
 def test_describe_interpolates_quartiles_and_ignores_nulls(spark):
@@ -61,6 +61,15 @@ def test_constant_and_collinear_columns_have_no_correlation_or_density(spark):
     assert tuples(summaries.kernel_density(values, ["x", "twice"], 3).select("density")) == [(None,)] * 9
 
 
+@pytest.mark.parametrize("columns", [["x"], ["x", "y"]])
+def test_each_group_gets_the_density_that_it_would_get_alone(either_plan, columns):
+    x, noise = np.random.default_rng(0).normal(size=(2, 90))
+    rows = [*zip([1, 1, 2] * 30, x, x + noise), (3, 1.0, 1.0), (None, 1.0, 1.0), (1, None, None)]
+    values = small_table(either_plan, rows, "kind INT, x DOUBLE, y DOUBLE")
+    alone = {kind: summaries.kernel_density(values.where(f"kind = {kind}"), columns, 4) for kind in (1, 2, 3)}
+    assert_rows(summaries.grouped_density(values, columns, ["kind"], 4), tuples(stack_tagged(alone, "kind")))
+
+
 def test_distribution_shape_matches_numpy(either_plan):
     values = np.random.default_rng(0).exponential(9, 333).round()
     table = small_table(either_plan, [(value, 1.0) for value in [*values, None]], "skewed DOUBLE, flat DOUBLE")

@@ -162,7 +162,10 @@ def test_the_fraud_stream_runs_without_profiles(spark, tmp_path):
 def test_a_replay_drops_nothing_reads_once_and_holds_no_more_state_for_a_longer_history(spark, tmp_path):
     def peak_state(copies):
         later = [(row, timedelta(minutes=20 * copy), copy) for copy in range(copies) for row in shuffled_traffic()]
-        rows = [row | {"event_time": row["event_time"] + by, "transaction_id": f"{copy}{row['transaction_id']}"} for row, by, copy in later]
+        rows = [
+            row | {"event_time": row["event_time"] + by, "transaction_id": f"{copy}{row['transaction_id']}"}
+            for row, by, copy in later
+        ]
         stored, locations = payments(spark, rows), locations_in(tmp_path / str(copies))
         write_table(customer_profiles(stored), locations[1])
         (reader,) = start_monitor(spark, *locations, feeds="fraud_alerts")
@@ -186,7 +189,9 @@ def test_the_state_of_one_busy_customer_is_spread_over_all_partitions(spark):
 
 def test_a_profile_written_after_the_start_raises_an_alert(spark, tmp_path):
     locations = locations_in(tmp_path)
-    arrivals = payments(spark, [payment("before", amount=5e3, risk_level=0), payment("after", amount=5e3, risk_level=1)])
+    arrivals = payments(
+        spark, [payment("before", amount=5e3, risk_level=0), payment("after", amount=5e3, risk_level=1)]
+    )
 
     def roll_up(batch):
         if batch:
@@ -211,7 +216,10 @@ def test_profiles_that_are_being_replaced_are_not_used_until_they_are_complete(s
 def test_running_values_are_revised_by_late_events_across_restarts(spark, tmp_path):
     batches = [[("a", 10, 5.0), ("b", 20, 3.0)], [("c", 400, 1.0)], [("b", 21, 4.0)]]
     for batch in batches:
-        send(tmp_path / "valid", [payment(f"t{at}", at, merchant_id=name, commission_amount=fee) for name, at, fee in batch])
+        send(
+            tmp_path / "valid",
+            [payment(f"t{at}", at, merchant_id=name, commission_amount=fee) for name, at, fee in batch],
+        )
         feeds = "top_commission_merchants,commission_by_type"
         run_monitor(spark, *locations_in(tmp_path), catch_up=True, feeds=feeds, running_values=True)
     ranks = read_published(spark, f"{tmp_path}/out/top_commission_merchants", "batch INT, rank INT, merchant_id STRING")

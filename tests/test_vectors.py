@@ -71,13 +71,17 @@ def test_approximate_neighbours_are_nearly_as_close_as_the_true_ones(spark, embe
     assert sum(hit[3] for hit in found) <= 1.04 * np.sort(apart)[:, 1:6].sum()
 
 
-@pytest.mark.parametrize(("dimensions", "accuracy"), [(64, Accuracy(recall=0, excess=0.03)), (6, Accuracy()), (1, Accuracy())])
+@pytest.mark.parametrize(
+    ("dimensions", "accuracy"), [(64, Accuracy(recall=0, excess=0.03)), (6, Accuracy()), (1, Accuracy())]
+)
 def test_the_promised_accuracy_holds_for_thousands_of_skewed_vectors(spark, dimensions, accuracy):
     vectors = np.random.default_rng(2).normal(size=(6_000, dimensions)) ** (1 if dimensions > 6 else 3)
     true = np.vstack([np.sort(np.sqrt(squared_distances(some, vectors)))[:, 1:6] for some in np.split(vectors, 12)])
     hits = neighbours.neighbours_among(points(spark, vectors), 5, accuracy=accuracy)
     found = np.array(tuples(hits.select("id", "rank", "distance")))[:, 2].reshape(-1, 5)
-    assert (found <= true[:, -1:] + 1e-6).mean() >= accuracy.recall and found.sum() <= (1 + accuracy.excess) * true.sum()
+    assert (
+        found <= true[:, -1:] + 1e-6
+    ).mean() >= accuracy.recall and found.sum() <= (1 + accuracy.excess) * true.sum()
 
 
 def test_cells_stay_bounded_when_a_third_of_the_corpus_is_one_clump(either_plan):
