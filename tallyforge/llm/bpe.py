@@ -8,18 +8,19 @@ the merges along the boundary between two tokens, so it runs on all pairs of a b
 import heapq
 import json
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from itertools import chain, pairwise
+from collections.abc import Iterable, Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.batches import Columns, map_texts, offsets_of, owners_of
+from tallyforge.llm.batches import Columns, map_texts, offsets_of, owners_of, run_starts
 
 # How byte-level tokenizers cut a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,6 +29,7 @@ ID_TYPE = np.dtype("<i4")
 ABSENT = -1
 REMEMBERED_WORDS = 500_000
 DECODED_ROWS = 256
+SHORT_WORD = 64
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -41,16 +43,20 @@ def _pair(first: np.ndarray | int, second: np.ndarray | int) -> np.ndarray | int
     return first << 32 | second
 
 
+def _packed(tokens: np.ndarray, owners: np.ndarray) -> list[bytes]:
+    """Cut the tokens of consecutive words into one string of ``ID_TYPE`` numbers for each."""
+    packed, bounds = tokens.astype(ID_TYPE).tobytes(), offsets_of(np.bincount(owners)) * ID_TYPE.itemsize
+    return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+
+
 class _ArrayMap:
     """A map between whole numbers that answers for many keys at once."""
 
     def __init__(self, entries: Mapping[int, int]):
-        ordered = sorted(entries.items()) + [(np.iinfo(np.int64).max, ABSENT)]
-        self.keys, self.values = np.array(ordered, np.int64).T.copy()
+        self.keys, self.values = pd.Index(list(entries), np.int64), np.array([*entries.values(), ABSENT])
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self.keys, keys)
-        return np.where(self.keys[places] == keys, self.values[places], ABSENT)
+        return self.values[self.keys.get_indexer(keys)]
 
 
 class Tokenizer:
@@ -65,7 +71,7 @@ class Tokenizer:
 
         steps = np.array([[vocabulary[part] for part in (a, b, a + b)] for a, b in merges], np.int64).reshape(-1, 3)
         firsts, seconds, results = steps.T
-        self.results = results.tolist()
+        self.results = results
         self.rank_of_pair = {pair: rank for rank, pair in enumerate(_pair(firsts, seconds).tolist())}
         self.ranks = _ArrayMap(self.rank_of_pair)
         self.born, self.first_part, self.second_part = np.full((3, len(self.spellings)), ABSENT)
@@ -145,25 +151,60 @@ class Tokenizer:
             absorbed = following[place]
             if rank_of(_pair(tokens[place], tokens[absorbed])) != rank:
                 continue
-            tokens[place], tokens[absorbed] = self.results[rank], ABSENT
+            tokens[place], tokens[absorbed] = self.results.item(rank), ABSENT
             following[place], preceding[following[absorbed]] = following[absorbed], place
             for first, second in ((preceding[place], place), (place, following[place])):
                 if (rank := rank_of(_pair(tokens[first], tokens[second]))) is not None:
                     heapq.heappush(waiting, (rank, first))
         return [token for token in tokens if token != ABSENT]
 
+    def _merge_together(self, words: list[bytes]) -> list[bytes]:
+        """:meth:`merge` for many short words at once: in each step, every unfinished word makes its best merge."""
+        tokens = np.array(self.byte_tokens)[np.frombuffer(b"".join(words), np.uint8)]
+        owners = owners_of(np.fromiter(map(len, words), np.int64, len(words)))
+        none, finished = len(self.results), [np.zeros((2, 0), np.int64)]
+        ranks, stale = np.zeros_like(tokens), np.arange(len(tokens))
+        while len(tokens):
+            found = self.ranks[_pair(tokens[stale], np.roll(tokens, -1)[stale])]
+            within_word = np.append(owners, ABSENT)[stale + 1] == owners[stale]
+            ranks[stale] = np.where((found != ABSENT) & within_word, found, none)
+            starts = run_starts(owners)
+            by_rank_then_place = ranks * len(ranks) + np.arange(len(ranks))
+            best, places = np.divmod(np.minimum.reduceat(by_rank_then_place, starts), len(ranks))
+            going_on, places = np.repeat(best < none, np.diff(starts, append=len(tokens))), places[best < none]
+            finished.append([tokens[~going_on], owners[~going_on]])
+            tokens[places], going_on[places + 1] = self.results[ranks[places]], False
+            ranks[places] = ranks[places - 1] = ABSENT
+            tokens, owners, ranks = tokens[going_on], owners[going_on], ranks[going_on]
+            stale = np.flatnonzero(ranks == ABSENT)
+        tokens, owners = np.hstack(finished)
+        return _packed(tokens[np.argsort(owners, kind="stable")], owners)
+
+    def merge_words(self, words: list[bytes]) -> list[bytes]:
+        """The exact token ids of each non-empty word, packed as ``ID_TYPE``."""
+        short = iter(self._merge_together([word for word in words if len(word) <= SHORT_WORD]))
+        return [
+            next(short) if len(word) <= SHORT_WORD else np.array(self.merge(word), ID_TYPE).tobytes() for word in words
+        ]
+
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The token ids of each non-empty word, packed as ``ID_TYPE``."""
         tokens, owners = self.propose(words)
         inner = np.flatnonzero(owners[:-1] == owners[1:])
-        failed = owners[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]
-        packed = tokens.astype(ID_TYPE).tobytes()
-        bounds = offsets_of(np.bincount(owners)) * ID_TYPE.itemsize
-        encoded = [packed[start:end] for start, end in pairwise(bounds.tolist())]
-        for word in set(failed.tolist()):
-            encoded[word] = np.array(self.merge(words[word]), ID_TYPE).tobytes()
+        failed = np.unique(owners[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]).tolist()
+        encoded = _packed(tokens, owners)
+        for word, ids in zip(failed, self.merge_words([words[word] for word in failed])):
+            encoded[word] = ids
         return encoded
 
+    def decode(self, rows: pa.ListArray) -> pa.StringArray:
+        """The text of each list of ids, special tokens included."""
+        tokens = rows.flatten().fill_null(ABSENT).to_numpy()
+        known = pa.array(tokens, mask=(tokens < 0) | (tokens >= len(self.spellings)))
+        offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.spellings.take(known).fill_null(b"")), b"")
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
 
 def load_tokenizer(path: str | Path | None = None) -> Tokenizer:
     """Read a byte-level BPE file in the format of the ``tokenizers`` library. Only the calling process needs it.
@@ -205,33 +246,37 @@ class TextEncoder:
             words += [part] if part in self.tokenizer.special else self.word_pattern.findall(part)
         return words
 
-    def _learn(self, words: Iterable[str]) -> None:
+    def _packed_ids(self, words: list[str]) -> pa.BinaryArray:
         if not 0 < len(self.known) <= REMEMBERED_WORDS:
             self.known = {text: np.array(token, ID_TYPE).tobytes() for text, token in self.tokenizer.special.items()}
-        new = list(set(words).difference(self.known))
+        new = [word for word in words if word not in self.known]
         self.known.update(zip(new, self.tokenizer.encode_words([word.encode() for word in new])))
+        return pa.array(list(map(self.known.__getitem__, words)), pa.binary())
 
     def __call__(self, texts: Iterable[str]) -> pa.ListArray:
-        split = [self._words(text) for text in texts]
-        self._learn(chain.from_iterable(split))
-        packed = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        split = pa.array([self._words(text) for text in texts], pa.list_(pa.string()))
+        words = split.flatten().dictionary_encode()
+        parts = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
+        packed = pc.binary_join(pa.ListArray.from_arrays(split.offsets, parts), b"").to_pylist()
         offsets = offsets_of([len(ids) // ID_TYPE.itemsize for ids in packed])
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), ID_TYPE))
 
 
-def encode(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def encode(documents: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> DataFrame:
     """``doc_id, ids`` for every row of ``doc_id, text``, repeated rows and null ids included, without a shuffle.
 
     A null or empty text has no ids, a text of any length is encoded whole, and no special token is added. The
-    string of a special token within a text becomes that token.
+    string of a special token within a text becomes that token. With ``round_trip``, the same pass adds the ``text``
+    that :func:`decode` makes of the ids. An empty table gives an empty one.
     """
     encoder = TextEncoder(tokenizer)
 
     def convert(piece: pa.RecordBatch) -> Columns:
-        return {"doc_id": piece["doc_id"], "ids": encoder(piece["text"].to_pylist())}
+        ids = encoder(piece["text"].to_pylist())
+        return {"doc_id": piece["doc_id"], "ids": ids} | ({"text": tokenizer.decode(ids)} if round_trip else {})
 
     texts = documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    return map_texts(texts, convert, "doc_id BIGINT, ids ARRAY<INT>")
+    return map_texts(texts, convert, "doc_id BIGINT, ids ARRAY<INT>" + (", text STRING" if round_trip else ""))
 
 
 def decode(ids: Column | str, tokenizer: Tokenizer) -> Column:
@@ -239,19 +284,10 @@ def decode(ids: Column | str, tokenizer: Tokenizer) -> Column:
 
     Null and unknown ids are skipped, bytes that form no character become U+FFFD, and a null array gives "".
     """
-    spellings = pa.concat_arrays([tokenizer.spellings, pa.array([b""])])
-    nothing = len(spellings) - 1
-
-    def spell(rows: pa.ListArray) -> Iterator[str]:
-        for start in range(0, len(rows), DECODED_ROWS):
-            some = rows.slice(start, DECODED_ROWS)
-            tokens = some.flatten().fill_null(nothing).to_numpy()
-            parts = spellings.take(np.where((tokens >= 0) & (tokens < nothing), tokens, nothing))
-            lists = pa.ListArray.from_arrays(offsets_of(some.value_lengths().fill_null(0).to_numpy()), parts)
-            yield from (text.decode(errors="replace") for text in pc.binary_join(lists, b"").to_pylist())
 
     @F.arrow_udf("string")
     def decoded(rows: pa.Array) -> pa.Array:
-        return pa.array(spell(rows), pa.string(), size=len(rows))
+        pieces = (rows.slice(start, DECODED_ROWS) for start in range(0, len(rows), DECODED_ROWS))
+        return pa.concat_arrays([tokenizer.decode(piece) for piece in pieces])
 
     return decoded(ids)

@@ -1,6 +1,7 @@
 """Each corpus operator applied to its whole table."""
 
 import hashlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,20 +35,19 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
-def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the number of its BPE tokens and SHA-256 digests of their ids and of the text decoded from them."""
-    tokenizer = bpe.load_tokenizer()
+def _digest_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        digests = [hashlib.sha256(ids.values.to_numpy().astype(bpe.ID_TYPE)).hexdigest() for ids in batch["ids"]]
+        yield batch.set_column(batch.column_names.index("ids"), "ids_sha256", pa.array(digests))
 
-    @F.arrow_udf("string")
-    def digest(rows: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(ids.values.to_numpy().astype(bpe.ID_TYPE)).hexdigest() for ids in rows])
 
-    return bpe.encode(corpus_table(spark, data_dir, "documents"), tokenizer).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number of its BPE tokens and SHA-256 digests of their ids and of the text decoded from them."""
+    coded = bpe.encode(corpus_table(spark, data_dir, "documents"), bpe.load_tokenizer(), round_trip=True)
+    measured = coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256")
     )
+    return measured.mapInArrow(_digest_ids, "doc_id BIGINT, n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,9 @@ def test_any_text_gets_the_ids_of_the_library(texts):
 
 
 def test_a_pair_is_compatible_exactly_when_merging_gives_it_back():
-    tokens = [*range(250, 330), *library_ids("aaaa .... ---- 0000 ==== ll"), *np.random.default_rng(1).choice(50_000, 40)]
+    tokens = [
+        *range(250, 330), *library_ids("aaaa .... ---- 0000 ==== ll"), *np.random.default_rng(1).choice(50_000, 40)
+    ]
     left, right = np.array(list(product(tokens, tokens))).T
     spelled = TOKENIZER.spellings.to_pylist()
     expected = [TOKENIZER.merge(spelled[a] + spelled[b]) == [a, b] for a, b in zip(left, right)]
@@ -50,11 +52,18 @@ def test_a_pair_is_compatible_exactly_when_merging_gives_it_back():
     assert 0 < sum(expected) < len(expected)
 
 
+@given(st.lists(st.text("aelt. ", min_size=1, max_size=80).map(str.encode) | st.binary(min_size=1), max_size=6))
+def test_words_merge_together_as_they_do_alone(words):
+    assert [
+        np.frombuffer(ids, bpe.ID_TYPE).tolist() for ids in TOKENIZER.merge_words(words)
+    ] == [*map(TOKENIZER.merge, words)]
+
+
 def test_only_words_whose_guess_fails_are_merged(monkeypatch):
     vocabulary = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"abc": 258}
     tokenizer = bpe.Tokenizer(vocabulary, [(b"b", b"c"), (b"a", b"b"), (b"ab", b"c")], {})
-    merged, merge = [], tokenizer.merge
-    monkeypatch.setattr(tokenizer, "merge", lambda word: merged.append(word) or merge(word))
+    merged, merge = [], tokenizer.merge_words
+    monkeypatch.setattr(tokenizer, "merge_words", lambda words: merged.extend(words) or merge(words))
     assert bpe.TextEncoder(tokenizer)(["abab", "abc", "bcab"]).to_pylist() == [[257, 257], [97, 256], [256, 257]]
     assert merged == [b"abc"]
 
@@ -63,7 +72,9 @@ def test_odd_rows_are_encoded_whole_and_come_back(spark):
     rows = [*enumerate(ODD_TEXTS), (20, None), (None, "no id"), (21, "twice"), (21, "twice")]
     encoded = bpe.encode(documents(spark, rows), TOKENIZER).withColumn("text", bpe.decode("ids", TOKENIZER))
     expected = [(doc_id, library_ids(text), text or "") for doc_id, text in rows]
-    assert sorted(map(tuple, encoded.collect()), key=lambda row: str(row[0])) == sorted(expected, key=lambda row: str(row[0]))
+    assert sorted(
+        map(tuple, encoded.collect()), key=lambda row: str(row[0])
+    ) == sorted(expected, key=lambda row: str(row[0]))
     assert_rows(bpe.encode(documents(spark, []), TOKENIZER), [])
 
 
