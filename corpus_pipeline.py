@@ -52,10 +52,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, ids, n_tokens, text`` per row, the text being decoded from the ids. A null text becomes an empty one."""
-    tokenizer = bpe.load_tokenizer()
-    added = {"n_tokens": F.size("ids").cast("long"), "text": bpe.decode("ids", tokenizer)}
-    return bpe.encode(docs, tokenizer).withColumns(added)
+    """``doc_id, ids, text, n_tokens`` per row, the text being decoded from the ids. A null text becomes empty."""
+    return bpe.encode(docs, bpe.load_tokenizer(), round_trip=True).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
