@@ -20,11 +20,12 @@ from tallyforge.kernels.clusters import components
 from tallyforge.llm.batches import Columns, map_tiles
 from tallyforge.llm.components import connected_components
 from tallyforge.llm.hashing import mix
-from tallyforge.operators.skew import hot_keys, lookup_join
+from tallyforge.operators.skew import broadcast_if_small, lookup_join
 from tallyforge.session import shuffle_partitions
 from tallyforge.workspace import materialize, releasing_shuffles, stored
 
 TILE_VECTORS = 1_000
+SMALL_BUCKET, PACKED_VECTORS = 32, 200
 HASHED_AT_ONCE = 1_000
 # The width of an interval, in multiples of the distance at the threshold.
 WIDTH = 4.0
@@ -79,7 +80,8 @@ def _link_tile(threshold: float, tile: pa.RecordBatch) -> Columns:
     rows, columns = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
     close = units[rows] @ units[columns].T >= threshold
     a, b = np.nonzero(np.triu(close, 1) if low == high else close)
-    a, b = rows[a], columns[b]
+    together = tile["bucket"].to_numpy()[rows[a]] == tile["bucket"].to_numpy()[columns[b]]
+    a, b = rows[a[together]], columns[b[together]]
     # A pair counts only in the first table that brings it together.
     for earlier in tile["buckets"].flatten().to_numpy().reshape(tile.num_rows, table).T:
         if not len(a):
@@ -92,17 +94,25 @@ def _link_tile(threshold: float, tile: pa.RecordBatch) -> Columns:
     return {"original": ids[linked], "links": links[linked], "root": ids[components(len(ids), a, b)][linked]}
 
 
-def _tiles(hashed: DataFrame, tile_vectors: int) -> DataFrame:
-    """Each vector once for every tile that it belongs to. A bucket is sliced, and a tile is a pair of its slices."""
+def _tiles(hashed: DataFrame, tables: int, tile_vectors: int) -> DataFrame:
+    """Each vector once for every tile that it belongs to.
+
+    A large bucket is sliced, and a tile is a pair of its slices. The small buckets of a table share tiles, as one
+    product of a few hundred vectors is cheaper than many of two or three.
+    """
     entries = hashed.select("original", "space", F.posexplode("buckets").alias("table", "bucket"))
     entries = entries.select("original", "table", F.xxhash64("space", "bucket").alias("bucket"))
     sizes = materialize(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
-    shared = lookup_join(entries, sizes, ["bucket"], "inner", hot_keys(sizes, ["bucket"], "members"))
+    is_small = F.col("members") <= min(SMALL_BUCKET, tile_vectors)
+    packs = 1 + (sizes.where(is_small).agg(F.sum("members")).first()[0] or 0) // (tables * PACKED_VECTORS)
+    pack = F.when(is_small, one_of(packs, "bucket")).otherwise(F.col("bucket")).alias("pack")
+
+    vectors = entries.join(broadcast_if_small(sizes), "bucket").join(hashed, "original")
     slices = F.ceil(F.col("members") / tile_vectors)
-    vectors = shared.join(hashed, "original").withColumn("buckets", F.slice("buckets", 1, "table"))
-    dealt = vectors.withColumn("slice", one_of(slices, "original")).withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+    dealt = vectors.withColumns({"slice": one_of(slices, "original"), "buckets": F.slice("buckets", 1, "table")})
     pair = F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high")
-    return dealt.select("bucket", *pair, "table", "slice", "original", "copies", "embedding", "buckets")
+    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return paired.select("table", pack, *pair, "bucket", "slice", "original", "copies", "embedding", "buckets")
 
 
 def _comparable() -> Column:
@@ -135,7 +145,8 @@ def near_duplicate_vectors(
         dealt = distinct.repartition(shuffle_partitions(spark), "original")
         hashed = stored(dealt.mapInArrow(partial(_with_buckets, hashing), layout), "hashed-vectors")
         compare, found = partial(_link_tile, hashing.threshold), "original BIGINT, links BIGINT, root BIGINT"
-        links = materialize(map_tiles(_tiles(hashed, tile_vectors), ["bucket", "low", "high"], compare, found))
+        tiles = _tiles(hashed, hashing.tables(), tile_vectors)
+        links = materialize(map_tiles(tiles, ["table", "pack", "low", "high"], compare, found))
         groups = connected_components(links.select("original", "root")).toDF("original", "component")
 
     counts = links.groupBy("original").agg(F.sum("links").alias("links"))
