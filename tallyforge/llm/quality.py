@@ -5,6 +5,8 @@ probabilities under the two, and the k highest of log weight plus Gumbel noise a
 in proportion to the weights.
 """
 
+from statistics import fmean
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyforge.functions.draws import SEED, uniform
 from tallyforge.llm.batches import Columns, map_texts, offsets_of, owners_of
 from tallyforge.llm.hashing import hash_strings, mix, split_words
-from tallyforge.operators.ordering import with_position
+from tallyforge.operators.ordering import with_position, with_running_totals
 from tallyforge.operators.skew import broadcast_if_small
 from tallyforge.workspace import materialize
 
@@ -78,31 +80,40 @@ def importance_weights(documents: DataFrame, log_ratios: np.ndarray) -> DataFram
     return map_texts(documents.select("doc_id", "text"), weigh, "doc_id BIGINT, log_weight DOUBLE")
 
 
-def gumbel_top_k(weights: DataFrame, share: float, seed: int = SEED) -> DataFrame:
-    """Add ``sampling_key`` and ``kept`` to ``doc_id, log_weight``, keeping the given share of the rows.
-
-    The noise is a hash of the id, so retries draw alike. Rows that tie with the last one kept, as repeated rows
-    do, are kept too. The cut is found by a distributed sort.
-    """
-    if not 0 <= share <= 1:
-        raise ValueError("share must lie between 0 and 1")
+def with_gumbel_keys(weights: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add ``sampling_key`` to ``doc_id, log_weight``. The noise is a hash of the id, so retries draw alike."""
     noise = -F.log(-F.log(F.greatest(uniform("doc_id", seed=f"gumbel {seed}"), F.lit(2.0**-53))))
-    keyed = materialize(weights.select("doc_id", "log_weight", (F.col("log_weight") + noise).alias("sampling_key")))
+    return materialize(weights.select("doc_id", "log_weight", (F.col("log_weight") + noise).alias("sampling_key")))
+
+
+def keep_top(keyed: DataFrame, k: int) -> DataFrame:
+    """Add ``kept`` for the ``k`` highest keys, found by a distributed sort, and for all that tie with the last."""
     ranked = with_position(keyed.select("sampling_key"), [], [F.desc("sampling_key")])
-    winners = ranked.where(F.col("position") < F.round(F.col("group_size") * share))
-    cut = winners.agg(F.min("sampling_key")).first()[0]
+    cut = ranked.where(F.col("position") < k).agg(F.min("sampling_key")).first()[0]
     return keyed.withColumn("kept", F.lit(False) if cut is None else F.col("sampling_key") >= cut)
 
 
-def select_quality(documents: DataFrame, labels: DataFrame, share: float | None = None, seed: int = SEED) -> DataFrame:
-    """``doc_id, log_weight, sampling_key, kept`` for every row of ``doc_id, text``.
+def best_sample_size(keyed: DataFrame, labels: DataFrame) -> int:
+    """The k at which good labelled documents most outnumber bad ones, cutting midway to the next bad one."""
+    key, gain = F.col("sampling_key"), F.sum(2 * F.col("quality") - 1).alias("gain")
+    judged = keyed.join(labels.where("quality IN (0, 1)").select("doc_id", "quality").distinct(), "doc_id")
+    gains = materialize(judged.groupBy(key).agg(gain))
+    so_far = with_running_totals(gains, [], [key.desc()], ["gain"]).where("running_gain > 0")
+    last_good = so_far.agg(F.max_by(key, F.struct("running_gain", -key))).first()[0]
+    next_bad = gains.where(F.coalesce(key < last_good, F.lit(True))).agg(F.max(key)).first()[0]
+    bounds = [bound for bound in (last_good, next_bad) if bound is not None]
+    return keyed.count() if next_bad is None else keyed.where(key > fmean(bounds)).count()
+
+
+def select_quality(documents: DataFrame, labels: DataFrame, k: int | None = None, seed: int = SEED) -> DataFrame:
+    """``doc_id, log_weight, sampling_key, kept`` for every row of ``doc_id, text``, of which ``k`` are kept.
 
-    The target is the documents whose ``quality`` in ``labels`` is 1; the raw text is all documents. ``share``
-    defaults to the share of good ones among the labels. Null labels are ignored, and without any label everything
-    is kept. Rows with a null or repeated id are weighed like any other, and an empty table gives an empty result.
+    The target is the documents whose ``quality`` in ``labels`` is 1, and the raw text is all documents. ``k`` defaults
+    to :func:`best_sample_size`. Null labels are ignored, and without a bad label everything is kept. Rows with a null
+    id are weighed like any other, repeated rows are kept or rejected together, and an empty table gives an empty one.
     """
-    good = F.col("quality") == 1
-    if share is None:
-        share = labels.agg(F.coalesce(F.avg(good.cast("double")), F.lit(1.0))).first()[0]
-    target = documents.join(broadcast_if_small(labels.where(good).select("doc_id")), "doc_id", "left_semi")
-    return gumbel_top_k(importance_weights(documents, fit_log_ratios(target, documents)), share, seed)
+    good = broadcast_if_small(labels.where("quality = 1").select("doc_id"))
+    texts = documents.select("doc_id", "text")
+    log_ratios = fit_log_ratios(texts.join(good, "doc_id", "left_semi"), texts)
+    keyed = with_gumbel_keys(importance_weights(texts, log_ratios), seed)
+    return keep_top(keyed, best_sample_size(keyed, labels) if k is None else k)

@@ -7,7 +7,14 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallyforge.llm import queries
-from tallyforge.llm.quality import fit_log_ratios, gumbel_top_k, hashed_ngrams, importance_weights, select_quality
+from tallyforge.llm.quality import (
+    fit_log_ratios,
+    hashed_ngrams,
+    importance_weights,
+    keep_top,
+    select_quality,
+    with_gumbel_keys,
+)
 from tallyforge.llm.tables import corpus_table
 from tallyforge.sources.tables import small_table
 from tests.llm.corpus import documents, prose
@@ -19,7 +26,9 @@ LABELS = "doc_id BIGINT, quality INT"
 def test_weights_are_the_log_ratio_of_models_counted_text_by_text(spark):
     rng, buckets = random.Random(1), 64
     texts = [prose(rng, 3) for _ in range(20)] + ["", "one", "x x x x"]
-    counts = np.array([np.bincount(np.concatenate(hashed_ngrams(pa.array([t]), buckets)[0]), minlength=buckets) for t in texts])
+    counts = np.array(
+        [np.bincount(np.concatenate(hashed_ngrams(pa.array([t]), buckets)[0]), minlength=buckets) for t in texts]
+    )
     raw = (counts.sum(axis=0) + 1) / (counts.sum() + buckets)
     target = (counts[:5].sum(axis=0) + buckets * raw) / (counts[:5].sum() + buckets)
     table = documents(spark, enumerate(texts))
@@ -28,19 +37,24 @@ def test_weights_are_the_log_ratio_of_models_counted_text_by_text(spark):
 
 
 def test_rows_are_drawn_in_proportion_to_their_weights(either_plan):
-    weights = either_plan.range(60_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2 * math.log(3)).alias("log_weight"))
-    kept = Counter(doc_id % 2 for (doc_id,) in tuples(gumbel_top_k(weights, 0.02).where("kept").select("doc_id")))
+    weights = either_plan.range(60_000).select(
+        F.col("id").alias("doc_id"), (F.col("id") % 2 * math.log(3)).alias("log_weight")
+    )
+    drawn = keep_top(with_gumbel_keys(weights), 1_200)
+    kept = Counter(doc_id % 2 for (doc_id,) in tuples(drawn.where("kept").select("doc_id")))
     assert kept.total() == 1_200 and 2.5 < kept[1] / kept[0] < 3.5
 
 
 def test_odd_rows_and_missing_labels(spark):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "long text " * 200_000)]
     assert_rows(
-        select_quality(documents(spark, rows), small_table(spark, [(1, None)], LABELS)).select("doc_id", "log_weight", "kept"),
+        select_quality(
+            documents(spark, rows), small_table(spark, [(1, None)], LABELS)
+        ).select("doc_id", "log_weight", "kept"),
         [(doc_id, 0.0, True) for doc_id, _ in rows],
     )
     labels = small_table(spark, [(3, 1), (3, 1), (None, 1), (4, 0)], LABELS)
-    assert_rows(select_quality(documents(spark, rows[3:]), labels, 1 / 3).where("kept").select("doc_id"), [(3,), (3,)])
+    assert_rows(select_quality(documents(spark, rows[3:]), labels, 1).where("kept").select("doc_id"), [(3,), (3,)])
     assert select_quality(documents(spark, rows[:3]), labels, 0).where("kept").isEmpty()
     assert_rows(select_quality(documents(spark, []), labels), [])
 
