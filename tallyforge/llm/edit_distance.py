@@ -14,6 +14,20 @@ from pyspark.sql import functions as F
 MOST_EDITS = 4
 
 
+def code_points(text: Column | str) -> Column:
+    """The text at four bytes a character, where any position is reached at once; a string is walked from its start."""
+    return F.encode(text, "UTF-32")
+
+
+def point_count(points: Column | str) -> Column:
+    return F.shiftright(F.octet_length(points), 2)
+
+
+def point_range(points: Column | str, start: Column, count: Column | int) -> Column:
+    """``count`` of the :func:`code_points`, from the position ``start``, which counts from 0."""
+    return F.substr(points, 4 * start + 1, F.lit(4) * count)
+
+
 def _any_bit(words: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left.bitwiseOR(right), words)
 
@@ -23,18 +37,18 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _longest(limit: Column, holds: Callable[[Column], Column]) -> Column:
-    """By bisection, the greatest length up to ``limit`` that ``holds``; every shorter length holds too."""
+def _agreement(limit: Column, agree: Callable[[Column, Column], Column]) -> Column:
+    """By bisection, how many characters up to ``limit`` agree; ``agree(n, m)`` tests the m that follow the first n."""
 
     def extend(length: Column, bit: Column) -> Column:
-        longer = length + F.pow(F.lit(2), bit).cast("int")
-        return _let(longer, lambda trial: F.when((trial <= limit) & holds(trial), trial).otherwise(length))
+        step = F.call_function("shiftleft", F.lit(1), bit)
+        return F.when((length + step <= limit) & agree(length, step), length + step).otherwise(length)
 
     return F.aggregate(F.sequence(F.log2(limit + 1).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), extend)
 
 
 def _scan_band(pattern: Column, text: Column, max_edits: int) -> Column:
-    """The distance between two arrays of characters whose sizes differ by ``max_edits`` at most."""
+    """The distance between two :func:`code_points` whose counts differ by ``max_edits`` at most."""
     diagonals, rows = range(2 * max_edits + 1), range(max_edits + 1)
     # A spare bit after each row catches what an edit pushes out of the band.
     width = len(diagonals) + 1
@@ -45,20 +59,19 @@ def _scan_band(pattern: Column, text: Column, max_edits: int) -> Column:
         return _any_bit(F.shiftleft(band, (width + 1) * row) for row in rows)
 
     def advance(band: Column, position: Column) -> Column:
-        matching = _any_bit(
-            F.when(F.get(pattern, position + (bit - max_edits)) == text[position], every_row << bit).otherwise(0)
-            for bit in diagonals
-        )
+        wanted = point_range(text, position, 1)
+        offered = [point_range(pattern, position + (bit - max_edits), 1) for bit in diagonals]
+        matching = _any_bit(F.when(offered[bit] == wanted, every_row << bit).otherwise(0) for bit in diagonals)
         reached = with_deletions(band)
         replaced, inserted = F.shiftleft(reached, width), F.shiftleft(reached, width - 1)
         moved = _any_bit([reached.bitwiseAND(matching), replaced, inserted])
         return F.when(band == 0, band).otherwise(moved.bitwiseAND(whole_band))
 
     def fewest_edits(band: Column) -> Column:
-        diagonal = F.size(pattern) - F.size(text) + max_edits
+        diagonal = point_count(pattern) - point_count(text) + max_edits
         return F.coalesce(*[F.when(F.getbit(with_deletions(band), diagonal + width * row) == 1, row) for row in rows])
 
-    positions = F.transform(text, lambda _, position: position)
+    positions = F.slice(F.sequence(F.lit(0), point_count(text)), 1, point_count(text))
     return F.aggregate(positions, F.lit(1 << max_edits).cast("long"), advance, fewest_edits)
 
 
@@ -69,16 +82,24 @@ def edit_distance(left: Column, right: Column, max_edits: int) -> Column:
     """
     if not 0 <= max_edits <= MOST_EDITS:
         raise ValueError(f"The band for more than {MOST_EDITS} edits does not fit in 64 bits")
-    shorter = F.least(F.length(left), F.length(right))
 
-    def between(head: Column, tail: Column) -> Column:
-        middles = [F.substr(line, head + 1, F.length(line) - head - tail) for line in (left, right)]
-        characters = F.array(*[F.array_remove(F.split(middle, ""), "") for middle in middles])
-        return _let(characters, lambda pair: _scan_band(pair[0], pair[1], max_edits))
+    def measure(a: Column, b: Column) -> Column:
+        shorter = F.least(point_count(a), point_count(b))
+
+        def from_start(done: Column, step: Column) -> Column:
+            return point_range(a, done, step) == point_range(b, done, step)
+
+        def from_end(done: Column, step: Column) -> Column:
+            of_a, of_b = (point_range(line, point_count(line) - done - step, step) for line in (a, b))
+            return of_a == of_b
+
+        def between(head: Column, tail: Column) -> Column:
+            middles = F.array(*[point_range(line, head, point_count(line) - head - tail) for line in (a, b)])
+            return _let(middles, lambda pair: _scan_band(pair[0], pair[1], max_edits))
+
+        def after(head: Column) -> Column:
+            return _let(_agreement(shorter - head, from_end), lambda tail: between(head, tail))
 
-    def after(head: Column) -> Column:
-        ending = _longest(shorter - head, lambda length: F.endswith(left, F.right(right, length)))
-        return _let(ending, lambda tail: between(head, tail))
+        return F.when(F.abs(point_count(a) - point_count(b)) <= max_edits, _let(_agreement(shorter, from_start), after))
 
-    beginning = _longest(shorter, lambda length: F.startswith(left, F.left(right, length)))
-    return F.when(F.abs(F.length(left) - F.length(right)) <= max_edits, _let(beginning, after))
+    return _let(code_points(left), lambda a: _let(code_points(right), lambda b: measure(a, b)))

@@ -5,13 +5,15 @@ there may be edits, so a similar line holds one of them unchanged. Segments are
 line, and each line probes with the few substrings that could be such a segment.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.llm.edit_distance import edit_distance
+from tallyforge.llm.edit_distance import code_points, edit_distance, point_count, point_range
 from tallyforge.operators.skew import TILE, broadcast_if_small, cut_into_tiles
 from tallyforge.session import shuffle_partitions
-from tallyforge.workspace import materialize, releasing_shuffles, spread, stored
+from tallyforge.workspace import materialize, releasing_shuffles, stored
 
 MAX_EDITS = 2
 NEAR_LENGTH = 20
@@ -30,7 +32,7 @@ def _trimmed(line: Column) -> Column:
 
 def _first_lines(documents: DataFrame) -> DataFrame:
     """Each different ``line`` with its ``line_id`` and the ``place`` where it first occurs."""
-    texts = spread(documents.select("doc_id", "text")).select(_document(), F.split("text", "\n").alias("lines"))
+    texts = documents.select(_document(), F.split("text", "\n").alias("lines"))
     numbered = texts.select("document", F.posexplode_outer("lines").alias("number", "line"))
     by_line = numbered.groupBy(_trimmed(F.col("line")).alias("line"))
     firsts = by_line.agg(F.min(F.struct("document", "number")).alias("place")).where("line != ''")
@@ -39,20 +41,30 @@ def _first_lines(documents: DataFrame) -> DataFrame:
 
 def _segment_key(max_edits: int, segment: int, shorter_by: int = 0, shift: int = 0) -> Column:
     """Stands for a segment of a line that is ``shorter_by`` shorter, read from this line ``shift`` further on."""
-    length = F.col("length") - shorter_by
+    length = point_count("points") - shorter_by
     start, end = ((length.cast("long") * n / (max_edits + 1)).cast("int") for n in (segment, segment + 1))
-    return F.xxhash64(length, F.lit(segment), F.substr("line", start + shift + 1, end - start))
+    return F.xxhash64(length, F.lit(segment), point_range("points", start + shift, end - start))
+
 
+def _with_keys(lines: DataFrame, max_edits: int, near_length: int) -> DataFrame:
+    """Add the keys of a line's own ``segments``, and of the ``shifted`` ones that it probes with besides those.
 
-def _probe_keys(max_edits: int) -> list[Column]:
-    """Some unchanged segment i has at most i edits before it and the others after it, which bounds its shift."""
-    return [
-        _segment_key(max_edits, segment, shorter_by, shift)
-        for shorter_by in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter_by - shift) <= max_edits - segment
-    ]
+    Some unchanged segment i has at most i edits before it and the others after it, which bounds its shift. A line
+    below ``near_length`` has no keys.
+    """
+    parts = range(max_edits + 1)
+    keys = {
+        "segments": [_segment_key(max_edits, segment) for segment in parts],
+        "shifted": [
+            _segment_key(max_edits, segment, shorter_by, shift)
+            for shorter_by, segment in product(parts, parts)
+            for shift in range(-segment, segment + 1)
+            if (shorter_by or shift) and abs(shorter_by - shift) <= max_edits - segment
+        ],
+    }
+    is_long = point_count("points") >= near_length
+    listed = {name: F.when(is_long, F.array(*hashes).cast("array<bigint>")) for name, hashes in keys.items()}
+    return lines.withColumn("points", code_points("line")).withColumns(listed).drop("points")
 
 
 def _segment_matches(lines: DataFrame, max_edits: int, crowded_lines: int) -> DataFrame:
@@ -60,14 +72,12 @@ def _segment_matches(lines: DataFrame, max_edits: int, crowded_lines: int) -> Da
 
     A segment that many lines share is crowded, and only the earliest of them is listed under it here.
     """
-    measured = lines.withColumn("length", F.length("line"))
-    segments = F.explode(F.array(*[_segment_key(max_edits, segment) for segment in range(max_edits + 1)]))
-    index = measured.select(F.col("line_id").alias("partner_id"), "place", segments.alias("key"))
+    index = lines.select(F.col("line_id").alias("partner_id"), "place", F.explode("segments").alias("key"))
     crowded = broadcast_if_small(materialize(index.groupBy("key").count().where(F.col("count") > crowded_lines)))
     leaders = index.join(crowded, "key").groupBy("key").agg(F.min_by("partner_id", "place").alias("partner_id"))
     entries = index.join(crowded, "key", "left_anti").select("key", "partner_id", F.lit(False).alias("crowded"))
     entries = entries.unionByName(leaders.withColumn("crowded", F.lit(True)))
-    probes = measured.select("line_id", F.explode(F.array(*_probe_keys(max_edits))).alias("key"))
+    probes = lines.select("line_id", F.explode(F.concat("segments", "shifted")).alias("key"))
     matches = probes.join(entries.hint("shuffle_hash"), "key").where("crowded OR line_id != partner_id")
     return matches.groupBy("line_id", "partner_id").agg(F.bool_or("crowded").alias("crowded"))
 
@@ -82,7 +92,9 @@ def _similar(max_edits: int) -> Column:
 
 def _later_of_similar(matches: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """The later ``place`` of each matched pair that is within the edit limit."""
-    pairs = matches.join(lines, "line_id").join(_as_partners(lines), "partner_id").where("place != partner_place")
+    ends = F.least("line_id", "partner_id").alias("line_id"), F.greatest("line_id", "partner_id").alias("partner_id")
+    once = matches.where("line_id != partner_id").select(*ends).distinct()
+    pairs = once.join(lines, "line_id").join(_as_partners(lines), "partner_id")
     # The test follows a shuffle of its own, so that the partners of one much-matched line are spread over all tasks.
     dealt = pairs.repartition(shuffle_partitions(lines.sparkSession), "line_id", "partner_id")
     by_later = dealt.groupBy(F.greatest("place", "partner_place").alias("place"))
@@ -117,7 +129,8 @@ def _near_repeats(lines: DataFrame, max_edits: int, crowded_lines: int) -> DataF
     """The ``place`` of each of the different lines that is within the edit limit of an earlier one."""
     matches = materialize(_segment_matches(lines, max_edits, crowded_lines))
     involved = matches.select(F.explode(F.array("line_id", "partner_id")).alias("line_id")).distinct()
-    suspects = stored(lines.join(broadcast_if_small(involved), "line_id", "left_semi"), "suspect-lines")
+    texts = lines.select("line_id", "line", "place")
+    suspects = stored(texts.join(broadcast_if_small(involved), "line_id", "left_semi"), "suspect-lines")
     repeats = materialize(_later_of_similar(matches, suspects, max_edits))
     crowded = matches.where("crowded").select("line_id")
     if crowded.isEmpty():
@@ -133,7 +146,9 @@ def _rebuilt(rows: DataFrame) -> DataFrame:
     left = F.transform(F.sort_array(F.concat("numbers", "blanks")), lambda number: F.get("lines", number))
     filled = F.coalesce(F.array_size("lines") - F.array_size("blanks"), F.lit(0)).cast("long")
     removed = filled - F.size("numbers")
-    return split.select("document", F.array_join(left, "\n").alias("text"), filled.alias("n_lines"), removed.alias("n_removed"))
+    return split.select(
+        "document", F.array_join(left, "\n").alias("text"), filled.alias("n_lines"), removed.alias("n_removed")
+    )
 
 
 def dedup_lines(
@@ -149,11 +164,11 @@ def dedup_lines(
     or more and are within ``max_edits`` edits, whether or not that earlier line stays. Lines of any length are
     compared whole. Blank lines stay and are not counted, so null and empty texts come back as they are. Rows equal
     in id and text are one document and get the same result; different texts under one id are ordered by a hash.
-    ``crowded_lines`` only chooses between two exact ways to search the lines that share a segment.
+    An empty table gives an empty one. ``crowded_lines`` only chooses between two exact ways to search a segment.
     """
     with releasing_shuffles(documents.sparkSession):
-        firsts = stored(_first_lines(documents), "first-lines")
-        repeats = _near_repeats(firsts.where(F.length("line") >= near_length), max_edits, crowded_lines)
+        firsts = stored(_with_keys(_first_lines(documents), max_edits, near_length), "first-lines")
+        repeats = _near_repeats(firsts, max_edits, crowded_lines)
     staying = firsts.select("place").join(broadcast_if_small(repeats), "place", "left_anti").select("place.*")
     numbers = staying.groupBy(F.col("document").alias("key")).agg(F.collect_list("number").alias("numbers"))
     rows = documents.select(_document().alias("key"), F.struct("*").alias("document")).join(numbers, "key", "left")
