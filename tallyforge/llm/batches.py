@@ -82,7 +82,9 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(parts)
 
 
-def map_tiles(df: DataFrame, by: Sequence[str], compare: Callable[[pa.RecordBatch], Columns], outputs: str) -> DataFrame:
+def map_tiles(
+    df: DataFrame, by: Sequence[str], compare: Callable[[pa.RecordBatch], Columns], outputs: str
+) -> DataFrame:
     """Call ``compare`` on the rows of each value of ``by``. The caller has bounded the size of these tiles.
 
     Unlike a grouped map this sends many small tiles to Python in one batch.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.operators.skew import broadcast_if_small
-from tallyforge.workspace import materialize, spread
+from tallyforge.workspace import materialize
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -65,7 +65,7 @@ def _candidates(documents: DataFrame, items: DataFrame, width: int) -> DataFrame
     highest_first = partitions.orderBy(F.desc("cut_off")).collect()
     reaches = [F.when(F.size("words") >= part.fewest, F.lit(part.cut_off)) for part in highest_first]
     reach = F.coalesce(*reaches, F.lit(None).cast("long")).alias("reach")
-    worded = spread(documents.select("doc_id", "text")).select("doc_id", _words())
+    worded = documents.select("doc_id", _words())
     positions = worded.select("doc_id", "words", reach).withColumn("start", F.explode(_starts(width)))
     hashed = positions.select("doc_id", "reach", F.xxhash64(_shingle(F.col("start"), width)).alias("hash"))
     hits = hashed.where("hash <= reach").join(broadcast_if_small(index), "hash")

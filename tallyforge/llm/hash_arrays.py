@@ -6,14 +6,15 @@ a lot, and an entry holds just the number of its row.
 """
 
 import shutil
-import tempfile
 import uuid
 from dataclasses import dataclass, field
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkFiles
 
 from tallyforge.llm.batches import offsets_of, run_starts
 from tallyforge.llm.hashing import hash_columns
@@ -23,16 +24,23 @@ RUN_BITS = 4
 OPEN_SHARDS = 4_096
 
 
+def _fetched(files: fs.FileSystem, path: str) -> str:
+    """A copy among the executor's Spark files, which its workers share and which is fetched again if it is lost."""
+    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{path} {files.get_file_info(path).mtime_ns}").hex
+    copy = Path(SparkFiles.get(name))
+    if not copy.exists():
+        draft = copy.with_name(uuid.uuid4().hex)
+        with files.open_input_stream(path) as remote, draft.open("wb") as local:
+            shutil.copyfileobj(remote, local)
+        draft.replace(copy)
+    return str(copy)
+
+
 def _memory_map(location: str) -> pa.Buffer:
-    """Map a file in place if its folder is mounted, and otherwise map a private copy that lives as long as the map."""
+    """Map a file in place if its folder is mounted, and otherwise a copy."""
     files, path = task_file_system(location)
-    if isinstance(files, fs.LocalFileSystem):
-        with pa.memory_map(path) as mapped:
-            return mapped.read_buffer()
-    with files.open_input_stream(path) as remote, tempfile.NamedTemporaryFile() as copy:
-        shutil.copyfileobj(remote, copy)
-        copy.flush()
-        return _memory_map(copy.name)
+    with pa.memory_map(path if isinstance(files, fs.LocalFileSystem) else _fetched(files, path)) as mapped:
+        return mapped.read_buffer()
 
 
 def _split_keys(keys: np.ndarray, runs: int) -> tuple[np.ndarray, np.ndarray]:

@@ -135,8 +135,9 @@ def label_by_markup(pages: DataFrame, sample_pages: int = TRAINING_PAGES) -> Dat
     def label(piece: pa.RecordBatch) -> Columns:
         return {"html": piece["html"], "text": [_marked_text(html) for html in piece["html"].to_pylist()]}
 
-    sample = pages.where(uniform("page_id") * pages.count() < sample_pages).select(F.make_valid_utf8("html").alias("html"))
-    return map_texts(sample, label, "html STRING, text STRING", "html").where("text != ''")
+    sample = pages.where(uniform("page_id") * pages.count() < sample_pages)
+    readable = sample.select(F.make_valid_utf8("html").alias("html"))
+    return map_texts(readable, label, "html STRING, text STRING", "html").where("text != ''")
 
 
 def fit_token_weights(labelled: DataFrame) -> TokenWeights:
@@ -153,7 +154,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     The text is the blocks of the best region, one per line, with character references decoded and white space
     collapsed. Scripts, styles, forms, adverts and comments within the region are left out. Of two equally good
     regions the first wins. Null, empty and wordless pages give an empty text, broken markup is read as far as it
-    goes, and repeated rows and null ids or URLs pass like any other.
+    goes, and repeated rows and null ids or URLs pass like any other. An empty table gives an empty one.
     """
 
     def extract(piece: pa.RecordBatch) -> Columns:

@@ -114,7 +114,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the log10 probability of the whole text and its end, and ``base_score`` the same under add-one
     unigrams. All unknown words are one token. A null or empty text has only its end; repeated rows and null ids are
-    scored like any other.
+    scored like any other, and an empty table gives an empty one.
     """
     vocabulary, tables = model.vocabulary(), model.tables()
 

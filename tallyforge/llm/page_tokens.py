@@ -139,7 +139,7 @@ class _Tokenizer(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def tokens(self) -> list[Token]:
-        """The fullest article, or else the fullest box, is the centre of the page, together with those built like it."""
+        """The fullest article, or else the fullest box, is the centre of the page, with those built like it."""
         most = {zone: max(counts.values(), default=0) for zone, counts in self.words.items()}
         leading = next(zone for zone in most if most[zone] * LEAD >= max(most.values()))
         central = {box.path for box, _ in self.words[leading].most_common(1)}

@@ -109,8 +109,9 @@ def select_quality(documents: DataFrame, labels: DataFrame, k: int | None = None
     """``doc_id, log_weight, sampling_key, kept`` for every row of ``doc_id, text``, of which ``k`` are kept.
 
     The target is the documents whose ``quality`` in ``labels`` is 1, and the raw text is all documents. ``k`` defaults
-    to :func:`best_sample_size`. Null labels are ignored, and without a bad label everything is kept. Rows with a null
-    id are weighed like any other, repeated rows are kept or rejected together, and an empty table gives an empty one.
+    to :func:`best_sample_size`. Null labels are ignored, and without a bad label everything is kept. Texts of any
+    length count whole, and a null or empty one has log weight 0. Rows with a null id are weighed like any other,
+    repeated rows are kept or rejected together, and an empty table gives an empty one.
     """
     good = broadcast_if_small(labels.where("quality = 1").select("doc_id"))
     texts = documents.select("doc_id", "text")

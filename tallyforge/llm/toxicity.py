@@ -37,8 +37,9 @@ EVIDENCE = ("strongest", "total", "length")
 class Training:
     """Bounds on what a model is fitted to, and the ``cost`` of a margin violation.
 
-    At most ``documents`` labelled texts are read, and from those ``sentences`` of each class reach the solver. Of the
-    landmarks, ``markers`` are words typical of toxic texts and ``lookalikes`` are clean words that resemble them.
+    At most ``documents`` labelled texts are read, and from those ``sentences`` of each class reach the solver, beside
+    disguised copies of a quarter as many. Of the landmarks, ``markers`` are words typical of toxic texts and
+    ``lookalikes`` are clean words that resemble them.
     """
 
     documents: int = 20_000
@@ -60,7 +61,7 @@ class Sentences:
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Cut after closing punctuation and every ``SENTENCE_WORDS`` words. Words keep only lower-case letters and digits."""
+    """Cut after closing punctuation and every ``SENTENCE_WORDS`` words. Only lower-case letters and digits stay."""
     split = split_words(texts)
     owners = owners_of(split.lengths)
     closing = pc.match_substring_regex(split.distinct, r"[.!?][^\pL\pN]*$").to_numpy(zero_copy_only=False)[split.codes]
@@ -71,7 +72,9 @@ def split_sentences(texts: pa.Array) -> Sentences:
     codes, sentences = bare.indices.to_numpy()[split.codes], np.cumsum(opening) - 1
     pairs = np.sort((sentences << 32 | codes)[pc.binary_length(bare.dictionary).to_numpy()[codes] > 0])
     pairs = pairs[run_starts(pairs)]
-    return Sentences(bare.dictionary, pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=opening.sum()), owners[opening])
+    return Sentences(
+        bare.dictionary, pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=opening.sum()), owners[opening]
+    )
 
 
 class SentenceMachine:
@@ -88,10 +91,12 @@ class SentenceMachine:
         new = [word for word in words if word not in self.known]
         self.known.update(zip(new, self.kernel.expansion(new, self.coefficients).tolist()))
         scores = np.fromiter(map(self.known.__getitem__, words), float, len(words))
-        return self.intercept + np.bincount(owners_of(sentences.lengths), scores[sentences.codes], len(sentences.lengths))
+        return self.intercept + np.bincount(
+            owners_of(sentences.lengths), scores[sentences.codes], len(sentences.lengths)
+        )
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text, the ``EVIDENCE``: by how much its sentences exceed a clean margin, at most and in all, and its length."""
+        """Per text: by how much its sentences exceed a clean margin, at most and in all, and its length."""
         sentences = split_sentences(texts)
         excess = np.maximum(self.margins(sentences) + 0.5, 0)
         strongest = np.zeros(len(texts))
@@ -117,7 +122,7 @@ def _labelled_sentences(piece: pa.RecordBatch) -> Columns:
 
 
 def _markers(sentences: DataFrame, limit: int) -> list[str]:
-    """Words that occur mostly in toxic sentences, beyond what chance gives any word. A rare word may qualify by its stem."""
+    """Words that occur mostly in toxic sentences, beyond what chance gives. A rare word may qualify by its stem."""
     usual = sentences.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     if usual in (None, 0, 1):
         return []
@@ -151,7 +156,9 @@ def _disguised(sentences: pa.ListArray, markers: list[str]) -> pa.ListArray:
         place = draws.randint(1, len(word))
         return word[:place] + draws.choice(string.ascii_lowercase) + word[place:]
 
-    return pa.array([[disguise(w) if w in marked else w for w in words] for words in sentences.to_pylist()], sentences.type)
+    return pa.array(
+        [[disguise(w) if w in marked else w for w in words] for words in sentences.to_pylist()], sentences.type
+    )
 
 
 def _kernel_sums(kernel: SubsequenceKernel, sentences: pa.ListArray) -> np.ndarray:
@@ -216,7 +223,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score`` for every row, from its whole text alone; 1 is surely toxic. Needs no shuffle.
 
-    A null text scores as an empty one, which has no sentence. Repeated rows and null ids are scored like any other.
+    A null text scores as an empty one, which has no sentence. Repeated rows and null ids are scored like any other,
+    and an empty table gives an empty one.
     """
 
     def score(piece: pa.RecordBatch) -> Columns:

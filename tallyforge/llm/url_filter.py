@@ -79,7 +79,9 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     def targets(url: str, page: str) -> dict:
         return {"url": url, "targets": [_absolute(url, target) for target in _declared_targets(page)]}
 
-    declaring = pages.select("url", "html").where(F.col("url").isNotNull() & F.col("html").rlike("(?i)canonical|refresh"))
+    declaring = pages.select("url", "html").where(
+        F.col("url").isNotNull() & F.col("html").rlike("(?i)canonical|refresh")
+    )
     found = convert_rows(declaring, ["url", "html"], targets, "url STRING, targets ARRAY<STRING>")
     return found.select("url", F.explode(F.array_compact("targets")).alias("target"))
 
@@ -114,7 +116,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataF
     ``aliases`` (``url, target``) holds redirects and canonical links. URLs that they connect, in any direction and
     through URLs that were never crawled, are equivalent, as are the spellings of one :func:`resource_of`. A URL
     without a rule is blocked if an equivalent one is, which ``blocked_alias`` then names. An explicit allow always
-    stands. All else is allowed, null and malformed URLs too; repeated rows and null ids are judged like any other.
+    stands. All else is allowed, null and malformed URLs too; repeated rows and null ids are judged like any other,
+    and an empty table gives an empty one.
     """
     aliases = stored(aliases.select("url", "target"), "url-aliases")
     crawled = pages.select("page_id", "url", F.lit(True).alias("crawled"))

@@ -29,10 +29,15 @@ def test_pairs_equal_those_of_comparing_everything(either_plan, percent):
         start = rng.randint(0, len(item) // 2)
         texts.append(" ".join(words(rng, rng.randint(0, 200)) + item[start:] + words(rng, rng.randint(0, 200))))
     items = [" ".join(item) for item in items]
-    overlaps = [(d, i, len(shingles(t) & shingles(item)), len(shingles(item))) for d, t in enumerate(texts) for i, item in enumerate(items)]
+    overlaps = [
+        (d, i, len(shingles(t) & shingles(item)), len(shingles(item))) for d, t in enumerate(texts)
+        for i, item in enumerate(items)
+    ]
     expected = [(d, i, shared / size) for d, i, shared, size in overlaps if 100 * shared >= percent * size]
     assert 30 < len(expected) < len(texts)
-    found = find_contamination(documents(either_plan, enumerate(texts)), benchmark(either_plan, enumerate(items)), 5, percent / 100)
+    found = find_contamination(
+        documents(either_plan, enumerate(texts)), benchmark(either_plan, enumerate(items)), 5, percent / 100
+    )
     assert_rows(found, expected)
 
 
@@ -40,7 +45,11 @@ def test_odd_rows(spark):
     item = "Which of the seven rivers runs uphill?"
     items = [(1, item), (1, item), (None, item), (2, None), (3, " ?! "), (4, "Two words")]
     long = prose(random.Random(1), 25_000) + "\nWHICH of the seven,\nrivers *runs* uphill"
-    rows = [(1, long), (2, None), (3, ""), (4, "two, words"), (4, "two, words"), (5, "two words and more"), (None, item)]
-    assert_rows(find_contamination(documents(spark, rows), benchmark(spark, items)), [(1, 1, 1.0), (1, None, 1.0), (4, 4, 1.0)])
+    rows = [
+        (1, long), (2, None), (3, ""), (4, "two, words"), (4, "two, words"), (5, "two words and more"), (None, item)
+    ]
+    assert_rows(
+        find_contamination(documents(spark, rows), benchmark(spark, items)), [(1, 1, 1.0), (1, None, 1.0), (4, 4, 1.0)]
+    )
     assert_rows(find_contamination(documents(spark, rows[1:]), benchmark(spark, [])), [])
     assert_rows(find_contamination(documents(spark, []), benchmark(spark, items)), [])

@@ -21,7 +21,10 @@ def clustered_rows():
     loose = np.repeat(centres[:40], 8, axis=0) + 0.27 * rng.normal(size=(320, 32))
     dense = centres[40] + 0.05 * rng.normal(size=(90, 32))
     vectors = np.vstack([loose * rng.uniform(0.1, 9, (320, 1)), dense, np.tile(dense[0], (60, 1))]).astype(np.float32)
-    return [(int(number), vector.tolist(), int(number % 2)) for number, vector in zip(rng.permutation(len(vectors)), vectors)]
+    return [
+        (int(number), vector.tolist(), int(number % 2))
+        for number, vector in zip(rng.permutation(len(vectors)), vectors)
+    ]
 
 
 def brute_force(rows):
@@ -40,14 +43,22 @@ def test_with_enough_tables_links_and_groups_are_exact(either_plan, tile_vectors
 
 def test_the_default_tables_find_nearly_all_borderline_links_and_no_false_one(spark):
     rows = clustered_rows()[:320]
-    found, exact = (np.array(result)[:, 1] for result in (tuples(near_duplicate_vectors(table(spark, rows))), brute_force(rows)))
+    found, exact = (
+        np.array(result)[:, 1] for result in (tuples(near_duplicate_vectors(table(spark, rows))), brute_force(rows))
+    )
     assert (found <= exact).all() and found.sum() >= 0.97 * exact.sum() > 200
 
 
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(odd + odd)]
-    rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2), (23, [1.0, 2.0, 0.0], 1), (None, [1.0, 2.0], 1)]
+    rows += [
+        (20, [1.0, 2.0], None),
+        (21, [1.0, 2.0], None),
+        (22, [1.0, 2.0], 2),
+        (23, [1.0, 2.0, 0.0], 1),
+        (None, [1.0, 2.0], 1),
+    ]
     linked = [(30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e-30, 2e-30], 1)]
     expected = [(row[0], 0, row[0], True) for row in rows] + [(30, 1, 30, True), (30, 1, 30, True), (31, 1, 30, False)]
     assert_rows(near_duplicate_vectors(table(spark, rows + linked)), expected)

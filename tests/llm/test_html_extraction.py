@@ -25,13 +25,14 @@ from tests.support import assert_rows, data_dir, tuples
 
 FIRST, SECOND, NOISE = (prose(random.Random(seed), 4) for seed in range(3))
 LINKS = "<ul>" + "<li><a href=/>Some page</a>" * 6 + "</ul>"
-STORY = f"<h1>A title</h1><p>{FIRST}<div class=ad-slot>{NOISE}</div><p>Fish &amp;\n <b>ch</b>ips&#33;</p><p>{SECOND}</p>"
+ADVERT = f"<div class=ad-slot>{NOISE}</div>"
+STORY = f"<h1>A title</h1><p>{FIRST}{ADVERT}<p>Fish &amp;\n <b>ch</b>ips&#33;</p><p>{SECOND}</p>"
 LAYOUTS = [
     f"<header>{NOISE}</header><nav>{LINKS}</nav><article>{STORY}</article><p>{NOISE}</p><footer>{NOISE}</footer>",
     f"<body class=sidebar-left><div id=cookieNotice>{NOISE}</div><main>{STORY}<aside>{LINKS}{NOISE}</aside></main>",
     f"<article class=tag-social>{STORY}<form>{NOISE}</form><article>{NOISE}</article><ol class=comments><li>{NOISE}",
     f"<title>Site</title><div>{LINKS}</div><div>{STORY}</div><div id=comments><p>{NOISE}</div><div>{LINKS}</div>",
-    f"<table><tr><td>{LINKS}<td>{STORY}<script>'<p>{NOISE}</p>'</script><!-- {NOISE} --><tr><td><a href=/>Contact us</a>",
+    f"<table><tr><td>{LINKS}<td>{STORY}<script>'<p>{NOISE}</p>'</script><!-- {NOISE} --><tr><td><a href=/>Contact</a>",
     f"<div class=a><p>{NOISE}</div><div class=b>{STORY}</div><div class=c>" + f"<div><b>Ann</b><p>{NOISE}</div>" * 9,
     f"<div class=a><article>{NOISE}</article></div><main><article>{STORY}</article><section><article>{NOISE}",
     f"<div>{LINKS}</div><h1>A title</h1><div class=t>{FIRST}<br>Fish &amp; chips!</div><div class=t>{SECOND}</div>",
@@ -67,13 +68,26 @@ def test_labelled_pages_change_what_counts_as_content(spark):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"<>/&#;![]-?'\"= x9", "<p", "</p>", "<article>", "<a ", "<nav>", "<script>", "<![", "&#" + "9" * 5_000])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [*"<>/&#;![]-?'\"= x9", "<p", "</p>", "<article>", "<a ", "<nav>", "<script>", "<![", "&#" + "9" * 5_000]
+        )
+    )
+)
 def test_no_markup_is_too_broken(parts):
     assert all(line == line.strip() for line in main_text("".join(parts), TokenWeights({})).split("\n"))
 
 
 def test_odd_rows(spark, weights):
-    cases = [(1, None, ""), (2, "", ""), (3, "<nav>Menu</nav>", ""), (None, "bare words", "bare words"), (4, "<p>é", "é"), (4, "<p>é", "é")]
+    cases = [
+        (1, None, ""),
+        (2, "", ""),
+        (3, "<nav>Menu</nav>", ""),
+        (None, "bare words", "bare words"),
+        (4, "<p>é", "é"),
+        (4, "<p>é", "é"),
+    ]
     cases.append((5, "<article>" + "<div><b>word" * 50_000, "\n".join(["word"] * 50_000)))
     pages = cluttered(small_table(spark, [(page_id, None, page) for page_id, page, _ in cases], SCHEMAS["pages"]))
     assert_rows(extract_main_text(pages, weights), [(page_id, None, text) for page_id, _, text in cases])

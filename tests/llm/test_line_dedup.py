@@ -37,7 +37,9 @@ def cleaned(table, **settings):
 def test_the_band_gives_the_levenshtein_distance(spark, max_edits):
     rng = random.Random(max_edits)
     lines = ["".join(rng.choices(LETTERS, k=rng.choice([0, 1, 2, 4, 7, 8, 30, 200]))) for _ in range(3_000)]
-    pairs = small_table(spark, [(line, mistyped(rng, line, rng.randint(0, 7))) for line in lines] + [(None, "")], "a STRING, b STRING")
+    pairs = small_table(
+        spark, [(line, mistyped(rng, line, rng.randint(0, 7))) for line in lines] + [(None, "")], "a STRING, b STRING"
+    )
     expected = F.when(F.levenshtein("a", "b") <= max_edits, F.levenshtein("a", "b"))
     assert_rows(pairs.where(~edit_distance(F.col("a"), F.col("b"), max_edits).eqNullSafe(expected)), [])
 
@@ -49,7 +51,10 @@ def test_lines_go_as_when_each_is_compared_with_all_before_it(either_plan, max_e
     lines = [mistyped(rng, base, rng.randint(0, 5)) for base in bases * 25 + bases[-2:-1] * 400]
     rng.shuffle(lines)
     stays = [
-        not any(line == other or min(len(line), len(other)) >= 20 and within(line, other, max_edits) for other in lines[:place])
+        not any(
+            line == other or min(len(line), len(other)) >= 20 and within(line, other, max_edits)
+            for other in lines[:place]
+        )
         for place, line in enumerate(lines)
     ]
     starts = range(0, len(lines), 5)

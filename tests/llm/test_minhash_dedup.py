@@ -19,7 +19,9 @@ def brute_force(rows, similarity):
     sets = {doc_id: shingles(text) for doc_id, text in rows}
     pairs = combinations(sets.items(), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= similarity.percent * len(a | b)]
-    return [(doc_id, len(sets[doc_id]), group, doc_id == group) for doc_id, group in smallest_reachable(sets, links).items()]
+    return [
+        (doc_id, len(sets[doc_id]), group, doc_id == group) for doc_id, group in smallest_reachable(sets, links).items()
+    ]
 
 
 def edited(rng, text, edits):
@@ -60,9 +62,13 @@ def test_groups_equal_those_of_comparing_all_pairs(either_plan, similarity, bloc
         chain.append(edited(rng, chain[-1], 2))
     variants = [edited(rng, base, rng.randint(0, 6)) for _ in range(70)]
     texts = chain + variants + [edited(rng, variant, 1) for variant in variants[:30]] + [base] * 40
-    texts += [passage + words(rng, rng.randint(1, 30)) for _ in range(40)] + [words(rng, length) for length in range(30)]
+    texts += [
+        passage + words(rng, rng.randint(1, 30)) for _ in range(40)
+    ] + [words(rng, length) for length in range(30)]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
-    assert_rows(near_duplicate_groups(documents(either_plan, rows), similarity, block_shingles), brute_force(rows, similarity))
+    assert_rows(
+        near_duplicate_groups(documents(either_plan, rows), similarity, block_shingles), brute_force(rows, similarity)
+    )
 
 
 def test_the_threshold_itself_links(spark):
@@ -74,7 +80,11 @@ def test_the_threshold_itself_links(spark):
 
 def test_odd_rows(spark):
     long = prose(random.Random(1), 25_000)
-    rows = [*enumerate([None, None, "", " \n", "Ab c", "aB\x0b C ", "É c", "é c", long, long + " more", long[: len(long) // 2]])]
+    rows = [
+        *enumerate(
+            [None, None, "", " \n", "Ab c", "aB\x0b C ", "É c", "é c", long, long + " more", long[: len(long) // 2]]
+        )
+    ]
     expected = brute_force(rows, Similarity())
     table = documents(spark, [*rows, rows[4], (None, "ab c")])
     assert_rows(near_duplicate_groups(table), [*expected, expected[4], (None, 1, None, True)])

@@ -9,7 +9,7 @@ import corpus_pipeline
 from tallyforge.llm.tables import SCHEMAS, corpus_table
 from tallyforge.sources.tables import small_table
 from tallyforge.workspace import stored
-from tests.llm.corpus import cluttered, prose
+from tests.llm.corpus import cluttered, documents, prose
 from tests.support import assert_rows, tuples
 
 RNG = random.Random(1)
@@ -52,7 +52,16 @@ def test_each_stage_drops_its_own_cases_and_keeps_all_columns(spark, folder):
 
 def test_the_whole_run_ends_in_tokens_of_the_cleaned_texts(spark, folder):
     expected = {doc_id: TEXTS[doc_id] or "" for doc_id in [0, 1, *range(4, 40), 52, 53]} | {2: CLEAN[2]}
-    assert_rows(corpus_pipeline.run(spark, folder).where("n_tokens = size(ids)").select("doc_id", "text"), expected.items())
+    assert_rows(
+        corpus_pipeline.run(spark, folder).where("n_tokens = size(ids)").select("doc_id", "text"), expected.items()
+    )
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_no_stage_loses_a_clean_odd_row(spark, folder, name, stage):
+    rows = [(None, CLEAN[0]), (None, None), (1, CLEAN[1]), (1, CLEAN[1]), (2, ""), (3, prose(random.Random(2), 25_000))]
+    expected = [None, None, 1, 2, 3] if name == "near_dedup" else [doc_id for doc_id, _ in rows]
+    assert_rows(stage(spark, documents(spark, rows), folder).select("doc_id"), zip(expected))
 
 
 def test_empty_tables_pass_through(spark, tmp_path):

@@ -1,6 +1,7 @@
 import pytest
 
 from tallyforge import llm
+from tallyforge.llm.__main__ import main
 from tests.support import assert_matches_sql, assert_matches_sql_under_stress, data_dir, queries_with_sql
 
 
@@ -8,3 +9,8 @@ from tests.support import assert_matches_sql, assert_matches_sql_under_stress, d
 def test_query_matches_its_sql(spark, query):
     assert_matches_sql(spark, query, data_dir("sf0.01"))
     assert_matches_sql_under_stress(spark, query)
+
+
+def test_the_command_line_writes_a_query(spark, tmp_path, capsys):
+    main(["--local", "page_texts", data_dir("sf0.001"), str(tmp_path)])
+    assert int(capsys.readouterr().out) == spark.read.parquet(str(tmp_path)).count() > 0

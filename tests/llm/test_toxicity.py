@@ -33,7 +33,9 @@ def model(spark):
     rng = random.Random(1)
     texts = [insulting(rng, rng.sample(INSULTS, 2) if number % 5 == 0 else []) for number in range(600)]
     labels = [(number, int(number % 5 == 0)) for number in range(600)] + [(1, None), (None, 1), (9_999, 1), (0, 1)]
-    return fit_toxicity(documents(spark, [*enumerate(texts), (600, None)]), small_table(spark, [*labels, (600, 0)], LABELS))
+    return fit_toxicity(
+        documents(spark, [*enumerate(texts), (600, None)]), small_table(spark, [*labels, (600, 0)], LABELS)
+    )
 
 
 def test_the_kernel_equals_a_sum_over_all_subsequences():
@@ -67,7 +69,9 @@ def test_gapped_and_padded_insults_are_caught_and_clean_texts_are_not(spark, mod
         ["n i t w i t", "ba s c o u n d r e l"],
         ["nitxwit", "blocckhead", "scouandrel"],
     ]
-    texts = [insulting(rng, insults) for insults in disguises] + [prose(rng, 20_000) + " nitwit scoundrel. numbskull" * 40]
+    texts = [insulting(rng, insults) for insults in disguises] + [
+        prose(rng, 20_000) + " nitwit scoundrel. numbskull" * 40
+    ]
     texts += [prose(rng, length) for length in (1, 5, 50, 20_000)]
     scores = [score for _, score in tuples(score_toxicity(documents(spark, enumerate(texts)), model))]
     assert [score >= 0.5 for score in scores] == [True] * 5 + [False] * 4
@@ -84,10 +88,14 @@ def test_odd_rows_get_a_low_score(spark, model):
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     texts = documents(spark, [(1, "nitwit"), (2, "")])
-    assert score_toxicity(texts, fit_toxicity(texts, small_table(spark, labels, LABELS))).where("score < 0.5").count() == 2
+    assert score_toxicity(
+        texts, fit_toxicity(texts, small_table(spark, labels, LABELS))
+    ).where("score < 0.5").count() == 2
 
 
 def test_held_out_documents_are_judged_well(spark):
     scored = queries.toxicity_scores(spark, data_dir("sf0.1")).where("held_out")
-    outcomes = Counter(tuples(scored.join(corpus_table(spark, data_dir("sf0.1"), "labels"), "doc_id").select("toxic", "predicted")))
+    outcomes = Counter(
+        tuples(scored.join(corpus_table(spark, data_dir("sf0.1"), "labels"), "doc_id").select("toxic", "predicted"))
+    )
     assert outcomes[1, 1] > 9 * outcomes[1, 0] and outcomes[1, 1] > 9 * outcomes[0, 1]

@@ -10,7 +10,9 @@ from tests.support import assert_rows, data_dir, tuples
 
 def judge(spark, urls, rules=queries.URL_RULES, aliases=()):
     pages = cluttered(small_table(spark, urls, "page_id BIGINT, url STRING"))
-    return filter_urls(pages, small_table(spark, rules, RULES), small_table(spark, aliases, "url STRING, target STRING"))
+    return filter_urls(
+        pages, small_table(spark, rules, RULES), small_table(spark, aliases, "url STRING, target STRING")
+    )
 
 
 def test_the_longest_fitting_rule_decides(either_plan):
@@ -44,13 +46,21 @@ def test_a_block_reaches_every_alias_but_not_an_allowed_one(either_plan):
         ("nonsense", blocked),
     ]
     expected = [(url, "block", blocked) for url in [*mirrors, "https://www.behind.org/1/?utm_source=x#top"]]
-    expected += [(url, "allow", None) for url in ("http://shop.com/1", "http://free.org/1", "http://behind.org/1?p=2", "junk")]
+    expected += [
+        (url, "allow", None) for url in ("http://shop.com/1", "http://free.org/1", "http://behind.org/1?p=2", "junk")
+    ]
     judged = judge(either_plan, enumerate(row[0] for row in expected), aliases=aliases)
     assert_rows(judged.select("url", "verdict", "blocked_alias"), expected)
 
 
 def test_tied_and_unusable_rules_repeated_rows_and_empty_tables(spark):
-    rules = [("block", "a.org", "/"), ("allow", "A.org", "/"), ("block", "b.org", None), (None, "org", "/"), ("block", None, "/")]
+    rules = [
+        ("block", "a.org", "/"),
+        ("allow", "A.org", "/"),
+        ("block", "b.org", None),
+        (None, "org", "/"),
+        ("block", None, "/"),
+    ]
     urls = [(1, "http://a.org/"), (1, "http://a.org/"), (None, "http://b.org"), (2, "http://c.org/")]
     expected = [(1, "a.org/", "allow"), (1, "a.org/", "allow"), (None, "b.org", "block"), (2, None, "allow")]
     assert_rows(judge(spark, urls, rules).select("page_id", "rule", "verdict"), expected)
@@ -75,6 +85,8 @@ def test_every_page_gets_the_rule_that_trying_all_rules_finds(spark):
     verdicts = tuples(queries.url_verdicts(spark, data_dir("sf0.01")))
     assert len(verdicts) == corpus_table(spark, data_dir("sf0.01"), "pages").count()
     for _, host, path, rule, verdict, _ in verdicts:
-        fitting = {h + p: action for action, h, p in queries.URL_RULES if f".{host}".endswith(f".{h}") and path.startswith(p)}
+        fitting = {
+            h + p: action for action, h, p in queries.URL_RULES if f".{host}".endswith(f".{h}") and path.startswith(p)
+        }
         assert rule == max(fitting, key=len, default=None)
         assert verdict == fitting.get(rule, "allow")
