@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.operators.skew import hot_keys, lookup_join
+from tallyforge.operators.skew import hot_among, lookup_join
 from tallyforge.workspace import materialize
 
+FEW_EDGES = 50
+
 
 def _surroundings(links: DataFrame) -> DataFrame:
     """Per node, the smallest of itself and its neighbours, its ``degree``, and how many neighbours are smaller."""
@@ -19,7 +21,7 @@ def _surroundings(links: DataFrame) -> DataFrame:
 
 def _contract(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hang each child on its parent's smallest neighbour, then a child's other parents on its smallest parent."""
-    hubs = hot_keys(nodes, ["node"], "degree")
+    hubs = hot_among(nodes, ["node"], "degree", FEW_EDGES)
     above = lookup_join(links, nodes.select(F.col("node").alias("parent"), "lowest"), ["parent"], "inner", hubs)
     raised = above.select("child", F.col("lowest").alias("parent"))
     smallest = raised.groupBy("child").agg(F.min("parent").alias("lowest"))
