@@ -27,6 +27,7 @@ from tallyforge.workspace import materialize, releasing_shuffles, stored
 
 SENTENCE_WORDS = 32
 STEM_LETTERS = 5
+COPY_WORDS = 5
 SPACE_BETWEEN_LETTERS = r" (?=\p{L}(?![\p{L}\p{N}']))(?<=(?<![\p{L}\p{N}'])\p{L} )"
 REMEMBERED_WORDS = 1_000_000
 SENTENCES_AT_ONCE = 500
@@ -72,9 +73,8 @@ def split_sentences(texts: pa.Array) -> Sentences:
     codes, sentences = bare.indices.to_numpy()[split.codes], np.cumsum(opening) - 1
     pairs = np.sort((sentences << 32 | codes)[pc.binary_length(bare.dictionary).to_numpy()[codes] > 0])
     pairs = pairs[run_starts(pairs)]
-    return Sentences(
-        bare.dictionary, pairs & 0xFFFFFFFF, np.bincount(pairs >> 32, minlength=opening.sum()), owners[opening]
-    )
+    lengths = np.bincount(pairs >> 32, minlength=opening.sum())
+    return Sentences(bare.dictionary, pairs & 0xFFFFFFFF, lengths, owners[opening])
 
 
 class SentenceMachine:
@@ -91,9 +91,8 @@ class SentenceMachine:
         new = [word for word in words if word not in self.known]
         self.known.update(zip(new, self.kernel.expansion(new, self.coefficients).tolist()))
         scores = np.fromiter(map(self.known.__getitem__, words), float, len(words))
-        return self.intercept + np.bincount(
-            owners_of(sentences.lengths), scores[sentences.codes], len(sentences.lengths)
-        )
+        sums = np.bincount(owners_of(sentences.lengths), scores[sentences.codes], len(sentences.lengths))
+        return self.intercept + sums
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text: by how much its sentences exceed a clean margin, at most and in all, and its length."""
@@ -115,29 +114,41 @@ def _closed_up(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.select(*kept, F.regexp_replace("text", SPACE_BETWEEN_LETTERS, "").alias("text"))
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """One text per label and smallest shingle hash, or the harmless words of a much-copied text would look toxic."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - COPY_WORDS + 1, F.lit(1)))
+    smallest = F.array_min(F.transform(starts, lambda start: F.xxhash64(F.slice("words", start, COPY_WORDS))))
+    alike = labelled.withColumn("words", F.split("text", r"\s+")).groupBy("toxic", smallest)
+    return alike.agg(F.min("text").alias("text")).select("toxic", "text")
+
+
 def _labelled_sentences(piece: pa.RecordBatch) -> Columns:
     sentences = split_sentences(piece["text"])
     words = pa.ListArray.from_arrays(offsets_of(sentences.lengths), sentences.words.take(sentences.codes))
     return {"words": words, "toxic": piece["toxic"].take(sentences.texts)}
 
 
+def _overrepresented(words: DataFrame, usual: float, least_share: float, limit: int) -> list[str]:
+    """The words with at least that share of toxic sentences, if chance cannot explain it for them or for their stem."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    share = toxic / (toxic + clean)
+    log_ratio = toxic * F.log(share / usual) + F.coalesce(clean * F.log((1 - share) / (1 - usual)), F.lit(0))
+    stems = words.groupBy("stem").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    telling = stems.where(share >= least_share).select("stem", log_ratio.alias("of_stem"))
+    rated = words.where(share >= least_share).join(telling, "stem", "left")
+    sure = rated.where(F.greatest(log_ratio, "of_stem") > math.log(words.count()))
+    return [row.word for row in sure.orderBy(log_ratio.desc(), "word").limit(limit).collect()]
+
+
 def _markers(sentences: DataFrame, limit: int) -> list[str]:
-    """Words that occur mostly in toxic sentences, beyond what chance gives. A rare word may qualify by its stem."""
+    """Words that occur mostly in toxic sentences; failing any, those that merely favour them."""
     usual = sentences.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     if usual in (None, 0, 1):
         return []
     by_word = sentences.select("toxic", F.explode("words").alias("word")).groupBy("word")
     counts = by_word.agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     words = materialize(counts.withColumn("stem", F.substring("word", 1, STEM_LETTERS)))
-
-    toxic, clean = F.col("toxic"), F.col("clean")
-    share = toxic / (toxic + clean)
-    mostly_toxic = share >= (1 + usual) / 2
-    log_ratio = toxic * F.log(share / usual) + F.coalesce(clean * F.log((1 - share) / (1 - usual)), F.lit(0))
-    stems = words.groupBy("stem").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")).where(mostly_toxic)
-    rated = words.where(mostly_toxic).join(stems.select("stem", log_ratio.alias("of_stem")), "stem", "left")
-    sure = rated.where(F.greatest(log_ratio, "of_stem") > math.log(words.count()))
-    return [row.word for row in sure.orderBy(log_ratio.desc(), "word").limit(limit).collect()]
+    return _overrepresented(words, usual, (1 + usual) / 2, limit) or _overrepresented(words, usual, usual, limit)
 
 
 def _lookalikes(markers: list[str], clean_sentences: pa.ListArray, limit: int) -> list[str]:
@@ -200,14 +211,14 @@ def _labelled_evidence(machine: SentenceMachine, piece: pa.RecordBatch) -> Colum
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from ``doc_id, text`` and ``doc_id, toxic`` (1 or 0). A text may be one sentence or a whole document.
 
-    Null labels and labels without a document are ignored, an id labelled both ways is toxic, and a sentence counts
-    once however often it repeats. Without examples of both classes, every text scores below one half.
+    Null labels and labels without a document are ignored, an id labelled both ways is toxic, and copies of a text
+    or of a sentence count once. Without examples of both classes, every text scores below one half.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     chosen = known.orderBy(shuffle_key("doc_id")).limit(training.documents)
     with releasing_shuffles(documents.sparkSession):
         joined = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        sample = stored(_closed_up(joined, "toxic"), "labelled-texts")
+        sample = stored(_closed_up(_without_copies(joined), "toxic"), "labelled-texts")
         found = map_texts(sample, _labelled_sentences, "words ARRAY<STRING>, toxic BOOLEAN").where("size(words) > 0")
         sentences = found.groupBy(F.sort_array("words").alias("words")).agg(F.bool_and("toxic").alias("toxic"))
         machine = _fit_machine(stored(sentences, "labelled-sentences"), training)

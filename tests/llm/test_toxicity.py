@@ -77,6 +77,29 @@ def test_gapped_and_padded_insults_are_caught_and_clean_texts_are_not(spark, mod
     assert [score >= 0.5 for score in scores] == [True] * 5 + [False] * 4
 
 
+def accuracy_after_training(spark, training, held_out):
+    labels = small_table(spark, [(number, toxic) for number, (_, toxic) in enumerate(training)], LABELS)
+    model = fit_toxicity(documents(spark, enumerate(text for text, _ in training)), labels)
+    scores = tuples(score_toxicity(documents(spark, enumerate(text for text, _ in held_out)), model))
+    return np.mean([(score >= 0.5) == toxic for (_, score), (_, toxic) in zip(scores, held_out)]), model
+
+
+def test_near_copies_of_one_toxic_text_do_not_make_its_other_words_toxic(spark):
+    rng = random.Random(3)
+    examples = [(insulting(rng, INSULTS[: 2 * toxic]), toxic) for toxic in [1, 0, 0, 0, 0] * 160]
+    harmless = prose(rng, 20).split()
+    edits = [rng.randrange(len(harmless)) for _ in range(300)]
+    copies = [(" ".join([*harmless[:at], rng.choice(WORDS), *harmless[at:], *INSULTS[:2]]), 1) for at in edits]
+    accuracy, model = accuracy_after_training(spark, examples[:600] + copies, examples[600:])
+    assert accuracy > 0.98 and score_toxicity(documents(spark, [(1, " ".join(harmless))]), model).first().score < 0.5
+
+
+def test_words_that_clean_texts_also_use_count_by_their_density(spark):
+    rng = random.Random(4)
+    examples = [(insulting(rng, rng.sample(INSULTS, 1 + 3 * toxic)), toxic) for toxic in ([1] + [0] * 9) * 150]
+    assert accuracy_after_training(spark, examples[:1_200], examples[1_200:])[0] > 0.97
+
+
 def test_odd_rows_get_a_low_score(spark, model):
     rows = [(1, None), (2, ""), (3, " ... !!"), (None, "x" * 100_000), (4, "bade"), (4, "bade")]
     scores = [score for _, score in tuples(score_toxicity(documents(spark, rows), model))]
