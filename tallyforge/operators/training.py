@@ -26,6 +26,8 @@ from tallyforge.workspace import concurrently, materialize
 GRID_RESULTS = "fold_rmse ARRAY<DOUBLE>, mean_rmse DOUBLE, std_rmse DOUBLE, mean_mse DOUBLE, is_best BOOLEAN"
 WATCHED_SHARE = 0.1
 LEAST_GAIN = 1e-4
+# Every task of a booster carries the trees since its last checkpoint, so frequent ones make it faster.
+TREES_PER_CHECKPOINT = 3
 
 Learner = Callable[[DataFrame], Transformer]
 
@@ -67,7 +69,8 @@ def until_no_gain(booster: GBTClassifier | GBTRegressor, key: Sequence[str]) ->
 
     def fit(train: DataFrame) -> Transformer:
         watched = train.withColumn("watched", uniform(*key, seed="watched") < WATCHED_SHARE)
-        return booster.copy().setParams(validationIndicatorCol="watched", validationTol=LEAST_GAIN).fit(watched)
+        stopping = booster.copy().setParams(validationIndicatorCol="watched", validationTol=LEAST_GAIN)
+        return stopping.setCheckpointInterval(TREES_PER_CHECKPOINT).fit(watched)
 
     return fit
 
