@@ -24,19 +24,23 @@ TRIAL_QUERIES = 200
 FIRST_CURVES = 4
 
 
+def _upper_mean(sample: np.ndarray) -> float:
+    return min(sample.mean() + 3 * sample.std() / math.sqrt(len(sample)), sample.max())
+
+
 @dataclass(frozen=True)
 class Accuracy:
     """The least share of hits that are no farther than their query's true last neighbour, and the most by which the
     summed distances may exceed the true sum, as a share of it."""
 
     recall: float = 0.9
-    excess: float = 1.0
+    excess: float | None = None
 
     def is_shown_by(self, found: np.ndarray, true: np.ndarray) -> bool:
         """Whether the distances of some trial queries, one row each, meet both bounds by three standard errors."""
-        recalled = (found <= true[:, -1:]).mean(axis=1) - self.recall
-        spare = (1 + self.excess) * true.sum(axis=1) - found.sum(axis=1)
-        return all(margins.mean() >= 3 * margins.std() / math.sqrt(len(margins)) for margins in (recalled, spare))
+        missed, beyond = (found > true[:, -1:]).mean(axis=1), (found - true).mean(axis=1)
+        near_enough = self.excess is None or _upper_mean(beyond) <= self.excess * true.mean()
+        return near_enough and _upper_mean(missed) <= 1 - self.recall
 
 
 def _candidates(corpus: DataFrame, k: int, carry: Sequence[str]) -> DataFrame:

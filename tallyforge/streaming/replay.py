@@ -7,22 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyforge.session import shuffle_partitions
 from tallyforge.sources.folders import move, subfolders
 from tallyforge.sources.payments import as_payloads
 from tallyforge.sources.tables import JSON_OPTIONS
 from tallyforge.streaming.lateness import close_topic
 from tallyforge.workspace import scratch_folder
 
-BATCH_ROWS = 1_000_000
+ROWS_PER_TASK = 50_000
 
 
-def in_time_order(payments: DataFrame, batch_rows: int = BATCH_ROWS) -> DataFrame:
-    """Add a ``batch`` number that rises with event time, about every ``batch_rows`` payments.
+def in_time_order(payments: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Add a ``batch`` number that rises with event time. A batch has about ``rows_per_task`` per shuffle partition.
 
     Replayed like this no payment is late, so a monitor holds the state of one batch however long the history is.
     """
-    batches = max(math.ceil(payments.count() / batch_rows), 1)
-    return payments.repartitionByRange(batches, "event_time").withColumn("batch", F.spark_partition_id())
+    ranges = payments.repartitionByRange(max(math.ceil(payments.count() / rows_per_task), 1), "event_time")
+    return ranges.withColumn("batch", F.floor(F.spark_partition_id() / shuffle_partitions(payments.sparkSession)))
 
 
 def replay(

@@ -169,7 +169,7 @@ def test_a_replay_drops_nothing_reads_once_and_holds_no_more_state_for_a_longer_
         stored, locations = payments(spark, rows), locations_in(tmp_path / str(copies))
         write_table(customer_profiles(stored), locations[1])
         (reader,) = start_monitor(spark, *locations, feeds="fraud_alerts")
-        assert len(replay(in_time_order(stored, batch_rows=100), locations[0], [reader])) > copies
+        assert len(replay(in_time_order(stored, rows_per_task=34), locations[0], [reader])) > copies
         alerts = fraud.fraud_alerts(stored, customer_profiles(stored)).drop("fraud_timestamp")
         assert_same_rows(records(read_published(spark, locations[2], alerts.schema.toDDL())), records(alerts))
         assert sum(batch.numInputRows for batch in reader.recentProgress) == len(rows) + 1
