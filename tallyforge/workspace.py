@@ -5,19 +5,19 @@ executor never loses data that cannot be read again.
 """
 
 import atexit
+import gc
 import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.session import configured, is_local
+from tallyforge.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -66,9 +66,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block Spark frees the shuffle files of each step as it ends, not at some later garbage collection."""
-    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Spark keeps a shuffle's files until a garbage collection finds it unused, which may take half an hour."""
+    gc.collect()
+    spark._jvm.System.gc()
 
 
 def spread(df: DataFrame) -> DataFrame:
