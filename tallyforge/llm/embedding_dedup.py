@@ -22,7 +22,7 @@ from tallyforge.llm.components import connected_components
 from tallyforge.llm.hashing import mix
 from tallyforge.operators.skew import broadcast_if_small, lookup_join
 from tallyforge.session import shuffle_partitions
-from tallyforge.workspace import materialize, releasing_shuffles, stored
+from tallyforge.workspace import materialize, stored
 
 TILE_VECTORS = 1_000
 SMALL_BUCKET, PACKED_VECTORS = 32, 200
@@ -135,19 +135,17 @@ def near_duplicate_vectors(
     usable = vectors.where(_comparable()).groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("vector"))
     space = F.xxhash64("vector.label", F.size("vector.embedding")).alias("space")
     named = usable.select("vec_id", "vector.embedding", space, F.unhex(F.md5(F.to_json("vector"))).alias("fingerprint"))
-    spark = vectors.sparkSession
-    with releasing_shuffles(spark):
-        named = stored(named, "vectors")
-        distinct = named.groupBy("fingerprint", "space", "embedding").agg(
-            F.min("vec_id").alias("original"), F.count("*").alias("copies")
-        )
-        layout = distinct.withColumn("buckets", F.lit(None).cast("array<bigint>")).schema
-        dealt = distinct.repartition(shuffle_partitions(spark), "original")
-        hashed = stored(dealt.mapInArrow(partial(_with_buckets, hashing), layout), "hashed-vectors")
-        compare, found = partial(_link_tile, hashing.threshold), "original BIGINT, links BIGINT, root BIGINT"
-        tiles = _tiles(hashed, hashing.tables(), tile_vectors)
-        links = materialize(map_tiles(tiles, ["table", "pack", "low", "high"], compare, found))
-        groups = connected_components(links.select("original", "root")).toDF("original", "component")
+    named = stored(named, "vectors")
+    distinct = named.groupBy("fingerprint", "space", "embedding").agg(
+        F.min("vec_id").alias("original"), F.count("*").alias("copies")
+    )
+    layout = distinct.withColumn("buckets", F.lit(None).cast("array<bigint>")).schema
+    dealt = distinct.repartition(shuffle_partitions(vectors.sparkSession), "original")
+    hashed = stored(dealt.mapInArrow(partial(_with_buckets, hashing), layout), "hashed-vectors")
+    compare, found = partial(_link_tile, hashing.threshold), "original BIGINT, links BIGINT, root BIGINT"
+    tiles = _tiles(hashed, hashing.tables(), tile_vectors)
+    links = materialize(map_tiles(tiles, ["table", "pack", "low", "high"], compare, found))
+    groups = connected_components(links.select("original", "root")).toDF("original", "component")
 
     counts = links.groupBy("original").agg(F.sum("links").alias("links"))
     outcomes = hashed.join(counts.join(groups, "original"), "original", "left").select(

@@ -19,7 +19,7 @@ from tallyforge.llm.hash_arrays import HashArrays
 from tallyforge.llm.hashing import mix
 from tallyforge.llm.ngram_counts import STATISTICS, padded, token_counts, tokenize, write_ngrams, write_vocabulary
 from tallyforge.sources.folders import task_file_system
-from tallyforge.workspace import releasing_shuffles, stored
+from tallyforge.workspace import free_finished_shuffles, stored
 
 ORDER = 3
 SHARD_ENTRIES = 1_000_000
@@ -71,12 +71,12 @@ def train_language_model(
     empty one, and a repeated row counts again. From an empty table comes a model that knows no token.
     ``shard_entries`` bounds what one task sums; it does not change the model.
     """
-    with releasing_shuffles(documents.sparkSession):
-        counts = stored(token_counts(documents), "token-counts")
-        tokens, types = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        model = LanguageModel(folder, order, tokens, types, shard_entries, [])
-        write_vocabulary(counts, model.vocabulary())
-        model = replace(model, tallies=write_ngrams(documents, model.vocabulary(), model.tables()))
+    counts = stored(token_counts(documents), "token-counts")
+    tokens, types = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    model = LanguageModel(folder, order, tokens, types, shard_entries, [])
+    write_vocabulary(counts, model.vocabulary())
+    free_finished_shuffles(documents.sparkSession)
+    model = replace(model, tallies=write_ngrams(documents, model.vocabulary(), model.tables()))
     files, path = task_file_system(f"{folder}/model.json")
     with files.open_output_stream(path) as description:
         description.write(json.dumps(asdict(model)).encode())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyforge.llm.edit_distance import code_points, edit_distance, point_count, point_range
 from tallyforge.operators.skew import TILE, broadcast_if_small, cut_into_tiles
 from tallyforge.session import shuffle_partitions
-from tallyforge.workspace import materialize, releasing_shuffles, stored
+from tallyforge.workspace import free_finished_shuffles, materialize, stored
 
 MAX_EDITS = 2
 NEAR_LENGTH = 20
@@ -74,6 +74,7 @@ def _segment_matches(lines: DataFrame, max_edits: int, crowded_lines: int) -> Da
     """
     index = lines.select(F.col("line_id").alias("partner_id"), "place", F.explode("segments").alias("key"))
     crowded = broadcast_if_small(materialize(index.groupBy("key").count().where(F.col("count") > crowded_lines)))
+    free_finished_shuffles(lines.sparkSession)
     leaders = index.join(crowded, "key").groupBy("key").agg(F.min_by("partner_id", "place").alias("partner_id"))
     entries = index.join(crowded, "key", "left_anti").select("key", "partner_id", F.lit(False).alias("crowded"))
     entries = entries.unionByName(leaders.withColumn("crowded", F.lit(True)))
@@ -127,7 +128,7 @@ def _repeats_in_crowds(crowd: DataFrame, settled: DataFrame, max_edits: int) ->
 
 def _near_repeats(lines: DataFrame, max_edits: int, crowded_lines: int) -> DataFrame:
     """The ``place`` of each of the different lines that is within the edit limit of an earlier one."""
-    matches = materialize(_segment_matches(lines, max_edits, crowded_lines))
+    matches = stored(_segment_matches(lines, max_edits, crowded_lines), "line-matches")
     involved = matches.select(F.explode(F.array("line_id", "partner_id")).alias("line_id")).distinct()
     texts = lines.select("line_id", "line", "place")
     suspects = stored(texts.join(broadcast_if_small(involved), "line_id", "left_semi"), "suspect-lines")
@@ -166,9 +167,9 @@ def dedup_lines(
     in id and text are one document and get the same result; different texts under one id are ordered by a hash.
     An empty table gives an empty one. ``crowded_lines`` only chooses between two exact ways to search a segment.
     """
-    with releasing_shuffles(documents.sparkSession):
-        firsts = stored(_with_keys(_first_lines(documents), max_edits, near_length), "first-lines")
-        repeats = _near_repeats(firsts, max_edits, crowded_lines)
+    firsts = stored(_with_keys(_first_lines(documents), max_edits, near_length), "first-lines")
+    repeats = _near_repeats(firsts, max_edits, crowded_lines)
+    free_finished_shuffles(documents.sparkSession)
     staying = firsts.select("place").join(broadcast_if_small(repeats), "place", "left_anti").select("place.*")
     numbers = staying.groupBy(F.col("document").alias("key")).agg(F.collect_list("number").alias("numbers"))
     rows = documents.select(_document().alias("key"), F.struct("*").alias("document")).join(numbers, "key", "left")
