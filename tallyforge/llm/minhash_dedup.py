@@ -136,9 +136,8 @@ def near_duplicate_groups(
     """
     comparable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     layout = "doc_id BIGINT, n_shingles BIGINT, fingerprint BINARY, bands ARRAY<BIGINT>"
-    sketches = stored(
-        map_texts(documents.select("doc_id", "text"), partial(_sketch, similarity), layout), "sketches"
-    )
+    texts = documents.select("doc_id", "text")
+    sketches = stored(map_texts(texts, partial(_sketch, similarity), layout), "sketches")
     by_set = sketches.where(comparable).groupBy("fingerprint", "n_shingles", "bands")
     originals = stored(by_set.agg(F.min("doc_id").alias("original")), "originals")
     links = _confirmed_links(documents, _shared_bands(originals), similarity, block_shingles)

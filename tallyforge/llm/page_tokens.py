@@ -32,7 +32,7 @@ SURROUNDING_NAMES = frozenset(
 )
 # Class names that begin with these words describe an element without saying what it is.
 DESCRIPTIVE_NAMES = frozenset("category has no tag with without".split())
-# An article or main element is believed unless a single box elsewhere has this many times its words.
+# A main element or one article of several is believed unless a box elsewhere has this many times its words.
 LEAD = 10
 _HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -141,7 +141,8 @@ class _Tokenizer(HTMLParser):
     def tokens(self) -> list[Token]:
         """The fullest article, or else the fullest box, is the centre of the page, with those built like it."""
         most = {zone: max(counts.values(), default=0) for zone, counts in self.words.items()}
-        leading = next(zone for zone in most if most[zone] * LEAD >= max(most.values()))
+        believed = (zone for zone in most if most[zone] * LEAD >= max(most.values()))
+        leading = ARTICLE if len(self.words[ARTICLE]) == 1 else next(believed)
         central = {box.path for box, _ in self.words[leading].most_common(1)}
         for (parent, *_), path in self.paths.items():
             if parent in central:

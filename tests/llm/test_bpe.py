@@ -54,9 +54,8 @@ def test_a_pair_is_compatible_exactly_when_merging_gives_it_back():
 
 @given(st.lists(st.text("aelt. ", min_size=1, max_size=80).map(str.encode) | st.binary(min_size=1), max_size=6))
 def test_words_merge_together_as_they_do_alone(words):
-    assert [
-        np.frombuffer(ids, bpe.ID_TYPE).tolist() for ids in TOKENIZER.merge_words(words)
-    ] == [*map(TOKENIZER.merge, words)]
+    together = [np.frombuffer(ids, bpe.ID_TYPE).tolist() for ids in TOKENIZER.merge_words(words)]
+    assert together == [TOKENIZER.merge(word) for word in words]
 
 
 def test_only_words_whose_guess_fails_are_merged(monkeypatch):
@@ -72,9 +71,7 @@ def test_odd_rows_are_encoded_whole_and_come_back(spark):
     rows = [*enumerate(ODD_TEXTS), (20, None), (None, "no id"), (21, "twice"), (21, "twice")]
     encoded = bpe.encode(documents(spark, rows), TOKENIZER).withColumn("text", bpe.decode("ids", TOKENIZER))
     expected = [(doc_id, library_ids(text), text or "") for doc_id, text in rows]
-    assert sorted(
-        map(tuple, encoded.collect()), key=lambda row: str(row[0])
-    ) == sorted(expected, key=lambda row: str(row[0]))
+    assert sorted(map(tuple, encoded.collect()), key=str) == sorted(expected, key=str)
     assert_rows(bpe.encode(documents(spark, []), TOKENIZER), [])
 
 

@@ -60,6 +60,10 @@ def test_the_story_is_found_in_layouts_that_were_not_learned(weights, page):
     assert main_text(page, weights) == f"A title\n{FIRST}\nFish & chips!\n{SECOND}"
 
 
+def test_a_tiny_article_is_preferred_to_long_text_around_it(weights):
+    assert main_text(f"<div>{NOISE}</div><article>Yes.</article><div>{NOISE}</div>", weights) == "Yes."
+
+
 def test_labelled_pages_change_what_counts_as_content(spark):
     page = f"<p>{FIRST}</p><blockquote>{NOISE}</blockquote>"
     assert main_text(page, TokenWeights({})) == f"{FIRST}\n{NOISE}"

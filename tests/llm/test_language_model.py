@@ -61,9 +61,8 @@ class TextbookModel:
         chances = [
             self.probability(tuple(marked[max(i - self.order + 1, 0) : i]), marked[i]) for i in range(1, len(marked))
         ]
-        return len(counts), sum(map(bool, counts)), sum(
-            math.log10((c + 1) / size) for c in counts
-        ), sum(map(math.log10, chances))
+        add_one = sum(math.log10((count + 1) / size) for count in counts)
+        return len(counts), sum(map(bool, counts)), add_one, sum(map(math.log10, chances))
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 5])

@@ -62,9 +62,8 @@ def test_groups_equal_those_of_comparing_all_pairs(either_plan, similarity, bloc
         chain.append(edited(rng, chain[-1], 2))
     variants = [edited(rng, base, rng.randint(0, 6)) for _ in range(70)]
     texts = chain + variants + [edited(rng, variant, 1) for variant in variants[:30]] + [base] * 40
-    texts += [
-        passage + words(rng, rng.randint(1, 30)) for _ in range(40)
-    ] + [words(rng, length) for length in range(30)]
+    texts += [passage + words(rng, rng.randint(1, 30)) for _ in range(40)]
+    texts += [words(rng, length) for length in range(30)]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
     assert_rows(
         near_duplicate_groups(documents(either_plan, rows), similarity, block_shingles), brute_force(rows, similarity)
