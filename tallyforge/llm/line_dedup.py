@@ -5,7 +5,9 @@ there may be edits, so a similar line holds one of them unchanged. Segments are
 line, and each line probes with the few substrings that could be such a segment.
 """
 
+from functools import reduce
 from itertools import product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ MAX_EDITS = 2
 NEAR_LENGTH = 20
 CROWDED_LINES = 32
 TILE_LINES = 200
+CUTS = 20
 PADDING = " \t\r\f\v"
 
 
@@ -112,16 +115,42 @@ def _projection_keys(max_edits: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(classes - 1)), key)
 
 
+def _with_parities(lines: DataFrame) -> DataFrame:
+    """Add for each of several cuts, ``step`` apart, which characters occur an odd number of times before and after it.
+
+    The part after a cut is measured from the end of the line, so an edit flips at most two bits of a cut.
+    """
+    bits = F.transform(F.split("line", ""), lambda letter: F.pow(F.lit(2), F.ascii(letter) % 32).cast("long"))
+    measured = lines.withColumns({"bits": bits, "step": (F.length("line") / CUTS).cast("int")})
+
+    def parity(letters: Column, steps: Column) -> Column:
+        leading = F.slice(letters, 1, steps * F.col("step"))
+        return F.aggregate(leading, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+
+    def around(cut: Column) -> Column:
+        return F.shiftleft(parity(F.col("bits"), cut), 32).bitwiseOR(parity(F.reverse("bits"), CUTS - cut))
+
+    return measured.withColumn("parities", F.transform(F.sequence(F.lit(1), F.lit(CUTS)), around)).drop("bits")
+
+
+def _parities_allow(max_edits: int) -> Column:
+    """A test of a few machine words that every similar pair passes and that most variants of one line fail."""
+    own, other = F.col("line.parities"), F.col("earlier.parities")
+    middle_first = sorted(range(CUTS), key=lambda cut: abs(cut - CUTS // 2))
+    close = reduce(and_, (F.bit_count(own[cut].bitwiseXOR(other[cut])) <= 2 * max_edits for cut in middle_first))
+    return (F.col("line.step") != F.col("earlier.step")) | close
+
+
 def _repeats_in_crowds(crowd: DataFrame, settled: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each line of a crowded segment, not yet settled, that is similar to an earlier such line.
 
     Crowds are divided again, by alphabet instead of position, and what is still large is tiled. The search for a
     line stops at its first similar partner, and no pairs are produced.
     """
-    keyed = stored(crowd.withColumn("key", F.explode(_projection_keys(max_edits))), "crowded-lines")
+    keyed = stored(_with_parities(crowd).withColumn("key", F.explode(_projection_keys(max_edits))), "crowded-lines")
     lines, partners = cut_into_tiles(keyed.join(settled, "place", "left_anti"), keyed, ["key"], TILE_LINES)
     same_tile = [F.col(f"line.{name}") == F.col(f"earlier.{name}") for name in ("key", *TILE)]
-    repeats = F.when(F.col("partner_place") < F.col("place"), _similar(max_edits))
+    repeats = F.when((F.col("partner_place") < F.col("place")) & _parities_allow(max_edits), _similar(max_edits))
     found = lines.alias("line").join(_as_partners(partners).alias("earlier"), [*same_tile, repeats], "left_semi")
     return found.select("place")
 
