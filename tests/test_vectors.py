@@ -79,9 +79,8 @@ def test_the_promised_accuracy_holds_for_thousands_of_skewed_vectors(spark, dime
     true = np.vstack([np.sort(np.sqrt(squared_distances(some, vectors)))[:, 1:6] for some in np.split(vectors, 12)])
     hits = neighbours.neighbours_among(points(spark, vectors), 5, accuracy=accuracy)
     found = np.array(tuples(hits.select("id", "rank", "distance")))[:, 2].reshape(-1, 5)
-    assert (
-        found <= true[:, -1:] + 1e-6
-    ).mean() >= accuracy.recall and found.sum() <= (1 + accuracy.excess) * true.sum()
+    assert (found <= true[:, -1:] + 1e-6).mean() >= accuracy.recall
+    assert found.sum() <= (1 + (accuracy.excess or 1)) * true.sum()
 
 
 def test_cells_stay_bounded_when_a_third_of_the_corpus_is_one_clump(either_plan):
