@@ -18,7 +18,7 @@ def embedding_pca(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five near neighbours of every embedding, in total at most 3% farther than the true nearest."""
+    """Five near neighbours of every embedding: at least 90% of the true nearest, and in total at most 3% farther."""
     vectors = usable_vectors(load_table(spark, data_dir, "embeddings"))
-    hits = neighbours_among(vectors, 5, accuracy=Accuracy(recall=0, excess=0.03))
+    hits = neighbours_among(vectors, 5, accuracy=Accuracy(recall=0.9, excess=0.03))
     return hits.select(F.col("id").alias("vec_id"), "rank", "neighbour_id", "distance")

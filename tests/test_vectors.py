@@ -71,8 +71,16 @@ def test_approximate_neighbours_are_nearly_as_close_as_the_true_ones(spark, embe
     assert sum(hit[3] for hit in found) <= 1.04 * np.sort(apart)[:, 1:6].sum()
 
 
+def test_approximate_neighbours_include_nine_in_ten_of_the_true_ones(spark, tmp_path):
+    vectors = np.random.default_rng(6).normal(size=(2_000, 64)).astype(np.float32).astype(float)
+    rows = [{"vec_id": at, "embedding": vector} for at, vector in enumerate(vectors.tolist())]
+    found = tuples(queries.vector_neighbours_approx(spark, store(spark, tmp_path, embeddings=rows)))
+    true = squared_distances(vectors, vectors).argsort()[:, 1:6]
+    assert sum(other in true[own] for own, _, other, _ in found) >= 0.9 * true.size
+
+
 @pytest.mark.parametrize(
-    ("dimensions", "accuracy"), [(64, Accuracy(recall=0, excess=0.03)), (6, Accuracy()), (1, Accuracy())]
+    ("dimensions", "accuracy"), [(64, Accuracy(recall=0.9, excess=0.03)), (6, Accuracy()), (1, Accuracy())]
 )
 def test_the_promised_accuracy_holds_for_thousands_of_skewed_vectors(spark, dimensions, accuracy):
     vectors = np.random.default_rng(2).normal(size=(6_000, dimensions)) ** (1 if dimensions > 6 else 3)
