@@ -1,7 +1,8 @@
 """The main text of web pages as their maximum-scoring subsequence (Pasternack and Roth, 2009).
 
 Every word scores above zero and every tag below, by how often its like is content in labelled pages. One linear
-scan then finds the contiguous region with the highest total.
+scan then finds the contiguous region with the highest total. Labels come from article elements, so lying in one is
+not among the learned features: it is a hint of fixed worth, which a longer text elsewhere outweighs.
 """
 
 from collections import Counter
@@ -14,57 +15,37 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.draws import uniform
 from tallyforge.llm.batches import Columns, map_texts
-from tallyforge.llm.page_tokens import (
-    ARTICLE,
-    CORE,
-    END,
-    FRINGE,
-    FURNITURE,
-    INLINE,
-    OUTSIDE,
-    PROSE,
-    START,
-    TEXT,
-    Token,
-    tokenize_page,
-)
+from tallyforge.llm.page_tokens import EDGE, FURNITURE, INLINE, PLAIN, TEXT, Token, tokenize_page
 
 TRAINING_PAGES = 5_000
-TAG_COST = 3.0
 PRIOR_TOKENS = 20
-# The share of content assumed where the labelled pages show nothing: of words, links, the tags of running text,
-# and other tags.
-PRIORS = {
-    ARTICLE: (0.999, 0.999, 0.999, 0.999),
-    CORE: (0.9, 0.3, 0.9, 0.6),
-    FRINGE: (0.06, 0.02, 0.1, 0.1),
-    OUTSIDE: (0.001, 0.001, 0.001, 0.001),
-    FURNITURE: (0.001, 0.001, 0.001, 0.001),
-}
-# A page that marks its article also shows what its tokens would mean without the mark.
-IF_UNMARKED = {ARTICLE: CORE, OUTSIDE: FRINGE}
+# In words: the most that a tag costs, that an edge does, and that either does within an article.
+TAG_COST, EDGE_COST, ARTICLE_TAG_COST = 3.0, 100.0, 0.1
+# The head start of the element that a page declares to be its content: one short paragraph.
+MARK_WORDS = 40
 
 Feature = tuple[str, str, str]
 
 
-def _prior(zone: str, kind: str, name: str) -> float:
-    # A headline often stands just before the element that holds the paragraphs.
-    words, links, prose, layout = PRIORS[CORE if (zone, name) == (FRINGE, "h1") else zone]
-    if name == "a":
-        return links
-    return words if kind == TEXT else prose if name in PROSE or name in INLINE else layout
+def _prior(role: str, kind: str, name: str) -> float:
+    """The share of content assumed where the labelled pages show nothing."""
+    if role == FURNITURE:
+        return 0.001
+    if role == EDGE:
+        return 0.1 if name in ("article", "main") else 0.6
+    return 0.3 if name == "a" else 0.9
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """Per feature (zone, kind, element), how many labelled tokens were content and how many there were."""
+    """Per feature (role, kind, element), how many labelled tokens were content and how many there were."""
 
     counts: Mapping[Feature, tuple[int, int]]
 
     def of(self, feature: Feature) -> float:
-        content, total = self.counts.get(feature, (0, 0))
+        (role, kind, _), (content, total) = feature, self.counts.get(feature, (0, 0))
         share = (content + PRIOR_TOKENS * _prior(*feature)) / (total + PRIOR_TOKENS)
-        return share if feature[1] == TEXT else TAG_COST * (share - 1)
+        return share if kind == TEXT else (EDGE_COST if role == EDGE else TAG_COST) * (share - 1)
 
 
 def best_region(scores: Sequence[float]) -> slice:
@@ -87,35 +68,56 @@ def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[range, str]]:
     """The positions and the tidied text of each stretch between two block tags, leaving out words of furniture."""
     breaks = [place for place, token in enumerate(tokens) if token.kind != TEXT and token.name not in INLINE]
     for start, end in zip([-1, *breaks], [*breaks, len(tokens)]):
-        words = "".join(token.text for token in tokens[start + 1 : end] if token.zone != FURNITURE).split()
+        words = "".join(token.text for token in tokens[start + 1 : end] if token.role != FURNITURE).split()
         if words:
             yield range(start + 1, end), " ".join(words)
 
 
+def _feature(token: Token) -> Feature:
+    return token.role, token.kind, token.name
+
+
+def _scores(tokens: Sequence[Token], weights: TokenWeights) -> list[float]:
+    """Each token's learned score, with the hints of the markup added."""
+    scores = [_size(token) * weights.of(_feature(token)) for token in tokens]
+    scores = [max(score, -ARTICLE_TAG_COST) if token.article else score for token, score in zip(tokens, scores)]
+    marked = [position for position, token in enumerate(tokens) if token.is_marked]
+    worded = [position for position in marked if tokens[position].kind == TEXT]
+    if total := sum(scores[position] for position in worded):
+        for position in worded:
+            scores[position] *= 1 + MARK_WORDS / total
+        # A region that crosses the element's edge gives the head start back.
+        for position in (marked[0], marked[-1]):
+            scores[position] -= MARK_WORDS * (tokens[position].role == EDGE)
+    return scores
+
+
 def main_text(html: str, weights: TokenWeights) -> str:
     """The blocks that the best region touches."""
     tokens = tokenize_page(html)
-    best = best_region([_size(token) * weights.of((token.zone, token.kind, token.name)) for token in tokens])
+    best = best_region(_scores(tokens, weights))
     return "\n".join(text for block, text in _blocks(tokens) if block.start < best.stop and best.start < block.stop)
 
 
 def _marked_text(html: str) -> str:
-    return "\n".join(text for _, text in _blocks([token for token in tokenize_page(html) if token.zone == ARTICLE]))
+    """The text of the article that holds most of the page's plain words; empty if none does."""
+    tokens, words = tokenize_page(html), Counter()
+    for token in tokens:
+        if (token.role, token.kind) == (PLAIN, TEXT) and token.name != "a":
+            words[token.article] += _size(token)
+    leading = {article for article, count in words.most_common(1) if article and 2 * count > words.total()}
+    return "\n".join(text for _, text in _blocks([token for token in tokens if token.article in leading]))
 
 
 def _content_flags(tokens: Sequence[Token], text: str) -> list[bool]:
-    """Words are content if their block is a line of ``text``; a tag is if the nearest words within its element are."""
+    """Words are content if their block is a line of ``text``; a tag is if there is content on both sides of it."""
     lines = set(text.split("\n"))
     content = {position for positions, block in _blocks(tokens) if block in lines for position in positions}
-    flags = [position in content and token.zone != FURNITURE for position, token in enumerate(tokens)]
-    for kind, positions in ((END, range(len(tokens))), (START, reversed(range(len(tokens))))):
-        nearest = False
-        for position in positions:
-            if tokens[position].text.strip():
-                nearest = flags[position]
-            elif tokens[position].kind == kind:
-                flags[position] = nearest
-    return flags
+    span = range(min(content, default=0), max(content, default=-1) + 1)
+    return [
+        position in content and token.role != FURNITURE if token.kind == TEXT else position in span
+        for position, token in enumerate(tokens)
+    ]
 
 
 def _count_features(piece: pa.RecordBatch) -> Columns:
@@ -123,9 +125,8 @@ def _count_features(piece: pa.RecordBatch) -> Columns:
     for html, text in zip(piece["html"].to_pylist(), piece["text"].to_pylist()):
         tokens = tokenize_page(html)
         for token, is_content in zip(tokens, _content_flags(tokens, text)):
-            for zone in {token.zone, IF_UNMARKED.get(token.zone, token.zone)}:
-                content[zone, token.kind, token.name] += _size(token) * is_content
-                total[zone, token.kind, token.name] += _size(token)
+            content[_feature(token)] += _size(token) * is_content
+            total[_feature(token)] += _size(token)
     return {"feature": list(total), "content": [content[feature] for feature in total], "total": list(total.values())}
 
 

@@ -1,15 +1,14 @@
-"""A web page as a flat sequence of tags and runs of text, each with the part of the page that it lies in."""
+"""A web page as a flat sequence of tags and runs of text, each with the role that its markup suggests."""
 
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import pairwise
 from typing import NamedTuple
 
-# Zones. Menus, adverts and the like are furniture. The rest of a page is its article and what is outside that, or,
-# where no article is marked, the core that holds most running text and the fringe around it.
-FURNITURE, ARTICLE, OUTSIDE, CORE, FRINGE = "furniture", "article", "outside", "core", "fringe"
-# While a page is being read, an element may also be within the main element, or not be shown at all.
-MAIN, UNSEEN = "main", "unseen"
+# Roles. What is named as a menu, an advert or the like is furniture, and a layout tag at which running text breaks
+# off is an edge. All else is plain, wherever on the page it stands.
+FURNITURE, EDGE, PLAIN = "furniture", "edge", "plain"
 START, END, TEXT = "start", "end", "text"
 
 # Kinds of HTML elements.
@@ -22,7 +21,8 @@ PROSE = frozenset("blockquote br dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li
 NOT_SHOWN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-SURROUNDINGS = frozenset("aside dialog footer form menu nav".split())
+SURROUNDINGS = frozenset("aside dialog footer menu nav".split())
+WHOLE_PAGE = frozenset(["", "html", "body"])
 ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 # Roles, and words in class names and ids, by which sites commonly name what surrounds their content.
 SURROUNDING_NAMES = frozenset(
@@ -32,34 +32,48 @@ SURROUNDING_NAMES = frozenset(
 )
 # Class names that begin with these words describe an element without saying what it is.
 DESCRIPTIVE_NAMES = frozenset("category has no tag with without".split())
-# A main element or one article of several is believed unless a box elsewhere has this many times its words.
+# An element with this many times the words of the rest of its page may wrap the content, whatever it is named.
 LEAD = 10
 _HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Token(NamedTuple):
-    """A tag, or a run of ``text`` named after the link or block element around it."""
+    """A tag, or a run of ``text`` named after the link or block element around it.
+
+    ``article`` numbers the article element around the token, and is 0 if there is none. ``is_marked`` tells whether
+    it belongs to the one element that the page declares to be its content.
+    """
 
     kind: str
     name: str
-    zone: str
+    role: str
     text: str = ""
+    article: int = 0
+    is_marked: bool = False
 
 
-class _Box(NamedTuple):
-    """One layout element. All that have the same tags and classes, from the root down, share a ``path``."""
+class _Element(NamedTuple):
+    """An element, with the numbers of the nearest layout ``box``, element ``named`` as surroundings, ``article`` and
+    ``main`` element, itself included; 0 is the page. Boxes with the same tags and classes above them share a ``path``.
+    """
 
-    number: int
-    path: int
+    tag: str = ""
+    holder: str = "body"
+    is_shown: bool = True
+    box: int = 0
+    path: int = 0
+    named: int = 0
+    article: int = 0
+    main: int = 0
 
 
-class _Element(NamedTuple):
-    tag: str
-    zone: str
-    holder: str
-    box: _Box
-    article: _Box | None
+class _Run(NamedTuple):
+    """Words that are not link text."""
+
+    position: int
+    words: int
+    element: _Element
 
 
 def _is_named_as_surroundings(attributes: dict[str, str | None]) -> bool:
@@ -70,44 +84,53 @@ def _is_named_as_surroundings(attributes: dict[str, str | None]) -> bool:
     return any(DESCRIPTIVE_NAMES.isdisjoint(words) and not SURROUNDING_NAMES.isdisjoint(words) for words in spelled)
 
 
-def _zone_of(tag: str, attributes: dict[str, str | None], around: str) -> str:
-    if around == UNSEEN or tag in NOT_SHOWN or "hidden" in attributes:
-        return UNSEEN
-    if _HIDING_STYLE.search(attributes.get("style") or ""):
-        return UNSEEN
-    if around != ARTICLE and "main" in (tag, attributes.get("role")):
-        return MAIN
+def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
+    return tag in NOT_SHOWN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+
+
+def _looks_like_furniture(tag: str, attributes: dict[str, str | None], around: _Element) -> bool:
     # Within an article, a header holds its title and a further article is a reader's comment.
-    misplaced = tag == ("article" if around == ARTICLE else "header")
-    if misplaced or tag in SURROUNDINGS or tag not in ("html", "body") and _is_named_as_surroundings(attributes):
-        # What merely interrupts an article must not cut it in two.
-        return UNSEEN if around == ARTICLE else FURNITURE
-    return ARTICLE if tag == "article" and around != FURNITURE else around
+    if tag in SURROUNDINGS or tag in ("form", "article" if around.article else "header"):
+        return True
+    return tag not in WHOLE_PAGE and _is_named_as_surroundings(attributes)
+
+
+def _is_layout(tag: str) -> bool:
+    return tag not in PROSE and tag not in INLINE and tag not in VOID
 
 
 class _Tokenizer(HTMLParser):
     def __init__(self):
         super().__init__()
         self.found: list[tuple[str, str, _Element, str]] = []
-        self.open = [_Element("", FRINGE, "body", _Box(0, 0), None)]
+        self.elements = [_Element()]
+        self.open = [_Element()]
         self.open_tags: Counter[str] = Counter()
         self.paths: dict[tuple[int, str, str | None], int] = {}
-        self.words: dict[str, Counter[_Box]] = {zone: Counter() for zone in (ARTICLE, MAIN, FRINGE)}
+        self.runs: list[_Run] = []
 
     def _emit(self, kind: str, element: _Element) -> None:
-        if element.zone != UNSEEN:
+        if element.is_shown:
             self.found.append((kind, element.tag, element, ""))
-        elif self.open[-1].zone != UNSEEN and element.tag not in INLINE and element.tag not in NOT_SHOWN:
+        elif self.open[-1].is_shown and element.tag not in INLINE and element.tag not in NOT_SHOWN:
             self.found.append((END, "p", self.open[-1], ""))
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        around = self.open[-1]
-        zone, box = _zone_of(tag, attributes, around.zone), around.box
-        if tag not in INLINE and tag not in PROSE:
-            step = box.path, tag, attributes.get("class") or attributes.get("id")
-            box = _Box(len(self.found), self.paths.setdefault(step, len(self.paths) + 1))
+        around, number = self.open[-1], len(self.elements)
         holder = around.holder if tag in INLINE and tag != "a" else tag
-        return _Element(tag, zone, holder, box, (around.article or box) if zone == ARTICLE else None)
+        if not around.is_shown or _is_hidden(tag, attributes):
+            return _Element(tag, holder, is_shown=False)
+        *_, box, path, named, article, main = around
+        if _is_layout(tag):
+            step = path, tag, attributes.get("class") or attributes.get("id")
+            box, path = number, self.paths.setdefault(step, len(self.paths) + 1)
+        if not article and "main" in (tag, attributes.get("role")):
+            named, main = 0, number
+        elif _looks_like_furniture(tag, attributes, around):
+            named = number
+        article = number if tag == "article" else article
+        self.elements.append(_Element(tag, holder, True, box, path, named, article, main))
+        return self.elements[-1]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ENDED_BY_SIBLING and self.open[-1].tag == tag:
@@ -129,30 +152,98 @@ class _Tokenizer(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         around = self.open[-1]
-        if around.zone != UNSEEN:
+        if around.is_shown:
+            if around.holder != "a" and (words := len(data.split())):
+                self.runs.append(_Run(len(self.found), words, around))
             self.found.append((TEXT, around.holder, around, data))
-        if around.zone in self.words and around.holder != "a":
-            self.words[around.zone][around.article or around.box] += len(data.split())
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment, where the base class may fail."""
         return self.parse_bogus_comment(start, report)
 
+    def _wrapper(self) -> int:
+        """The element that is named like furniture but wraps the content, as a form around a page does, or 0."""
+        words: Counter[int] = Counter()
+        for run in self.runs:
+            words[run.element.named] += run.words
+        headed = {element.named for element in self.elements if element.tag == "h1"}
+        declared = {element.named for element in self.elements if max(element.article, element.main) > element.named}
+
+        def signs(number: int) -> tuple[bool, bool]:
+            return number in headed, number in declared
+
+        def may_wrap(number: int) -> bool:
+            is_explicit = self.elements[number].tag in SURROUNDINGS or self.elements[number].tag == "header"
+            leads = words[number] > LEAD * (words[0] + 1)
+            if not any(signs(number)):
+                return leads and not is_explicit and not any(signs(0))
+            if all(signs(number)) and 0 not in headed:
+                return True
+            return leads or not is_explicit and signs(number) >= signs(0) and words[number] > words[0]
+
+        possible = (number for number in words if number and may_wrap(number))
+        return max(possible, key=lambda number: words[number] * (LEAD if any(signs(number)) else 1), default=0)
+
+    def _running(self, runs: list[_Run], marked: int | None) -> set[int]:
+        """The positions across which text runs on: from a headline to its text, and between the parts of one box.
+
+        That box is a main element, a headline's or its text's, or the fullest, each with those built like it. Other
+        rows of like boxes are lists of comments or teasers, and an article is never a part of something else.
+        """
+        running, boxes, words = set(), set(), Counter()
+        for run in runs:
+            words[run.element.box] += run.words
+        for (start, _, title), (end, _, text) in pairwise(runs):
+            if title.holder == "h1" != text.holder and title.article in (0, text.article):
+                running.update(range(start, end))
+                boxes.update(box for box in (title.box, text.box) if self.elements[box].tag not in WHOLE_PAGE)
+        boxes.update(run.element.main for run in runs if run.element.main)
+        boxes.update(box for box, _ in words.most_common(1))
+        whole_of = {self.elements[box].path: self.elements[box].path for box in boxes}
+        for (parent, tag, _), path in self.paths.items():
+            if parent in whole_of and tag != "article":
+                whole_of[path] = whole_of[parent]
+        latest, last_marked = {}, -1
+        for run in runs:
+            if run.element.path in whole_of:
+                before = latest.get(whole_of[run.element.path], run)
+                # Separate boxes on either side of the declared content are its surroundings, not one text.
+                if before.element.box == run.element.box or last_marked <= before.position:
+                    running.update(range(before.position, run.position))
+                latest[whole_of[run.element.path]] = run
+            if marked in (run.element.article, run.element.main):
+                last_marked = run.position
+        return running
+
+    def _marked(self, runs: list[_Run]) -> int | None:
+        """The main element, or else the only article, unless the headline is elsewhere or it is a teaser."""
+        mains, articles = {run.element.main for run in runs} - {0}, {run.element.article for run in runs} - {0}
+        if mains or len(articles) != 1:
+            return min(mains, default=None)
+        (article,) = articles
+        if headed := {run.element.article for run in runs if run.element.holder == "h1"}:
+            return article if article in headed else None
+        # A teaser begins or ends with the link to its story.
+        holders = [name for _, name, element, text in self.found if element.article == article and text.strip()]
+        return None if "a" in (holders[0], holders[-1]) else article
+
     def tokens(self) -> list[Token]:
-        """The fullest article, or else the fullest box, is the centre of the page, with those built like it."""
-        most = {zone: max(counts.values(), default=0) for zone, counts in self.words.items()}
-        believed = (zone for zone in most if most[zone] * LEAD >= max(most.values()))
-        leading = ARTICLE if len(self.words[ARTICLE]) == 1 else next(believed)
-        central = {box.path for box, _ in self.words[leading].most_common(1)}
-        for (parent, *_), path in self.paths.items():
-            if parent in central:
-                central.add(path)
-        inner, outer = (ARTICLE, OUTSIDE) if leading == ARTICLE else (CORE, FRINGE)
-
-        def zone(element: _Element) -> str:
-            return FURNITURE if element.zone == FURNITURE else inner if element.box.path in central else outer
-
-        return [Token(kind, name, zone(element), text) for kind, name, element, text in self.found]
+        unnamed = 0, self._wrapper()
+        runs = [run for run in self.runs if run.element.named in unnamed]
+        marked = self._marked(runs)
+        running, tokens = self._running(runs, marked), []
+        for position, (kind, name, element, text) in enumerate(self.found):
+            article = 0 if kind != TEXT and name == "article" else element.article
+            is_marked = marked in (element.article, element.main)
+            if element.named in unnamed:
+                role = EDGE if kind != TEXT and _is_layout(name) and position not in running else PLAIN
+                tokens.append(Token(kind, name, role, text, article, is_marked))
+            elif not element.article and position not in running:
+                tokens.append(Token(kind, name, FURNITURE, text, article, is_marked))
+            elif kind != TEXT and name not in INLINE and tokens and tokens[-1][:2] != (END, "p"):
+                # What merely interrupts a text must not cut it in two.
+                tokens.append(Token(END, "p", PLAIN, "", tokens[-1].article, is_marked))
+        return tokens
 
 
 def tokenize_page(html: str) -> list[Token]:

@@ -38,6 +38,12 @@ LAYOUTS = [
     f"<div>{LINKS}</div><h1>A title</h1><div class=t>{FIRST}<br>Fish &amp; chips!</div><div class=t>{SECOND}</div>",
     f"<div>{LINKS}</div>{STORY}<p style='display: none'>{NOISE}</p><div>{LINKS}</div>",
 ]
+TEASERS = ["<article>Next week</article>", f"<article><h2><a href=/next>Next week</a></h2><p>{NOISE}</article>"]
+WRAPPERS = [
+    "<form>{}</form>",
+    "<div class=content-sidebar-wrap>{}</div>",
+    "<form><div class=masthead><h1>Site</h1></div><div class=content-sidebar-wrap>{}</div></form>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +70,42 @@ def test_a_tiny_article_is_preferred_to_long_text_around_it(weights):
     assert main_text(f"<div>{NOISE}</div><article>Yes.</article><div>{NOISE}</div>", weights) == "Yes."
 
 
+@pytest.mark.parametrize("teaser", TEASERS, ids=["bare", "card"])
+@pytest.mark.parametrize("box", ["main", "div"])
+def test_a_teaser_does_not_displace_the_story(weights, box, teaser):
+    stories = {STORY: f"A title\n{FIRST}\nFish & chips!\n{SECOND}", f"{FIRST}<br>{SECOND}": f"{FIRST}\n{SECOND}"}
+    for story, text in stories.items():
+        assert main_text(f"{teaser}<{box}>{story}</{box}>", weights) == text
+        assert main_text(f"<{box}>{story}</{box}>{teaser}", weights) == text
+        assert main_text(f"<{box}>{story}{teaser}</{box}>", weights) == text
+        assert main_text(f"<{box}>{story}</{box}>{teaser * 9}", weights) == text
+
+
+@pytest.mark.parametrize("teaser", TEASERS, ids=["bare", "card"])
+def test_a_teaser_does_not_cut_the_story_in_two(weights, teaser):
+    lines = main_text(f"<div><p>{FIRST}</p>{teaser}<p>{SECOND}</p></div>", weights).split("\n")
+    assert (lines[0], lines[-1]) == (FIRST, SECOND)
+
+
+@pytest.mark.parametrize("wrapper", WRAPPERS, ids=range(len(WRAPPERS)))
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_a_story_is_found_within_a_wrapper_named_like_furniture(weights, box, wrapper):
+    inside = f"<nav>{LINKS}</nav><{box}>{STORY}</{box}><div class=sidebar>{NOISE}</div>"
+    page = f"{wrapper.format(inside)}<footer>{NOISE}</footer>"
+    assert main_text(page, weights) == f"A title\n{FIRST}\nFish & chips!\n{SECOND}"
+
+
+def test_a_story_may_run_on_beyond_its_article(weights):
+    page = f"<article>{f'<p>{FIRST}' * 6}</article><div>{f'<p>{SECOND}' * 6}</div>"
+    assert main_text(page, weights).split("\n") == [FIRST] * 6 + [SECOND] * 6
+
+
+def test_a_teaser_is_not_taken_as_a_label(spark):
+    pages = [f"<main>{STORY}</main>{TEASERS[1]}", f"<form><article>{FIRST}</article></form>"]
+    labelled = label_by_markup(small_table(spark, enumerate(pages), "page_id BIGINT, html STRING"))
+    assert_rows(labelled, [(pages[1], FIRST)])
+
+
 def test_labelled_pages_change_what_counts_as_content(spark):
     page = f"<p>{FIRST}</p><blockquote>{NOISE}</blockquote>"
     assert main_text(page, TokenWeights({})) == f"{FIRST}\n{NOISE}"
