@@ -4,7 +4,8 @@ Jaccard similarity says nothing when one set is a thousand times the other, so t
 a sketch is a set's minimum hashes up to a cut-off, and a document that contains an item contains its sketch.
 Items are partitioned by size, as in LSH Ensemble (Zhu et al., 2016), and each partition is tuned by itself. Its
 cut-off is the lowest at which every sketch holds more shingles than a match may miss, so no match is lost, and
-long items get by with a smaller part of their shingles than short ones.
+long items get by with a smaller part of their shingles than short ones. An item shorter than a shingle is one
+shingle of its own width, with a partition for that width, and documents are probed at every width in use.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +17,16 @@ from tallyforge.workspace import materialize
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 WORD = r"[\p{L}\p{M}\p{N}]+"
+# Thai, Lao, Burmese, Khmer, kana and Han are written without spaces, so each of their characters counts as a word.
+UNSPACED = (
+    r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]"
+)
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words")
+    spaced = F.regexp_replace(F.lower("text"), UNSPACED, " $0 ")
+    return F.regexp_extract_all(spaced, F.lit(WORD), 0).alias("words")
 
 
 def _starts(width: int) -> Column:
@@ -35,12 +42,13 @@ def _shingle_set(width: int) -> Column:
 
 
 def _items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Each item's shingles and their sorted hashes, how many a match may miss, and its size partition."""
+    """Each item's shingles, their width and sorted hashes, how many a match may miss, and its size partition."""
     worded = benchmark.select("item_id", _words()).where(F.size("words") > 0)
     size = F.size("shingles")
     # The margin keeps a product such as 0.8 * 15 from being rounded up past a whole number.
     needed = F.greatest(F.ceil(size * threshold - 1e-9), F.lit(1)).cast("int")
-    return worded.select("item_id", _shingle_set(width).alias("shingles")).withColumns(
+    own_width = F.least(F.size("words"), F.lit(width)).alias("width")
+    return worded.select("item_id", own_width, _shingle_set(width).alias("shingles")).withColumns(
         {
             "item_key": F.xxhash64("shingles"),
             "hashes": F.array_sort(F.transform("shingles", lambda shingle: F.xxhash64(shingle))),
@@ -51,23 +59,33 @@ def _items(benchmark: DataFrame, width: int, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(documents: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """``doc_id, item_key`` where the document's sketch holds as much of the item's as any match must."""
+def _partitions(items: DataFrame) -> DataFrame:
+    """One row per width and power of two, with its cut-off and the fewest shingles that a match needs."""
     tuning = [F.max(F.get("hashes", "missable")).alias("cut_off"), F.min("needed").alias("fewest")]
-    # One row per power of two.
-    partitions = materialize(items.groupBy("partition").agg(*tuning))
+    return items.groupBy("width", "partition").agg(*tuning)
+
+
+def _candidates(documents: DataFrame, items: DataFrame, partitions: DataFrame, widths: list[int]) -> DataFrame:
+    """``doc_id, item_key`` where the document's sketch holds as much of the item's as any match must."""
     sketch = F.filter("hashes", lambda value: value <= F.col("cut_off"))
-    sketched = items.join(F.broadcast(partitions), "partition").withColumn("sketch", sketch)
+    sketched = items.join(F.broadcast(partitions), ["width", "partition"]).withColumn("sketch", sketch)
     required = (F.size("sketch") - F.col("missable")).alias("required")
     index = materialize(sketched.select("item_key", required, F.explode("sketch").alias("hash")).distinct())
 
     # A document probes only the partitions whose items it is long enough to contain.
     highest_first = partitions.orderBy(F.desc("cut_off")).collect()
-    reaches = [F.when(F.size("words") >= part.fewest, F.lit(part.cut_off)) for part in highest_first]
-    reach = F.coalesce(*reaches, F.lit(None).cast("long")).alias("reach")
-    worded = documents.select("doc_id", _words())
-    positions = worded.select("doc_id", "words", reach).withColumn("start", F.explode(_starts(width)))
-    hashed = positions.select("doc_id", "reach", F.xxhash64(_shingle(F.col("start"), width)).alias("hash"))
+
+    def reach(width: int) -> Column:
+        parts = [part for part in highest_first if part.width == width]
+        reaches = [F.when(F.size("words") >= part.fewest, F.lit(part.cut_off)) for part in parts]
+        return F.coalesce(*reaches, F.lit(None).cast("long")).alias(f"reach_{width}")
+
+    def probe(width: int) -> Column:
+        return F.struct(F.col(f"reach_{width}").alias("reach"), F.xxhash64(_shingle(start, width)).alias("hash"))
+
+    worded, start = documents.select("doc_id", _words()), F.col("start")
+    positions = worded.select("*", *map(reach, widths)).withColumn("start", F.explode(_starts(min(widths))))
+    hashed = positions.select("doc_id", F.inline(F.array(*map(probe, widths))))
     hits = hashed.where("hash <= reach").join(broadcast_if_small(index), "hash")
     counted = hits.groupBy("doc_id", "item_key", "required").agg(F.count("*").alias("hits"))
     return counted.where("hits >= required").select("doc_id", "item_key")
@@ -78,18 +96,20 @@ def find_contamination(
 ) -> DataFrame:
     """``doc_id, item_id, containment`` wherever a document holds at least ``threshold`` of an item's shingles.
 
-    Takes ``doc_id, text`` and ``item_id, text``. Words are runs of letters and digits, in any case, and every
-    candidate is confirmed on the shingles themselves, over the whole document. A text shorter than a shingle is
-    one shingle, so such an item matches only a document of just its words. Null and wordless texts and documents
-    without an id match nothing; repeated rows give their pair once; an empty table gives no pairs.
+    Takes ``doc_id, text`` and ``item_id, text``. Words are runs of letters and digits, in any case, or single
+    characters of a script without spaces. Every candidate is confirmed on the shingles themselves, over the whole
+    document. An item shorter than a shingle matches wherever all its words stand in a row. Null and wordless texts
+    and documents without an id match nothing; repeated rows give their pair once; an empty table gives no pairs.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     items = materialize(_items(benchmark, shingle_words, threshold))
-    candidates = materialize(_candidates(documents, items, shingle_words))
+    partitions = materialize(_partitions(items))
+    widths = sorted({part.width for part in partitions.collect()}) or [shingle_words]
+    candidates = materialize(_candidates(documents, items, partitions, widths))
     suspect_ids = broadcast_if_small(candidates.select("doc_id"))
     suspects = documents.select("doc_id", "text").join(suspect_ids, "doc_id", "left_semi").select("doc_id", _words())
-    paired = suspects.select("doc_id", _shingle_set(shingle_words).alias("held")).join(
+    paired = suspects.select("doc_id", F.concat(*map(_shingle_set, widths)).alias("held")).join(
         candidates.join(items.select("item_key", "item_id", "shingles", "needed"), "item_key"), "doc_id"
     )
     shared = F.size(F.array_intersect("held", "shingles"))

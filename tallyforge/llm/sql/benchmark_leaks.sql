@@ -2,12 +2,19 @@ WITH texts AS (
     SELECT true AS is_item, item_id AS id, text FROM benchmark
     UNION ALL
     SELECT false, doc_id, text FROM documents
+), spaced AS (
+    SELECT is_item, id, regexp_replace(lower(text),
+        '[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}'
+        || '\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]', ' \0 ', 'g') AS text
+    FROM texts
 ), worded AS (
-    SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM texts
+    SELECT is_item, id, regexp_extract_all(text, '[\pL\pM\pN]+') AS words FROM spaced
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE is_item AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT is_item, id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
-    FROM worded WHERE len(words) > 0
+        unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN generate_series(0, len(words) - width)]) AS shingle
+    FROM worded, widths WHERE len(words) >= width AND (NOT is_item OR width = least(len(words), 5))
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item
 ), leaks AS (

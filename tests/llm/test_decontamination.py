@@ -41,6 +41,22 @@ def test_pairs_equal_those_of_comparing_everything(either_plan, percent):
     assert_rows(found, expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(either_plan):
+    rng = random.Random(2)
+    texts = [" ".join(words(rng, length)) for length in (1, 2, 3, 4, 5, 6, 40, 300, 300)]
+    split = [text.split() for text in texts]
+    items = [" ".join(part) for text in split for n in range(1, 6) for part in (text[:n], text[-n:], text[n:0:-1])]
+    expected = [(d, i, 1.0) for d, t in enumerate(texts) for i, item in enumerate(items) if f" {item} " in f" {t} "]
+    found = find_contamination(documents(either_plan, enumerate(texts)), benchmark(either_plan, enumerate(items)))
+    assert_rows(found, expected)
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_sentences(spark):
+    items = [(1, "哪条河向山上流？"), (2, "แม่น้ำสายใดไหลขึ้นเขา")]
+    rows = [(1, "老师问哪条河向山上流的时候，没有人回答。"), (2, "ครูถามว่าแม่น้ำสายใดไหลขึ้นเขาบ้าง"), (3, "山上有条河。")]
+    assert_rows(find_contamination(documents(spark, rows), benchmark(spark, items)), [(1, 1, 1.0), (2, 2, 1.0)])
+
+
 def test_odd_rows(spark):
     item = "Which of the seven rivers runs uphill?"
     items = [(1, item), (1, item), (None, item), (2, None), (3, " ?! "), (4, "Two words")]
@@ -48,8 +64,7 @@ def test_odd_rows(spark):
     rows = [
         (1, long), (2, None), (3, ""), (4, "two, words"), (4, "two, words"), (5, "two words and more"), (None, item)
     ]
-    assert_rows(
-        find_contamination(documents(spark, rows), benchmark(spark, items)), [(1, 1, 1.0), (1, None, 1.0), (4, 4, 1.0)]
-    )
+    expected = [(1, 1, 1.0), (1, None, 1.0), (4, 4, 1.0), (5, 4, 1.0)]
+    assert_rows(find_contamination(documents(spark, rows), benchmark(spark, items)), expected)
     assert_rows(find_contamination(documents(spark, rows[1:]), benchmark(spark, [])), [])
     assert_rows(find_contamination(documents(spark, []), benchmark(spark, items)), [])
