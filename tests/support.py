@@ -48,6 +48,13 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def run_sql(sql: str, folder: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -15,7 +15,7 @@ from tallyforge.plans.embeddings import queries
 from tallyforge.sources.tables import small_table
 from tests import brute_force
 from tests.builders import store
-from tests.support import records, tuples
+from tests.support import records, shuffled_bytes, tuples
 
 
 def points(spark, vectors):
@@ -91,6 +91,13 @@ def test_the_promised_accuracy_holds_for_thousands_of_skewed_vectors(spark, dime
     assert found.sum() <= (1 + (accuracy.excess or 1)) * true.sum()
 
 
+def test_vectors_that_fill_many_dimensions_are_shuffled_only_a_few_times(spark):
+    vectors, before = np.random.default_rng(7).normal(size=(3_000, 64)), shuffled_bytes(spark)
+    found = tuples(neighbours.neighbours_among(points(spark, vectors), 5).select("id", "rank", "neighbour_id"))
+    assert shuffled_bytes(spark) - before < 12 * vectors.nbytes
+    assert [hit[2] for hit in found] == squared_distances(vectors, vectors).argsort()[:, 1:6].ravel().tolist()
+
+
 def test_cells_stay_bounded_when_a_third_of_the_corpus_is_one_clump(either_plan):
     draw = np.random.default_rng(3)
     corpus = points(either_plan, np.vstack([draw.normal(size=(2_000, 3)), draw.normal(1, 1e-9, (1_000, 3))]))
