@@ -98,6 +98,16 @@ def test_vectors_that_fill_many_dimensions_are_shuffled_only_a_few_times(spark):
     assert [hit[2] for hit in found] == squared_distances(vectors, vectors).argsort()[:, 1:6].ravel().tolist()
 
 
+def test_queries_that_lie_beside_the_corpus_find_their_neighbours_in_a_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "compare_all", lambda *_: pytest.fail("All pairs were compared"))
+    draw = np.random.default_rng(8)
+    corpus, asking = draw.normal(size=(20_000, 3)) @ draw.normal(size=(3, 6)), draw.normal(size=(500, 6))
+    hits = neighbours.nearest_neighbours(points(spark, asking), points(spark, corpus), 10)
+    found = np.array(tuples(hits.select("id", "rank", "distance")))[:, 2].reshape(500, 10)
+    tenth = np.sqrt(np.partition(squared_distances(asking, corpus), 9)[:, 9:10])
+    assert (found <= tenth + 1e-9).mean() >= 0.9
+
+
 def test_cells_stay_bounded_when_a_third_of_the_corpus_is_one_clump(either_plan):
     draw = np.random.default_rng(3)
     corpus = points(either_plan, np.vstack([draw.normal(size=(2_000, 3)), draw.normal(1, 1e-9, (1_000, 3))]))
