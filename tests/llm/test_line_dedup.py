@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyforge.llm import line_dedup
 from tallyforge.llm.edit_distance import edit_distance
 from tallyforge.llm.line_dedup import dedup_lines
 from tallyforge.sources.tables import small_table
+from tallyforge.workspace import stored
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows
 
@@ -64,6 +66,15 @@ def test_lines_go_as_when_each_is_compared_with_all_before_it(either_plan, max_e
     assert_rows(cleaned(table, max_edits=max_edits, crowded_lines=crowded_lines), expected)
 
 
+def test_variants_of_a_line_are_not_listed_in_pairs(spark, monkeypatch):
+    tables, opening = {}, prose(random.Random(2), 20)
+    monkeypatch.setattr(line_dedup, "stored", lambda rows, purpose: tables.setdefault(purpose, stored(rows, purpose)))
+    lines = [f"{opening} {letter * 4}" for letter in "abcdefghijklmnopqrstuvwxyz"] + [f"{opening} zzz"]
+    removed = cleaned(documents(spark, list(enumerate(lines)))).where("n_removed > 0")
+    assert_rows(removed, [(26, "", 1, 1)])
+    assert tables["line-matches"].count() <= 4 * len(lines)
+
+
 def test_odd_rows(spark):
     long, many = prose(random.Random(1), 5_000), "\n".join(map(str, range(30_000)))
     cases = [
