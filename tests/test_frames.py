@@ -1,5 +1,6 @@
 import json
 import math
+import tracemalloc
 from fractions import Fraction
 from itertools import product
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallyforge.kernels import filters
-from tallyforge.plans.frames import annotations, comparison, density, queries, regions
+from tallyforge.plans.frames import annotations, comparison, density, pixels, queries, regions
 from tallyforge.plans.frames.segmentation import run_segmentation
 from tallyforge.sources.tables import read_table, table_path
 from tests import brute_force
@@ -131,6 +132,28 @@ def test_density_clusters(spark, folder):
     assert_rows(queries.frame_density_clusters(spark, folder), expected)
 
 
+def with_peak_bytes(compute):
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_the_pairs_of_a_dense_frame_are_not_listed():
+    points = pixels.standardized_pixels(np.zeros((45, 80, 3), np.uint8))
+    outcomes, peak = with_peak_bytes(lambda: density.density_labellings(points, 80, 0.9, density.MIN_POINTS))
+    assert all(core.all() and not labels.any() for labels, core in outcomes) and peak < 12e6
+
+
+@pytest.mark.parametrize("image", [SPECKLED[:12, :20], MATCH[:1], MATCH[:, 4:5], MATCH[:1, :1]])
+def test_one_comparison_of_the_pixels_serves_every_density_setting(image):
+    near = density.Neighbourhoods(pixels.standardized_pixels(image), image.shape[1], (0.9, 0.3, 2.1))
+    for radius in (0.3, 0.9, 2.1):
+        for needed, outcome in zip((3, 1, 20), near.labellings(radius, (3, 1, 20))):
+            assert np.array_equal(outcome, brute_force.frame_dbscan(image, radius, needed)[1:])
+
+
 def test_tuning_scores_plain_dbscan(frames):
     for trial in records(density.tune_density(frames.where("file_id = 0"), (0.3, 0.8), (5, 20))):
         points, labels, _ = brute_force.frame_dbscan(MATCH, trial["radius"], trial["min_points"])
