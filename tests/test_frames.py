@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tallyforge.kernels import filters
-from tallyforge.plans.frames import annotations, comparison, density, pixels, queries, regions
+from tallyforge.plans.frames import annotations, comparison, density, labellings, pixels, queries, regions
 from tallyforge.plans.frames.segmentation import run_segmentation
 from tallyforge.sources.tables import read_table, table_path
 from tests import brute_force
@@ -154,6 +154,14 @@ def test_one_comparison_of_the_pixels_serves_every_density_setting(image):
             assert np.array_equal(outcome, brute_force.frame_dbscan(image, radius, needed)[1:])
 
 
+def test_many_labellings_are_scored_without_a_table_of_pixel_distances():
+    points, lines = pixels.standardized_pixels(MATCH), np.arange(len(GRID)) // WIDTH
+    stripes = np.array([lines // height - 1 for height in range(1, 10)], float)
+    scores, peak = with_peak_bytes(lambda: labellings._mean_silhouettes(points, stripes, len(points)))
+    assert scores == pytest.approx([brute_force.silhouettes(points, labels).mean() for labels in stripes], abs=1e-7)
+    assert peak < 8 * len(points) ** 2
+
+
 def test_tuning_scores_plain_dbscan(frames):
     for trial in records(density.tune_density(frames.where("file_id = 0"), (0.3, 0.8), (5, 20))):
         points, labels, _ = brute_force.frame_dbscan(MATCH, trial["radius"], trial["min_points"])
