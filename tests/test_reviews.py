@@ -1,15 +1,18 @@
 """The reviews here are made up: a few words tell the score, and the rest is filler."""
 
+import re
+
 import numpy as np
 import pytest
 
 from tallyforge.operators.text import mean_word_vectors
+from tallyforge.operators.training import training_set
 from tallyforge.plans.reviews import growing, queries
 from tallyforge.plans.reviews.supervised import run_embedding_comparison
 from tallyforge.plans.reviews.texts import worded_reviews
 from tallyforge.sources.tables import load_table, read_table, small_table, table_path
 from tests.builders import store
-from tests.support import records, tuples
+from tests.support import physical_plan, records, tuples
 
 WORDING = {2: ["dull", "weak", "slow"], 6: ["fine", "fair", "okay"], 9: ["superb", "moving", "bright"]}
 WORDED = "movie_id BIGINT, review_pos INT, actual DOUBLE, words ARRAY<STRING>"
@@ -43,6 +46,19 @@ def test_word_vectors_ignore_order_and_unknown_words_and_carry_the_score(spark,
     assert np.mean((vectors[300:] @ weights - SCORES[300:]) ** 2) < 0.3 * np.var(SCORES)
 
 
+def test_word_vectors_broadcast_no_table_that_grows_with_the_reviews(either_plan, folder, monkeypatch):
+    plans = []
+
+    def with_plan_kept(texts, key):
+        plans.append(physical_plan(texts))
+        return training_set(texts, key)
+
+    monkeypatch.setattr("tallyforge.operators.text.training_set", with_plan_kept)
+    assert queries.review_word_vectors(either_plan, folder).count() == 453
+    assert plans and not re.search(r"\) BroadcastExchange
+Input.*movie_id", plans[0])
+
+
 def test_word_vectors_of_a_corpus_without_repeated_words(spark):
     documents = small_table(spark, [(1, ["once"])], "id INT, words ARRAY<STRING>")
     assert tuples(mean_word_vectors(documents, ["id"], size=2)) == [(1, 0, [0, 0])]
