@@ -18,6 +18,9 @@ from tallyforge.sources.tables import write_tables
 from tallyforge.workspace import materialize
 
 GRID, RINGS = 28, 6
+CELL_RADII = np.hypot(*(np.indices((GRID, GRID)) - (GRID - 1) / 2)).ravel()
+RING_OF_CELL = np.minimum(CELL_RADII * 2 * RINGS // GRID, RINGS - 1).astype(int)
+RING_SHARES = (RING_OF_CELL == np.arange(RINGS)[:, None]) / np.bincount(RING_OF_CELL)[:, None]
 
 Extractor = Callable[[np.ndarray], np.ndarray]
 
@@ -25,11 +28,10 @@ Extractor = Callable[[np.ndarray], np.ndarray]
 def ring_colours(picture: np.ndarray) -> np.ndarray:
     """Mean and spread of each colour in rings around the centre, which turning or mirroring hardly changes."""
     step = len(picture) // GRID
-    cells = picture.reshape(GRID, step, GRID, step, 3).mean(axis=1).mean(axis=2)
-    radius = np.hypot(*(np.indices(cells.shape[:2]) - (GRID - 1) / 2))
-    ring = np.minimum(radius * 2 * RINGS // GRID, RINGS - 1)
-    rings = [cells[ring == at] for at in range(RINGS)]
-    return np.ravel([(colours.mean(axis=0), colours.std(axis=0)) for colours in rings])
+    lines = picture.transpose(2, 0, 1).reshape(3, GRID, step, -1).sum(axis=2)
+    cells = (lines.reshape(-1, step) @ np.full(step, 1 / step**2)).reshape(3, -1).T
+    means = RING_SHARES @ cells
+    return np.hstack([means, np.sqrt(RING_SHARES @ np.square(cells - means[RING_OF_CELL]))]).ravel()
 
 
 def classify_pictures(pictures: DataFrame, extract: Extractor = ring_colours) -> tuple[DataFrame, Classes]:
@@ -41,6 +43,8 @@ def classify_pictures(pictures: DataFrame, extract: Extractor = ring_colours) ->
         )
         return extracted.withColumn("features", array_to_vector(F.col("values"))).drop("values")
 
+    # Opening and decoding the files is the slowest step, so training and classifying share one pass over them.
+    pictures = materialize(pictures)
     augmented = augment_pictures(pictures.where("split = 'train'")).select(*pictures.columns)
     train = training_set(with_features(augmented), ["file_id"])
     classes = fit_classes(train, "class_name")

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tallyforge.kernels.geometry import turn_and_zoom
-from tallyforge.plans.pictures import preparation, queries
+from tallyforge.plans.pictures import classifier, preparation, queries
 from tallyforge.sources.images import as_array, read_images
 from tallyforge.sources.tables import table_path
 from tests.builders import image_files, jpeg, png, store
@@ -115,3 +115,24 @@ def test_the_classifier_learns_colours_from_the_training_split_only(spark, tmp_p
     assert len(rows) == 50 and all(sum(row["probabilities"]) == pytest.approx(1) for row in rows)
     assert all(row["predicted"] == sorted(colours)[np.argmax(row["probabilities"])] for row in rows)
     assert [row["class_name"] for row in rows if row["predicted"] != row["class_name"]] == ["unseen"]
+
+
+def test_ring_colours_are_the_mean_and_spread_of_the_cells_in_each_ring():
+    picture = preparation.model_input(COLOURED)
+    cells = picture.reshape(28, 8, 28, 8, 3).mean(axis=(1, 3))
+    ring = np.minimum(np.hypot(*(np.indices((28, 28)) - 13.5)) * 12 // 28, 5)
+    expected = [(cells[ring == at].mean(axis=0), cells[ring == at].std(axis=0)) for at in range(6)]
+    assert classifier.ring_colours(picture) == pytest.approx(np.ravel(expected), abs=1e-12)
+
+
+def test_the_classifier_reads_each_picture_once(spark, packed):
+    pictures = preparation.read_pictures(spark, table_path(packed, "image_files"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    predictions, _ = classifier.classify_pictures(pictures.mapInArrow(counted, pictures.schema))
+    assert predictions.count() == read.value == 3
