@@ -15,6 +15,7 @@ from tallyforge.streaming.lateness import close_topic
 from tallyforge.workspace import scratch_folder
 
 ROWS_PER_TASK = 50_000
+ROWS_PER_FILE = 12_500
 
 
 def in_time_order(payments: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -41,7 +42,9 @@ def replay(
     spark = batched.sparkSession
     waiting = scratch_folder(spark, "waiting")
     try:
-        as_payloads(batched).write.options(**JSON_OPTIONS).partitionBy("batch").json(waiting)
+        # One task reads a whole compressed file, so the files are kept short.
+        writer = as_payloads(batched).write.options(**JSON_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
+        writer.partitionBy("batch").json(waiting, compression="gzip")
         batches = sorted(int(name.removeprefix("batch=")) for name in subfolders(spark, waiting))
         if close and batches:
             close_topic(spark, f"{waiting}/batch={batches[-1]}")

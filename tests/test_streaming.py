@@ -159,6 +159,13 @@ def test_the_fraud_stream_runs_without_profiles(spark, tmp_path):
     assert [alert["fraud_type"] for alert in messages(tmp_path / "out")] == ["GEO_IMPOSSIBILITY"]
 
 
+def test_a_replayed_history_takes_far_less_room_than_its_messages(spark, tmp_path):
+    replay(in_time_order(payments(spark, [payment(f"t{at}") for at in range(300)])), str(tmp_path), [], close=False)
+    messages = [row["payload"] for row in records(FolderTopic(str(tmp_path)).read(spark))]
+    room = sum(file.stat().st_size for file in tmp_path.rglob("part-*"))
+    assert len(messages) == 300 and 0 < room < sum(map(len, messages)) / 3
+
+
 def test_a_replay_drops_nothing_reads_once_and_holds_no_more_state_for_a_longer_history(spark, tmp_path):
     def peak_state(copies):
         later = [(row, timedelta(minutes=20 * copy), copy) for copy in range(copies) for row in shuffled_traffic()]
