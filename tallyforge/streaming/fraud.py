@@ -14,7 +14,8 @@ from tallyforge.functions.geo import great_circle_km
 from tallyforge.functions.times import MINUTE, seconds_between
 from tallyforge.operators.ordering import with_previous
 from tallyforge.operators.reshape import stack_tagged
-from tallyforge.operators.skew import hot_among, lookup_join
+from tallyforge.operators.skew import fits_broadcast, hot_among, lookup_join
+from tallyforge.workspace import materialize
 
 # What an alert shows of each payment. Time and id come first because they decide the order of events.
 EVIDENCE = ("event_time", "transaction_id", "merchant_id", "amount", "location")
@@ -44,6 +45,14 @@ def _each_copy(spans: DataFrame) -> DataFrame:
     return spans.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
+def _of_repeat_customers(spans: DataFrame, more_than: int) -> DataFrame:
+    """Leave out, before their evidence is shuffled, the customers who pay too seldom in a span to raise an alert."""
+    visit = F.xxhash64("own_start", "customer_id")
+    totals = spans.groupBy(visit.alias("visit")).agg(F.sum("copies").alias("payments"))
+    busy = materialize(totals.where(F.col("payments") > more_than).select("visit"))
+    return spans.join(F.broadcast(busy), visit == F.col("visit"), "left_semi") if fits_broadcast(busy) else spans
+
+
 def velocity_spans(
     payments: DataFrame, size: timedelta = VELOCITY_WINDOW, slide: timedelta = VELOCITY_SLIDE, windows_per_span: int = 4
 ) -> DataFrame:
@@ -59,7 +68,7 @@ def velocity_in_spans(
     spans: DataFrame, size: timedelta = VELOCITY_WINDOW, slide: timedelta = VELOCITY_SLIDE, limit: int = VELOCITY_LIMIT
 ) -> DataFrame:
     """The velocity alerts of the windows that end in each span. A list longer than ``limit`` is always an alert."""
-    timed = _each_copy(spans).withColumn("event_time", F.col("event.event_time"))
+    timed = _each_copy(_of_repeat_customers(spans, limit)).withColumn("event_time", F.col("event.event_time"))
     windows = timed.withColumn("window", F.window("event_time", _duration(size), _duration(slide)))
     own = windows.where("window.end > own_start AND window.end <= own_end")
     gathered = own.groupBy("window", "customer_id").agg(F.sort_array(F.collect_list("event")).alias("transactions"))
@@ -78,7 +87,7 @@ def velocity_in_spans(
 def travel_in_spans(spans: DataFrame, km: float = TRAVEL_KM, within: timedelta = TRAVEL_TIME) -> DataFrame:
     """The travel alerts of each span's own payments. A very busy customer's span is shared between tasks."""
     placed = spans.where("event.location.lat IS NOT NULL AND event.location.lng IS NOT NULL")
-    moves = with_previous(placed, ["own_start", "customer_id"], "event").withColumns(
+    moves = with_previous(_of_repeat_customers(placed, 1), ["own_start", "customer_id"], "event").withColumns(
         {
             "seconds_apart": seconds_between(F.col("previous.event_time"), F.col("event.event_time")),
             "distance_km": great_circle_km(F.col("previous.location"), F.col("event.location")),

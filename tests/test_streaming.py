@@ -23,7 +23,7 @@ from tallyforge.streaming.profiles import LiveProfiles, load_profiles
 from tallyforge.streaming.replay import in_time_order, replay
 from tallyforge.streaming.sinks import publish, read_published, run_to_end
 from tests.builders import ISFAHAN, NOON, TEHRAN, payload, payment, payments
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, records, shuffled_bytes, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -249,3 +249,13 @@ def test_the_live_dashboard_follows_new_and_late_events(spark, tmp_path, monkeyp
     quiet = dict.fromkeys(range(5, 15), (0, 0))
     assert after(900) == quiet | {15: (1, 1)}
     assert after(400, 3) == quiet | {6: (1, 0), 15: (1, 1)}
+
+
+@pytest.mark.parametrize("detect", [fraud.velocity_in_spans, fraud.travel_in_spans])
+def test_the_evidence_of_customers_who_pay_once_is_not_shuffled(spark, detect):
+    ids = [random.Random(at).randbytes(500).hex() for at in range(300)]
+    lone = payments(spark, list(map(payment, ids))).withColumn("customer_id", F.substring("transaction_id", 1, 12))
+    spans = fraud.travel_spans(lone).localCheckpoint()
+    before = shuffled_bytes(spark)
+    assert records(detect(spans)) == []
+    assert shuffled_bytes(spark) - before < sum(map(len, ids)) / 4
