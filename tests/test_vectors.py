@@ -108,6 +108,13 @@ def test_queries_that_lie_beside_the_corpus_find_their_neighbours_in_a_few_cells
     assert (found <= tenth + 1e-9).mean() >= 0.9
 
 
+def test_a_neighbour_model_of_a_few_thousand_rows_misses_no_neighbour(spark):
+    corpus, asking = np.split(np.random.default_rng(9).normal(size=(4_500, 3)), [4_000])
+    model = neighbours.NeighbourModel(points(spark, corpus).selectExpr("*", "double(id) AS label"))
+    found = tuples(model.transform(points(spark, asking)).select("id", "prediction"))
+    assert [row[1] for row in found] == pytest.approx(squared_distances(asking, corpus).argsort()[:, :10].mean(axis=1))
+
+
 def test_cells_stay_bounded_when_a_third_of_the_corpus_is_one_clump(either_plan):
     draw = np.random.default_rng(3)
     corpus = points(either_plan, np.vstack([draw.normal(size=(2_000, 3)), draw.normal(1, 1e-9, (1_000, 3))]))
