@@ -55,8 +55,7 @@ def test_word_vectors_broadcast_no_table_that_grows_with_the_reviews(either_plan
 
     monkeypatch.setattr("tallyforge.operators.text.training_set", with_plan_kept)
     assert queries.review_word_vectors(either_plan, folder).count() == 453
-    assert plans and not re.search(r"\) BroadcastExchange
-Input.*movie_id", plans[0])
+    assert plans and not re.search(r"\) BroadcastExchange\nInput.*movie_id", plans[0])
 
 
 def test_word_vectors_of_a_corpus_without_repeated_words(spark):
