@@ -9,7 +9,7 @@ from tallyforge.kernels.clusters import components
 from tallyforge.kernels.vectors import squared_distances
 from tallyforge.operators import clustering, neighbours, silhouette
 from tallyforge.operators.neighbours import Accuracy
-from tallyforge.operators.neighbours.cells import CELL_POINTS, cut_into_cells, measure_spread
+from tallyforge.operators.neighbours.cells import CELL_POINTS, cut_into_cells, measure_spread, search_cells
 from tallyforge.operators.silhouette import cluster_silhouettes
 from tallyforge.plans.embeddings import queries
 from tallyforge.sources.tables import small_table
@@ -108,6 +108,15 @@ def test_queries_that_lie_beside_the_corpus_find_their_neighbours_in_a_few_cells
     assert (found <= tenth + 1e-9).mean() >= 0.9
 
 
+def test_probing_many_cells_does_not_give_a_list_of_hits_for_each(spark):
+    corpus, asking = np.split(np.random.default_rng(10).normal(size=(2_600, 3)), [2_560])
+    unbounded = points(spark, asking).selectExpr("*", "double('inf') AS reach")
+    hits = search_cells(unbounded, measure_spread(points(spark, corpus)), range(256), 10, 5, [])
+    assert hits.count() <= len(asking) * 16 * 5
+    found = tuples(neighbours.best_hits(hits, 5).select("id", "rank", "neighbour_id"))
+    assert [hit[2] for hit in found] == squared_distances(asking, corpus).argsort()[:, :5].ravel().tolist()
+
+
 def test_a_neighbour_model_of_a_few_thousand_rows_misses_no_neighbour(spark):
     corpus, asking = np.split(np.random.default_rng(9).normal(size=(4_500, 3)), [4_000])
     model = neighbours.NeighbourModel(points(spark, corpus).selectExpr("*", "double(id) AS label"))
