@@ -7,11 +7,13 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyforge.sources import schemas
 from tallyforge.sources.tables import small_table, table_path
+from tallyforge.workspace import materialize
 
 NOON = datetime(2024, 12, 2, 12, tzinfo=UTC)
 TEHRAN, ISFAHAN = {"lat": 35.7, "lng": 51.3}, {"lat": 32.6, "lng": 51.7}
@@ -93,3 +95,18 @@ def jpeg(spark: SparkSession, image: np.ndarray) -> bytes:
 
 def image_files(files: dict[str, bytes]) -> list[dict]:
     return [{"file_id": at, "path": path, "content": content} for at, (path, content) in enumerate(files.items())]
+
+
+def examples(spark: SparkSession, sparse: bool) -> DataFrame:
+    """Made-up ``id``, ``features`` and ``label``: five numbers, or sixty that are mostly zero and mostly stored so."""
+    draw = np.random.default_rng(0)
+    values = draw.normal(size=(2_048, 60 if sparse else 5)).round(2)
+    values[draw.random(values.shape) < (0.9 if sparse else 0.2)] = 0
+    labels = 3 * values[:, 0] + values[:, 1] ** 2 - 2 * (values[:, 4] > 0) + draw.normal(0, 0.5, len(values))
+    values[:, 2] = 7
+    vectors = [
+        Vectors.sparse(len(row), np.flatnonzero(row), row[row != 0]) if sparse and at % 9 else Vectors.dense(row)
+        for at, row in enumerate(values)
+    ]
+    rows = spark.sparkContext.parallelize(zip(range(len(values)), vectors, labels.tolist()), 2)
+    return materialize(rows.toDF(["id", "features", "label"]))

@@ -1,4 +1,6 @@
 import pytest
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from tallyforge.session import configured, local_session
 from tests.support import SPLIT_EVERYTHING
@@ -14,3 +16,17 @@ def either_plan(request, spark):
     """The session once as it is, and once treating even tiny groups as hot."""
     with configured(spark, SPLIT_EVERYTHING if request.param == "split groups" else {}):
         yield spark
+
+
+@pytest.fixture
+def no_set_is_small(spark):
+    """Even a few rows are trained on in the way of a large table."""
+    with configured(spark, {"spark.tallyforge.smallTrainingRows": "0"}):
+        yield
+
+
+@pytest.fixture
+def trees_from_blocks(no_set_is_small, monkeypatch):
+    """Fails a job that hands a large training set to MLlib's slow tree learners."""
+    for estimator in (GBTClassifier, GBTRegressor, RandomForestClassifier, RandomForestRegressor):
+        monkeypatch.setattr(estimator, "fit", lambda *_: pytest.fail("MLlib grew trees on a large set"))

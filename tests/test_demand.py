@@ -98,3 +98,9 @@ def test_categories_enter_the_regression_as_groups_of_dummies(spark):
     assert [row[-2:] for row in estimated] == [[False, True], [True, True], [False, True], [False, False]]
     assert set(found) == {"single", "many", "twin=2", "twin=10", "twin=null"}
     assert all(rest[1:] == [None, None, None, False, False] for rest in found.values())
+
+
+def test_the_grid_search_of_a_large_table_prefers_a_forest_to_a_stump(spark, folder, trees_from_blocks):
+    grid = [forecast.Forest(1, 1, "sqrt"), forecast.Forest(10, 4, "all")]
+    stump, forest = records(forecast.tune_forest(load_table(spark, folder, "daily_demand"), grid, folds=2))
+    assert forest["is_best"] and forest["mean_mse"] < 0.5 * stump["mean_mse"]
