@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from itertools import product
 from statistics import fmean
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressionModel, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.operators.sampling import FOLDS, random_fold
-from tallyforge.operators.training import grid_search, ridge, until_no_gain
+from tallyforge.operators.training import fit_all, grid_search, ridge, until_no_gain
+from tallyforge.operators.trees.boosting import BoostedModel, Boosting
 from tallyforge.plans.ratings.models import BOOSTER_FIELDS, Booster, model_inputs, with_split
 from tallyforge.sources import schemas
 from tallyforge.sources.tables import read_table, small_table, write_tables
@@ -43,10 +44,16 @@ def tune_models(ratings: DataFrame, trust: DataFrame, folds: int = FOLDS) -> Dat
     return grid_search(fold_inputs(ratings, trust, folds), grid, settings)
 
 
-def _error_curve(trial: tuple[Booster, Part]) -> list[float]:
-    """The held-out mean squared error after each tree."""
-    booster, (train, held_out) = trial
-    return list(booster.regressor().fit(train).evaluateEachIteration(held_out, "squared"))
+def _error_curves(trials: Sequence[tuple[Booster, Part]]) -> list[list[float]]:
+    """For every trial, the held-out mean squared error after each tree."""
+
+    def curve(at: int, model: BoostedModel | GBTRegressionModel) -> list[float]:
+        _, (_, held_out) = trials[at]
+        if isinstance(model, BoostedModel):
+            return model.squared_errors(held_out)
+        return list(model.evaluateEachIteration(held_out, "squared"))
+
+    return fit_all([(Boosting(booster.regressor(), ["id"]), train) for booster, (train, _) in trials], curve)
 
 
 def search_boosters(ratings: DataFrame, trust: DataFrame, grid: Sequence[Booster], folds: int = 3) -> DataFrame:
@@ -54,15 +61,15 @@ def search_boosters(ratings: DataFrame, trust: DataFrame, grid: Sequence[Booster
 
     Settings that differ only in their number of trees are beginnings of one another, and share a fit.
     """
-    spark, parts = ratings.sparkSession, fold_inputs(ratings, trust, folds)
+    parts = fold_inputs(ratings, trust, folds)
     longest = {(booster.max_depth, booster.learning_rate): booster for booster in sorted(grid)}
     trials = list(product(sorted(longest, reverse=True), range(folds)))
-    curves = concurrently(spark, _error_curve, [(longest[shape], parts[fold]) for shape, fold in trials])
+    curves = _error_curves([(longest[shape], parts[fold]) for shape, fold in trials])
     curve_of = dict(zip(trials, curves))
     errors = {b: [curve_of[(b.max_depth, b.learning_rate), fold][b.trees - 1] for fold in range(folds)] for b in grid}
     best = min(errors, key=lambda booster: fmean(errors[booster]))
     whole = _part(with_split(ratings).where("split != 'score'"), trust, F.col("split") == "train")
-    validated = {best: _error_curve((best, whole))[-1]}
+    validated = {best: _error_curves([(best, whole)])[0][-1]}
     rows = [(*booster, own, fmean(own), booster == best, validated.get(booster)) for booster, own in errors.items()]
     return small_table(spark, rows, f"{BOOSTER_FIELDS}, {SEARCH_RESULTS}")
 
