@@ -8,7 +8,7 @@ import pytest
 from tallyforge.operators.text import mean_word_vectors
 from tallyforge.operators.training import training_set
 from tallyforge.plans.reviews import growing, queries
-from tallyforge.plans.reviews.supervised import run_embedding_comparison
+from tallyforge.plans.reviews.supervised import compare_score_models, run_embedding_comparison
 from tallyforge.plans.reviews.texts import worded_reviews
 from tallyforge.sources.tables import load_table, read_table, small_table, table_path
 from tests.builders import store
@@ -127,3 +127,10 @@ def test_active_learning_asks_about_doubtful_reviews_once_each(spark, folder, pi
         assert list(pick.values())[-3:] == pytest.approx(
             [-(chances * np.log(chances)).sum(), low + middle, high - middle]
         )
+
+
+def test_the_score_models_of_a_large_table_learn_from_sparse_blocks(spark, folder, trees_from_blocks):
+    reviews = worded_reviews(load_table(spark, folder, "raw_films"))
+    found = compare_score_models(reviews, trees=3).where("split != 'train'").toPandas()
+    misses = (found.actual - found.predicted).abs().groupby(found.model).mean()
+    assert len(misses) == 7 and misses[["boosted", "boosted_regressor"]].max() < 0.6
