@@ -134,3 +134,10 @@ def test_the_score_models_of_a_large_table_learn_from_sparse_blocks(spark, folde
     found = compare_score_models(reviews, trees=3).where("split != 'train'").toPandas()
     misses = (found.actual - found.predicted).abs().groupby(found.model).mean()
     assert len(misses) == 7 and misses[["boosted", "boosted_regressor"]].max() < 0.6
+
+
+def test_the_trees_of_a_large_table_learn_from_word_vectors(spark, folder, tmp_path, trees_from_blocks):
+    run_embedding_comparison(spark, table_path(folder, "raw_films"), str(tmp_path), "word_vectors", trees=3)
+    found = read_table(spark, f"{tmp_path}/predictions").where("model RLIKE 'forest|boosted'").toPandas()
+    errors = ((found.actual - found.predicted) ** 2).groupby(found.model).mean()
+    assert len(errors) == 4 and errors.min() < 0.9 * found.actual.var()
