@@ -104,3 +104,13 @@ def test_the_grid_search_of_a_large_table_prefers_a_forest_to_a_stump(spark, fol
     grid = [forecast.Forest(1, 1, "sqrt"), forecast.Forest(10, 4, "all")]
     stump, forest = records(forecast.tune_forest(load_table(spark, folder, "daily_demand"), grid, folds=2))
     assert forest["is_best"] and forest["mean_mse"] < 0.5 * stump["mean_mse"]
+
+
+def test_the_forecast_of_a_large_table_predicts_every_day(spark, folder, trees_from_blocks):
+    days = load_table(spark, folder, "daily_demand")
+    predictions, importances = forecast.forecast_demand(days, forecast.Forest(20, 5))
+    rows = predictions.toPandas()
+    held_out = rows[rows.split == "validation"]
+    assert len(rows) == len(DAYS) and rows.prediction.between(rows.total_users.min(), rows.total_users.max()).all()
+    assert ((held_out.prediction - held_out.total_users) ** 2).mean() < 0.2 * held_out.total_users.var()
+    assert tuples(importances)[0][1].startswith("temp")
