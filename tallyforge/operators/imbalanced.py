@@ -15,6 +15,8 @@ from tallyforge.operators.balancing import synthetic_minority
 from tallyforge.operators.encoding import Filler, OneHot, Scaler, fit_median_filler, fit_one_hot, fit_standard_scaler
 from tallyforge.operators.skew import lookup_join
 from tallyforge.operators.training import class_probabilities, training_set, until_no_gain, with_class_count
+from tallyforge.operators.trees.boosting import BoostedModel
+from tallyforge.operators.trees.forests import Bagging
 
 MOST_TREES, TREE_DEPTH = 1_000, 6
 
@@ -45,9 +47,10 @@ def fit_design(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]
     return Design(filler, fit_standard_scaler(filler.apply(df), numeric), fit_one_hot(df, categorical))
 
 
-def important_features(train: DataFrame, seed: int = SEED) -> list[int]:
+def important_features(train: DataFrame, key: Sequence[str], seed: int = SEED) -> list[int]:
     """Indices of the ``features`` whose importance in a forest is at least the median importance."""
-    importances = RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed).fit(train).featureImportances.toArray()
+    forest = Bagging(RandomForestClassifier(numTrees=20, maxDepth=6, seed=seed), key)
+    importances = forest(train).featureImportances.toArray()
     middle = median(importances)
     return [at for at, importance in enumerate(importances) if importance >= middle]
 
@@ -63,7 +66,7 @@ class ImbalancedClassifier:
 
     design: Design
     kept: Sequence[int]
-    trees: GBTClassificationModel
+    trees: BoostedModel | GBTClassificationModel
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``probability``, the chance of label 1. Missing numbers come back filled."""
@@ -91,6 +94,6 @@ def fit_imbalanced_classifier(
     design, key = fit_design(train, numeric, categorical), ["id", "synthetic_id"]
     balanced = _balanced(design.with_numbers(train).select("id", "label", "values", *categorical), seed)
     examples = with_class_count(training_set(design.with_features(balanced).select(*key, "label", "features"), key), 2)
-    kept = important_features(examples, seed)
+    kept = important_features(examples, key, seed)
     booster = GBTClassifier(maxIter=most_trees, maxDepth=depth, minInstancesPerNode=10, seed=seed)
     return ImbalancedClassifier(design, kept, until_no_gain(booster, key)(_chosen(examples, kept)))
