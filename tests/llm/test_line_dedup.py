@@ -1,6 +1,7 @@
 """The misspelled lines here are corrupted on purpose."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tallyforge.llm.line_dedup import dedup_lines
 from tallyforge.sources.tables import small_table
 from tallyforge.workspace import stored
 from tests.llm.corpus import documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffle_files
 
 LETTERS = "abé🙂."
 
@@ -75,6 +76,23 @@ def test_variants_of_a_line_are_not_listed_in_pairs(spark, monkeypatch):
     assert tables["line-matches"].count() <= 4 * len(lines)
 
 
+def test_the_large_shuffles_are_gone_before_the_next_step(spark, monkeypatch):
+    left = {}
+
+    def watched(rows, purpose):
+        before = shuffle_files(spark)
+        table, deadline = stored(rows, purpose), time.monotonic() + 10
+        if purpose in ("first-lines", "line-matches"):
+            while shuffle_files(spark) - before and time.monotonic() < deadline:
+                time.sleep(0.1)
+            left[purpose] = shuffle_files(spark) - before
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", watched)
+    dedup_lines(documents(spark, [(at, prose(random.Random(at), 20)) for at in range(20)]))
+    assert left == {"first-lines": set(), "line-matches": set()}
+
+
 def test_odd_rows(spark):
     long, many = prose(random.Random(1), 5_000), "\n".join(map(str, range(30_000)))
     cases = [

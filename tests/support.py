@@ -55,6 +55,12 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+def shuffle_files(spark: SparkSession) -> set[str]:
+    """The shuffle data that a local session has on disk now."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.endswith(".data")}
+
+
 def run_sql(sql: str, folder: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
