@@ -109,4 +109,4 @@ def examples(spark: SparkSession, sparse: bool) -> DataFrame:
         for at, row in enumerate(values)
     ]
     rows = spark.sparkContext.parallelize(zip(range(len(values)), vectors, labels.tolist()), 2)
-    return materialize(rows.toDF(["id", "features", "label"]))
+    return materialize(spark.createDataFrame(rows, ["id", "features", "label"]))
