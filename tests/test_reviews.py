@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LinearSVC
 
 from tallyforge.operators.text import mean_word_vectors
 from tallyforge.operators.training import training_set
@@ -141,3 +142,10 @@ def test_the_trees_of_a_large_table_learn_from_word_vectors(spark, folder, tmp_p
     found = read_table(spark, f"{tmp_path}/predictions").where("model RLIKE 'forest|boosted'").toPandas()
     errors = ((found.actual - found.predicted) ** 2).groupby(found.model).mean()
     assert len(errors) == 4 and errors.min() < 0.9 * found.actual.var()
+
+
+def test_a_large_table_needs_no_svm_fit_for_each_class(spark, folder, no_set_is_small, monkeypatch):
+    monkeypatch.setattr(LinearSVC, "fit", lambda *_: pytest.fail("MLlib fitted one class of a large set"))
+    reviews = worded_reviews(load_table(spark, folder, "raw_films"))
+    found = compare_score_models(reviews, trees=1).where("model = 'svm' AND split != 'train'").toPandas()
+    assert (found.actual == found.predicted).mean() > 0.95
